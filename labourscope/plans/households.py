@@ -42,7 +42,8 @@ def poverty_by_housing(spark: SparkSession, data_dir: str) -> DataFrame:
     Persons are summed per household first, so the join has one row per key on both sides.
     """
     data = DataFolder(spark, data_dir)
-    households = dated(POVERTY.summarize(data.table("persons"), *HOUSEHOLD_KEY))
+    persons = data.table("persons").where("fexp > 0")
+    households = dated(POVERTY.summarize(persons, *HOUSEHOLD_KEY))
     dwellings = current_dwellings(data.stored("dwellings"), "vi01").withColumn("linked", F.lit(True))
     housed = households.join(dwellings, list(HOUSEHOLD_KEY), "left").fillna({"linked": False})
     keys = ("anio", "linked", "vi01")

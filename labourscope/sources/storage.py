@@ -9,7 +9,7 @@ import shutil
 import uuid
 from typing import BinaryIO
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 UNFINISHED_SUFFIX = ".unfinished"
@@ -52,7 +52,7 @@ def connect(location: str) -> tuple[fs.FileSystem, str]:
     return system, prefix.rstrip("/") + path
 
 
-def open_file(location: str) -> BinaryIO:
+def open_file(location: str) -> NativeFile:
     """Open a qualified location for reading, with random access."""
     system, path = connect(location)
     return system.open_input_file(path)

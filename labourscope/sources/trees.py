@@ -107,8 +107,14 @@ def balanced(files: DataFrame) -> DataFrame:
 
 
 def open_entry(file: dict) -> BinaryIO:
-    """Inside a task, open one row of a tree for reading."""
-    return io.BytesIO(file["content"]) if "content" in file else storage.open_file(file["location"])
+    """Inside a task, open one row of a tree for reading. A small file is fetched in one request."""
+    if "content" in file:
+        return io.BytesIO(file["content"])
+    source = storage.open_file(file["location"])
+    if source.size() > _BATCH_BYTES:
+        return source
+    with source:
+        return io.BytesIO(source.read())
 
 
 def with_content(files: DataFrame) -> DataFrame:

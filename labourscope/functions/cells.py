@@ -1,16 +1,15 @@
-"""From the text of a CSV cell to a value. Whatever cannot be read becomes null.
+"""From CSV cells to values, as Arrow kernels over whole columns. What cannot be read becomes null.
 
-Spark's casts accept more than the files mean (`+5` as a code, `1d` or `inf` as an amount) and fail
-slowly, through an exception, so every cast stands behind a pattern.
+These few rules are the one part of reading that is not Spark SQL. Written as SQL for a hundred
+columns they outgrow what the JVM compiles, and run several times slower.
 """
 
-import math
+from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from labourscope.functions.text import strip, zero_pad
+from labourscope.functions.text import WHITE_SPACE
 
 # What statistical packages and spreadsheets write for "no value".
 MISSING_TOKENS = (
@@ -20,73 +19,81 @@ MISSING_TOKENS = (
 
 CITY_CODE_WIDTH = 6
 
+Rule = Callable[[pa.Array], pa.Array]
 
-def _holds(cell: Column, pattern: str) -> Column:
-    """Whether the cell is the pattern and nothing else, white space around it aside."""
-    return cell.rlike(rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z")
 
+def apply_rule(rule: Rule, cells: pa.DictionaryArray) -> pa.Array:
+    """Read each distinct text once; a coded answer has only a few."""
+    return rule(cells.dictionary).take(cells.indices)
 
-def present(cell: Column) -> Column:
-    """The cell as written, or null for a missing token."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
 
+def _where(condition: pa.Array, values: pa.Array) -> pa.Array:
+    return pc.if_else(condition, values, pa.nulls(len(values), values.type))
 
-def is_blank(cell: Column) -> Column:
-    """Whether the cell is absent, a missing token or only white space."""
-    return cell.isNull() | cell.isin(" ", *MISSING_TOKENS) | _holds(cell, "")
 
+def _matching(cells: pa.Array, pattern: str) -> pa.Array:
+    """The stripped cells that are the pattern and nothing else; null for the others."""
+    stripped = pc.utf8_trim(cells, WHITE_SPACE)
+    return _where(pc.match_substring_regex(stripped, rf"\A(?s:{pattern})\z"), stripped)
 
-def is_integer(cell: Column) -> Column:
-    """Whether the cell is digits after an optional minus, of whatever size."""
-    return _holds(cell, "-?[0-9]++")
 
+def present(cells: pa.Array) -> pa.Array:
+    """The cells as written, with null for missing tokens."""
+    return _where(pc.invert(pc.is_in(cells, pa.array(MISSING_TOKENS))), cells)
 
-def to_text(cell: Column) -> Column:
-    """The cell as written, or null if it is blank."""
-    return F.when(~is_blank(cell), cell)
 
+def to_stripped_text(cells: pa.Array) -> pa.Array:
+    """Null for missing tokens and for white space alone."""
+    return _matching(present(cells), ".+")
 
-def to_city(cell: Column) -> Column:
-    """A place code with the leading zeros that spreadsheets drop."""
-    return F.when(~is_blank(cell), zero_pad(strip(cell), CITY_CODE_WIDTH))
 
+def to_text(cells: pa.Array) -> pa.Array:
+    """Like `to_stripped_text`, but what is not null stays as written."""
+    return _where(to_stripped_text(cells).is_valid(), cells)
 
-def to_integer(cell: Column, data_type: DataType | str) -> Column:
-    """A coded answer or identifier. `+5`, `1.0` and numbers beyond the type are null."""
-    # Most cells are one digit or one space, and need no pattern.
-    one_digit = F.when(cell.between("0", "9"), cell.cast(data_type))
-    return F.when(F.octet_length(cell) == 1, one_digit).when(
-        is_integer(cell), strip(cell).try_cast(data_type)
-    )
 
+def to_city(cells: pa.Array) -> pa.Array:
+    """Place codes with the leading zeros that spreadsheets drop; longer ones are never cut."""
+    return pc.utf8_zero_fill(to_stripped_text(cells), CITY_CODE_WIDTH)
 
-def to_count(cell: Column) -> Column:
-    """Unsigned digits that fit an int."""
-    return F.when(_holds(cell, "[0-9]++"), strip(cell).try_cast("int"))
+
+def to_integer(cells: pa.Array, data_type: pa.DataType) -> pa.Array:
+    """Digits after an optional minus that fit the type. `+5` and `1.0` are null."""
+    numbers = _matching(cells, "-?0*[0-9]{1,38}").cast(pa.decimal128(38))
+    if pa.types.is_decimal(data_type):
+        return numbers
+    wrapped = numbers.cast(data_type, safe=False)
+    return _where(pc.equal(wrapped.cast(numbers.type), numbers), wrapped)
 
 
-def to_number(cell: Column) -> Column:
-    """A finite number in decimal-point or exponent notation."""
-    well_formed = _holds(cell, r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?")
-    # The remainder by infinity keeps a finite number and turns `1e999` into NaN, parsing it once.
-    return F.when(well_formed, F.nanvl(strip(cell).cast("double") % math.inf, F.lit(None)))
+def overflows(cells: pa.Array, data_type: pa.DataType) -> pa.Array:
+    """Whether each cell is a well-formed integer that is too large for the type."""
+    return pc.and_(_matching(cells, "-?[0-9]+").is_valid(), to_integer(cells, data_type).is_null())
 
 
-def to_amount(cell: Column) -> Column:
-    """A number that may have a decimal comma and spaces between its digits, as `1 234,5`."""
-    return to_number(F.translate(cell, ", ", "."))
+def to_count(cells: pa.Array) -> pa.Array:
+    """Unsigned digits that fit an int."""
+    return to_integer(_matching(cells, "[0-9]+"), pa.int32())
 
 
-def to_weight(cell: Column) -> Column:
-    """The first run of digits and decimal marks as a number: `w=8` gives 8, `-5` gives 5."""
-    digits = F.regexp_extract(present(cell), "[0-9.,]+", 0)
-    return to_number(with_decimal_point(digits))
+def to_number(cells: pa.Array) -> pa.Array:
+    """Finite numbers in decimal-point or exponent notation."""
+    written = _matching(cells, r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    numbers = written.cast(pa.float64())
+    return _where(pc.is_finite(numbers), numbers)
 
 
-def with_decimal_point(cell: Column) -> Column:
-    return F.replace(cell, F.lit(","), F.lit("."))
+def to_comma_number(cells: pa.Array) -> pa.Array:
+    """Numbers that may have a decimal comma."""
+    return to_number(pc.replace_substring(cells, ",", "."))
 
 
-def finite(number: Column) -> Column:
-    """Null for NaN and infinity, which Spark would rank above every real amount."""
-    return F.when(F.abs(number) < math.inf, number)
+def to_amount(cells: pa.Array) -> pa.Array:
+    """Numbers that may also have spaces between their digits, as `1 234,5`."""
+    return to_comma_number(pc.replace_substring(cells, " ", ""))
+
+
+def to_weight(cells: pa.Array) -> pa.Array:
+    """The first run of digits and decimal marks as a number: `w=8` gives 8, `-5` gives 5."""
+    runs = pc.extract_regex(present(cells), "(?P<run>[0-9.,]+)")
+    return to_comma_number(pc.struct_field(runs, "run"))

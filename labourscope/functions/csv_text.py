@@ -29,7 +29,9 @@ def _pattern(template: str, separator: Column) -> Column:
 
 def records_of(text: Column, separator: Column) -> Column:
     """The records of a text. A quote that never closes takes the rest of it."""
-    return F.regexp_extract_all(text, _pattern(_RECORD, separator), 0)
+    lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    with_quotes = F.regexp_extract_all(text, _pattern(_RECORD, separator), 0)
+    return F.when(text.contains('"'), with_quotes).otherwise(lines)
 
 
 def has_open_quote(record: Column, separator: Column) -> Column:
@@ -37,10 +39,13 @@ def has_open_quote(record: Column, separator: Column) -> Column:
     return record.contains('"') & ~closed
 
 
+def quoted_cells_of(record: Column, separator: Column) -> Column:
+    """The cells, unquoted, of a record with quote marks; null for one that a plain split can cut."""
+    return F.when(record.contains('"'), F.transform(_written_cells(record, separator), _unquote))
+
+
 def cells_of(record: Column, separator: Column) -> Column:
-    """The record's cells, unquoted."""
-    unquoted = F.transform(_written_cells(record, separator), _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, separator))
+    return F.coalesce(quoted_cells_of(record, separator), F.split(record, separator))
 
 
 def cell_count(record: Column, separator: Column) -> Column:

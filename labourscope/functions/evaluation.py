@@ -1,14 +1,21 @@
-"""Control over how often a costly expression is evaluated."""
+"""Control over how often a costly expression is evaluated.
+
+Spark copies the expression of a plain column into every filter on it, and into lambdas, where it
+runs once per array element.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are evaluated once per row, however often they are used afterwards.
-
-    Spark copies the expression of a plain column into every filter on it and into lambdas, where it
-    runs once per array element. It never does that with the output of a generator.
-    """
+    """Add columns that are evaluated once per row: Spark never copies a generator's expression."""
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value evaluated once however often `use` mentions it."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]

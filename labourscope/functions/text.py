@@ -38,10 +38,3 @@ def base_name(path: Column | str) -> Column:
 def slug(label: Column | str) -> Column:
     """A label as a folder name: `Año 2020 - I` gives `Año_2020_I`."""
     return F.btrim(F.regexp_replace(label, r"[^\p{L}\p{N}_]+", "_"), F.lit("_"))
-
-
-def zero_pad(code: Column, width: int) -> Column:
-    """Fill a code up to `width` with zeros, after its sign if it has one; never shorten it."""
-    zeros = F.repeat(F.lit("0"), width - F.length(code))
-    first_digit = F.when(F.substring(code, 1, 1).isin("+", "-"), 2).otherwise(1)
-    return F.overlay(code, zeros, first_digit, 0)

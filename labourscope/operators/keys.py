@@ -1,6 +1,6 @@
 """From the stored `periodo` and `area` labels to the numeric keys that results are grouped by."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourscope.functions.periods import is_area, is_calendar_month, is_period, month_of, year_of
@@ -9,15 +9,15 @@ PERIOD = ("anio", "periodo_num")
 PERIOD_AND_AREA = (*PERIOD, "area")
 
 
+def period_columns(label: Column) -> dict[str, Column]:
+    """`anio` and `periodo_num` of a label; both are null if it is malformed."""
+    valid = is_period(label)
+    return {"anio": F.when(valid, year_of(label)), "periodo_num": F.when(valid, month_of(label))}
+
+
 def with_period(rows: DataFrame) -> DataFrame:
-    """All rows, with `anio` and `periodo_num`; both are null where `periodo` is malformed."""
-    valid = is_period(F.col("periodo"))
-    return rows.withColumns(
-        {
-            "anio": F.when(valid, year_of("periodo")),
-            "periodo_num": F.when(valid, month_of("periodo")),
-        }
-    )
+    """All rows, with the `period_columns` of their `periodo`."""
+    return rows.withColumns(period_columns(F.col("periodo")))
 
 
 def dated(rows: DataFrame) -> DataFrame:

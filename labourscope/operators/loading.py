@@ -14,7 +14,8 @@ from labourscope.functions.weighted import named
 from labourscope.operators.typed_rows import ACCEPTED, REJECTED, typed_rows, waiting_files
 from labourscope.operators.warehouse import Warehouse
 from labourscope.schemas import DATASETS, Dataset
-from labourscope.sources.csv_files import csv_writer
+from labourscope.sources.csv_files import WRITE_OPTIONS
+from labourscope.sources.trees import write_tree
 from labourscope.sources.workspace import run_together, write_table
 
 log = logging.getLogger(__name__)
@@ -23,6 +24,8 @@ LEDGER_COLUMNS = ("path", "dataset", "outcome", "rows_read", "accepted", "reject
 # What tells one version of a file from another without reading it.
 FILE_VERSION = ("path", "size", "modified_at")
 
+REJECTS_PER_PART = 10_000
+
 
 class LoadStopped(Exception):
     """A strict load met a bad row. The files before it are loaded; it and the rest still wait."""
@@ -46,9 +49,13 @@ class Load:
 
 
 def prepare(
-    warehouse: Warehouse, inbox: DataFrame, dataset: Dataset, done_by: Sequence[str] = ("path",)
+    warehouse: Warehouse,
+    inbox: DataFrame,
+    dataset: Dataset,
+    scratch_dir: str,
+    done_by: Sequence[str] = ("path",),
 ) -> Load | None:
-    """Parse the files that the ledger lacks, once; None if there is nothing to do."""
+    """Parse the files that the ledger lacks into a scratch table; None if there is nothing to do."""
     files = waiting_files(inbox, dataset)
     if warehouse.ledger.exists(dataset.folder):
         done = warehouse.ledger.read().where(F.col("dataset") == dataset.folder)
@@ -58,23 +65,28 @@ def prepare(
         return None
     now = F.expr(f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'")
     rows = typed_rows(files, dataset).withColumn("loaded_at", now)
-    return Load(dataset, load_id, write_table(rows, None, "typed_rows"))
+    return Load(dataset, load_id, write_table(rows, scratch_dir, dataset.table))
 
 
 def write_rejects(rows: DataFrame, dataset: Dataset, folder: str) -> None:
-    """Write the rejected among the typed rows as `;` CSV, in one folder per version of a file.
+    """Write the rejected among the typed rows as `;` CSV, in a folder named like their source file.
 
-    The folder is named after the file, in a form that every file system takes.
+    Each part's name follows from the file's version and the row numbers, so a second attempt writes
+    the same parts again. A partitioned write would have to commit millions of folders one by one.
     """
-    readable = F.left(F.regexp_replace(base_name("path"), r"[^\w.-]", "_"), F.lit(150))
-    version = F.left(F.sha2(F.concat_ws("/", *FILE_VERSION), 256), F.lit(16))
-    rejects = (
+    columns = [*dataset.schema.names, "row_no", "bad_columns", "overflow_columns"]
+    line = F.to_csv(F.expr(f"struct({', '.join(columns)})"), {"sep": ";", **WRITE_OPTIONS})
+    version = f"left(sha2(concat_ws('/', {', '.join(FILE_VERSION)}), 256), 8)"
+    part = f"""format_string('%s/rejected-%s-%06d.csv',
+        substring_index(path, '/', -1), {version}, row_no DIV {REJECTS_PER_PART})"""
+    lines = "sort_array(collect_list((row_no, line))).line"
+    parts = (
         rows.where(REJECTED)
-        .withColumn("file", F.concat_ws("-", readable, version))
-        .selectExpr(*dataset.schema.names, "path", "row_no", "bad_columns", "overflow_columns", "file")
+        .select(F.expr(f"{part} AS path"), "row_no", line.alias("line"))
+        .groupBy("path")
+        .agg(*named(content=f"binary(concat_ws(chr(10), '{';'.join(columns)}', {lines}, ''))"))
     )
-    writer = csv_writer(rejects, ";").partitionBy("file").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").save(folder)
+    write_tree(parts, folder)
 
 
 def store(warehouse: Warehouse, load: Load) -> None:
@@ -104,9 +116,18 @@ def mark_done(warehouse: Warehouse, load: Load) -> None:
     log.info("Finished load %d of %s", load.load_id, load.dataset.table)
 
 
-def _first_rejection(load: Load) -> LoadStopped | None:
-    first = load.rows.where(REJECTED).agg(F.min(F.struct("path", "row_no"))).first()[0]
-    return LoadStopped(*first) if first else None
+def _finish(warehouse: Warehouse, load: Load, stop_on_error: bool) -> None:
+    stop = None
+    if stop_on_error:
+        stop = load.rows.where(REJECTED).agg(F.min(F.struct("path", "row_no"))).first()[0]
+    if stop:
+        stop_file = load.rows.where(F.col("path") == stop.path)
+        write_rejects(stop_file, load.dataset, warehouse.rejects_folder(load.dataset))
+        load = replace(load, rows=load.rows.where(F.col("path") < stop.path))
+    store(warehouse, load)
+    mark_done(warehouse, load)
+    if stop:
+        raise LoadStopped(stop.path, stop.row_no)
 
 
 def ingest(
@@ -120,16 +141,7 @@ def ingest(
     Bad rows are set aside. With `stop_on_error` the first one, by path, raises `LoadStopped`
     instead: the files before its own are loaded, and its file's rejects are written for repair.
     """
-    loads = run_together(
-        warehouse.spark, [partial(prepare, warehouse, inbox, dataset) for dataset in datasets]
-    )
-    for load in filter(None, loads):
-        stop = _first_rejection(load) if stop_on_error else None
-        if stop:
-            stop_file = load.rows.where(F.col("path") == stop.path)
-            write_rejects(stop_file, load.dataset, warehouse.rejects_folder(load.dataset))
-            load = replace(load, rows=load.rows.where(F.col("path") < stop.path))
-        store(warehouse, load)
-        mark_done(warehouse, load)
-        if stop:
-            raise stop
+    with warehouse.changing() as scratch_dir:
+        parsing = [partial(prepare, warehouse, inbox, dataset, scratch_dir) for dataset in datasets]
+        for load in filter(None, run_together(warehouse.spark, parsing)):
+            _finish(warehouse, load, stop_on_error)

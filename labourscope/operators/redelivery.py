@@ -19,13 +19,15 @@ def replace_files(warehouse: Warehouse, inbox: DataFrame) -> None:
     An unreadable file replaces nothing. A file whose size and arrival time are in the ledger is not
     read again, so a second run leaves the table as it is.
     """
-    load = loading.prepare(warehouse, inbox, PERSONS, done_by=loading.FILE_VERSION)
-    if load is None:
-        return
-    loading.store(warehouse, load)
-    readable = load.rows.where("status = 'ok' AND coalesce(row_no, 1) = 1")
-    _remove_files(warehouse, readable.select(base_name("path").alias("source_file")), load.load_id)
-    loading.mark_done(warehouse, load)
+    with warehouse.changing() as scratch_dir:
+        load = loading.prepare(warehouse, inbox, PERSONS, scratch_dir, loading.FILE_VERSION)
+        if load is None:
+            return
+        loading.store(warehouse, load)
+        readable = load.rows.where("status = 'ok' AND coalesce(row_no, 1) = 1")
+        names = readable.select(base_name("path").alias("source_file"))
+        _remove_files(warehouse, names, load.load_id)
+        loading.mark_done(warehouse, load)
 
 
 def _remove_files(warehouse: Warehouse, names: DataFrame, before_load: int) -> None:

@@ -11,14 +11,9 @@ from labourscope.functions.evaluation import with_computed
 from labourscope.operators.indicators import REPORT
 from labourscope.operators.reports import report_skipped_files
 from labourscope.schemas import BIGINT, DOUBLE, INT, STRING, fields
-from labourscope.sources.csv_files import (
-    UTF_8,
-    CsvFormat,
-    csv_writer,
-    positions_of,
-    read_blocks,
-    read_rows,
-)
+from labourscope.sources.csv_cells import positions_of, read_columns
+from labourscope.sources.csv_files import csv_writer, read_blocks
+from labourscope.sources.csv_format import UTF_8, CsvFormat
 from labourscope.sources.tables import Table
 from labourscope.sources.workspace import checkpoint, run_together
 
@@ -92,18 +87,9 @@ def read_reports(files: DataFrame, kind: ReportKind) -> DataFrame:
                 "records": F.expr("IF(complete, records, NULL)"),
             }
         )
-    labels = len(names) - len(REPORT.measures)
-    measures = F.transform(F.slice("cells", labels + 1, len(REPORT.measures)), cells.to_number)
-    readers = {name: cells.present if name in kind.texts else cells.to_count for name in names[:labels]}
-    rows = with_computed(
-        read_rows(blocks, positions),
-        measures=measures,
-        **{name: read(F.expr(f"cells[{at}]")) for at, (name, read) in enumerate(readers.items())},
-    )
-    return rows.selectExpr(
-        "path", "status", "row_no", *readers,
-        *(f"measures[{at}] AS {name}" for at, name in enumerate(REPORT.measures)),
-    )
+    rules = {INT: cells.to_count, STRING: cells.present, DOUBLE: cells.to_number}
+    columns = [(field.name, field.dataType, rules[field.dataType]) for field in kind.schema]
+    return read_columns(blocks, positions, columns)
 
 
 def load_reports(tree: DataFrame, kind: ReportKind, root: str, replace: bool = False) -> DataFrame:

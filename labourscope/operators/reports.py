@@ -6,6 +6,8 @@ Archived files span many years of layouts, so each file's columns are matched to
 import logging
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,10 @@ from labourscope.functions.evaluation import with_computed
 from labourscope.functions.periods import month_name
 from labourscope.functions.text import base_name
 from labourscope.operators.indicators import REPORT
-from labourscope.sources.csv_files import LATIN_1, CsvFormat, positions_of, read_blocks, read_rows
+from labourscope.schemas import BOOLEAN, DOUBLE, STRING
+from labourscope.sources.csv_cells import positions_of, read_columns
+from labourscope.sources.csv_files import read_blocks
+from labourscope.sources.csv_format import LATIN_1, CsvFormat
 from labourscope.sources.workspace import write_table
 
 log = logging.getLogger(__name__)
@@ -96,6 +101,29 @@ def with_roles(files: DataFrame) -> DataFrame:
     return with_computed(files, **chosen).withColumn("usable", F.expr(usable))
 
 
+def _not_studying(attendance: pa.Array) -> pa.Array:
+    says_no = pc.is_in(pc.utf8_lower(attendance), pa.array(_NOT_ATTENDING))
+    return pc.or_kleene(says_no, pc.equal(cells.to_number(attendance), 2))
+
+
+# Each role's column under the questionnaire's name, and the rule that reads it.
+_VARIABLES = {
+    "age": ("p03", DOUBLE, cells.to_number),
+    "sex": ("p02", DOUBLE, cells.to_number),
+    "status": ("condact", DOUBLE, cells.to_number),
+    "weight": ("fexp", DOUBLE, cells.to_weight),
+    "income": ("ingrl", DOUBLE, cells.to_comma_number),
+    "size": ("p47a", DOUBLE, cells.to_number),
+    "registry": ("p49", DOUBLE, cells.to_number),
+    "job": ("p42", DOUBLE, cells.to_number),
+    "city": ("ciudad", STRING, cells.to_city),
+    "attendance": ("not_studying", BOOLEAN, _not_studying),
+    "hours": ("p24", DOUBLE, cells.to_number),
+    "industry": ("rama1", DOUBLE, cells.to_number),
+    "sector": ("secemp", DOUBLE, cells.to_number),
+}
+
+
 def harmonize(archive: DataFrame) -> DataFrame:
     """The records of all reportable files as cleaned numbers, under the questionnaire's names.
 
@@ -112,27 +140,15 @@ def harmonize(archive: DataFrame) -> DataFrame:
             for role in ("attendance", "industry", "sector")
         }
     )
-    rows = read_rows(blocks, positions_of(F.array(*ROLE_COLUMNS)))
-    cell = {role: F.expr(f"cells[{at}]") for at, role in enumerate(ROLES)}
-    plain_numbers = {
-        "p03": "age", "p02": "sex", "condact": "status", "p24": "hours", "rama1": "industry",
-        "p07": "attendance", "p47a": "size", "p49": "registry", "p42": "job", "sector": "sector",
-    }
-    rows = with_computed(
-        rows,
-        numbers=F.transform(F.array(*(cell[role] for role in plain_numbers.values())), cells.to_number),
-        fexp=cells.to_weight(cell["weight"]),
-        ingrl=cells.to_number(cells.with_decimal_point(cell["income"])),
-        says_no=F.lower(cell["attendance"]).isin(*_NOT_ATTENDING),
-        ciudad=cells.to_city(cell["city"]),
-    ).selectExpr("*", *(f"numbers[{at}] AS {name}" for at, name in enumerate(plain_numbers)))
-    written_sector = f"coalesce(sector - sector % 1, {cohorts.UNKNOWN_SECTOR})"
+    variables = [_VARIABLES[role] for role in ROLES]
+    rows = read_columns(blocks, positions_of(F.array(*ROLE_COLUMNS)), variables)
+    written_sector = f"coalesce(secemp - secemp % 1, {cohorts.UNKNOWN_SECTOR})"
     return rows.selectExpr(
         *_FILE_COLUMNS,
         "row_no", "p03", "p02", "condact", "fexp", "p24", "rama1", "ciudad",
         f"IF({cohorts.TOLD_INCOME}, ingrl, NULL) AS ingrl",
         f"IF(has_sector, {written_sector}, {cohorts.DERIVED_SECTOR}) AS secemp",
-        "coalesce(p07 = 2 OR says_no, false) AS not_studying",
+        "coalesce(not_studying, false) AS not_studying",
     )
 
 

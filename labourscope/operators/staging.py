@@ -2,8 +2,9 @@
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourscope.functions.text import base_name
@@ -83,10 +84,16 @@ def winners(rivals: DataFrame) -> DataFrame:
     )
 
 
-def not_seen(named: DataFrame, seen: DataFrame) -> DataFrame:
-    """The rows whose `dataset/staged_name` is no `path` of `seen`."""
-    taken = seen.selectExpr("path AS taken")
-    return named.join(taken, F.expr("concat(dataset, '/', staged_name) = taken"), "left_anti")
+def taken_names(spark: SparkSession, inbox_dir: str, handled: Sequence[DataFrame]) -> DataFrame:
+    """The distinct paths that the inbox holds now, or one of the trees of handled files."""
+    paths = [tree.selectExpr("path AS taken") for tree in (list_folder(spark, inbox_dir), *handled)]
+    return reduce(DataFrame.union, paths).distinct()
+
+
+def with_verdict(best: DataFrame, taken: DataFrame) -> DataFrame:
+    """Add whether each winner is to be `staged`, which it is unless its name is taken."""
+    joined = best.join(taken, F.expr("concat(dataset, '/', staged_name) = taken"), "left")
+    return joined.withColumn("staged", F.isnull("taken")).drop("taken")
 
 
 def invalid_archives(contents: DataFrame) -> DataFrame:
@@ -113,11 +120,10 @@ def stage(
     stages nothing, and a run after a crash stages the rest.
     """
     spark = release.sparkSession
-    seen = list_folder(spark, inbox_dir).select("path")
-    for tree in handled:
-        seen = seen.union(tree.select("path"))
     contents = checkpoint(delivered(release))
-    staged = checkpoint(winners(not_seen(candidates(contents, datasets), seen)))
+    best = winners(candidates(contents, datasets))
+    decided = with_verdict(best, taken_names(spark, inbox_dir, handled))
+    staged = checkpoint(decided.where("staged").drop("staged"))
     run_together(
         spark,
         [

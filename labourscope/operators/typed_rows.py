@@ -1,27 +1,19 @@
 """From the CSV files in the inbox to typed rows, each with the reasons to reject it, if any."""
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from labourscope.functions import cells
-from labourscope.functions.evaluation import with_computed
 from labourscope.functions.periods import is_area, is_period
-from labourscope.functions.text import strip, text_array
-from labourscope.schemas import (
-    BIGINT,
-    DICTIONARY,
-    DOUBLE,
-    DWELLINGS,
-    IDENTIFIER,
-    INT,
-    PERSONS,
-    STRING,
-    Dataset,
-)
-from labourscope.sources.csv_files import UTF_8, CsvFormat, positions_of, read_blocks, read_rows
+from labourscope.schemas import DICTIONARY, DWELLINGS, PERSONS, STRING, Dataset, fields
+from labourscope.sources.csv_cells import Cells, positions_of, read_rows
+from labourscope.sources.csv_files import read_blocks
+from labourscope.sources.csv_format import UTF_8, CsvFormat
 
 INBOX_FORMAT = CsvFormat(UTF_8, ";")
 
@@ -32,13 +24,11 @@ REJECTED = "row_no IS NOT NULL AND (bad_columns != '' OR overflow_columns != '')
 # Stored in place of null for consumers that cannot handle nulls.
 SENTINEL = -404
 
-_INTEGER_TYPES = {"ints": INT, "bigints": BIGINT, "identifiers": IDENTIFIER}
-
 # Dictionary cells stay as written, person text only loses blanks, dwelling text is also stripped.
-_TEXT_READERS = {
+_TEXT_RULES = {
     DICTIONARY.folder: cells.present,
     PERSONS.folder: cells.to_text,
-    DWELLINGS.folder: lambda cell: strip(cells.to_text(cell)),
+    DWELLINGS.folder: cells.to_stripped_text,
 }
 
 # A person must be placeable in the indicator tables; elsewhere a value only has to be there.
@@ -57,32 +47,23 @@ def waiting_files(inbox: DataFrame, *datasets: Dataset) -> DataFrame:
     )
 
 
-def _column_groups(dataset: Dataset) -> dict[str, tuple[list[str], Callable[[Column], Column]]]:
-    """The columns that are read alike, and how.
-
-    Typing each group as one array keeps the plan small: an expression for each of 105 columns takes
-    longer to optimise and compile than a day's files take to read.
-    """
-    texts = dataset.names_of(STRING)
-    groups = {
-        group: (dataset.names_of(data_type), partial(cells.to_integer, data_type=data_type))
-        for group, data_type in _INTEGER_TYPES.items()
-    } | {
-        "amounts": (dataset.names_of(DOUBLE), cells.to_amount),
-        "cities": ([name for name in texts if name == "ciudad"], cells.to_city),
-        "texts": ([name for name in texts if name != "ciudad"], _TEXT_READERS[dataset.folder]),
-    }
-    return {group: (names, read) for group, (names, read) in groups.items() if names}
-
-
-def _overflowing(names: list[str], written: Column, values: Column) -> Column:
-    """The names whose cell is a well-formed integer that gave no value."""
-
-    def overflows(_: Column, at: Column) -> Column:
-        too_long = F.octet_length(written[at]) > 9
-        return too_long & values[at].isNull() & cells.is_integer(written[at])
-
-    return F.filter(text_array(names), overflows)
+def _typed_columns(schema: pa.Schema, text_rule: cells.Rule, written: Cells) -> list[pa.Array]:
+    """The schema's columns, and each row's names of those whose integer was too large."""
+    columns, too_large = [], {}
+    for field, column in zip(schema, written):
+        if pa.types.is_string(field.type):
+            rule = cells.to_city if field.name == "ciudad" else text_rule
+        elif pa.types.is_floating(field.type):
+            rule = cells.to_amount
+        else:
+            rule = partial(cells.to_integer, data_type=field.type)
+            overflowing = cells.overflows(column.dictionary, field.type)
+            if overflowing.true_count:
+                too_large[field.name] = overflowing.take(column.indices).fill_null(False)
+        columns.append(cells.apply_rule(rule, column))
+    names = [pc.if_else(too_large[name], f"{name},", "") for name in sorted(too_large)]
+    joined = pc.binary_join_element_wise(pa.repeat("", len(written[0])), *names, "")
+    return [*columns, pc.utf8_rtrim(joined, ",")]
 
 
 def typed_rows(files: DataFrame, dataset: Dataset) -> DataFrame:
@@ -92,45 +73,17 @@ def typed_rows(files: DataFrame, dataset: Dataset) -> DataFrame:
     `bad_columns` and `overflow_columns` say why a row must be rejected, and are empty otherwise. A
     file that is unreadable or has no records keeps one row, with a null `row_no`.
     """
-    groups = _column_groups(dataset)
-    in_group_order = [name for names, _ in groups.values() for name in names]
-    rows = read_rows(read_blocks(files, INBOX_FORMAT), positions_of(in_group_order))
-    kept = [name for name in rows.columns if name not in ("positions", "cells")]
-
-    written = {
-        f"written_{group}": F.slice("cells", in_group_order.index(names[0]) + 1, len(names))
-        for group, (names, _) in groups.items()
-    }
-    values = {
-        group: F.transform(f"written_{group}", lambda cell: read(cell))
-        for group, (_, read) in groups.items()
-    }
-    value_of = {
-        name: f"{group}[{at}]" for group, (names, _) in groups.items() for at, name in enumerate(names)
-    }
+    rows = read_rows(
+        read_blocks(files, INBOX_FORMAT),
+        positions_of(dataset.schema.names),
+        dataset.schema.fields + fields(STRING, "overflow_columns"),
+        partial(_typed_columns, to_arrow_schema(dataset.schema), _TEXT_RULES[dataset.folder]),
+    )
     failing = [
-        F.when(test(F.expr(value_of[name])), None).otherwise(name)
+        F.when(test(F.col(name)), None).otherwise(name)
         for name, test in sorted(_REQUIRED[dataset.folder].items())
     ]
-    overflowing = [
-        _overflowing(groups[group][0], F.col(f"written_{group}"), F.col(group))
-        for group in _INTEGER_TYPES
-        if group in groups
-    ]
-    rows = with_computed(rows.withColumns(written), **values)
-    rows = with_computed(
-        rows,
-        bad_columns=F.concat_ws(",", *failing),
-        overflow_columns=(
-            F.array_join(F.sort_array(F.concat(*overflowing)), ",") if overflowing else F.lit("")
-        ),
-    )
-    return rows.selectExpr(
-        *kept,
-        "bad_columns",
-        "overflow_columns",
-        *(f"{value_of[name]} AS {name}" for name in dataset.schema.names),
-    )
+    return rows.withColumn("bad_columns", F.concat_ws(",", *failing))
 
 
 def _around_sentinels(rows: DataFrame, dataset: Dataset, function: str) -> DataFrame:

@@ -110,15 +110,3 @@ def merge_dictionary(stored: DataFrame, amendments: DataFrame) -> DataFrame:
                 WHEN new != old THEN 'updated'
                 ELSE 'unchanged' END AS action""",
     )
-
-
-def write_by_period(rows: DataFrame, location: str) -> DataFrame:
-    """Store all rows in one folder per year and period, sorted by place, and read them back.
-
-    The folders are named by `anio` and `periodo_num`, so `periodo` stays a column with its exact
-    text, whatever it holds. Rebalancing splits a large period over many files and joins small ones.
-    """
-    laid_out = with_period(rows)
-    table = Table(rows.sparkSession, location, laid_out.schema, PERIOD, ["periodo", "ciudad"])
-    table.overwrite(laid_out.hint("rebalance", *PERIOD))
-    return table.read()

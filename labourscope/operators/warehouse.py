@@ -5,7 +5,8 @@ ledger is written last. A load that stopped before that is repeated under the sa
 overwrites what it had left, so no row is lost or doubled. There must be one writer at a time.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from labourscope.schemas import (
     fields,
 )
 from labourscope.sources.tables import Partition, Table, in_partitions, partitions_of
-from labourscope.sources.workspace import checkpoint, run_together
+from labourscope.sources.workspace import checkpoint, run_together, scratch_folder
 
 # The load number of rows taken over from an existing table; loads from files count from 1.
 IMPORT_LOAD = 0
@@ -46,12 +47,19 @@ _WEIGHTED_SUMS = [name for name in LABOUR_AND_POVERTY.sums if name != "sample_ro
 
 
 class Warehouse:
-    """The tables under one folder. With `sentinels`, stored persons and dwellings have no nulls."""
+    """The tables under one folder.
 
-    def __init__(self, spark: SparkSession, root: str, sentinels: bool = False):
+    With `sentinels`, stored persons and dwellings have -404 in place of null. With a `database`,
+    SQL finds the tables there by name.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, sentinels: bool = False, database: str | None = None
+    ):
         self.spark = spark
         self.root = root
         self.sentinels = sentinels
+        self.database = database
 
         def table(name, columns, partition_by, sort_by=()) -> Table:
             return Table(spark, f"{root}/{name}", StructType(columns), partition_by, sort_by)
@@ -102,15 +110,26 @@ class Warehouse:
     def rejects_folder(self, dataset: Dataset) -> str:
         return f"{self.root}/rejects/{dataset.folder}"
 
-    def publish(self, database: str) -> None:
+    def publish(self) -> None:
         """Create the database and its six tables if absent, and show SQL the latest partitions."""
-        name = "`" + database.replace("`", "``") + "`"
+        if not self.database:
+            return
+        name = "`" + self.database.replace("`", "``") + "`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
         run_together(
             self.spark,
             [partial(getattr(self, table).register, f"{name}.{table}") for table in PUBLISHED_TABLES],
         )
 
+    @contextmanager
+    def changing(self) -> Iterator[str]:
+        """Give a writer a scratch folder, and publish what it wrote even if it stops halfway."""
+        try:
+            with scratch_folder(self.spark) as scratch_dir:
+                yield scratch_dir
+        finally:
+            self.publish()
+
     def next_load(self, dataset: Dataset) -> int:
         """The number after that of the dataset's last finished load."""
         if not self.ledger.exists(dataset.folder):

@@ -5,18 +5,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourscope.functions import cells
 from labourscope.functions.text import text_array
 from labourscope.functions.weighted import named, total
+from labourscope.operators.cell_outcomes import cell_outcomes
 from labourscope.operators.loading import write_rejects
 from labourscope.operators.typed_rows import INBOX_FORMAT, REJECTED, typed_rows, waiting_files
-from labourscope.schemas import BIGINT, DATASETS, DOUBLE, DWELLINGS, IDENTIFIER, INT, PERSONS, Dataset
-from labourscope.sources.csv_files import describe_files, positions_of, read_blocks, read_rows
+from labourscope.schemas import DATASETS, DWELLINGS, PERSONS, Dataset
+from labourscope.sources.csv_files import describe_files
 from labourscope.sources.inputs import DataFolder
 from labourscope.sources.workspace import checkpoint, new_folder, run_together
 
-CELL_OUTCOMES = ("absent", "missing", "parsed", "overflowed", "unparsed")
-
 
 def inbox_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each waiting CSV whether it can be read, and if so its width and length."""
@@ -26,10 +24,9 @@ def inbox_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _column_names(spark: SparkSession, dataset: Dataset, names: list[str]) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(
-        F.lit(dataset.folder).alias("dataset"), F.posexplode(text_array(names)).alias("at", "column_name")
-    )
+def _target_columns(spark: SparkSession, dataset: Dataset) -> DataFrame:
+    target = spark.sql(f"SELECT '{dataset.folder}' AS dataset, true AS in_target")
+    return target.withColumn("column_name", F.explode(text_array(dataset.schema.names)))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,17 +50,16 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    persons, dwellings = (_column_names(spark, one, one.schema.names) for one in (PERSONS, DWELLINGS))
+    persons, dwellings = (_target_columns(spark, one) for one in (PERSONS, DWELLINGS))
     totals = layouts.groupBy("dataset").agg(*named(all_files="sum(files)", all_rows="sum(records)"))
     return (
         found.join(persons.union(dwellings), ["dataset", "column_name"], "full")
-        .withColumn("in_target", F.expr("at IS NOT NULL"))
         .join(totals, "dataset", "left")
         .fillna(0)
         .selectExpr(
             "dataset",
             "column_name",
-            "in_target",
+            "coalesce(in_target, false) AS in_target",
             "files_with",
             "all_files - files_with AS files_without",
             "files_repeating",
@@ -86,38 +82,8 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, output_dir: str | Non
     return reduce(DataFrame.union, run_together(spark, [partial(quarantine, one) for one in DATASETS]))
 
 
-def _cell_outcomes(inbox: DataFrame, dataset: Dataset) -> DataFrame:
-    cell, at = F.col("cell"), F.col("at")
-    names, gives_value = [], F.when(F.lit(False), None)
-    for data_type in (INT, BIGINT, IDENTIFIER):
-        names += dataset.names_of(data_type)
-        gives_value = gives_value.when(at < len(names), cells.to_integer(cell, data_type).isNotNull())
-    outcome = (
-        F.when(gives_value.otherwise(cells.to_amount(cell).isNotNull()), "parsed")
-        .when(F.expr("positions[at] < 0"), "absent")
-        .when(cells.is_blank(cell), "missing")
-        .when((at < len(names)) & cells.is_integer(cell), "overflowed")
-        .otherwise("unparsed")
-    )
-    names += dataset.names_of(DOUBLE)
-
-    blocks = read_blocks(waiting_files(inbox, dataset), INBOX_FORMAT)
-    tallies = (
-        read_rows(blocks, positions_of(names))
-        .select("positions", F.posexplode("cells").alias("at", "cell"))
-        .withColumn("outcome", outcome)
-        .groupBy("at", "outcome", F.expr("IF(outcome = 'unparsed', cell, NULL) AS text"))
-        .count()
-        .groupBy("at")
-        .agg(
-            *named(**{name: total(f"outcome = '{name}'", "count") for name in CELL_OUTCOMES}),
-            *named(top_unparsed="min_by(text, (-count, text)) FILTER (WHERE text IS NOT NULL)"),
-        )
-    )
-    return _column_names(inbox.sparkSession, dataset, names).join(tallies, "at", "left").fillna(0).drop("at")
-
-
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per numeric column the cells that typing reads, finds missing or turns into null."""
     inbox = DataFolder(spark, data_dir).tree("inbox_files")
-    return _cell_outcomes(inbox, PERSONS).union(_cell_outcomes(inbox, DWELLINGS))
+    persons, dwellings = (cell_outcomes(waiting_files(inbox, one), one) for one in (PERSONS, DWELLINGS))
+    return persons.union(dwellings)

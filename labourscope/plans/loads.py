@@ -26,9 +26,13 @@ def _warehouse(spark: SparkSession, output_dir: str | None, sentinels: bool = Fa
     return Warehouse(spark, output_dir or new_folder(spark, "warehouse"), sentinels)
 
 
-def _own_database(warehouse: Warehouse) -> str:
-    """A database name that no other warehouse in the catalog has."""
-    return f"labour_{hashlib.sha256(warehouse.root.encode()).hexdigest()[:12]}"
+def _published_warehouse(
+    spark: SparkSession, output_dir: str | None, database: str | None, sentinels: bool = False
+) -> Warehouse:
+    """Unless one is named, the database gets a name that no other warehouse has."""
+    root = output_dir or new_folder(spark, "warehouse")
+    own_name = f"labour_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+    return Warehouse(spark, root, sentinels, database or own_name)
 
 
 def _stored_rows(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
@@ -79,11 +83,8 @@ def ingest_inbox(
 
     The six tables are published in `database`, also when a strict load stops halfway.
     """
-    warehouse = _warehouse(spark, output_dir, sentinels)
-    try:
-        loading.ingest(warehouse, DataFolder(spark, data_dir).inbox(), stop_on_error=stop_on_error)
-    finally:
-        warehouse.publish(database or _own_database(warehouse))
+    warehouse = _published_warehouse(spark, output_dir, database, sentinels)
+    loading.ingest(warehouse, DataFolder(spark, data_dir).inbox(), stop_on_error=stop_on_error)
     return warehouse.ledger.read().select(*loading.LEDGER_COLUMNS)
 
 
@@ -129,8 +130,9 @@ def resume_interrupted_load(
     inbox = DataFolder(spark, data_dir).tree("inbox_files")
     interrupted = _warehouse(spark, output_dir)
     early = inbox.where(F.col("modified_at") < F.lit(stop_date).cast("timestamp_ntz"))
-    if load := loading.prepare(interrupted, early, PERSONS):
-        loading.store(interrupted, load)
+    with interrupted.changing() as scratch_dir:
+        if load := loading.prepare(interrupted, early, PERSONS, scratch_dir):
+            loading.store(interrupted, load)
 
     restarted = Warehouse(spark, interrupted.root)
     return (
@@ -148,7 +150,7 @@ def release_to_indicators(
     A step that fails raises, so later ones do not start. Each skips what an earlier run finished.
     """
     data = DataFolder(spark, data_dir)
-    warehouse = _warehouse(spark, output_dir)
+    warehouse = _published_warehouse(spark, output_dir, database)
     inbox_dir = f"{warehouse.root}/inbox_files"
     run_together(
         spark,
@@ -158,7 +160,6 @@ def release_to_indicators(
         ],
     )
     loading.ingest(warehouse, list_folder(spark, inbox_dir), [DWELLINGS, PERSONS])
-    warehouse.publish(database or _own_database(warehouse))
     return headline_table(warehouse.indicator_sums.read())
 
 

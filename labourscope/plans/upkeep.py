@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from labourscope.functions.weighted import named, total
 from labourscope.operators import versions
+from labourscope.operators.layout import write_by_period
 from labourscope.operators.typed_rows import ACCEPTED, typed_rows, waiting_files
 from labourscope.schemas import DICTIONARY, DWELLINGS, PERSONS, PLACE_CODES, PLACE_NAMES
 from labourscope.sources.inputs import DataFolder, with_finite_amounts
@@ -60,7 +61,7 @@ def compact_by_period(spark: SparkSession, data_dir: str, output_dir: str | None
 
     def compact(table: str) -> DataFrame:
         rows = DataFolder(spark, data_dir).stored(table)
-        written = versions.write_by_period(rows, f"{output_dir}/{table}_by_period")
+        written = write_by_period(rows, f"{output_dir}/{table}_by_period")
         return (
             with_finite_amounts(written)
             .groupBy("periodo", "ciudad")

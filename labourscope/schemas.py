@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DecimalType,
     DoubleType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+BOOLEAN = BooleanType()
 INT = IntegerType()
 BIGINT = LongType()
 IDENTIFIER = DecimalType(38, 0)

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 from labourscope.functions.text import base_name
 from labourscope.schemas import BIGINT, STRING, fields
 from labourscope.sources import storage
-from labourscope.sources.trees import balanced, flat_map, open_entry
+from labourscope.sources.trees import balanced, flat_map, for_each_file, open_entry
 
 _MEMBER_SCHEMA = StructType(
     fields(STRING, "path")
@@ -58,9 +58,7 @@ def copy_contents(files: DataFrame, wanted: DataFrame, folder: str) -> None:
         F.collect_list(F.struct("entries", "dataset", "staged_name")).alias("orders")
     )
     root = storage.qualified(files.sparkSession, folder)
-    work = _openable(files.join(orders, "path"), "orders")
-    copied = flat_map(work, partial(_copy, root), StructType(fields(STRING, "path")))
-    copied.write.format("noop").mode("append").save()
+    for_each_file(_openable(files.join(orders, "path"), "orders"), partial(_copy, root))
 
 
 def _openable(files: DataFrame, *keep: str) -> DataFrame:
@@ -119,21 +117,20 @@ def _nested_members(content: bytes, entries: list[str], ancestors: frozenset) ->
     return _members(zipfile.ZipFile(io.BytesIO(content)), entries, ancestors | {content})
 
 
-def _copy(root: str, file: dict) -> Iterator[dict]:
+def _copy(root: str, file: dict) -> None:
     with open_entry(file) as source:
         holder, archive = None, None
         for order in sorted(file["orders"], key=lambda order: order["entries"][:-1]):
-            target = f"{root}/{order['dataset']}", order["staged_name"]
+            target = f"{root}/{order['dataset']}/{order['staged_name']}"
             if not order["entries"]:
                 source.seek(0)
-                storage.publish(source, *target)
+                storage.publish(source, target)
                 continue
             *nesting, name = order["entries"]
             if nesting != holder:
                 holder, archive = nesting, _open_nested(source, nesting)
             with archive.open(name) as member:
-                storage.publish(member, *target)
-    yield {"path": file["path"]}
+                storage.publish(member, target)
 
 
 def _open_nested(source: BinaryIO, nesting: Sequence[str]) -> zipfile.ZipFile:

@@ -8,137 +8,88 @@ A file's `status` is the first that applies: `bad_encoding`, `no_separator` (onl
 `empty`, `malformed` (a quote never closes, or a record is longer than the header) or `ok`.
 """
 
-import codecs
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from labourscope.functions import csv_text
 from labourscope.functions.evaluation import with_computed
-from labourscope.functions.text import normal_name, text_array
+from labourscope.sources import csv_parts
+from labourscope.sources.csv_format import LATIN_1, CsvFormat, scan
 from labourscope.sources.trees import with_content
 
-UTF_8 = "UTF-8"
-LATIN_1 = "ISO-8859-1"
-
 BLOCK_RECORDS = 1000
 
+# With these options a written cell reads back exactly as it was.
+WRITE_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
-@dataclass(frozen=True)
-class CsvFormat:
-    """Without a separator, each file's is sniffed. Unless exact, header names are normalised."""
-
-    encoding: str
-    separator: str | None
-    exact_header: bool = False
-
-
-def _text(encoding: str) -> Column:
-    content = F.col("content")
-    if encoding != UTF_8:
-        return F.decode(content, encoding)
-    marked = F.startswith(content, F.lit(codecs.BOM_UTF8))
-    unmarked = F.substr(content, F.lit(len(codecs.BOM_UTF8) + 1))
-    return F.try_validate_utf8(F.when(marked, unmarked).otherwise(content).cast("string"))
 
-
-def sniff_files(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
+def sniff_files(files: DataFrame) -> DataFrame:
     """Each file with the `separator` of its first lines, and the number of `cells` they have."""
+    small, large = csv_parts.by_size(files)
+    heads = with_content(small)
+    if large is not None:
+        heads = heads.unionByName(csv_parts.first_pieces(large).select(*heads.columns))
     lines = F.col("lines")
     return (
-        with_computed(with_content(files), lines=csv_text.first_lines(_text(encoding)))
+        with_computed(heads, lines=csv_text.first_lines(F.decode("content", LATIN_1)))
         .withColumn("separator", csv_text.sniff_separator(lines))
         .withColumn("cells", csv_text.steady_count(lines, F.col("separator")) + 1)
         .drop("content", "lines")
     )
 
 
-def _parse(files: DataFrame, form: CsvFormat) -> DataFrame:
-    """One row per file with `status`, `header`, `data_rows` and all its `records`."""
-    text, separator, records = F.col("text"), F.col("separator"), F.col("records")
-    files = with_computed(with_content(files), text=_text(form.encoding))
-    if form.separator:
-        files = files.withColumn("separator", F.lit(form.separator))
-    else:
-        files = files.withColumn("lines", csv_text.first_lines(text))
-        files = with_computed(files, separator=csv_text.sniff_separator(F.col("lines")))
-    files = with_computed(
-        files, decoded=text.isNotNull(), records=csv_text.records_of(text, separator)
-    )
-    header = csv_text.cells_of(F.get(records, 0), separator)
-    files = with_computed(
-        files.drop("content", "text", "lines"),
-        header=header if form.exact_header else F.transform(header, normal_name),
-        widest=F.array_max(F.transform(records, lambda one: csv_text.cell_count(one, separator))),
-        ends_open=csv_text.has_open_quote(F.try_element_at(records, F.lit(-1)), separator),
-    )
-    status = F.expr("""
+def _judged(scanned: DataFrame) -> DataFrame:
+    status = """
         CASE WHEN NOT decoded THEN 'bad_encoding'
              WHEN separator IS NULL THEN 'no_separator'
              WHEN header IS NULL THEN 'empty'
              WHEN ends_open OR widest > size(header) THEN 'malformed'
-             ELSE 'ok' END""")
-    return (
-        files.withColumn("status", status)
-        .withColumn("data_rows", F.expr("IF(status = 'ok', size(records) - 1L, NULL)"))
-        .drop("decoded", "widest", "ends_open")
+             ELSE 'ok' END"""
+    return scanned.selectExpr(
+        "* EXCEPT (decoded, widest, ends_open, record_count)",
+        f"{status} AS status",
+        f"IF({status} = 'ok', record_count - 1, NULL) AS data_rows",
     )
 
 
 def describe_files(files: DataFrame, form: CsvFormat) -> DataFrame:
     """Each file with its `separator`, `status`, `header` and, if it is ok, `data_rows`."""
-    return _parse(files, form).drop("records")
+    small, large = csv_parts.by_size(files)
+    scanned = scan(with_content(small), form).drop("records")
+    if large is not None:
+        first_parts = csv_parts.measured_parts(large, form).where("start = 0")
+        scanned = scanned.unionByName(first_parts.select(*scanned.columns))
+    return _judged(scanned)
 
 
 def read_blocks(files: DataFrame, form: CsvFormat) -> DataFrame:
     """`describe_files`, repeated for each block of data `records` with its `first_row` number.
 
-    Blocks are shuffled, so the cells of one large file are cut and typed by many tasks. A file
+    Blocks are shuffled, so the cells of one long file are cut and typed by many tasks. A file
     without usable records has one block, with null for them.
     """
-    starts = F.expr(f"sequence(1L, greatest(data_rows, 1L), {BLOCK_RECORDS}L)")
-    block = f"IF(data_rows > 0, slice(records, CAST(first_row AS INT) + 1, {BLOCK_RECORDS}), NULL)"
-    return (
-        _parse(files, form)
-        .withColumn("starts", starts)
-        .selectExpr("*", f"inline(transform(starts, first_row -> (first_row, {block} AS block)))")
-        .drop("starts", "records")
-        .withColumnRenamed("block", "records")
-        .hint("rebalance", "path", "first_row")
-    )
-
-
-def positions_of(names: Column | Sequence[str]) -> Column:
-    """Where each name first stands in `header`, from 0; -1 or null where it does not."""
-    header = F.col("header")
-    names = names if isinstance(names, Column) else text_array(names)
-    return F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1)
-
-
-def read_rows(blocks: DataFrame, positions: Column) -> DataFrame:
-    """One row per data record with `row_no`, from 1, and its `cells` at the given `positions`.
-
-    Absent cells are null. A file without records keeps one row, with a null `row_no`.
-    """
-    separator, wanted = F.col("separator"), F.col("positions")
-    written = F.transform("records", lambda record: csv_text.cells_of(record, separator))
-    aligned = F.transform(written, lambda cells: F.transform(wanted, lambda at: F.get(cells, at)))
-    return (
-        with_computed(blocks, positions=positions)
-        .select("*", F.posexplode_outer(aligned).alias("row_no", "cells"))
-        .withColumn("row_no", F.expr("first_row + row_no"))
-        .drop("separator", "header", "data_rows", "first_row", "records")
-    )
+    small, large = csv_parts.by_size(files)
+    parts = _judged(scan(with_content(small), form)).withColumn("records_before", F.expr("0L"))
+    if large is not None:
+        usable = _judged(csv_parts.measured_parts(large, form)).where("start = 0 OR data_rows > 0")
+        parts = parts.unionByName(csv_parts.with_records(usable, form).select(*parts.columns))
+    # The header is record 0, so a record's place in its file is its row number.
+    first, last = "greatest(records_before, 1)", "records_before + size(records) - 1"
+    starts = f"""
+        CASE WHEN coalesce(data_rows, 0) = 0 THEN array(1L)
+             WHEN {first} <= {last} THEN sequence({first}, {last}, {BLOCK_RECORDS}L) END"""
+    block = f"slice(records, CAST(first_row - records_before AS INT) + 1, {BLOCK_RECORDS})"
+    return parts.selectExpr(
+        "* EXCEPT (records, records_before)",
+        f"""inline(transform({starts},
+            first_row -> (first_row, IF(data_rows > 0, {block}, NULL) AS records)))""",
+    ).hint("rebalance", "path", "first_row")
 
 
 def csv_writer(rows: DataFrame, separator: str) -> DataFrameWriter:
-    """A writer of UTF-8 files with a header, whose cells read back exactly as they were."""
-    return rows.write.format("csv").options(
-        sep=separator,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    """A writer of UTF-8 files that each have a header."""
+    return rows.write.format("csv").options(sep=separator, header=True, **WRITE_OPTIONS)

@@ -5,16 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourscope.functions.cells import finite
 from labourscope.schemas import DOUBLE
 from labourscope.sources import storage
 from labourscope.sources.trees import open_tree, with_content
 
 
 def with_finite_amounts(rows: DataFrame) -> DataFrame:
-    """NaN and infinity in a double column mean "missing"; make them null."""
+    """NaN and infinity in a double column mean "missing". Spark would rank them above any amount."""
     doubles = [field.name for field in rows.schema if field.dataType == DOUBLE]
-    return rows.withColumns({name: finite(F.col(name)) for name in doubles})
+    finite = "IF(abs({0}) < double('Infinity'), {0}, NULL)"
+    return rows.withColumns({name: F.expr(finite.format(f"`{name}`")) for name in doubles})
 
 
 @dataclass(frozen=True)

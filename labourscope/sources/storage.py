@@ -18,25 +18,26 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
-def _hadoop(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str):
+    """The location's Hadoop file system and path, as JVM objects."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _hadoop(spark, location)
+    system, path = hadoop_path(spark, location)
     return system.exists(path)
 
 
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything under a folder."""
-    system, path = _hadoop(spark, location)
+    system, path = hadoop_path(spark, location)
     return system.getContentSummary(path).getLength()
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path, which means the same on every machine."""
-    system, path = _hadoop(spark, location)
+    system, path = hadoop_path(spark, location)
     return system.makeQualified(path).toString()
 
 
@@ -58,14 +59,15 @@ def open_file(location: str) -> NativeFile:
     return system.open_input_file(path)
 
 
-def publish(source: BinaryIO, folder: str, name: str) -> None:
-    """Copy a stream to `folder/name`, which appears whole or not at all.
+def publish(source: BinaryIO, location: str) -> None:
+    """Copy a stream to a qualified location, where it appears whole or not at all.
 
     Each attempt writes under a hidden name of its own, so a retried or speculative task is safe.
     """
-    system, path = connect(folder)
-    system.create_dir(path)
-    draft = f"{path}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
+    system, path = connect(location)
+    folder = path.rpartition("/")[0]
+    system.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}{UNFINISHED_SUFFIX}"
     with system.open_output_stream(draft, compression=None) as target:
         shutil.copyfileobj(source, target, 1 << 20)
-    system.move(draft, f"{path}/{name}")
+    system.move(draft, path)

@@ -6,7 +6,7 @@ that files are filtered, joined and deduplicated first, and only those still wan
 """
 
 import io
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import BinaryIO
 
@@ -130,7 +130,31 @@ def _read_entry(file: dict) -> Iterator[dict]:
         yield {**file, "content": source.read()}
 
 
-def flat_map(files: DataFrame, expand, schema: StructType) -> DataFrame:
+def write_tree(files: DataFrame, folder: str) -> None:
+    """Write each row's `content` to its `path` under a folder, from the tasks that hold the rows."""
+    root = storage.qualified(files.sparkSession, folder)
+    for_each_file(files.select("path", "content"), partial(_write_entry, root))
+
+
+def _write_entry(root: str, file: dict) -> None:
+    if ".." in file["path"].split("/"):
+        raise ValueError(f"{file['path']} points outside {root}")
+    storage.publish(io.BytesIO(file["content"]), f"{root}/{file['path']}")
+
+
+def for_each_file(files: DataFrame, act: Callable[[dict], None]) -> None:
+    """Call `act` with each row in the task that holds it. Spark may call it again after a failure."""
+
+    def act_and_yield_nothing(file: dict) -> list[dict]:
+        act(file)
+        return []
+
+    flat_map(files, act_and_yield_nothing, LISTING_SCHEMA).write.format("noop").mode("append").save()
+
+
+def flat_map(
+    files: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: StructType
+) -> DataFrame:
     """Replace each file's row, given to `expand` as a dict, by the dicts that it yields."""
     arrow_schema = to_arrow_schema(schema)
 

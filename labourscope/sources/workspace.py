@@ -3,12 +3,15 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from labourscope.sources import storage
+
 _choosing_folder = threading.Lock()
 
 
@@ -31,6 +34,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder for the tables of one step, and remove that same folder afterwards."""
+    location = new_folder(spark, "scratch")
+    system, path = storage.hadoop_path(spark, location)
+    system.mkdirs(path)
+    try:
+        yield location
+    finally:
+        system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, for several later readers."""
     shared_folder(rows.sparkSession)

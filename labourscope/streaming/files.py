@@ -1,20 +1,19 @@
 """Streaming jobs over arriving files. Spark may hand a batch over twice; that changes nothing."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from labourscope.functions.weighted import named
 from labourscope.operators import loading, staging
 from labourscope.operators.warehouse import Warehouse
-from labourscope.schemas import BIGINT, DATASETS, STRING, Dataset, fields
+from labourscope.schemas import BIGINT, BOOLEAN, DATASETS, STRING, Dataset, fields
 from labourscope.sources.archives import copy_contents
 from labourscope.sources.tables import Table
 from labourscope.sources.trees import list_folder
-from labourscope.sources.workspace import checkpoint, run_together
+from labourscope.sources.workspace import checkpoint
 from labourscope.streaming.sources import arriving_files, for_each_batch, run_stream
 
 
@@ -30,52 +29,64 @@ def ingest_arrivals(
 
 
 def watch_inbox(
-    inbox_dir: str, warehouse: Warehouse, files_per_batch: int | None = None, every: str | None = None
+    inbox_dir: str,
+    warehouse: Warehouse,
+    stop_on_error: bool = False,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> None:
     """`ingest_arrivals` for a plain folder, whose empty files only a listing can find."""
     spark = warehouse.spark
 
     def load(files: DataFrame) -> None:
         empty_files = list_folder(spark, inbox_dir).where("size = 0")
-        loading.ingest(warehouse, files.where("size > 0").unionByName(empty_files))
+        arrived = files.where("size > 0").unionByName(empty_files)
+        loading.ingest(warehouse, arrived, stop_on_error=stop_on_error)
 
     writer = for_each_batch(arriving_files(spark, inbox_dir, files_per_batch), load)
     run_stream(writer, f"{warehouse.root}/watch_state", every)
 
 
 def stage_arrivals(
-    arrivals: DataFrame, seen: DataFrame, inbox_dir: str, root: str, every: str | None = None
+    arrivals: DataFrame,
+    inbox_dir: str,
+    root: str,
+    handled: Sequence[DataFrame] = (),
+    every: str | None = None,
 ) -> DataFrame:
     """Stage the person and dwelling CSVs of arriving release files; return one row per staged file.
 
-    Names among the `seen` paths are left alone, and the first batch to bring a name keeps it. Table
-    `staging_offers` remembers what each batch brought, and `invalid_archives` what it skipped.
+    The first batch to bring a name keeps it. Names that the `handled` trees hold, or that reached
+    the inbox some other way, are left alone. Under `root`, table `staging_offers` remembers what
+    each batch brought, and `invalid_archives` what it skipped.
     """
     spark = arrivals.sparkSession
+    name = ["dataset", "staged_name"]
 
-    def per_batch(name: str, columns: list) -> Table:
-        return Table(spark, f"{root}/{name}", StructType(columns + fields(BIGINT, "batch_id")), ["batch_id"])
+    def per_batch(table: str, columns: list[StructField]) -> Table:
+        schema = StructType(columns + fields(BIGINT, "batch_id"))
+        return Table(spark, f"{root}/{table}", schema, ["batch_id"])
 
-    name = ["dataset", "staged_name"]
-    offers = per_batch("staging_offers", fields(STRING, *name, "path sha256") + fields(BIGINT, "candidates"))
     invalid = per_batch("invalid_archives", fields(STRING, "path member"))
+    offers = per_batch(
+        "staging_offers",
+        fields(STRING, *name, "path sha256")
+        + fields(ArrayType(STRING), "entries")
+        + fields(BIGINT, "candidates")
+        + fields(BOOLEAN, "staged"),
+    )
 
     def stage(files: DataFrame, batch_id: int) -> None:
-        contents = checkpoint(staging.delivered(files))
-        offered = checkpoint(staging.winners(staging.not_seen(staging.candidates(contents), seen)))
-        new = offered.join(offers.read().where(F.col("batch_id") < batch_id), name, "left_anti")
-        run_together(
-            spark,
-            [
-                partial(copy_contents, files, new, inbox_dir),
-                partial(offers.overwrite, offered, batch_id),
-                partial(invalid.overwrite, staging.invalid_archives(contents), batch_id),
-            ],
-        )
+        # The decisions are stored before any copy: a second attempt would find its own copies.
+        if not offers.exists(batch_id):
+            contents = checkpoint(staging.delivered(files))
+            invalid.overwrite(staging.invalid_archives(contents), batch_id)
+            best = staging.winners(staging.candidates(contents))
+            decided = staging.with_verdict(best, staging.taken_names(spark, inbox_dir, handled))
+            offers.overwrite_partitions(decided.withColumn("batch_id", F.lit(batch_id)))
+        copy_contents(files, offers.read().where(f"batch_id = {batch_id} AND staged"), inbox_dir)
 
     run_stream(arrivals.writeStream.foreachBatch(stage), f"{root}/staging_state", every)
-    return (
-        offers.read()
-        .groupBy(*name)
-        .agg(*named(candidates="sum(candidates)", path="min_by(path, batch_id)", sha256="min_by(sha256, batch_id)"))
-    )
+    winner = {column: f"max(IF(staged, {column}, NULL))" for column in ("path", "sha256")}
+    per_name = offers.read().groupBy(*name).agg(*named(candidates="sum(candidates)", **winner))
+    return per_name.where("path IS NOT NULL")

@@ -1,6 +1,7 @@
 import csv
 from collections import Counter
 
+from labourscope.operators.cell_outcomes import OUTCOMES
 from labourscope.plans import inbox_audits
 from labourscope.schemas import PERSONS
 from tests.support import builders, by_hand
@@ -59,7 +60,7 @@ def test_coercion_losses(spark, data_dir):
         for name, kind in by_hand.TYPES[dataset].items():
             if kind == "string":
                 continue
-            counts, unparsed = dict.fromkeys(inbox_audits.CELL_OUTCOMES, 0), Counter()
+            counts, unparsed = dict.fromkeys(OUTCOMES, 0), Counter()
             for header, record in records:
                 text = by_hand.cell_of(header, record, name)
                 outcome = by_hand.read_cell(text, kind)[0] if name in header else "absent"
@@ -78,8 +79,7 @@ def test_rejects_are_listed_and_written_per_source_file(spark, data_dir, tmp_pat
     for part in tmp_path.glob("rejects/*/*/*.csv"):
         with part.open(encoding="utf-8", newline="") as text:
             rows = list(csv.DictReader(text, delimiter=";"))
-        assert len({row["path"] for row in rows}) == 1
         if part.parts[-3] == "persona":
             assert list(rows[0])[:84] == PERSONS.schema.names
-        written += [(row["path"], int(row["row_no"])) for row in rows]
+        written += [("/".join(part.parts[-3:-1]), int(row["row_no"])) for row in rows]
     assert sorted(written) == sorted((row["path"], row["row_no"]) for row in rejects)

@@ -67,7 +67,7 @@ def test_strict_load_halts_at_the_first_bad_file(spark, data_dir, tmp_path):
     for _ in range(2):
         assert_same_rows(loads.load_persons_stop_on_error(spark, data_dir, str(tmp_path)), expected)
         assert Warehouse(spark, str(tmp_path)).persons.read().count() == sum(row["loaded_rows"] for row in expected)
-        assert len(list(tmp_path.glob("rejects/persona/file=*"))) == 1
+        assert [part.parent for part in tmp_path.glob("rejects/*/*/*")] == [tmp_path / "rejects" / stop_path]
 
 
 def test_interrupted_load_resumes_without_doubles(spark, data_dir, tmp_path):

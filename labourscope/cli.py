@@ -103,7 +103,9 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer SQL over the six tables of a warehouse."""
-    Warehouse(spark, args.warehouse, database=args.database).publish()
+    warehouse = Warehouse(spark, args.warehouse, database=args.database)
+    warehouse.create()
+    warehouse.publish()
     spark.catalog.setCurrentDatabase(args.database)
     return spark.sql(args.text)
 

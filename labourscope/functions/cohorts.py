@@ -10,6 +10,7 @@ OTHER_NON_FULL = "condact = 4"
 UNPAID = "condact = 5"
 PAID = "condact IN (1, 2, 3, 4, 6)"
 UNEMPLOYED = "condact IN (7, 8)"
+INACTIVE = "condact = 9"
 NOT_WORKING = "condact IN (7, 8, 9)"
 
 # `p02` is sex, `p03` age in years and `p24` hours worked.

@@ -33,6 +33,11 @@ def rate(cohort: str, within: str = "true") -> str:
     return percent(total(f"({cohort}) AND ({within})"), sum_where(within))
 
 
+def share_of_group(amount: str, *group: str) -> Column:
+    """Each row's percentage of its group's amount, for rows already summed to one per category."""
+    return F.expr(percent(amount, f"sum({amount}) OVER (PARTITION BY {', '.join(group)})"))
+
+
 def weighted_mean(value: str, cohort: str = "true") -> str:
     """The mean of a value over a cohort in which it is never null."""
     return f"try_divide({sum_where(cohort, f'fexp * {value}')}, {sum_where(cohort)})"

@@ -18,6 +18,15 @@ def province(code: str = "ciudad") -> Column:
     return F.substring(code, 1, LEVEL_WIDTHS["province"]).alias("province")
 
 
+def at_each_level(parishes: DataFrame, name: str) -> DataFrame:
+    """Each row once per `geo_level`, with the code of its parish's ancestor there under `name`."""
+    levels = (
+        f"('{level}' AS geo_level, left(geo_code, {width}) AS {name})"
+        for level, width in LEVEL_WIDTHS.items()
+    )
+    return parishes.selectExpr("*", f"inline(array({', '.join(levels)}))")
+
+
 def with_place_codes(rows: DataFrame) -> DataFrame:
     """Cut `geo_code` into the dictionary's three codes. Nothing is trimmed or padded."""
     return rows.withColumns(

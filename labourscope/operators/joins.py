@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from labourscope.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 32 << 20
-SALTS = 64
+# Several slices of a crowded key per task even out the luck of hashing.
+SLICES_PER_TASK = 4
 
 
 def join_lookup(
@@ -21,13 +22,31 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends all rows of one key to one task.
 
-    The lookup is measured, and broadcast if it is small. Otherwise each key is split `SALTS` ways
-    by a hash of the `spread_by` columns, which gives the same split when a task is run again.
+    The lookup is measured, and broadcast if it is small. Otherwise crowded keys are sliced by a
+    hash of the `spread_by` columns, which gives the same slices when a task is run again. The keys
+    must have the same types on both sides.
     """
     lookup = checkpoint(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+    crowded = _crowded_keys(rows, keys)
+
+    def with_slice(side: DataFrame, slice_sql: str) -> DataFrame:
+        counted = side.join(crowded, F.xxhash64(*keys) == F.col("key_hash"), "left")
+        sliced = counted.fillna({"slices": 1}).withColumn("slice", F.expr(slice_sql))
+        return sliced.drop("key_hash", "slices")
+
+    in_one_slice = with_slice(rows, f"pmod(xxhash64({', '.join(spread_by)}), slices)")
+    in_every_slice = with_slice(lookup, "explode(sequence(0L, slices - 1))")
+    return in_one_slice.join(in_every_slice.hint("merge"), [*keys, "slice"], how).drop("slice")
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that fill more than one slice. There are fewer of them than slices in all."""
+    slices = SLICES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = checkpoint(rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count())
+    all_rows = counts.agg(F.sum("count")).first()[0] or 1
+    needed = counts.selectExpr("key_hash", f"ceil(count / {all_rows} * {slices}) AS slices")
+    return F.broadcast(needed.where("slices > 1"))

@@ -8,18 +8,19 @@ unseen code drops no row.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourscope.functions.weighted import named
-from labourscope.sources.workspace import checkpoint, write_table
+from labourscope.sources.workspace import checkpoint, run_together, write_table
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,9 @@ TRAIN = "role = 'train'"
 TEST = "role = 'test'"
 
 # K-means draws its first centres partition by partition, so their number must not vary.
-_CLUSTERING_PARTITIONS = 4
+_CLUSTERING_PARTITIONS = 2
+# One start can end in a poor local optimum.
+_CLUSTERING_STARTS = 3
 
 
 @dataclass(frozen=True)
@@ -38,18 +41,19 @@ class Features:
     numbers: Sequence[str] = ()
     size: int = 512
 
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        inputs = [f"coalesce(CAST({sql} AS STRING), 'null')" for sql in self.categories]
-        inputs += [f"CAST({sql} AS DOUBLE)" for sql in self.numbers]
-        names = [f"feature_{at}" for at in range(len(inputs))]
-        hasher = FeatureHasher(numFeatures=self.size, inputCols=names, outputCol="features")
-        spelled_out = rows.selectExpr("*", *(f"{sql} AS {name}" for sql, name in zip(inputs, names)))
-        return hasher.transform(spelled_out).drop(*names)
+    def vectorize(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The `keep` columns, `role`, `label` and `features`, computed once for all later passes."""
+        terms = ", ".join(f"hash({at}, {sql})" for at, sql in enumerate(self.categories))
+        numbers = {f"number_{at}": f"coalesce({sql}, 0D)" for at, sql in enumerate(self.numbers)}
+        inputs = rows.select(*keep, "role", "label", *named(terms=f"array({terms})", **numbers))
+        hashed = HashingTF(numFeatures=self.size, inputCol="terms", outputCol="hashed")
+        joined = VectorAssembler(inputCols=["hashed", *numbers], outputCol="features")
+        vectors = joined.transform(hashed.transform(inputs)).withMetadata("features", {})
+        return checkpoint(vectors.select(*keep, "role", "label", "features"))
 
 
-def with_prediction(rows: DataFrame, features: Features) -> DataFrame:
+def with_prediction(vectors: DataFrame) -> DataFrame:
     """Add a ridge regression's `prediction` of `label`, kept within the range met in training."""
-    vectors = features.add_to(checkpoint(rows))
     train = vectors.where(TRAIN)
     low, high = train.agg(F.min("label"), F.max("label")).first()
     if low == high:
@@ -59,19 +63,19 @@ def with_prediction(rows: DataFrame, features: Features) -> DataFrame:
     return model.transform(vectors).withColumn("prediction", bounded).drop("features")
 
 
-def with_probability(rows: DataFrame, features: Features, prior_rows: float) -> DataFrame:
+def with_probability(vectors: DataFrame, prior_rows: float) -> DataFrame:
     """Add a logistic regression's `probability` of `label` 1; null if training lacks a class.
 
     The ridge penalty weighs as much as `prior_rows` rows, and so fades as the data grow.
     """
-    vectors = features.add_to(checkpoint(rows))
     train = vectors.where(TRAIN)
     cases, positives = train.agg(F.count("*"), F.sum("label")).first()
     if not cases or positives in (0, cases):
         return vectors.withColumn("probability", F.lit(None).cast("double")).drop("features")
     learner = LogisticRegression(regParam=prior_rows / cases, tol=1e-4, maxIter=100)
     scored = learner.fit(train).transform(vectors)
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    of_label_1 = vector_to_array(F.col("probability"))[1].alias("probability")
+    return scored.select(*vectors.columns, of_label_1).drop("features")
 
 
 def regression_quality(scored: DataFrame) -> DataFrame:
@@ -101,11 +105,18 @@ def report_quality(quality: DataFrame, folder: str | None, table: str) -> None:
     log.info("%s: %s", table, write_table(quality, folder, table).first().asDict())
 
 
-def with_segments(rows: DataFrame, key: str, profile: Sequence[str], segments: int, seed: int) -> DataFrame:
+def with_segments(
+    rows: DataFrame, key: str, profile: Sequence[str], segments: int, seed: int
+) -> DataFrame:
     """Add the k-means `segment` of each row's profile; the same rows always get the same ones."""
-    points = checkpoint(rows.repartition(_CLUSTERING_PARTITIONS, key).sortWithinPartitions(key))
+    in_order = rows.repartition(_CLUSTERING_PARTITIONS, key).sortWithinPartitions(key)
+    points = checkpoint(in_order.withColumn("features", array_to_vector(F.array(*profile))))
     if points.isEmpty():
-        return points.withColumn("segment", F.lit(0))
-    vectors = points.withColumn("features", array_to_vector(F.array(*profile)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).drop("features")
+        return rows.withColumn("segment", F.lit(0))
+    starts = [
+        KMeans(k=segments, seed=seed + start, maxIter=100, tol=0.01, predictionCol="segment")
+        for start in range(_CLUSTERING_STARTS)
+    ]
+    models = run_together(rows.sparkSession, [partial(start.fit, points) for start in starts])
+    tightest = min(models, key=lambda model: round(model.summary.trainingCost, 3))
+    return tightest.transform(points).drop("features")

@@ -50,5 +50,5 @@ def _remove_files(warehouse: Warehouse, names: DataFrame, before_load: int) -> N
     counted = restore_nulls(remaining, PERSONS) if warehouse.sentinels else remaining
     sums = checkpoint(other_sums.unionByName(parish_sums(counted, "load_id")))
     warehouse.indicator_sums.overwrite_partitions(sums, loads - partitions_of(sums, ["load_id"]))
-    warehouse.refresh_indicators({period[1:] for period in affected if None not in period})
+    warehouse.refresh_indicators(shrunk={key[1:] for key in affected if None not in key})
     warehouse.persons.overwrite_partitions(remaining.hint("rebalance", *LOAD_AND_PERIOD), emptied)

@@ -2,16 +2,21 @@
 
 Every place gets a pooled rate from its own period and nearby ones. Going down from the country to
 the parish, each place's estimate is the average of that rate and its parent's estimate, weighted by
-the place's effective sample size and by the parent's strength. That strength is estimated from how
-much places at the level really differ (empirical Bayes; Rao and Molina, 2015, chapter 9).
+the place's sample size and by the parent's strength (empirical Bayes; Rao and Molina, 2015).
+
+The strength is sampling noise over the real variance between places. Both are measured on two
+halves of the households, since meeting the same persons again would otherwise pass for evidence.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourscope.functions.periods import month_index
 from labourscope.functions.weighted import named, total
-from labourscope.operators.geography import LEVEL_WIDTHS, geo_code
+from labourscope.operators.geography import LEVEL_WIDTHS, at_each_level, geo_code
+from labourscope.operators.sampling import uniform_draw
 from labourscope.sources.workspace import checkpoint
 
 # Periods this many months away still count, with half the say for each `HALF_LIFE_MONTHS`.
@@ -20,54 +25,94 @@ HALF_LIFE_MONTHS = 6
 # A parent counts for at least and at most this many persons.
 MIN_STRENGTH, MAX_STRENGTH = 1.0, 10_000.0
 
-_PLACE = ["level", "code", "month"]
-_SUMS = ("cases", "x", "y", "xx")
+_PLACE = ["geo_level", "place", "month"]
+
 
+class _Level(NamedTuple):
+    """The variance of a rate from one person, and how many persons a parent's estimate is worth."""
 
-def _places() -> str:
-    """SQL for one row per level, with the `code` of the parish's ancestor there."""
-    levels = (f"('{level}' AS level, left(geo_code, {n}) AS code)" for level, n in LEVEL_WIDTHS.items())
-    return f"inline(array({', '.join(levels)}))"
+    noise: float
+    strength: float
 
 
-def _pooled_rates(cells: DataFrame, months: list[int]) -> DataFrame:
-    """Per place and month, the `rate` over nearby periods and Kish's effective sample size `n`."""
-    say = f"pow(0.5D, abs(shift) / {HALF_LIFE_MONTHS})"
+def _pooled_rates(cells: DataFrame, months: str) -> DataFrame:
+    """Per place and month, the `rate` over nearby periods and its effective sample size `n`.
+
+    The same for each half of the households has the suffix `_a` or `_b`.
+    """
+    figures = {}
+    for suffix, part in {"": "true", "_a": "half", "_b": "NOT half"}.items():
+        weight = total(part, "say * x")
+        figures[f"rate{suffix}"] = f"try_divide({total(part, 'say * y')}, {weight})"
+        figures[f"n{suffix}"] = f"try_divide(pow({weight}, 2), {total(part, 'say * say * xx')})"
     return (
-        cells.selectExpr("*", _places())
-        .groupBy(*_PLACE)
-        .agg(*named(**{name: f"sum({name})" for name in _SUMS}))
+        at_each_level(cells, "place")
+        .groupBy(*_PLACE, "half")
+        .agg(*named(x="sum(x)", y="sum(y)", xx="sum(xx)"))
         .selectExpr("*", f"explode(sequence(-{REACH_MONTHS}, {REACH_MONTHS})) AS shift")
         .withColumn("month", F.expr("month + shift"))
-        .where(f"month IN ({', '.join(map(str, months))})")
+        .where(f"month IN ({months})")
+        .withColumn("say", F.expr(f"pow(0.5D, abs(shift) / {HALF_LIFE_MONTHS})"))
         .groupBy(*_PLACE)
+        .agg(*named(**figures))
+    )
+
+
+def _measure_levels(pooled: DataFrame) -> dict[str, _Level]:
+    """Where the halves of a place differ is noise; where both differ from the country is real."""
+    per_month = (
+        pooled.where("n_a > 0 AND n_b > 0")
+        .withColumn("h", F.expr("n_a * n_b / (n_a + n_b)"))
+        .groupBy("geo_level", "month")
         .agg(
             *named(
-                rate=f"sum({say} * y) / sum({say} * x)",
-                n=f"pow(sum({say} * x), 2) / sum(pow({say}, 2) * xx)",
+                places="count(*)",
+                discord="sum(h * pow(rate_a - rate_b, 2))",
+                accord="sum(h * rate_a * rate_b) - sum(h * rate_a) * sum(h * rate_b) / sum(h)",
+                size="IF(count(*) > 1, sum(h) - sum(h * h) / sum(h), 0)",
             )
         )
     )
+    measured = per_month.groupBy("geo_level").agg(
+        *named(noise="sum(discord) / sum(places)", real="try_divide(sum(accord), sum(size))")
+    )
+    found = {row.geo_level: (row.noise, row.real or 0) for row in measured.collect()}
+    levels, explained_above = {}, 0
+    for level in LEVEL_WIDTHS:
+        # Without evidence, assume the noise of a coin toss and that places do not differ.
+        noise, real = found.get(level, (0.25, 0))
+        own_variance = max(real - explained_above, 0)
+        strength = noise / own_variance if own_variance else MAX_STRENGTH
+        levels[level] = _Level(noise, min(max(strength, MIN_STRENGTH), MAX_STRENGTH))
+        explained_above += own_variance
+    return levels
 
 
-def _strengths(pooled: DataFrame) -> dict[str, float]:
-    """Per level, how many persons the parent's estimate is worth, by an analysis of variance."""
-    widths = ", ".join(f"'{level}', {width - 2}" for level, width in LEVEL_WIDTHS.items())
-    families = pooled.groupBy("level", "month", F.expr(f"left(code, map({widths})[level])")).agg(
-        *named(
-            places="count(*)",
-            rate="sum(n * rate) / sum(n)",
-            spread="sum(n * rate * rate) - pow(sum(n * rate), 2) / sum(n)",
-            size="sum(n) - sum(n * n) / sum(n) - (count(*) - 1)",
-        )
-    )
-    binomial = "rate * (1 - rate)"
-    correlation = f"try_divide(sum(spread - (places - 1) * {binomial}), sum(size * {binomial}))"
-    found = dict(families.groupBy("level").agg(F.expr(correlation)).collect())
-    return {
-        level: max(1 / max(found.get(level) or 0, 1 / (1 + MAX_STRENGTH)) - 1, MIN_STRENGTH)
+def _shrink(grid: DataFrame, pooled: DataFrame) -> DataFrame:
+    """For each parish and month of the grid, the estimate `p`, its `variance` and `own_share`."""
+    ancestry = {
+        f"{level}_{name}": total(f"geo_level = '{level}'", name)
         for level in LEVEL_WIDTHS
+        for name in ("n", "rate")
     }
+    (_, country), *lower_levels = _measure_levels(pooled).items()
+    rows = (
+        at_each_level(grid, "place")
+        .join(pooled, _PLACE, "left")
+        .groupBy("geo_code", "month")
+        .agg(*named(**ancestry))
+        .selectExpr("*", "country_rate AS p", f"{country.noise}D / country_n AS variance")
+    )
+    for level, (noise, strength) in lower_levels:
+        evidence = f"({level}_n + {strength}D)"
+        own = f"({level}_n / {evidence})"
+        step = {
+            "own_share": own,
+            "p": f"{own} * {level}_rate + (1 - {own}) * p",
+            "variance": f"{noise}D / {evidence} + pow(1 - {own}, 2) * variance",
+        }
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
+    return rows
 
 
 def small_area_rates(rows: DataFrame, parishes: DataFrame, cohort: str) -> DataFrame:
@@ -77,51 +122,33 @@ def small_area_rates(rows: DataFrame, parishes: DataFrame, cohort: str) -> DataF
     `std_error` stand the parish's own `sample_rows` and `direct` rate, and `own_share`: how far the
     estimate rests on the parish's own persons.
     """
+    household = "CAST(coalesce(id_hogar, id_persona, row_no) AS STRING)"
+    half = F.expr(f"{uniform_draw(0, household)} < 0.5 AS half")
     cells = checkpoint(
-        rows.groupBy(geo_code(), month_index("periodo").alias("month")).agg(
+        rows.groupBy(geo_code(), month_index("periodo").alias("month"), half).agg(
             *named(cases="count(*)", x="sum(fexp)", y=total(cohort), xx="sum(fexp * fexp)")
         )
     )
-    # Four-digit years have 120,000 months at most. Month 0 stands in for none, and is dropped.
-    months = sorted(row.month for row in cells.select("month").distinct().collect()) or [0]
-    pooled = checkpoint(_pooled_rates(cells, months))
-    strengths = _strengths(pooled)
-
+    # Four-digit years have 120,000 months at most. Month 0 keeps the list from being empty.
+    found = sorted(row.month for row in cells.select("month").distinct().collect())
+    months = ", ".join(map(str, found or [0]))
     grid = (
         cells.select("geo_code")
         .union(parishes.select("geo_code"))
         .distinct()
-        .selectExpr("geo_code", f"explode(array({', '.join(map(str, months))})) AS month")
+        .selectExpr("geo_code", f"explode(array({months})) AS month")
         .where("month > 0")
     )
-    lineage = (
-        grid.selectExpr("*", _places())
-        .join(pooled, _PLACE, "left")
-        .groupBy("geo_code", "month")
-        .agg(
-            *named(
-                **{
-                    f"{level}_{name}": total(f"level = '{level}'", name)
-                    for level in LEVEL_WIDTHS
-                    for name in ("n", "rate")
-                }
-            )
-        )
-        .selectExpr("*", "country_rate AS p", "country_rate * (1 - country_rate) / country_n AS variance")
+    direct = cells.groupBy("geo_code", "month").agg(
+        *named(cases="sum(cases)", direct="100 * sum(y) / sum(x)")
     )
-    for level in list(LEVEL_WIDTHS)[1:]:
-        evidence = f"({level}_n + {strengths[level]}D)"
-        lineage = (
-            lineage.withColumn("own_share", F.expr(f"{level}_n / {evidence}"))
-            .withColumn("p", F.expr(f"own_share * {level}_rate + (1 - own_share) * p"))
-            .withColumn("variance", F.expr(f"p * (1 - p) / ({evidence} + 1) + pow(1 - own_share, 2) * variance"))
-        )
-    return lineage.join(cells, ["geo_code", "month"], "left").selectExpr(
+    estimates = _shrink(grid, checkpoint(_pooled_rates(cells, months)))
+    return estimates.join(direct, ["geo_code", "month"], "left").selectExpr(
         "geo_code",
         "format_string('%04d%02d', (month - 1) DIV 12, (month - 1) % 12 + 1) AS periodo",
         "coalesce(cases, 0) AS sample_rows",
-        "100 * y / x AS direct",
+        "direct",
         "100 * p AS estimate",
-        "100 * sqrt(greatest(variance, 0)) AS std_error",
+        "100 * sqrt(variance) AS std_error",
         "own_share",
     )

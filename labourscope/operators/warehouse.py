@@ -5,7 +5,7 @@ ledger is written last. A load that stopped before that is repeated under the sa
 overwrites what it had left, so no row is lost or doubled. There must be one writer at a time.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -32,8 +32,9 @@ from labourscope.schemas import (
     Dataset,
     fields,
 )
-from labourscope.sources.tables import Partition, Table, in_partitions, partitions_of
-from labourscope.sources.workspace import checkpoint, run_together, scratch_folder
+from labourscope.sources import storage
+from labourscope.sources.tables import Partition, Table, in_partitions, partitions_of, sql_text
+from labourscope.sources.workspace import run_together, scratch_folder
 
 # The load number of rows taken over from an existing table; loads from files count from 1.
 IMPORT_LOAD = 0
@@ -56,6 +57,8 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str, sentinels: bool = False, database: str | None = None
     ):
+        if database and not database.isidentifier():
+            raise ValueError(f"{database!r} is no plain database name")
         self.spark = spark
         self.root = root
         self.sentinels = sentinels
@@ -110,20 +113,26 @@ class Warehouse:
     def rejects_folder(self, dataset: Dataset) -> str:
         return f"{self.root}/rejects/{dataset.folder}"
 
+    def _in_catalog(self, action: Callable[[Table, str], None]) -> None:
+        names = PUBLISHED_TABLES if self.database else ()
+        tables = {f"{self.database}.{name}": getattr(self, name) for name in names}
+        run_together(self.spark, [partial(action, table, name) for name, table in tables.items()])
+
+    def create(self) -> None:
+        """Create the database and its six tables where they are absent."""
+        if self.database:
+            location = sql_text(storage.qualified(self.spark, f"{self.root}/database"))
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
+        self._in_catalog(Table.register)
+
     def publish(self) -> None:
-        """Create the database and its six tables if absent, and show SQL the latest partitions."""
-        if not self.database:
-            return
-        name = "`" + self.database.replace("`", "``") + "`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
-        run_together(
-            self.spark,
-            [partial(getattr(self, table).register, f"{name}.{table}") for table in PUBLISHED_TABLES],
-        )
+        """Let SQL see the partitions that are on storage now."""
+        self._in_catalog(Table.sync_partitions)
 
     @contextmanager
     def changing(self) -> Iterator[str]:
         """Give a writer a scratch folder, and publish what it wrote even if it stops halfway."""
+        self.create()
         try:
             with scratch_folder(self.spark) as scratch_dir:
                 yield scratch_dir
@@ -170,36 +179,40 @@ class Warehouse:
     def _store_sums(self, persons: DataFrame, load_id: int) -> None:
         left_by_earlier_attempt = self._periods_of(load_id)
         self.indicator_sums.overwrite(indicator_tables.parish_sums(persons), load_id)
-        self.refresh_indicators(left_by_earlier_attempt | self._periods_of(load_id))
+        self.refresh_indicators(grown=self._periods_of(load_id), shrunk=left_by_earlier_attempt)
 
     def _periods_of(self, load_id: int) -> set[Partition]:
         if not self.indicator_sums.exists(load_id):
             return set()
         return partitions_of(self.indicator_sums.read().where(f"load_id = {load_id}"), PERIOD)
 
-    def refresh_indicators(self, periods: Collection[Partition]) -> None:
-        """Rewrite these periods of the three indicator tables from the sums; no person is read."""
-        if not periods:
+    def refresh_indicators(
+        self, grown: Collection[Partition] = (), shrunk: Collection[Partition] = ()
+    ) -> None:
+        """Rewrite the periods that gained or lost rows, from the sums alone; no person is read."""
+        if not grown and not shrunk:
             return
-        sums = checkpoint(self._merged_sums(in_partitions(PERIOD, periods)))
-        emptied = set(periods) - partitions_of(sums, PERIOD)
+        sums = self.indicator_sums.read().where(in_partitions(PERIOD, {*grown, *shrunk}))
+        emptied = set(shrunk) - set(grown)
+        if emptied:
+            emptied -= partitions_of(sums, PERIOD)
+        sums = self._by_period(sums)
         tables = [
             (self.national_indicators, indicator_tables.national_table(sums)),
-            (self.parish_indicators, indicator_tables.parish_table(sums, self.geo_dictionary.read())),
+            (self.parish_indicators, self._parish_table(sums)),
             (self.poverty_indicators, indicator_tables.poverty_table(sums)),
         ]
-        run_together(
-            self.spark,
-            [partial(self._write_periods, table, rows, emptied) for table, rows in tables],
-        )
+        writes = [partial(table.overwrite_partitions, rows, emptied) for table, rows in tables]
+        run_together(self.spark, writes)
 
     def _rename_parishes(self) -> None:
-        rows = indicator_tables.parish_table(self._merged_sums("true"), self.geo_dictionary.read())
-        self._write_periods(self.parish_indicators, rows, ())
+        sums = self._by_period(self.indicator_sums.read())
+        self.parish_indicators.overwrite_partitions(self._parish_table(sums))
 
-    def _merged_sums(self, condition) -> DataFrame:
-        return LABOUR_AND_POVERTY.merge(self.indicator_sums.read().where(condition), *PARISH_KEY)
+    def _by_period(self, sums: DataFrame) -> DataFrame:
+        """One shuffle serves merging and writing. A period has a row per load, parish and area."""
+        return sums.repartition(self.spark.sparkContext.defaultParallelism, *PERIOD)
 
-    def _write_periods(self, table: Table, rows: DataFrame, emptied: Collection[Partition]) -> None:
-        cores = self.spark.sparkContext.defaultParallelism
-        table.overwrite_partitions(rows.repartition(cores, *PERIOD), emptied)
+    def _parish_table(self, sums: DataFrame) -> DataFrame:
+        merged = LABOUR.merge(sums, *PARISH_KEY)
+        return indicator_tables.parish_table(merged, self.geo_dictionary.read())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labourscope.functions import cohorts as who
 from labourscope.functions.text import text_array
-from labourscope.functions.weighted import named, total
+from labourscope.functions.weighted import named, share_of_group, total
 from labourscope.operators.indicators import POVERTY
 from labourscope.operators.keys import dated
 from labourscope.operators.sampling import uniform_draw
@@ -60,7 +60,7 @@ def dwelling_answer_distribution(spark: SparkSession, data_dir: str) -> DataFram
         .where("answer IS NOT NULL")
         .groupBy("periodo", "question", "answer")
         .agg(*named(sample_rows="count(*)", households="sum(fexp)"))
-        .selectExpr("*", "100 * households / sum(households) OVER (PARTITION BY periodo, question) AS share")
+        .withColumn("share", share_of_group("households", "periodo", "question"))
         .withColumn("question", text_array(DWELLING_QUESTIONS)[F.col("question")])
     )
 

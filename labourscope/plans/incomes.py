@@ -1,6 +1,7 @@
 """Jobs on the distribution of income, pay gaps and the precision of the poverty rate."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labourscope.functions import cohorts as who
 from labourscope.functions.weighted import named, rate, relative_gap, weighted_mean, without_noise
@@ -82,6 +83,26 @@ def income_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.inequality(_weighted_persons(spark, data_dir).where("ingpc > 0"), ["anio"], "ingpc")
 
 
+def inequality_between_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each year's Theil index of income per head into its parts within and between provinces."""
+    overall = "ln(sum(income) / sum(people))"
+    return (
+        _weighted_persons(spark, data_dir)
+        .where("ingpc > 0")
+        .groupBy("anio", province())
+        .agg(*named(people="sum(fexp)", income="sum(fexp * ingpc)", logs="sum(fexp * ingpc * ln(ingpc))"))
+        .groupBy("anio")
+        .agg(
+            *named(
+                provinces="count(*)",
+                theil=f"sum(logs) / sum(income) - {overall}",
+                theil_between=f"sum(income * ln(income / people)) / sum(income) - {overall}",
+            )
+        )
+        .withColumn("theil_within", F.expr("theil - theil_between"))
+    )
+
+
 def indicators_by_income_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 16 labour indicators for each year's fifths of the population by income per head."""
     persons = _weighted_persons(spark, data_dir).where("ingpc >= 0")

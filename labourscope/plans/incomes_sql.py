@@ -55,3 +55,15 @@ INDICATORS_BY_INCOME_QUINTILE = f"""
                    PARTITION BY anio ORDER BY ingpc RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), 0) AS poorer
         FROM {DATED_PERSONS} WHERE fexp > 0 AND ingpc >= 0)
     GROUP BY ALL"""
+
+INEQUALITY_BETWEEN_PROVINCES = f"""
+    SELECT anio, count(DISTINCT ciudad[1:2]) AS provinces,
+           sum(fexp * ingpc / mean * ln(ingpc / mean)) / sum(fexp) AS theil,
+           sum(fexp * local_mean / mean * ln(local_mean / mean)) / sum(fexp) AS theil_between,
+           sum(fexp * ingpc / mean * ln(ingpc / local_mean)) / sum(fexp) AS theil_within
+    FROM (
+        SELECT *, sum(fexp * ingpc) OVER country / sum(fexp) OVER country AS mean,
+               sum(fexp * ingpc) OVER province / sum(fexp) OVER province AS local_mean
+        FROM {DATED_PERSONS} WHERE fexp > 0 AND ingpc > 0
+        WINDOW country AS (PARTITION BY anio), province AS (PARTITION BY anio, ciudad[1:2]))
+    GROUP BY anio"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labourscope.functions import cohorts as who
 from labourscope.functions.weighted import percent, sum_where, without_noise
 from labourscope.operators import indicator_tables
-from labourscope.operators.geography import LEVEL_WIDTHS, geo_code
+from labourscope.operators.geography import at_each_level, geo_code
 from labourscope.operators.indicators import (
     LABOUR,
     LABOUR_AND_POVERTY,
@@ -91,13 +91,9 @@ def indicators_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute all 18 indicators per period for the country, provinces, cantons and parishes."""
     parishes = LABOUR_AND_POVERTY.summarize(_placed_persons(spark, data_dir), geo_code(), *PERIOD)
-    levels = ", ".join(
-        f"('{level}' AS geo_level, left(geo_code, {width}) AS geo_code)"
-        for level, width in LEVEL_WIDTHS.items()
-    )
-    at_each_level = parishes.selectExpr(f"inline(array({levels}))", "* EXCEPT (geo_code)")
+    places = at_each_level(parishes, "place").withColumn("geo_code", F.col("place"))
     keys = ("geo_level", "geo_code", *PERIOD)
-    sums = LABOUR_AND_POVERTY.merge(at_each_level, *keys)
+    sums = LABOUR_AND_POVERTY.merge(places, *keys)
     return LABOUR_AND_POVERTY.finish(sums, *keys, "sample_rows", "coalesce(population, 0) AS population")
 
 
@@ -156,3 +152,19 @@ def poverty_with_yearly_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         {"poverty_gap": f"coalesce({percent('w_shortfall', 'population')}, 0)"},
     )
     return (poverty(*defaults) | depth).compute(persons, *PERIOD_AND_AREA, *defaults)
+
+
+def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show all 18 indicators as they stood after each day of loading, to see how late files move them.
+
+    `td_revision` is how far the unemployment rate has moved since that day.
+    """
+    keys = (*PERIOD_AND_AREA, "load_day")
+    persons = _placed_persons(spark, data_dir).withColumn("load_day", F.to_date("loaded_at"))
+    same_key = f"PARTITION BY {', '.join(PERIOD_AND_AREA)}"
+    so_far = LABOUR_AND_POVERTY.summarize(persons, *keys).selectExpr(
+        *keys,
+        *(f"sum({name}) OVER ({same_key} ORDER BY load_day) AS {name}" for name in LABOUR_AND_POVERTY.sums),
+    )
+    moved = without_noise(f"max_by(td, load_day) OVER ({same_key}) - td")
+    return LABOUR_AND_POVERTY.finish(so_far, *keys, "sample_rows").withColumn("td_revision", F.expr(moved))

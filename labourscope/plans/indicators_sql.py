@@ -119,3 +119,14 @@ POVERTY_WITH_YEARLY_LINES = f"""
                           IF(isfinite(linea_extrema), linea_extrema, 51.53) AS linea_extrema)
         FROM {PLACED_PERSONS} LEFT JOIN poverty_lines USING (anio))
     GROUP BY ALL"""
+
+INDICATOR_REVISIONS = f"""
+    SELECT *, first(td) OVER (PARTITION BY anio, periodo_num, area ORDER BY load_day DESC) - td
+                  AS td_revision
+    FROM (
+        SELECT anio, periodo_num, area, load_day, count(*) AS sample_rows,
+               {LABOUR_MEASURES}, {POVERTY_MEASURES}
+        FROM (SELECT DISTINCT anio, periodo_num, area, loaded_at::DATE AS load_day
+              FROM {PLACED_PERSONS})
+        JOIN {PLACED_PERSONS} USING (anio, periodo_num, area)
+        WHERE loaded_at::DATE <= load_day GROUP BY ALL)"""

@@ -95,15 +95,25 @@ UNEMPLOYMENT_STANDARD_ERRORS = f"""
                100 * sqrt(sum(IF(n > 1, n / (n - 1) * squares, 0))) AS std_error
         FROM by_stratum GROUP BY ALL)"""
 
+_STATES = f"""(
+    SELECT periodo, id_persona, fexp, TRY_CAST(periodo AS INT) AS period,
+           CASE WHEN condact = 1 THEN 'adequate' WHEN condact <= 6 THEN 'other_employed'
+                WHEN condact <= 8 THEN 'unemployed' ELSE 'inactive' END AS state
+    FROM {CURRENT_PERSONS} WHERE condact BETWEEN 1 AND 9 AND {_REAL_MONTH})"""
+
 PANEL_TRANSITIONS = f"""
-    WITH states AS (
-        SELECT periodo, id_persona, fexp, TRY_CAST(periodo AS INT) AS period,
-               CASE WHEN condact = 1 THEN 'adequate' WHEN condact <= 6 THEN 'other_employed'
-                    WHEN condact <= 8 THEN 'unemployed' ELSE 'inactive' END AS state
-        FROM {CURRENT_PERSONS} WHERE condact BETWEEN 1 AND 9 AND {_REAL_MONTH})
+    WITH states AS {_STATES}
     SELECT *, 100 * weight / sum(weight) OVER (PARTITION BY periodo, from_state) AS share
     FROM (
         SELECT a.periodo, a.state AS from_state, b.state AS to_state, count(*) AS pairs,
                sum(a.fexp) AS weight
         FROM states a JOIN states b ON a.id_persona = b.id_persona AND b.period = a.period + 100
         WHERE a.fexp > 0 GROUP BY ALL)"""
+
+PANEL_ATTRITION = f"""
+    SELECT periodo, state, count(*) AS people, count(later) AS followed,
+           {share_within("later", "true")} AS retention
+    FROM {_STATES}
+    LEFT JOIN (SELECT id_persona, period - 100 AS period, true AS later FROM {_STATES})
+    USING (id_persona, period)
+    WHERE fexp > 0 GROUP BY ALL"""

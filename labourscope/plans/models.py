@@ -46,7 +46,7 @@ def impute_labour_income(spark: SparkSession, data_dir: str, output_dir: str | N
         .distinct()
         .withColumn("label", F.expr(f"IF({who.TOLD_INCOME}, ln(ingrl), NULL)"))
     )
-    scored = learning.with_prediction(workers, INCOME_FEATURES)
+    scored = learning.with_prediction(INCOME_FEATURES.vectorize(workers, [*_ROW_KEY, "ingrl"]))
     learning.report_quality(learning.regression_quality(scored), output_dir, "income_model_quality")
     return scored.selectExpr(
         *_ROW_KEY,
@@ -70,7 +70,8 @@ def predict_informality(spark: SparkSession, data_dir: str, output_dir: str | No
         .selectExpr(*_ROW_KEY, *_JOB_COLUMNS, "periodo", f"{label} AS label")
         .distinct()
     )
-    scored = learning.with_probability(_with_role(workers), INFORMALITY_FEATURES, prior_rows=20)
+    vectors = INFORMALITY_FEATURES.vectorize(_with_role(workers), _ROW_KEY)
+    scored = learning.with_probability(vectors, prior_rows=20)
     learning.report_quality(learning.classification_quality(scored), output_dir, "informality_model_quality")
     return scored.select(*_ROW_KEY, "role", "label", "probability")
 
@@ -86,8 +87,9 @@ def predict_household_poverty(spark: SparkSession, data_dir: str, output_dir: st
     )
     dwellings = current_dwellings(data.stored("dwellings"), "area", *DWELLING_QUESTIONS)
     households = _with_role(dwellings.join(labels, list(HOUSEHOLD_KEY), "left"))
+    vectors = HOUSING_FEATURES.vectorize(households, HOUSEHOLD_KEY)
     # Most of the 93 questions say little about income, which calls for a strong penalty.
-    scored = learning.with_probability(households, HOUSING_FEATURES, prior_rows=500)
+    scored = learning.with_probability(vectors, prior_rows=500)
     learning.report_quality(learning.classification_quality(scored), output_dir, "poverty_model_quality")
     return scored.select("periodo", "id_hogar", "role", "label", "probability")
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labourscope.functions import cohorts as who
 from labourscope.functions.periods import is_area
 from labourscope.functions.text import text_array
-from labourscope.functions.weighted import named, total
+from labourscope.functions.weighted import named, rate, total
 from labourscope.operators.geography import geo_code, with_place_codes
 from labourscope.operators.keys import with_period
 from labourscope.schemas import INT, PERSONS, PLACE_CODES, PLACE_NAMES
@@ -105,3 +106,26 @@ def person_dwelling_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             rows_without_id=total("id_hogar IS NULL", "cases"),
         )
     )
+
+
+def published_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the publisher's flags for employed, unemployed and poor against our own definitions.
+
+    A period in which they part ways points to a recoded question or to another poverty line.
+    """
+    definitions = {"empleo": who.EMPLOYED, "desempleo": who.UNEMPLOYED, "epobreza": who.poor()}
+
+    def comparison(flag: str, cohort: str) -> str:
+        given, ours = f"{flag} IN (0, 1)", f"coalesce({cohort}, false)"
+        return f"""(
+            '{flag}' AS flag,
+            count_if({given}) AS flagged_rows,
+            count_if({flag} = 1 AND NOT {ours}) AS only_published,
+            count_if({flag} = 0 AND {ours}) AS only_computed,
+            {rate(f"{flag} = 1", given)} AS published_share,
+            {rate(ours, given)} AS computed_share)"""
+
+    comparisons = ", ".join(comparison(*definition) for definition in definitions.items())
+    persons = DataFolder(spark, data_dir).table("persons").where("fexp > 0")
+    per_period = persons.groupBy("periodo").agg(*named(flags=f"array({comparisons})"))
+    return per_period.selectExpr("periodo", "inline(flags)")

@@ -1,6 +1,6 @@
 """What the jobs in `table_audits` return, as DuckDB SQL."""
 
-from labourscope.plans.shared_sql import PERSONS
+from labourscope.plans.shared_sql import PERSONS, share_within
 
 ROUND_KEY_AUDIT = f"""
     WITH parsed AS (
@@ -56,3 +56,17 @@ PERSON_DWELLING_LINK_AUDIT = """
            count(*) FILTER (sides = 3 AND cities > 1) AS city_conflicts,
            sum(IF(sides = 0, row_count, 0))::BIGINT AS rows_without_id
     FROM households GROUP BY periodo"""
+
+PUBLISHED_FLAG_AGREEMENT = f"""
+    SELECT periodo, flag, count(*) FILTER (published IN (0, 1)) AS flagged_rows,
+           count(*) FILTER (published = 1 AND computed IS NOT TRUE) AS only_published,
+           count(*) FILTER (published = 0 AND computed) AS only_computed,
+           {share_within("published = 1", "published IN (0, 1)")} AS published_share,
+           {share_within("computed", "published IN (0, 1)")} AS computed_share
+    FROM (
+        SELECT periodo, fexp, unnest(['empleo', 'desempleo', 'epobreza']) AS flag,
+               unnest([empleo, desempleo, epobreza]) AS published,
+               unnest([condact BETWEEN 1 AND 6, condact IN (7, 8), ingpc > 0 AND ingpc < 91.43])
+                   AS computed
+        FROM {PERSONS} WHERE fexp > 0)
+    GROUP BY ALL"""

@@ -82,14 +82,21 @@ def merge_dictionary_updates(spark: SparkSession, data_dir: str, output_dir: str
     data = DataFolder(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "output")
     table = Table(spark, f"{output_dir}/merged_dictionary", DICTIONARY.schema)
-    stored = table.read() if table.exists() else data.table("geo_dictionary")
-    amendments = typed_rows(waiting_files(data.tree("dictionary_files"), DICTIONARY), DICTIONARY)
-
-    if not table.exists():
-        variants = stored.groupBy(*PLACE_CODES).agg(F.count_distinct(*PLACE_NAMES).alias("variants"))
-        conflicts = write_table(variants.where("variants > 1"), output_dir, "dictionary_conflicts").count()
-        if conflicts:
-            log.warning("%d parishes had several names; see table dictionary_conflicts", conflicts)
-    merged = checkpoint(versions.merge_dictionary(stored, amendments.where(ACCEPTED)))
+    stored = data.table("geo_dictionary").select(*DICTIONARY.schema.names)
+
+    def report_conflicts() -> None:
+        names = stored.groupBy(*PLACE_CODES).agg(F.count_distinct(*PLACE_NAMES).alias("variants"))
+        conflicts = write_table(names.where("variants > 1"), output_dir, "dictionary_conflicts")
+        if count := conflicts.count():
+            log.warning("%d parishes had several names; see table dictionary_conflicts", count)
+
+    def merge() -> DataFrame:
+        earlier = table.read()
+        current = earlier.unionByName(stored.join(earlier, list(PLACE_CODES), "left_anti"))
+        files = waiting_files(data.tree("dictionary_files"), DICTIONARY)
+        amendments = typed_rows(files, DICTIONARY).where(ACCEPTED)
+        return checkpoint(versions.merge_dictionary(current, amendments))
+
+    _, merged = run_together(spark, [report_conflicts, merge])
     table.overwrite(merged.orderBy(*PLACE_CODES))
     return merged

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourscope.schemas import DOUBLE
+from labourscope.schemas import DICTIONARY, DOUBLE
 from labourscope.sources import storage
 from labourscope.sources.trees import open_tree, with_content
 
@@ -45,7 +45,11 @@ class DataFolder:
 
     def inbox(self) -> DataFrame:
         """All files that wait to be loaded: persons and dwellings, and dictionary amendments."""
-        trees = [self.tree("inbox_files"), self.tree("dictionary_files")]
+        amendment = F.col("path").startswith(f"{DICTIONARY.folder}/")
+        trees = [
+            self.tree("inbox_files").where(~amendment),
+            self.tree("dictionary_files").where(amendment),
+        ]
         if trees[0].columns != trees[1].columns:
             trees = [with_content(tree) for tree in trees]
         return trees[0].unionByName(trees[1])

@@ -15,6 +15,11 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 type Partition = tuple[int | None, ...]
 
 
+def sql_text(text: str) -> str:
+    """A text as a literal for statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
     """The distinct values of partition columns: as many as the table has folders, not rows."""
     return {tuple(row) for row in rows.select(*columns).distinct().collect()}
@@ -77,15 +82,19 @@ class Table:
             self.overwrite(self.empty(), *partition)
 
     def register(self, name: str) -> None:
-        """Enter the table in the session's catalog if it is absent, and update its partitions."""
+        """Enter the table in the session's catalog, unless it is there already."""
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         location = storage.qualified(self.spark, self.location)
-        literal = location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) "
-            f"USING parquet {layout} LOCATION '{literal}'"
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet {layout} "
+            f"LOCATION {sql_text(location)} COMMENT {sql_text(location)}"
         )
-        if self.partition_by and self.exists():
+        if self.spark.catalog.getTable(name).description != location:
+            raise ValueError(f"The catalog's {name} is another table than the one in {location}")
+
+    def sync_partitions(self, name: str) -> None:
+        """Tell the catalog, which has the table under this name, what partitions it has now."""
+        if self.exists():
             self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
     def _writer(self, rows: DataFrame, fixed_levels: int):

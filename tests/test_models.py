@@ -123,3 +123,16 @@ def test_small_area_estimates_are_nearer_the_truth_than_direct_ones(spark, tmp_p
     assert (error[~sampled] ** 2).mean() < 0.5 * true_rate.var()
     assert (error.abs() <= 2 * found.std_error).mean() > 0.85
     assert (found.own_share[~sampled] == 0).all()
+
+
+def test_meeting_the_same_persons_again_is_no_evidence_that_parishes_differ(spark, tmp_path):
+    rng = random.Random(5)
+    panel = [
+        {"id_hogar": no, "ciudad": f"01{no % 10:02}{no % 150 // 10:02}"}
+        | {"condact": 7 if rng.random() < 0.1 else 1}
+        for no in range(3000)
+    ]
+    visits = [person | {"periodo": f"2023{month:02}"} for person in panel for month in (3, 6, 9, 12)]
+    data_dir = builders.write_data(tmp_path, persons=builders.stored_rows(*visits))
+    found = models.small_area_unemployment(spark, data_dir).toPandas()
+    assert ((found.td_estimate - 10) ** 2).mean() < 0.1 * ((found.td_direct - 10) ** 2).mean()

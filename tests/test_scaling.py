@@ -43,8 +43,9 @@ def test_a_lookup_too_large_to_broadcast_splits_the_crowded_key(spark, many_part
     rows = spark.range(6000).selectExpr("id", "IF(id < 4000, 0, nullif(id % 50, 7)) AS key")
     lookup = spark.range(25).selectExpr("id AS key", "-id AS found")
     salted = join_lookup(rows, lookup, ["key"], how, spread_by=["id"], broadcast_bytes=100)
-    assert "Broadcast" not in plan_of(salted)
-    assert "Broadcast" in plan_of(join_lookup(rows, lookup, ["key"], how))
+    assert not re.search(r"BroadcastExchange\nInput.*found", plan_of(salted))
+    assert "SortMergeJoin" in plan_of(salted)
+    assert "SortMergeJoin" not in plan_of(join_lookup(rows, lookup, ["key"], how))
     assert_same_rows(salted, rows.join(lookup, "key", how))
     per_task = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < sum(per_task) / 3

@@ -1,14 +1,16 @@
 """Rates for parishes with few or no sampled persons, by shrinking towards wider places.
 
-Every place gets a pooled rate from its own period and nearby ones. Going down from the country to
-the parish, each place's estimate is the average of that rate and its parent's estimate, weighted by
-the place's sample size and by the parent's strength (empirical Bayes; Rao and Molina, 2015).
+Every parish gets a pooled rate from its own period and nearby ones, and the parishes' evidence is
+passed up to cantons, provinces and the country. Going down again, each place's estimate is the
+average of its own rate and its parent's estimate, weighted by the place's evidence and by the
+parent's strength (empirical Bayes with nested effects; Rao and Molina, 2015).
 
 The strength is sampling noise over the real variance between places. Both are measured on two
 halves of the households, since meeting the same persons again would otherwise pass for evidence.
 """
 
-from typing import NamedTuple
+from itertools import pairwise
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +28,7 @@ HALF_LIFE_MONTHS = 6
 MIN_STRENGTH, MAX_STRENGTH = 1.0, 10_000.0
 
 _PLACE = ["geo_level", "place", "month"]
-
-
-class _Level(NamedTuple):
-    """The variance of a rate from one person, and how many persons a parent's estimate is worth."""
-
-    noise: float
-    strength: float
+_LOWER_LEVELS = list(LEVEL_WIDTHS)[1:]
 
 
 def _pooled_rates(cells: DataFrame, months: str) -> DataFrame:
@@ -58,8 +54,21 @@ def _pooled_rates(cells: DataFrame, months: str) -> DataFrame:
     )
 
 
-def _measure_levels(pooled: DataFrame) -> dict[str, _Level]:
-    """Where the halves of a place differ is noise; where both differ from the country is real."""
+def _expected_variance(measured: float, error: float) -> float:
+    """The mean of a variance that was measured with this error and cannot be negative.
+
+    Cutting a negative measurement off at 0 would claim that places are known to be all alike.
+    """
+    z = max(measured / error, -6) if error else 0
+    normal = NormalDist()
+    return error * (z + normal.pdf(z) / normal.cdf(z)) if error else max(measured, 0)
+
+
+def _noise_and_strengths(pooled: DataFrame) -> tuple[float, dict[str, float]]:
+    """The variance of a rate from one person, and per level how many persons a parent is worth.
+
+    Where the halves of a place differ is noise; where both differ from the country is real.
+    """
     per_month = (
         pooled.where("n_a > 0 AND n_b > 0")
         .withColumn("h", F.expr("n_a * n_b / (n_a + n_b)"))
@@ -70,40 +79,65 @@ def _measure_levels(pooled: DataFrame) -> dict[str, _Level]:
                 discord="sum(h * pow(rate_a - rate_b, 2))",
                 accord="sum(h * rate_a * rate_b) - sum(h * rate_a) * sum(h * rate_b) / sum(h)",
                 size="IF(count(*) > 1, sum(h) - sum(h * h) / sum(h), 0)",
+                wobble="sqrt(sum(h * h / n_a / n_b))",
             )
         )
     )
+    # Nearby months share their persons, so only separate years count as separate measurements.
+    years = "count(DISTINCT (month - 1) DIV 12)"
     measured = per_month.groupBy("geo_level").agg(
-        *named(noise="sum(discord) / sum(places)", real="try_divide(sum(accord), sum(size))")
+        *named(
+            noise="sum(discord) / sum(places)",
+            real="try_divide(sum(accord), sum(size))",
+            error=f"try_divide(sum(discord) / sum(places) * sum(wobble), sum(size) * sqrt({years}))",
+        )
     )
-    found = {row.geo_level: (row.noise, row.real or 0) for row in measured.collect()}
-    levels, explained_above = {}, 0
-    for level in LEVEL_WIDTHS:
-        # Without evidence, assume the noise of a coin toss and that places do not differ.
-        noise, real = found.get(level, (0.25, 0))
-        own_variance = max(real - explained_above, 0)
+    found = {level: figures for level, *figures in measured.fillna(0).collect()}
+    # Without evidence, assume the noise of a coin toss and that places do not differ.
+    unknown = (0.25, 0, 0)
+    noise, *_ = found.get("parish", unknown)
+    strengths, explained_above = {}, 0
+    for level in _LOWER_LEVELS:
+        _, real, error = found.get(level, unknown)
+        own_variance = _expected_variance(real - explained_above, error)
         strength = noise / own_variance if own_variance else MAX_STRENGTH
-        levels[level] = _Level(noise, min(max(strength, MIN_STRENGTH), MAX_STRENGTH))
-        explained_above += own_variance
-    return levels
+        strengths[level] = min(max(strength, MIN_STRENGTH), MAX_STRENGTH)
+        explained_above = max(explained_above, real)
+    return noise, strengths
+
+
+def _pass_up(parishes: DataFrame, strengths: dict[str, float]) -> DataFrame:
+    """The `rate` and evidence `n` of places at all levels.
+
+    However large its sample, one place tells no more about its parent than the parent's strength.
+    """
+    places = everywhere = parishes.select(*_PLACE, "n", "rate")
+    for parent, level in reversed(list(pairwise(LEVEL_WIDTHS))):
+        told = f"n * {strengths[level]}D / (n + {strengths[level]}D)"
+        keys = named(geo_level=f"'{parent}'", place=f"left(place, {LEVEL_WIDTHS[parent]})")
+        places = places.groupBy(*keys, "month").agg(
+            *named(n=f"sum({told})", rate=f"sum({told} * rate) / sum({told})")
+        )
+        everywhere = everywhere.unionByName(places)
+    return everywhere
 
 
 def _shrink(grid: DataFrame, pooled: DataFrame) -> DataFrame:
     """For each parish and month of the grid, the estimate `p`, its `variance` and `own_share`."""
+    noise, strengths = _noise_and_strengths(pooled)
     ancestry = {
         f"{level}_{name}": total(f"geo_level = '{level}'", name)
         for level in LEVEL_WIDTHS
         for name in ("n", "rate")
     }
-    (_, country), *lower_levels = _measure_levels(pooled).items()
     rows = (
         at_each_level(grid, "place")
-        .join(pooled, _PLACE, "left")
+        .join(_pass_up(pooled.where("geo_level = 'parish'"), strengths), _PLACE, "left")
         .groupBy("geo_code", "month")
         .agg(*named(**ancestry))
-        .selectExpr("*", "country_rate AS p", f"{country.noise}D / country_n AS variance")
+        .selectExpr("*", "country_rate AS p", f"{noise}D / country_n AS variance")
     )
-    for level, (noise, strength) in lower_levels:
+    for level, strength in strengths.items():
         evidence = f"({level}_n + {strength}D)"
         own = f"({level}_n / {evidence})"
         step = {

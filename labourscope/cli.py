@@ -1,4 +1,4 @@
-"""The command line. Run it with `python -m labourscope`, or hand `__main__.py` to `spark-submit`."""
+"""The command line: `python -m labourscope`, or `__main__.py` handed to `spark-submit`."""
 
 import argparse
 import ast
@@ -90,7 +90,9 @@ def _replace(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ledger_totals(warehouse: Warehouse) -> DataFrame:
-    return warehouse.ledger.read().groupBy("dataset", "outcome").count().orderBy("dataset", "outcome")
+    return warehouse.ledger.read().groupBy("dataset", "outcome").count().orderBy(
+        "dataset", "outcome"
+    )
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -130,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
 
     stage = command(_stage, "release", "inbox", "output")
-    stage.add_argument("--archive", action="append", default=[], help="tree of files handled before")
+    stage.add_argument(
+        "--archive", action="append", default=[], help="tree of files handled before"
+    )
 
     ingest, replace = (command(handler, "inbox", "warehouse") for handler in (_ingest, _replace))
     ingest.add_argument("--stop-on-error", action="store_true", help="fail at the first bad row")
@@ -146,9 +150,13 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--dictionary", help="Parquet table of place names, for `parish`")
     follow.add_argument("--files-per-batch", type=int)
     for batch_by_default in (stage, ingest):
-        batch_by_default.add_argument("--stream", action="store_true", help="read files as a stream")
+        batch_by_default.add_argument(
+            "--stream", action="store_true", help="read files as a stream"
+        )
     for stream in (stage, ingest, follow):
-        stream.add_argument("--every", help='keep the stream running at this interval, as "5 minutes"')
+        stream.add_argument(
+            "--every", help='keep the stream running at this interval, as "5 minutes"'
+        )
     return parser
 
 

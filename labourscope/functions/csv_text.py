@@ -40,7 +40,7 @@ def has_open_quote(record: Column, separator: Column) -> Column:
 
 
 def quoted_cells_of(record: Column, separator: Column) -> Column:
-    """The cells, unquoted, of a record with quote marks; null for one that a plain split can cut."""
+    """The cells, unquoted, of a record with quote marks; null where a plain split will do."""
     return F.when(record.contains('"'), F.transform(_written_cells(record, separator), _unquote))
 
 
@@ -80,7 +80,9 @@ def first_lines(text: Column) -> Column:
 def steady_count(lines: Column, separator: Column) -> Column:
     """How often the separator stands on each line, if that is the same for all and not 0."""
     counts = F.transform(lines, lambda line: _occurrences(line, separator))
-    return F.when(F.array_min(counts) == F.greatest(F.array_max(counts), F.lit(1)), F.get(counts, 0))
+    return F.when(
+        F.array_min(counts) == F.greatest(F.array_max(counts), F.lit(1)), F.get(counts, 0)
+    )
 
 
 def sniff_separator(lines: Column) -> Column:

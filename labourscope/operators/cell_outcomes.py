@@ -53,7 +53,9 @@ def cell_outcomes(files: DataFrame, dataset: Dataset) -> DataFrame:
     numeric = StructType([field for field in dataset.schema if field.dataType != STRING])
     blocks = read_blocks(files, INBOX_FORMAT).where("records IS NOT NULL")
     counted = (
-        map_cells(blocks, positions_of(numeric.names), _TALLIES, partial(_tally, to_arrow_schema(numeric)))
+        map_cells(
+            blocks, positions_of(numeric.names), _TALLIES, partial(_tally, to_arrow_schema(numeric))
+        )
         .groupBy("column_name", "outcome", F.expr("IF(outcome = 'unparsed', text, NULL) AS text"))
         .agg(*named(cells="sum(cells)"))
         .groupBy("column_name")

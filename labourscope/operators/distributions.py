@@ -15,7 +15,7 @@ BINS_PER_OCTAVE = 1024
 
 
 def cumulative(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with its `weight` and `cases` and their running totals."""
+    """Per group and distinct value: its `weight` and `cases`, and their running totals."""
     distinct = rows.groupBy(*keys, value).agg(*named(weight="sum(fexp)", cases="count(*)"))
     return with_running_totals(distinct, keys, value, ["weight", "cases"])
 
@@ -26,7 +26,9 @@ def _reached(percents: Sequence[int]) -> str:
     return f"explode(filter(array({listed}), p -> 100 * weight_upto >= p * weight_all)) AS pct"
 
 
-def percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
+def percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+) -> DataFrame:
     """Per group and `pct`, the smallest observed value at which the weight reaches that share."""
     return (
         cumulative(rows, keys, value)
@@ -37,7 +39,11 @@ def percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Sequ
 
 
 def approximate_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], tolerance: float = 1.0
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    tolerance: float = 1.0,
 ) -> DataFrame:
     """`percentiles` of a positive value, within `tolerance` percentage points of rank.
 
@@ -48,7 +54,9 @@ def approximate_percentiles(
     group = f"PARTITION BY {', '.join(keys)}"
     bins = (
         rows.groupBy(*keys, F.expr(f"floor(log2({value}) * {BINS_PER_OCTAVE}) AS bin"))
-        .agg(*named(weight="sum(fexp)", cases="count(*)", low=f"min({value})", high=f"max({value})"))
+        .agg(
+            *named(weight="sum(fexp)", cases="count(*)", low=f"min({value})", high=f"max({value})")
+        )
         .selectExpr(
             "*",
             f"sum(weight) OVER ({group} ORDER BY bin) AS weight_upto",
@@ -109,4 +117,5 @@ def with_income_class(
         .agg(*named(ceilings=f"array({ceilings})"))
     )
     passed = " + ".join(f"CAST({value} > ceilings[{at}] AS INT)" for at in range(classes - 1))
-    return join_lookup(rows, limits, keys).withColumn(name, F.expr(f"1 + {passed}")).drop("ceilings")
+    with_limits = join_lookup(rows, limits, keys)
+    return with_limits.withColumn(name, F.expr(f"1 + {passed}")).drop("ceilings")

@@ -1,4 +1,4 @@
-"""Place names for `ciudad`, the code that has two characters each for province, canton and parish."""
+"""Place names for `ciudad`, which has two characters each for province, canton and parish."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -14,7 +14,7 @@ from labourscope.sources.tables import Table
 def write_by_period(rows: DataFrame, location: str) -> DataFrame:
     """Store all rows by period, sorted by place, and read them back.
 
-    Rebalancing splits a large period over many tasks and files, and gives a small one a single file.
+    Rebalancing splits a large period over many files, and gives a small one a single file.
     """
     laid_out = with_period(rows)
     table = Table(rows.sparkSession, location, laid_out.schema, PERIOD, ["periodo", "ciudad"])

@@ -35,14 +35,14 @@ _CLUSTERING_STARTS = 3
 
 @dataclass(frozen=True)
 class Features:
-    """SQL expressions: categories, of which null is one, and numbers, of which null adds nothing."""
+    """SQL expressions: categories, of which null is one, and numbers, where null adds nothing."""
 
     categories: Sequence[str]
     numbers: Sequence[str] = ()
     size: int = 512
 
     def vectorize(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The `keep` columns, `role`, `label` and `features`, computed once for all later passes."""
+        """The `keep` columns, `role`, `label` and `features`, computed once for all passes."""
         terms = ", ".join(f"hash({at}, {sql})" for at, sql in enumerate(self.categories))
         numbers = {f"number_{at}": f"coalesce({sql}, 0D)" for at, sql in enumerate(self.numbers)}
         inputs = rows.select(*keep, "role", "label", *named(terms=f"array({terms})", **numbers))
@@ -91,7 +91,9 @@ def regression_quality(scored: DataFrame) -> DataFrame:
 
 def classification_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve on the test rows, and their mean probability and label."""
-    test = checkpoint(scored.where(f"{TEST} AND probability IS NOT NULL").select("label", "probability"))
+    test = checkpoint(
+        scored.where(f"{TEST} AND probability IS NOT NULL").select("label", "probability")
+    )
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     area = F.lit(None if test.isEmpty() else evaluator.evaluate(test)).cast("double")
     return test.agg(

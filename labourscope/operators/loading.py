@@ -55,7 +55,7 @@ def prepare(
     scratch_dir: str,
     done_by: Sequence[str] = ("path",),
 ) -> Load | None:
-    """Parse the files that the ledger lacks into a scratch table; None if there is nothing to do."""
+    """Parse the files that the ledger lacks into a scratch table; None if nothing is to do."""
     files = waiting_files(inbox, dataset)
     if warehouse.ledger.exists(dataset.folder):
         done = warehouse.ledger.read().where(F.col("dataset") == dataset.folder)
@@ -103,9 +103,11 @@ def store(warehouse: Warehouse, load: Load) -> None:
 def summarize_files(rows: DataFrame, *file_columns: str) -> DataFrame:
     """Per file of the typed rows: the records read, accepted and rejected, and the `outcome`."""
     counts = named(
-        rows_read="count(row_no)", accepted=f"count_if({ACCEPTED})", rejected=f"count_if({REJECTED})"
+        rows_read="count(row_no)",
+        accepted=f"count_if({ACCEPTED})",
+        rejected=f"count_if({REJECTED})",
     )
-    outcome = "CASE WHEN status != 'ok' THEN 'failed' WHEN rejected > 0 THEN 'partial' ELSE 'loaded' END"
+    outcome = "IF(status != 'ok', 'failed', IF(rejected > 0, 'partial', 'loaded'))"
     return rows.groupBy(*file_columns, "status").agg(*counts).withColumn("outcome", F.expr(outcome))
 
 

@@ -14,7 +14,9 @@ from labourscope.sources.workspace import checkpoint
 
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # Spark samples for the range bounds, so the cut is stored: every reader must see the same one.
-    return checkpoint(rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+    return checkpoint(
+        rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    )
 
 
 def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

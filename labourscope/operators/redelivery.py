@@ -46,7 +46,9 @@ def _remove_files(warehouse: Warehouse, names: DataFrame, before_load: int) -> N
     remaining = older.where(in_affected).where("outdated IS NULL")
 
     loads = {partition[:1] for partition in affected}
-    other_sums = warehouse.indicator_sums.read().where(in_partitions(["load_id"], loads) & ~in_affected)
+    other_sums = warehouse.indicator_sums.read().where(
+        in_partitions(["load_id"], loads) & ~in_affected
+    )
     counted = restore_nulls(remaining, PERSONS) if warehouse.sentinels else remaining
     sums = checkpoint(other_sums.unionByName(parish_sums(counted, "load_id")))
     warehouse.indicator_sums.overwrite_partitions(sums, loads - partitions_of(sums, ["load_id"]))

@@ -37,12 +37,14 @@ def weighted_least_squares(
     """Fit the outcome on a constant and the regressors, all SQL expressions, weighted by `fexp`.
 
     Gives `sample_rows`, `<name>_coef` for each regressor and `r_squared`. The fit is null with too
-    few rows, a constant outcome or dependent regressors. Expressions centred near 0 keep it precise.
+    few rows, a constant outcome or dependent regressors. Values centred near 0 keep it precise.
     """
     variables = {"constant": "1D", **regressors, "outcome": outcome}
     pairs = combinations_with_replacement(variables, 2)
     moments = (
-        rows.selectExpr(*keys, "fexp", *(f"double({sql}) AS {name}" for name, sql in variables.items()))
+        rows.selectExpr(
+            *keys, "fexp", *(f"double({sql}) AS {name}" for name, sql in variables.items())
+        )
         .groupBy(*keys)
         .agg(
             *named(

@@ -56,7 +56,9 @@ class ReportKind:
     @property
     def schema(self) -> StructType:
         return StructType(
-            fields(INT, "anio periodo") + fields(STRING, *self.texts) + fields(DOUBLE, *REPORT.measures)
+            fields(INT, "anio periodo") + fields(STRING, *self.texts) + fields(
+                DOUBLE, *REPORT.measures
+            )
         )
 
     def table(self, spark: SparkSession, root: str) -> Table:

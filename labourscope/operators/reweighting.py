@@ -42,9 +42,9 @@ def rake(
 
 
 def with_trimmed_weights(rows: DataFrame, keys: Sequence[str], times_mean: float) -> DataFrame:
-    """Add `final_weight = min(cap, factor * fexp)`, which keeps each group's total of positive weights.
+    """Add `final_weight = min(cap, factor * fexp)`, which keeps each group's total weight.
 
-    Capping and rescaling over and over has a closed form. If exactly the rows above some weight were
+    Repeated capping and rescaling has a closed form. If exactly the rows above some weight were
     capped, the rest would need the factor `(total - capped rows * cap) / their weight`. No such
     guess asks for more than the true factor and the right guess asks for just that, so it is their
     maximum, and one pass over the sorted weights finds it.

@@ -67,42 +67,41 @@ def _expected_variance(measured: float, error: float) -> float:
 def _noise_and_strengths(pooled: DataFrame) -> tuple[float, dict[str, float]]:
     """The variance of a rate from one person, and per level how many persons a parent is worth.
 
-    Where the halves of a place differ is noise; where both differ from the country is real.
+    Where the halves of a place differ is noise; where both differ from its siblings is real.
     """
-    per_month = (
+    widths = ", ".join(f"'{level}', {width - 2}" for level, width in LEVEL_WIDTHS.items())
+    siblings = (
         pooled.where("n_a > 0 AND n_b > 0")
         .withColumn("h", F.expr("n_a * n_b / (n_a + n_b)"))
-        .groupBy("geo_level", "month")
+        .groupBy("geo_level", "month", F.expr(f"left(place, map({widths})[geo_level])"))
         .agg(
             *named(
                 places="count(*)",
                 discord="sum(h * pow(rate_a - rate_b, 2))",
                 accord="sum(h * rate_a * rate_b) - sum(h * rate_a) * sum(h * rate_b) / sum(h)",
                 size="IF(count(*) > 1, sum(h) - sum(h * h) / sum(h), 0)",
-                wobble="sqrt(sum(h * h / n_a / n_b))",
+                chance="(count(*) - 1) * avg(h * h / n_a / n_b)",
             )
         )
     )
+    noise_sql = "sum(discord) / sum(places)"
     # Nearby months share their persons, so only separate years count as separate measurements.
-    years = "count(DISTINCT (month - 1) DIV 12)"
-    measured = per_month.groupBy("geo_level").agg(
+    repeats = "count(DISTINCT month) / count(DISTINCT (month - 1) DIV 12)"
+    measured = siblings.groupBy("geo_level").agg(
         *named(
-            noise="sum(discord) / sum(places)",
+            noise=noise_sql,
             real="try_divide(sum(accord), sum(size))",
-            error=f"try_divide(sum(discord) / sum(places) * sum(wobble), sum(size) * sqrt({years}))",
+            error=f"try_divide({noise_sql} * sqrt(sum(chance) * {repeats}), sum(size))",
         )
     )
-    found = {level: figures for level, *figures in measured.fillna(0).collect()}
     # Without evidence, assume the noise of a coin toss and that places do not differ.
-    unknown = (0.25, 0, 0)
-    noise, *_ = found.get("parish", unknown)
-    strengths, explained_above = {}, 0
+    found = dict.fromkeys(LEVEL_WIDTHS, (0.25, 0, 0))
+    found |= {level: figures for level, *figures in measured.fillna(0).collect()}
+    noise, strengths = found["parish"][0], {}
     for level in _LOWER_LEVELS:
-        _, real, error = found.get(level, unknown)
-        own_variance = _expected_variance(real - explained_above, error)
-        strength = noise / own_variance if own_variance else MAX_STRENGTH
+        variance = _expected_variance(*found[level][1:])
+        strength = noise / variance if variance else MAX_STRENGTH
         strengths[level] = min(max(strength, MIN_STRENGTH), MAX_STRENGTH)
-        explained_above = max(explained_above, real)
     return noise, strengths
 
 

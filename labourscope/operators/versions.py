@@ -90,7 +90,7 @@ def load_history(rows: DataFrame) -> DataFrame:
 
 
 def without_repeated_loads(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Only each file's last load, as its `load_history` has it, and of that one row per `row_no`."""
+    """Only each file's last load in the `load_history`, and of that one row per `row_no`."""
     load = ["source_file", "loaded_at"]
     last_loads = join_lookup(rows, history.select(*load), load, "left_semi")
     once = latest(last_loads, ["row_no", "source_file"], rows.columns, order=["loaded_at"])
@@ -98,7 +98,7 @@ def without_repeated_loads(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def merge_dictionary(stored: DataFrame, amendments: DataFrame) -> DataFrame:
-    """One row per parish, with the newest amendment's names if it has one, and the `action` taken."""
+    """One row per parish, with its newest amendment's names if any, and the `action` taken."""
     names = f"struct({', '.join(PLACE_NAMES)})"
     old = one_name_per_parish(stored).selectExpr(*PLACE_CODES, f"{names} AS old")
     newest = latest(amendments, PLACE_CODES, PLACE_NAMES, order=["modified_at", "path", "row_no"])

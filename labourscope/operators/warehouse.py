@@ -159,7 +159,9 @@ class Warehouse:
             )
         )
         self.store(dataset, conformed, IMPORT_LOAD)
-        self.imports.overwrite(self.spark.sql("SELECT localtimestamp() AS imported_at"), dataset.folder)
+        self.imports.overwrite(
+            self.spark.sql("SELECT localtimestamp() AS imported_at"), dataset.folder
+        )
 
     def store(self, dataset: Dataset, rows: DataFrame, load_id: int) -> None:
         """Make these the rows of one load, and bring the indicators that they touch up to date."""

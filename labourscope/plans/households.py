@@ -44,7 +44,9 @@ def poverty_by_housing(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     persons = data.table("persons").where("fexp > 0")
     households = dated(POVERTY.summarize(persons, *HOUSEHOLD_KEY))
-    dwellings = current_dwellings(data.stored("dwellings"), "vi01").withColumn("linked", F.lit(True))
+    dwellings = current_dwellings(data.stored("dwellings"), "vi01").withColumn(
+        "linked", F.lit(True)
+    )
     housed = households.join(dwellings, list(HOUSEHOLD_KEY), "left").fillna({"linked": False})
     keys = ("anio", "linked", "vi01")
     return POVERTY.finish(POVERTY.merge(housed, *keys), *keys, "sample_rows", "population")
@@ -56,7 +58,11 @@ def dwelling_answer_distribution(spark: SparkSession, data_dir: str) -> DataFram
         DataFolder(spark, data_dir)
         .table("dwellings")
         .where("fexp > 0")
-        .selectExpr("periodo", "fexp", f"posexplode(array({', '.join(DWELLING_QUESTIONS)})) AS (question, answer)")
+        .selectExpr(
+            "periodo",
+            "fexp",
+            f"posexplode(array({', '.join(DWELLING_QUESTIONS)})) AS (question, answer)",
+        )
         .where("answer IS NOT NULL")
         .groupBy("periodo", "question", "answer")
         .agg(*named(sample_rows="count(*)", households="sum(fexp)"))
@@ -66,12 +72,18 @@ def dwelling_answer_distribution(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def sample_households(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, one_in: int = 10, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    one_in: int = 10,
+    seed: int = 1,
 ) -> DataFrame:
     """Draw whole households by their id alone, and write their persons with weights scaled up."""
     persons = DataFolder(spark, data_dir).table("persons").where("id_hogar IS NOT NULL")
     drawn = F.expr(f"{uniform_draw(seed, 'CAST(id_hogar AS STRING)')} * {one_in} < 1")
     sample = persons.where(drawn).withColumn("fexp", F.col("fexp") * one_in)
     write_table(sample, output_dir, "sampled_persons")
-    households = persons.groupBy("id_hogar").agg(*named(person_rows="count(*)", rounds="count(DISTINCT periodo)"))
+    households = persons.groupBy("id_hogar").agg(
+        *named(person_rows="count(*)", rounds="count(DISTINCT periodo)")
+    )
     return households.withColumn("drawn", drawn)

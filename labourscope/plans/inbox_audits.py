@@ -20,7 +20,11 @@ def inbox_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each waiting CSV whether it can be read, and if so its width and length."""
     files = waiting_files(DataFolder(spark, data_dir).inbox(), *DATASETS)
     return describe_files(files, INBOX_FORMAT).selectExpr(
-        "path", "dataset", "status", "IF(status = 'ok', size(header), NULL) AS header_cells", "data_rows"
+        "path",
+        "dataset",
+        "status",
+        "IF(status = 'ok', size(header), NULL) AS header_cells",
+        "data_rows",
     )
 
 
@@ -30,7 +34,7 @@ def _target_columns(spark: SparkSession, dataset: Dataset) -> DataFrame:
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which columns the waiting files lack, repeat or move, and which extra ones they bring."""
+    """Show which columns the waiting files lack, repeat or move, and which they add."""
     files = waiting_files(DataFolder(spark, data_dir).tree("inbox_files"), PERSONS, DWELLINGS)
     layouts = checkpoint(
         describe_files(files, INBOX_FORMAT)
@@ -45,7 +49,9 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             *named(
                 files_with="sum(files)",
                 rows_with="sum(records)",
-                files_repeating=total("size(array_remove(header, column_name)) < size(header) - 1", "files"),
+                files_repeating=total(
+                    "size(array_remove(header, column_name)) < size(header) - 1", "files"
+                ),
                 positions="count(DISTINCT array_position(header, column_name))",
             )
         )
@@ -69,7 +75,9 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quarantine_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every row that a loader would reject to `rejects/`, and list them with the reasons."""
     inbox = DataFolder(spark, data_dir).inbox()
     output_dir = output_dir or new_folder(spark, "output")
@@ -79,11 +87,15 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, output_dir: str | Non
         write_rejects(rejects, dataset, f"{output_dir}/rejects/{dataset.folder}")
         return rejects.select("path", "row_no", "dataset", "bad_columns", "overflow_columns")
 
-    return reduce(DataFrame.union, run_together(spark, [partial(quarantine, one) for one in DATASETS]))
+    return reduce(
+        DataFrame.union, run_together(spark, [partial(quarantine, one) for one in DATASETS])
+    )
 
 
 def coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per numeric column the cells that typing reads, finds missing or turns into null."""
     inbox = DataFolder(spark, data_dir).tree("inbox_files")
-    persons, dwellings = (cell_outcomes(waiting_files(inbox, one), one) for one in (PERSONS, DWELLINGS))
+    persons, dwellings = (
+        cell_outcomes(waiting_files(inbox, one), one) for one in (PERSONS, DWELLINGS)
+    )
     return persons.union(dwellings)

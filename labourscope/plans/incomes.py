@@ -72,25 +72,33 @@ def income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_income_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate weighted percentiles of income per head by year and province, to one point of rank."""
+    """Estimate percentiles of income per head by year and province, to one point of rank."""
     persons = _weighted_persons(spark, data_dir).where("ingpc > 0").select("*", province())
-    found = distributions.approximate_percentiles(persons, ["anio", "province"], "ingpc", [10, 25, 50, 75, 90])
+    found = distributions.approximate_percentiles(
+        persons, ["anio", "province"], "ingpc", [10, 25, 50, 75, 90]
+    )
     return found.withColumnRenamed("percentile", "income")
 
 
 def income_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each year's inequality of income per head: Gini index and the richest tenth's share."""
-    return distributions.inequality(_weighted_persons(spark, data_dir).where("ingpc > 0"), ["anio"], "ingpc")
+    """Measure yearly inequality of income per head: Gini index and the richest tenth's share."""
+    return distributions.inequality(
+        _weighted_persons(spark, data_dir).where("ingpc > 0"), ["anio"], "ingpc"
+    )
 
 
 def inequality_between_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each year's Theil index of income per head into its parts within and between provinces."""
+    """Split each year's Theil index of income into its parts within and between provinces."""
     overall = "ln(sum(income) / sum(people))"
     return (
         _weighted_persons(spark, data_dir)
         .where("ingpc > 0")
         .groupBy("anio", province())
-        .agg(*named(people="sum(fexp)", income="sum(fexp * ingpc)", logs="sum(fexp * ingpc * ln(ingpc))"))
+        .agg(
+            *named(
+                people="sum(fexp)", income="sum(fexp * ingpc)", logs="sum(fexp * ingpc * ln(ingpc))"
+            )
+        )
         .groupBy("anio")
         .agg(
             *named(
@@ -104,19 +112,21 @@ def inequality_between_provinces(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def indicators_by_income_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the 16 labour indicators for each year's fifths of the population by income per head."""
+    """Compute the 16 labour indicators per year and fifth of the population by income."""
     persons = _weighted_persons(spark, data_dir).where("ingpc >= 0")
     sums = (
         distributions.with_income_class(persons, ["anio"], "ingpc", classes=5, name="quintile")
         .groupBy("anio", "quintile")
         .agg(*named(**LABOUR.sums, min_income="min(ingpc)", max_income="max(ingpc)"))
     )
-    return LABOUR.finish(sums, "anio", "quintile", "sample_rows", "population", "min_income", "max_income")
+    return LABOUR.finish(
+        sums, "anio", "quintile", "sample_rows", "population", "min_income", "max_income"
+    )
 
 
 def bootstrap_poverty_errors(
     spark: SparkSession, data_dir: str, resamples: int = 200, seed: int = 1
 ) -> DataFrame:
-    """Estimate the sampling error of each year's poverty rate by resampling whole sampling units."""
+    """Estimate the error of each year's poverty rate by resampling whole sampling units."""
     persons = _weighted_persons(spark, data_dir).where("upm IS NOT NULL")
     return bootstrap_errors(persons, ["anio"], who.poor(), "true", resamples, seed)

@@ -10,7 +10,8 @@ from labourscope.plans.shared_sql import (
 
 _EARNERS = f"""(
     FROM {DATED_PERSONS}
-    WHERE p03 >= 15 AND fexp > 0 AND {EMPLOYED} AND p02 IN (1, 2) AND ingrl > 0 AND ingrl < 999999)"""
+    WHERE p03 >= 15 AND fexp > 0 AND {EMPLOYED} AND p02 IN (1, 2)
+      AND ingrl > 0 AND ingrl < 999999)"""
 
 PAY_GAP_BY_INDUSTRY = f"""
     SELECT * EXCLUDE (women_share),
@@ -20,7 +21,8 @@ PAY_GAP_BY_INDUSTRY = f"""
     FROM (
         SELECT anio, rama1, count(*) FILTER (p02 = 1) AS men_rows,
                count(*) FILTER (p02 = 2) AS women_rows, {mean_income("p02 = 1")} AS men_mean,
-               {mean_income("p02 = 2")} AS women_mean, {share_within("p02 = 2", "true")} AS women_share
+               {mean_income("p02 = 2")} AS women_mean,
+               {share_within("p02 = 2", "true")} AS women_share
         FROM {_EARNERS} GROUP BY ALL)"""
 
 INCOME_QUANTILES = f"""
@@ -35,14 +37,15 @@ INCOME_QUANTILES = f"""
 
 INCOME_INEQUALITY = f"""
     WITH lorenz AS (
-        SELECT anio, fexp, ingpc, sum(fexp) OVER poorest AS people, sum(fexp * ingpc) OVER poorest AS money,
+        SELECT anio, fexp, ingpc, sum(fexp) OVER poorest AS people,
+               sum(fexp * ingpc) OVER poorest AS money,
                sum(fexp) OVER (PARTITION BY anio) AS all_people
         FROM {DATED_PERSONS} WHERE fexp > 0 AND ingpc > 0
         WINDOW poorest AS (PARTITION BY anio ORDER BY ingpc ROWS UNBOUNDED PRECEDING))
     SELECT anio, count(*) AS sample_rows, sum(fexp * ingpc) / sum(fexp) AS mean_income,
            1 - sum(fexp * (2 * money - fexp * ingpc)) / sum(fexp) / sum(fexp * ingpc) AS gini,
-           100 * sum(ingpc * greatest(0, least(fexp, people - all_people * 0.9))) / sum(fexp * ingpc)
-               AS top_tenth_share
+           100 * sum(ingpc * greatest(0, least(fexp, people - all_people * 0.9)))
+               / sum(fexp * ingpc) AS top_tenth_share
     FROM lorenz GROUP BY anio"""
 
 INDICATORS_BY_INCOME_QUINTILE = f"""
@@ -52,7 +55,8 @@ INDICATORS_BY_INCOME_QUINTILE = f"""
     FROM (
         SELECT *, sum(fexp) OVER (PARTITION BY anio) AS whole,
                coalesce(sum(fexp) OVER (
-                   PARTITION BY anio ORDER BY ingpc RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), 0) AS poorer
+                   PARTITION BY anio ORDER BY ingpc
+                   RANGE UNBOUNDED PRECEDING EXCLUDE GROUP), 0) AS poorer
         FROM {DATED_PERSONS} WHERE fexp > 0 AND ingpc >= 0)
     GROUP BY ALL"""
 

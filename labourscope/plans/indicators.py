@@ -1,4 +1,4 @@
-"""Jobs that compute the indicator tables from the stored persons, and other cuts of the same measures."""
+"""Jobs that compute the indicator tables from the stored persons, and other cuts of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,27 +47,33 @@ def _placed_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed(DataFolder(spark, data_dir).table("persons"))
 
 
-def national_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def national_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the 16 weighted labour indicators per period and area."""
     table = LABOUR.compute(_placed_persons(spark, data_dir), *PERIOD_AND_AREA)
     return write_table(table.orderBy(*PERIOD_AND_AREA), output_dir, "national_indicators")
 
 
-def parish_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def parish_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the 16 weighted labour indicators per parish, period and area, with place names."""
     sums = LABOUR.summarize(_placed_persons(spark, data_dir), geo_code(), *PERIOD_AND_AREA)
     table = indicator_tables.parish_table(sums, DataFolder(spark, data_dir).table("geo_dictionary"))
     return write_table(table.orderBy(*indicator_tables.PARISH_KEY), output_dir, "parish_indicators")
 
 
-def poverty_indicators(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def poverty_indicators(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the weighted rates of income poverty and extreme poverty per period and area."""
     table = POVERTY.compute(_placed_persons(spark, data_dir), *PERIOD_AND_AREA)
     return write_table(table.orderBy(*PERIOD_AND_AREA), output_dir, "poverty_indicators")
 
 
 def dashboard_sql(spark: SparkSession, data_dir: str, sql: str = YEAR_END_SCORECARD) -> DataFrame:
-    """Answer SQL over the three loaded and three indicator tables; by default the year-end scorecard."""
+    """Answer SQL over the loaded and the indicator tables; by default the year-end scorecard."""
     data = DataFolder(spark, data_dir)
     views = {name: data.table(name) for name in ("persons", "dwellings", "geo_dictionary")}
     sums = checkpoint(indicator_tables.parish_sums(views["persons"]))
@@ -94,7 +100,9 @@ def indicator_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     places = at_each_level(parishes, "place").withColumn("geo_code", F.col("place"))
     keys = ("geo_level", "geo_code", *PERIOD)
     sums = LABOUR_AND_POVERTY.merge(places, *keys)
-    return LABOUR_AND_POVERTY.finish(sums, *keys, "sample_rows", "coalesce(population, 0) AS population")
+    return LABOUR_AND_POVERTY.finish(
+        sums, *keys, "sample_rows", "coalesce(population, 0) AS population"
+    )
 
 
 def annual_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,32 +112,38 @@ def annual_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
         "*", "CAST(size(collect_set(periodo_num) OVER (PARTITION BY anio)) AS BIGINT) AS rounds"
     )
     keys = ("anio", "area", "rounds")
-    sums = LABOUR_AND_POVERTY.merge(counted.withColumn("area", F.expr("explode(array(area, -1))")), *keys)
+    sums = LABOUR_AND_POVERTY.merge(
+        counted.withColumn("area", F.expr("explode(array(area, -1))")), *keys
+    )
     measures = LABOUR_AND_POVERTY.finish(sums, *keys, "sample_rows", "population")
     return measures.withColumn("population", F.expr("coalesce(population, 0) / rounds"))
 
 
 def indicator_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each national indicator as a series, with its change since the last period and last year."""
+    """Give each national indicator's change since the previous period and since a year before."""
     persons = _placed_persons(spark, data_dir).where("periodo_num BETWEEN 1 AND 12")
     series = LABOUR_AND_POVERTY.compute(persons, *PERIOD_AND_AREA).unpivot(
         list(PERIOD_AND_AREA), None, "measure", "rate"
     )
     period = "100 * anio + periodo_num"
     in_time = f"PARTITION BY area, measure ORDER BY {period}"
+    year_before = f"{in_time} RANGE BETWEEN 100 PRECEDING AND 100 PRECEDING"
     return series.selectExpr(
         "*",
         f"lag({period}) OVER ({in_time}) AS previous_round",
         f"rate - lag(rate) OVER ({in_time}) AS change_previous",
-        f"rate - max(rate) OVER ({in_time} RANGE BETWEEN 100 PRECEDING AND 100 PRECEDING) AS change_year",
-    ).withColumns({name: F.expr(without_noise(name)) for name in ("change_previous", "change_year")})
+        f"rate - max(rate) OVER ({year_before}) AS change_year",
+    ).withColumns(
+        {name: F.expr(without_noise(name)) for name in ("change_previous", "change_year")}
+    )
 
 
 def profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where the table and report versions of the 16 indicators disagree on the same persons."""
+    """Show where the table and report versions of the indicators disagree on the same persons."""
     persons = _placed_persons(spark, data_dir).withColumn("not_studying", F.expr("p07 = 2"))
     pairs = ", ".join(
-        f"('{name}' AS measure, {sql} AS view_value, {UNROUNDED_REPORT.measures[name]} AS report_value)"
+        f"('{name}' AS measure, {sql} AS view_value,"
+        f" {UNROUNDED_REPORT.measures[name]} AS report_value)"
         for name, sql in LABOUR.measures.items()
     )
     return (
@@ -141,7 +155,7 @@ def profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poverty_with_yearly_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute poverty rates and the poverty gap against each year's own lines, where it has them."""
+    """Compute poverty rates and the poverty gap against each year's own lines, if it has any."""
     defaults = {"linea_pobreza": who.POVERTY_LINE, "linea_extrema": who.EXTREME_POVERTY_LINE}
     lines = DataFolder(spark, data_dir).table("poverty_lines").select("anio", *defaults)
     # One row per four-digit year, so never more than 10,000.
@@ -155,7 +169,7 @@ def poverty_with_yearly_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show all 18 indicators as they stood after each day of loading, to see how late files move them.
+    """Show all 18 indicators after each day of loading, to see how late files move them.
 
     `td_revision` is how far the unemployment rate has moved since that day.
     """
@@ -164,7 +178,12 @@ def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     same_key = f"PARTITION BY {', '.join(PERIOD_AND_AREA)}"
     so_far = LABOUR_AND_POVERTY.summarize(persons, *keys).selectExpr(
         *keys,
-        *(f"sum({name}) OVER ({same_key} ORDER BY load_day) AS {name}" for name in LABOUR_AND_POVERTY.sums),
+        *(
+            f"sum({name}) OVER ({same_key} ORDER BY load_day) AS {name}"
+            for name in LABOUR_AND_POVERTY.sums
+        ),
     )
     moved = without_noise(f"max_by(td, load_day) OVER ({same_key}) - td")
-    return LABOUR_AND_POVERTY.finish(so_far, *keys, "sample_rows").withColumn("td_revision", F.expr(moved))
+    return LABOUR_AND_POVERTY.finish(so_far, *keys, "sample_rows").withColumn(
+        "td_revision", F.expr(moved)
+    )

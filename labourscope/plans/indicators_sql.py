@@ -65,7 +65,8 @@ INDICATOR_TRENDS = f"""
         FROM {PLACED_PERSONS} WHERE periodo_num BETWEEN 1 AND 12 GROUP BY ALL
     ), series AS (
         SELECT *, 100 * anio + periodo_num AS period FROM (
-            UNPIVOT wide ON COLUMNS(* EXCLUDE (anio, periodo_num, area)) INTO NAME measure VALUE rate))
+            UNPIVOT wide ON COLUMNS(* EXCLUDE (anio, periodo_num, area))
+            INTO NAME measure VALUE rate))
     SELECT s.* EXCLUDE (period), p.period AS previous_round,
            IF(abs(s.rate - p.rate) <= 1e-9, 0, s.rate - p.rate) AS change_previous,
            IF(abs(s.rate - y.rate) <= 1e-9, 0, s.rate - y.rate) AS change_year
@@ -77,7 +78,9 @@ _OF_AGE = "p03 >= 15 AND fexp > 0"
 _FORCE = f"{_OF_AGE} AND {ACTIVE}"
 _AT_WORK = f"{_OF_AGE} AND {EMPLOYED}"
 _ADEQUATE = [share_within("condact = 1", f"{_FORCE} AND p02 = {sex}") for sex in (1, 2)]
-_PAY = [mean_income(f"{_AT_WORK} AND ingrl > 0 AND ingrl < 999999 AND p02 = {sex}") for sex in (1, 2)]
+_PAY = [
+    mean_income(f"{_AT_WORK} AND ingrl > 0 AND ingrl < 999999 AND p02 = {sex}") for sex in (1, 2)
+]
 
 REPORT_MEASURES = f"""
     {share_within(ACTIVE, _OF_AGE)} AS tpg,
@@ -99,7 +102,8 @@ REPORT_MEASURES = f"""
 
 PROFILE_COMPARISON = f"""
     WITH tables AS ({NATIONAL_INDICATORS}),
-    reports AS (SELECT anio, periodo_num, area, {REPORT_MEASURES} FROM {PLACED_PERSONS} GROUP BY ALL)
+    reports AS (
+        SELECT anio, periodo_num, area, {REPORT_MEASURES} FROM {PLACED_PERSONS} GROUP BY ALL)
     SELECT *, report_value IS NULL OR abs(report_value - view_value) > 0.005 AS differs
     FROM (UNPIVOT tables ON COLUMNS(* EXCLUDE (anio, periodo_num, area))
           INTO NAME measure VALUE view_value)
@@ -109,11 +113,13 @@ PROFILE_COMPARISON = f"""
 
 POVERTY_WITH_YEARLY_LINES = f"""
     SELECT anio, periodo_num, area, linea_pobreza, linea_extrema,
-           coalesce({share("ingpc > 0 AND ingpc < linea_pobreza", "true")}, 0) AS tasa_pobreza_ingresos,
+           coalesce({share("ingpc > 0 AND ingpc < linea_pobreza", "true")}, 0)
+               AS tasa_pobreza_ingresos,
            coalesce({share("ingpc > 0 AND ingpc < linea_extrema", "true")}, 0)
                AS tasa_pobreza_extrema_ingresos,
            coalesce(100 * sum(fexp * (1 - ingpc / linea_pobreza))
-               FILTER (ingpc > 0 AND ingpc < linea_pobreza) / nullif(sum(fexp), 0), 0) AS poverty_gap
+               FILTER (ingpc > 0 AND ingpc < linea_pobreza) / nullif(sum(fexp), 0), 0)
+               AS poverty_gap
     FROM (
         SELECT * REPLACE (IF(isfinite(linea_pobreza), linea_pobreza, 91.43) AS linea_pobreza,
                           IF(isfinite(linea_extrema), linea_extrema, 51.53) AS linea_extrema)

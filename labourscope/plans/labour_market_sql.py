@@ -22,7 +22,8 @@ LABOUR_STATUS_TOTALS = f"""
            sum(IF({_OF_AGE} AND {ACTIVE}, fexp, 0)) AS labour_force,
            sum(IF({_OF_AGE} AND {EMPLOYED}, fexp, 0)) AS employed,
            sum(IF({_OF_AGE} AND condact IN (7, 8), fexp, 0)) AS unemployed,
-           {mean_income(f"{_OF_AGE} AND {EMPLOYED} AND ingrl > 0 AND ingrl < 999999")} AS mean_income
+           {mean_income(f"{_OF_AGE} AND {EMPLOYED} AND ingrl > 0 AND ingrl < 999999")}
+               AS mean_income
     FROM {PERSONS} GROUP BY ALL"""
 
 DERIVED_SECTOR_AGREEMENT = f"""
@@ -84,7 +85,8 @@ UNEMPLOYMENT_STANDARD_ERRORS = f"""
                sum(IF(condact IN (7, 8), fexp, 0)) AS y
         FROM {PERSONS} WHERE fexp > 0 AND estrato IS NOT NULL AND upm IS NOT NULL GROUP BY ALL
     ), totals AS (
-        SELECT periodo, sum(x) AS all_x, sum(y) AS all_y FROM unit_totals GROUP BY ALL HAVING sum(x) > 0
+        SELECT periodo, sum(x) AS all_x, sum(y) AS all_y
+        FROM unit_totals GROUP BY ALL HAVING sum(x) > 0
     ), by_stratum AS (
         SELECT periodo, estrato, 100 * all_y / all_x AS td, count(*) AS n,
                var_pop((y - x * all_y / all_x) / all_x) * count(*) AS squares

@@ -174,7 +174,7 @@ def _warehouse_of_stored_persons(data: DataFolder, output_dir: str | None) -> Wa
 def refresh_indicators_from_inbox(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append new and late person files to the stored persons; return the indicator rows they change."""
+    """Append new and late person files to the stored rows; return the changed indicators."""
     data = DataFolder(spark, data_dir)
     warehouse = _warehouse_of_stored_persons(data, output_dir)
     loading.ingest(warehouse, data.tree("inbox_files"), [PERSONS])
@@ -197,7 +197,7 @@ def refresh_indicators_from_inbox(
 def replace_redelivered_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Put corrected person files in place of their earlier versions; show each file before and after."""
+    """Put corrected person files in place of earlier versions; count rows before and after."""
     data = DataFolder(spark, data_dir)
     warehouse = _warehouse_of_stored_persons(data, output_dir)
     inbox = data.tree("inbox_files")
@@ -222,6 +222,9 @@ def replace_redelivered_files(
             """CASE WHEN status IS NULL THEN 'kept'
                     WHEN rows_before IS NULL THEN 'added'
                     ELSE 'replaced' END AS action""",
-            *(f"coalesce({name}, 0) AS {name}" for name in ("rows_before", "rows_after", "weight_after")),
+            *(
+                f"coalesce({name}, 0) AS {name}"
+                for name in ("rows_before", "rows_after", "weight_after")
+            ),
         )
     )

@@ -1,4 +1,4 @@
-"""Jobs that learn from the sample: filling gaps in income and sector, and describing small places."""
+"""Jobs that learn from the sample, to fill gaps in income and sector and describe small places."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,9 @@ _TRAIN_OR_TEST = f"IF(left(periodo, 4) IN {TEST_YEARS}, 'test', 'train')"
 _ROW_KEY = ("source_file", "loaded_at", "row_no")
 _JOB_COLUMNS = ("area", "ciudad", "p02", "p03", "p24", "p42", "nnivins", "rama1")
 _AGE = "IF(p03 < 99, (p03 - 40) / 10, NULL)"
-_JOB_CATEGORIES = ("area", "left(ciudad, 2)", "p02", "p42", "nnivins", "rama1", "p03 < 99", "p24 > 0")
+_JOB_CATEGORIES = (
+    "area", "left(ciudad, 2)", "p02", "p42", "nnivins", "rama1", "p03 < 99", "p24 > 0"
+)
 _JOB_NUMBERS = (_AGE, f"pow({_AGE}, 2)", "IF(p24 > 0, ln(least(p24, 168) / 40), NULL)")
 
 INFORMALITY_FEATURES = Features(_JOB_CATEGORIES, _JOB_NUMBERS, size=4096)
@@ -34,8 +36,10 @@ HOUSING_FEATURES = Features(
 )
 
 
-def impute_labour_income(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn log income from personal and job traits, and fill it in for paid workers who left it out."""
+def impute_labour_income(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn income from personal and job traits, and fill it in where paid workers left it out."""
     role = f"""
         CASE WHEN ingrl IS NULL OR ingrl >= {who.UNTOLD_INCOME} THEN 'missing'
              WHEN ingrl <= 0 THEN 'no_income' ELSE {_TRAIN_OR_TEST} END"""
@@ -60,8 +64,10 @@ def _with_role(rows: DataFrame) -> DataFrame:
     return rows.withColumn("role", F.expr(f"IF(label IS NULL, 'unlabelled', {_TRAIN_OR_TEST})"))
 
 
-def predict_informality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn who works in the informal sector, and score all employed persons, also where it is unknown."""
+def predict_informality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn who works in the informal sector, and score all employed persons with it."""
     label = f"CASE WHEN {who.INFORMAL} THEN 1 WHEN secemp IN (1, 3) THEN 0 END"
     workers = (
         DataFolder(spark, data_dir)
@@ -72,11 +78,15 @@ def predict_informality(spark: SparkSession, data_dir: str, output_dir: str | No
     )
     vectors = INFORMALITY_FEATURES.vectorize(_with_role(workers), _ROW_KEY)
     scored = learning.with_probability(vectors, prior_rows=20)
-    learning.report_quality(learning.classification_quality(scored), output_dir, "informality_model_quality")
+    learning.report_quality(
+        learning.classification_quality(scored), output_dir, "informality_model_quality"
+    )
     return scored.select(*_ROW_KEY, "role", "label", "probability")
 
 
-def predict_household_poverty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_household_poverty(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn a proxy test for poverty from dwelling answers, and score all households with it."""
     data = DataFolder(spark, data_dir)
     labels = (
@@ -90,7 +100,9 @@ def predict_household_poverty(spark: SparkSession, data_dir: str, output_dir: st
     vectors = HOUSING_FEATURES.vectorize(households, HOUSEHOLD_KEY)
     # Most of the 93 questions say little about income, which calls for a strong penalty.
     scored = learning.with_probability(vectors, prior_rows=500)
-    learning.report_quality(learning.classification_quality(scored), output_dir, "poverty_model_quality")
+    learning.report_quality(
+        learning.classification_quality(scored), output_dir, "poverty_model_quality"
+    )
     return scored.select("periodo", "id_hogar", "role", "label", "probability")
 
 
@@ -117,13 +129,15 @@ def cluster_parishes(
 
 
 def small_area_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate unemployment for every parish and period, borrowing from wider places and nearby periods."""
+    """Estimate every parish's unemployment, borrowing from wider places and nearby periods."""
     data = DataFolder(spark, data_dir)
     active = in_calendar_months(data.table("persons")).where(f"fexp > 0 AND {who.ACTIVE}")
     dictionary = one_name_per_parish(data.table("geo_dictionary"))
     well_coded = dictionary.where(" AND ".join(f"length({code}) = 2" for code in PLACE_CODES))
     parishes = well_coded.select(F.concat(*PLACE_CODES).alias("geo_code"))
-    return with_place_names(small_area_rates(active, parishes, who.UNEMPLOYED), dictionary).selectExpr(
+    return with_place_names(
+        small_area_rates(active, parishes, who.UNEMPLOYED), dictionary
+    ).selectExpr(
         "geo_code",
         *PLACE_NAMES,
         "periodo",

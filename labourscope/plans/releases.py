@@ -74,7 +74,9 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stage(spark: SparkSession, data_dir: str, dataset: Dataset, output_dir: str | None) -> DataFrame:
+def _stage(
+    spark: SparkSession, data_dir: str, dataset: Dataset, output_dir: str | None
+) -> DataFrame:
     data = DataFolder(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "output")
     handled = [data.tree("inbox_files"), data.tree("archive_files")]
@@ -84,11 +86,15 @@ def _stage(spark: SparkSession, data_dir: str, dataset: Dataset, output_dir: str
     return staged.select("staged_name", "path", "member", "size", "sha256")
 
 
-def stage_person_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stage_person_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Copy the person CSVs that neither inbox nor archive holds to `inbox_files/persona`."""
     return _stage(spark, data_dir, PERSONS, output_dir)
 
 
-def stage_dwelling_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stage_dwelling_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Copy the dwelling CSVs that neither inbox nor archive holds to `inbox_files/vivienda`."""
     return _stage(spark, data_dir, DWELLINGS, output_dir)

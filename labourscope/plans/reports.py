@@ -1,4 +1,4 @@
-"""Jobs that compute the published reports from archived files, export them and load such exports."""
+"""Jobs that compute the reports from archived files, export them and load such exports."""
 
 from functools import partial
 
@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourscope.operators import reports
-from labourscope.operators.report_files import CITY, NATIONAL, ReportKind, export_report, load_reports
+from labourscope.operators.report_files import (
+    CITY,
+    NATIONAL,
+    ReportKind,
+    export_report,
+    load_reports,
+)
 from labourscope.sources.csv_files import describe_files, sniff_files
 from labourscope.sources.inputs import DataFolder
 from labourscope.sources.trees import list_folder
@@ -19,7 +25,7 @@ def report_file_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select the archived person files, and read year and month from their names."""
     return reports.with_file_periods(DataFolder(spark, data_dir).tree("archive_files")).selectExpr(
         "path",
-        "CASE WHEN anio IS NULL THEN 'no_period' WHEN mes IS NULL THEN 'bad_month' ELSE 'ok' END AS status",
+        "IF(anio IS NULL, 'no_period', IF(mes IS NULL, 'bad_month', 'ok')) AS status",
         "anio",
         "periodo",
         "mes",
@@ -39,7 +45,9 @@ def resolve_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.with_roles(headers).selectExpr("path", *reports.ROLE_COLUMNS, "usable")
 
 
-def harmonize_report_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def harmonize_report_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stack archived person files of all layouts into one table of cleaned report variables."""
     output_dir = output_dir or new_folder(spark, "output")
     rows = reports.harmonize(DataFolder(spark, data_dir).tree("archive_files"))
@@ -63,13 +71,15 @@ def harmonize_report_rows(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _report_sums(spark: SparkSession, data_dir: str, output_dir: str, by_city: bool) -> DataFrame:
     """Read the archive once, and warn about the files that cannot be used."""
-    sums = checkpoint(reports.report_sums(DataFolder(spark, data_dir).tree("archive_files"), by_city))
+    sums = checkpoint(
+        reports.report_sums(DataFolder(spark, data_dir).tree("archive_files"), by_city)
+    )
     reports.report_skipped_files(sums, output_dir, SKIPPED_TABLE)
     return sums
 
 
 def national_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compute the 16 report indicators per archived person file; export to `report_files/nacional`."""
+    """Compute the 16 report indicators per archived person file, and export them as CSV."""
     output_dir = output_dir or new_folder(spark, "output")
     report = reports.national_measures(_report_sums(spark, data_dir, output_dir, by_city=False))
     export_report(report, NATIONAL, f"{output_dir}/report_files")
@@ -77,27 +87,33 @@ def national_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def city_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compute the 16 report indicators per archived file and city; export to `report_files/ciudad`."""
+    """Compute the 16 report indicators per archived file and city, and export them as CSV."""
     output_dir = output_dir or new_folder(spark, "output")
     report = reports.city_measures(_report_sums(spark, data_dir, output_dir, by_city=True))
     export_report(report, CITY, f"{output_dir}/report_files")
     return report
 
 
-def load_national_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_national_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append national report CSVs that have all their headers to a typed table."""
     files = DataFolder(spark, data_dir).tree("report_files")
     return load_reports(files, NATIONAL, output_dir or new_folder(spark, "output"))
 
 
-def load_city_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_city_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Append city report CSVs to a typed table; absent columns become null."""
     files = DataFolder(spark, data_dir).tree("report_files")
     return load_reports(files, CITY, output_dir or new_folder(spark, "output"))
 
 
-def archive_to_report_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compute both reports, export them as CSV, and make the exports the content of their tables."""
+def archive_to_report_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Compute both reports, export them as CSV, and replace their tables by the exports."""
     output_dir = output_dir or new_folder(spark, "output")
     export_dir = f"{output_dir}/report_files"
     sums = _report_sums(spark, data_dir, output_dir, by_city=True)
@@ -111,7 +127,11 @@ def archive_to_report_tables(spark: SparkSession, data_dir: str, output_dir: str
     exports = list_folder(spark, export_dir)
 
     def load(kind: ReportKind) -> DataFrame:
-        return load_reports(exports, kind, output_dir, replace=True).withColumn("report", F.lit(kind.folder))
+        return load_reports(exports, kind, output_dir, replace=True).withColumn(
+            "report", F.lit(kind.folder)
+        )
 
     national, city = run_together(spark, [partial(load, NATIONAL), partial(load, CITY)])
-    return city.unionByName(national, allowMissingColumns=True).selectExpr("report", *CITY.schema.names)
+    return city.unionByName(national, allowMissingColumns=True).selectExpr(
+        "report", *CITY.schema.names
+    )

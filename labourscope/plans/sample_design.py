@@ -16,7 +16,7 @@ SKETCH_BITS = 14
 
 
 def approx_sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many persons, households and sampling units were met, by year, province and overall.
+    """Estimate how many persons, households and sampling units were met, by year and province.
 
     The rows are sketched once per year and province; the totals (-1, `all`) are unions of sketches.
     """
@@ -37,14 +37,23 @@ def approx_sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rake_income_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rake the weights of earners who told their income to all earners' totals by sex, area and education."""
+    """Rake those who told their income to all earners' totals by sex, area and education."""
     margins = ["p02", "area", "nnivins"]
     responded = f"ingrl < {who.UNTOLD_INCOME}"
     cells = (
         dated(DataFolder(spark, data_dir).table("persons"))
-        .where(f"fexp > 0 AND {who.PAID} AND p02 IN (1, 2) AND area IN ('1', '2') AND nnivins IS NOT NULL")
+        .where(
+            f"fexp > 0 AND {who.PAID} AND p02 IN (1, 2) AND area IN ('1', '2')"
+            " AND nnivins IS NOT NULL"
+        )
         .groupBy("anio", *margins)
-        .agg(*named(respondents=f"count_if({responded})", start_weight=total(responded), target="sum(fexp)"))
+        .agg(
+            *named(
+                respondents=f"count_if({responded})",
+                start_weight=total(responded),
+                target="sum(fexp)",
+            )
+        )
         .where("respondents > 0")
     )
     raked = rake(cells, ["anio"], margins).drop("target")
@@ -54,13 +63,15 @@ def rake_income_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
 def trim_extreme_weights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, times_mean: float = 3.5
 ) -> DataFrame:
-    """Write persons with capped weights that keep each period's total; show what that does to precision."""
+    """Write persons with capped weights that keep each period's total, and show the effect."""
 
     def effective_size(weight: str) -> str:
         return f"pow(sum({weight}), 2) / sum({weight} * {weight})"
 
     persons = DataFolder(spark, data_dir).table("persons").where("fexp > 0")
-    trimmed = write_table(with_trimmed_weights(persons, ["periodo"], times_mean), output_dir, "trimmed_persons")
+    trimmed = write_table(
+        with_trimmed_weights(persons, ["periodo"], times_mean), output_dir, "trimmed_persons"
+    )
     return trimmed.groupBy("periodo").agg(
         *named(
             sample_rows="count(*)",
@@ -69,6 +80,8 @@ def trim_extreme_weights(
             factor="max(factor)",
             effective_before=effective_size("fexp"),
             effective_after=effective_size("final_weight"),
-            td_after=percent(total(who.UNEMPLOYED, "final_weight"), sum_where(who.ACTIVE, "final_weight")),
+            td_after=percent(
+                total(who.UNEMPLOYED, "final_weight"), sum_where(who.ACTIVE, "final_weight")
+            ),
         )
     )

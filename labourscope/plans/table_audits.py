@@ -40,11 +40,18 @@ def round_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def geography_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find parish codes that the dictionary lacks, repeats, names in two ways or holds unused."""
     data = DataFolder(spark, data_dir)
-    sampled = data.table("persons").groupBy(geo_code()).agg(*named(person_rows="count(*)", weight=total()))
+    sampled = data.table("persons").groupBy(geo_code()).agg(
+        *named(person_rows="count(*)", weight=total())
+    )
     listed = (
         data.table("geo_dictionary")
         .groupBy(*PLACE_CODES)
-        .agg(*named(dictionary_rows="count(*)", name_variants=f"count(DISTINCT {', '.join(PLACE_NAMES)})"))
+        .agg(
+            *named(
+                dictionary_rows="count(*)",
+                name_variants=f"count(DISTINCT {', '.join(PLACE_NAMES)})",
+            )
+        )
     )
     finding = """
         CASE WHEN dictionary_rows = 0 THEN 'unmatched'
@@ -80,7 +87,7 @@ def person_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def person_dwelling_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per period that persons and dwellings cover the same households and agree on their place."""
+    """Check per period that persons and dwellings have the same households in the same places."""
     data = DataFolder(spark, data_dir)
     shared = ("id_hogar", "periodo", "ciudad")
     persons = data.stored("persons").selectExpr(*shared, "true AS is_person")

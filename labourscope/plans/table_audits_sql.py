@@ -5,8 +5,10 @@ from labourscope.plans.shared_sql import PERSONS, share_within
 ROUND_KEY_AUDIT = f"""
     WITH parsed AS (
         SELECT *, TRY_CAST(regexp_extract(periodo, '^([0-9]{{4}})([0-9][0-9])', 1) AS INT) AS anio,
-               TRY_CAST(regexp_extract(periodo, '^([0-9]{{4}})([0-9][0-9])', 2) AS INT) AS periodo_num,
-               IF(regexp_full_match(area, '[0-9]+'), TRY_CAST(area AS UTINYINT)::INT, NULL) AS area_code
+               TRY_CAST(regexp_extract(periodo, '^([0-9]{{4}})([0-9][0-9])', 2) AS INT)
+                   AS periodo_num,
+               IF(regexp_full_match(area, '[0-9]+'), TRY_CAST(area AS UTINYINT)::INT, NULL)
+                   AS area_code
         FROM {PERSONS})
     SELECT periodo, area, anio, periodo_num, area_code,
            CASE WHEN anio IS NULL THEN 'bad_periodo' WHEN area_code IS NULL THEN 'bad_area'
@@ -36,7 +38,8 @@ PERSON_COLUMN_PROFILE = """
         FROM persons
     ), tallies AS (
         SELECT periodo, column_name, answer, count(*) AS cells
-        FROM answers UNPIVOT INCLUDE NULLS (answer FOR column_name IN (COLUMNS(* EXCLUDE (periodo))))
+        FROM answers
+        UNPIVOT INCLUDE NULLS (answer FOR column_name IN (COLUMNS(* EXCLUDE (periodo))))
         GROUP BY ALL)
     SELECT periodo, column_name, sum(IF(answer IS NULL, 0, cells))::BIGINT AS filled,
            sum(IF(answer IS NULL, cells, 0))::BIGINT AS nulls, count(answer) AS distinct_values,
@@ -51,7 +54,8 @@ PERSON_DWELLING_LINK_AUDIT = """
         FROM (SELECT periodo, id_hogar, ciudad, 1 AS side FROM persons
               UNION ALL SELECT periodo, id_hogar, ciudad, 2 FROM dwellings)
         GROUP BY periodo, id_hogar)
-    SELECT periodo, count(*) FILTER (sides = 3) AS linked, count(*) FILTER (sides = 1) AS persons_only,
+    SELECT periodo, count(*) FILTER (sides = 3) AS linked,
+           count(*) FILTER (sides = 1) AS persons_only,
            count(*) FILTER (sides = 2) AS dwellings_only,
            count(*) FILTER (sides = 3 AND cities > 1) AS city_conflicts,
            sum(IF(sides = 0, row_count, 0))::BIGINT AS rows_without_id

@@ -30,23 +30,37 @@ def _for_both_tables(spark: SparkSession, job: Callable[[str], DataFrame]) -> Da
     return persons.union(dwellings)
 
 
-def upsert_person_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_person_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the loads in `persons` into a table with one current record per person and period."""
     loads = DataFolder(spark, data_dir).table("persons")
     current = versions.upsert_persons(loads, output_dir or new_folder(spark, "output"))
     return current.select(
-        "periodo", "id_persona", "source_file", "row_no", "id_hogar", "condact", "fexp", "ingrl", "versions"
+        "periodo",
+        "id_persona",
+        "source_file",
+        "row_no",
+        "id_hogar",
+        "condact",
+        "fexp",
+        "ingrl",
+        "versions",
     )
 
 
-def undo_repeated_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write persons and dwellings without superseded loads and retried rows; count both per file."""
+def undo_repeated_loads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write persons and dwellings without superseded loads and retried rows; count per file."""
     output_dir = output_dir or new_folder(spark, "output")
 
     def repair(table: str) -> DataFrame:
         rows = DataFolder(spark, data_dir).stored(table)
         history = checkpoint(versions.load_history(rows))
-        repaired = write_table(versions.without_repeated_loads(rows, history), output_dir, f"repaired_{table}")
+        repaired = write_table(
+            versions.without_repeated_loads(rows, history), output_dir, f"repaired_{table}"
+        )
         kept = with_finite_amounts(repaired).groupBy("source_file")
         return history.drop("loaded_at").join(
             kept.agg(*named(rows_kept="count(*)", weight_kept=total())), "source_file"
@@ -55,8 +69,10 @@ def undo_repeated_loads(spark: SparkSession, data_dir: str, output_dir: str | No
     return _for_both_tables(spark, repair)
 
 
-def compact_by_period(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite persons and dwellings so that one period can be read alone; count what was written."""
+def compact_by_period(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rewrite persons and dwellings so that one period can be read alone; count per period."""
     output_dir = output_dir or new_folder(spark, "output")
 
     def compact(table: str) -> DataFrame:
@@ -67,13 +83,22 @@ def compact_by_period(spark: SparkSession, data_dir: str, output_dir: str | None
             .groupBy("periodo", "ciudad")
             .agg(*named(cases="count(*)", fexp="sum(fexp)"))
             .groupBy("periodo")
-            .agg(*named(stored_rows="sum(cases)", cities="count(ciudad)", first_city="min(ciudad)", weight=total()))
+            .agg(
+                *named(
+                    stored_rows="sum(cases)",
+                    cities="count(ciudad)",
+                    first_city="min(ciudad)",
+                    weight=total(),
+                )
+            )
         )
 
     return _for_both_tables(spark, compact)
 
 
-def merge_dictionary_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_dictionary_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the waiting amendments to the place dictionary, leaving one row per parish.
 
     Later runs merge into the table that the first one wrote. Parishes that were stored under

@@ -1,8 +1,8 @@
 """Cutting CSV files that are too large for one task into parts of whole records.
 
 A line break ends a record only outside quotes, and a task in the middle of a file cannot know
-whether it is inside them. So each *piece* of whole lines is scanned under both assumptions. Chaining
-the pieces' answers, one small row each, tells which assumption holds and where *parts* can begin.
+whether it is inside them. So each *piece* of whole lines is scanned both ways. Chaining
+the pieces' answers, one small row each, tells which way is right and where *parts* can begin.
 """
 
 from collections.abc import Iterator
@@ -79,7 +79,7 @@ def first_pieces(files: DataFrame) -> DataFrame:
 
 
 def _quote_states(files: DataFrame, form: CsvFormat) -> DataFrame:
-    """Per piece: whether it ends inside quotes if it starts outside them, and if it starts inside."""
+    """Per piece: whether it ends inside quotes if it starts outside, and if it starts inside."""
     content, separator = F.col("content"), F.col("separator")
     heads = first_pieces(files).select(
         *files.columns,
@@ -123,7 +123,9 @@ def _parts(files: DataFrame, form: CsvFormat) -> DataFrame:
         .withColumn("start", F.expr(f"IF(lag(open_after) {_IN_ORDER}, record_end, start)"))
         .where("start < size")
         # What follows a quote that never closes is one record of any size, and is not read.
-        .withColumn("end", F.expr(f"coalesce(lead(start) {_IN_ORDER}, IF(never_closes, end, size))"))
+        .withColumn(
+            "end", F.expr(f"coalesce(lead(start) {_IN_ORDER}, IF(never_closes, end, size))")
+        )
         .drop("valid", "opens", "stays_open", "record_end", "swaps", "open_after")
     )
 

@@ -11,7 +11,7 @@ from labourscope.sources.trees import open_tree, with_content
 
 
 def with_finite_amounts(rows: DataFrame) -> DataFrame:
-    """NaN and infinity in a double column mean "missing". Spark would rank them above any amount."""
+    """Make NaN and infinity null: they mean "missing", but Spark ranks them above any amount."""
     doubles = [field.name for field in rows.schema if field.dataType == DOUBLE]
     finite = "IF(abs({0}) < double('Infinity'), {0}, NULL)"
     return rows.withColumns({name: F.expr(finite.format(f"`{name}`")) for name in doubles})
@@ -19,7 +19,7 @@ def with_finite_amounts(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Holds tables as `NAME.parquet`, and file trees as folder `NAME` or packed as `NAME.parquet`."""
+    """Tables lie in it as `NAME.parquet`; file trees too if packed, or else as folder `NAME`."""
 
     spark: SparkSession
     root: str

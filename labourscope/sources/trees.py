@@ -131,7 +131,7 @@ def _read_entry(file: dict) -> Iterator[dict]:
 
 
 def write_tree(files: DataFrame, folder: str) -> None:
-    """Write each row's `content` to its `path` under a folder, from the tasks that hold the rows."""
+    """Write each row's `content` to its `path` under a folder, from the task that holds it."""
     root = storage.qualified(files.sparkSession, folder)
     for_each_file(files.select("path", "content"), partial(_write_entry, root))
 
@@ -143,13 +143,15 @@ def _write_entry(root: str, file: dict) -> None:
 
 
 def for_each_file(files: DataFrame, act: Callable[[dict], None]) -> None:
-    """Call `act` with each row in the task that holds it. Spark may call it again after a failure."""
+    """Call `act` with each row in the task that holds it; again if that task has to be rerun."""
 
     def act_and_yield_nothing(file: dict) -> list[dict]:
         act(file)
         return []
 
-    flat_map(files, act_and_yield_nothing, LISTING_SCHEMA).write.format("noop").mode("append").save()
+    flat_map(
+        files, act_and_yield_nothing, LISTING_SCHEMA
+    ).write.format("noop").mode("append").save()
 
 
 def flat_map(

@@ -44,14 +44,16 @@ def _maintain(
     location: str,
     every: str | None,
 ) -> DataFrame:
-    """Keep the sums in Spark's state, one row per key, and rewrite the table from them each batch."""
+    """Keep one row of sums per key in Spark's state, and rewrite the table after each batch."""
     table = Table(sums.sparkSession, location, finish(sums).schema, sort_by=order)
     writer = for_each_batch(sums, lambda all_sums: table.overwrite(finish(all_sums)))
     run_stream(writer.outputMode("complete"), f"{location}_state", every)
     return table.read()
 
 
-def maintain_national_indicators(persons: DataFrame, root: str, every: str | None = None) -> DataFrame:
+def maintain_national_indicators(
+    persons: DataFrame, root: str, every: str | None = None
+) -> DataFrame:
     """Keep table `national_indicators` equal to the labour indicators of all rows so far."""
     return _maintain(
         _running_sums(persons, LABOUR),
@@ -62,7 +64,9 @@ def maintain_national_indicators(persons: DataFrame, root: str, every: str | Non
     )
 
 
-def maintain_poverty_indicators(persons: DataFrame, root: str, every: str | None = None) -> DataFrame:
+def maintain_poverty_indicators(
+    persons: DataFrame, root: str, every: str | None = None
+) -> DataFrame:
     """Keep table `poverty_indicators` equal to the poverty rates of all rows so far."""
     return _maintain(
         _running_sums(persons, POVERTY),

@@ -38,18 +38,23 @@ def inserted_persons(
     return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
-def arriving_packs(spark: SparkSession, folder: str, packs_per_batch: int | None = None) -> DataFrame:
+def arriving_packs(
+    spark: SparkSession, folder: str, packs_per_batch: int | None = None
+) -> DataFrame:
     """The files inside the packed trees, as Parquet files, that appear in a folder."""
     return with_size(_reader(spark, packs_per_batch).schema(PACKED_SCHEMA).parquet(folder))
 
 
-def arriving_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The files that appear under a folder, as rows of a tree. Spark leaves empty ones out."""
     root = storage.qualified(spark, folder)
-    reader = _reader(spark, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
-    return reader.schema(_BINARY_FILES).load(root).select(
+    reader = _reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
+    local_time = F.col("modificationTime").cast("timestamp_ntz")
+    return reader.load(root, recursiveFileLookup=True).select(
         F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("modified_at"),
+        F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
         F.col("length").alias("size"),
         F.col("path").alias("location"),
     )

@@ -33,7 +33,8 @@ SCHEMAS = {
         {"anio": pa.int32(), "linea_pobreza": pa.float64(), "linea_extrema": pa.float64()}
     ),
 } | dict.fromkeys(
-    TREES, pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "content": pa.binary()})
+    TREES,
+    pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "content": pa.binary()}),
 )
 
 DAY_ONE = datetime(2024, 1, 1)
@@ -46,7 +47,9 @@ def stored_rows(*rows: dict) -> list[dict]:
     return [{**base, **origin, "row_no": no, **row} for no, row in enumerate(rows, 1)]
 
 
-def packed(files: dict[str, bytes | str], first_arrival: datetime = datetime(2019, 12, 20)) -> list[dict]:
+def packed(
+    files: dict[str, bytes | str], first_arrival: datetime = datetime(2019, 12, 20)
+) -> list[dict]:
     """Rows of a packed tree, whose files arrive a day apart."""
     return [
         {
@@ -113,24 +116,67 @@ def _odd_rows(rng: random.Random, count: int, **choices: list) -> list[dict]:
         "fexp": WEIGHTS,
         "id_hogar": [None, -1, 2**62, *range(40), *[7] * 15],
         "upm": [None, *range(12)],
-        "source_file": ["a.csv", "a.csv", "A.csv", "ñ 100%.csv", "\U0001f600.csv", "￮.csv", "kept.csv"],
-        "loaded_at": [DAY_ONE, DAY_ONE + timedelta(days=89, hours=23), DAY_ONE + timedelta(days=90)],
+        "source_file": [
+            "a.csv", "a.csv", "A.csv", "ñ 100%.csv", "\U0001f600.csv", "￮.csv", "kept.csv"
+        ],
+        "loaded_at": [
+            DAY_ONE, DAY_ONE + timedelta(days=89, hours=23), DAY_ONE + timedelta(days=90)
+        ],
     }
     drawn = ({name: rng.choice(values) for name, values in choices.items()} for _ in range(count))
     rows = [{**row, "row_no": rng.randrange(1, count // 4)} for row in drawn]
-    distinct = list({(row["source_file"], row["loaded_at"], row["row_no"]): row for row in rows}.values())
+    distinct = list(
+        {(row["source_file"], row["loaded_at"], row["row_no"]): row for row in rows}.values()
+    )
     return distinct + rng.sample(distinct, count // 20)
 
 
 ODD_CELLS = [
-    "", " ", "NA", "nan", " nan", "1.#IND", "0", "7", " 7\t", "\xa07", "007", "-3", "+5", "--5", "1.0", "1e3",
-    "1e999", "12,5", "1 234,5", "1.2.3", "w=8", ".5", "5.", "inf", "1_0", "x", "NO", "Ninguno", "2147483647",
+    "",
+    " ",
+    "NA",
+    "nan",
+    " nan",
+    "1.#IND",
+    "0",
+    "7",
+    " 7\t",
+    "\xa07",
+    "007",
+    "-3",
+    "+5",
+    "--5",
+    "1.0",
+    "1e3",
+    "1e999",
+    "12,5",
+    "1 234,5",
+    "1.2.3",
+    "w=8",
+    ".5",
+    "5.",
+    "inf",
+    "1_0",
+    "x",
+    "NO",
+    "Ninguno",
+    "2147483647",
     "2147483648", "-2147483648", "0" * 45 + "1", "9223372036854775808", "9" * 38, "1" + "0" * 38,
-    '"3"', '"a;b,c"', '"one\ntwo\r\n\nthree"', '"say ""hi"""', '"4"5', 'in"side', '""', "a\rb", '"8\n"',
+    '"3"',
+    '"a;b,c"',
+    '"one\ntwo\r\n\nthree"',
+    '"say ""hi"""',
+    '"4"5',
+    'in"side',
+    '""',
+    "a\rb",
+    '"8\n"',
 ]
 
 
-def odd_csv(rng: random.Random, usual: dict[str, list[str]], separator: str, records: int = 25) -> str:
+def odd_csv(
+    rng: random.Random, usual: dict[str, list[str]], separator: str, records: int = 25
+) -> str:
     """A readable CSV with shuffled, lacking, repeated and padded headers and some odd cells."""
     names = [name for name in usual if rng.random() < 0.96] + [rng.choice(list(usual)), "extra"]
     rng.shuffle(names)
@@ -151,11 +197,20 @@ def odd_csv(rng: random.Random, usual: dict[str, list[str]], separator: str, rec
 
 
 PERSON_CELLS = {
-    "periodo": ["202312", "202312", "202401", "202412 ", "2019"], "area": ["1", "1", "2", "01", " 1"],
-    "ciudad": ["010150", "10150", " 170150", "-5"], "p02": ["1", "2"], "p03": ["8", "17", "22", "40"],
-    "condact": list("0123456789"), "secemp": ["1", "2", " ", "2.7"], "rama1": ["3", "7"], "p07": ["1", "2"],
+    "periodo": ["202312", "202312", "202401", "202412 ", "2019"],
+    "area": ["1", "1", "2", "01", " 1"],
+    "ciudad": ["010150", "10150", " 170150", "-5"],
+    "p02": ["1", "2"],
+    "p03": ["8", "17", "22", "40"],
+    "condact": list("0123456789"),
+    "secemp": ["1", "2", " ", "2.7"],
+    "rama1": ["3", "7"],
+    "p07": ["1", "2"],
     "p24": ["0", "40"], "fexp": ["10", "12,5", "3.25"], "ingrl": ["200", "450,5", "999999", "-1"],
-    "ingpc": ["40", "91,43", "300"], "hogar": ["1"], "id_persona": ["1234567890123"], "cod_inf": [" A "],
+    "ingpc": ["40", "91,43", "300"],
+    "hogar": ["1"],
+    "id_persona": ["1234567890123"],
+    "cod_inf": [" A "],
 }
 DWELLING_CELLS = {
     "periodo": ["202312", " 202401 ", "dic-23"], "area": ["1", " 2"], "ciudad": ["10150", " "],
@@ -163,7 +218,10 @@ DWELLING_CELLS = {
 }
 OLD_PERSON_CELLS = {
     "edad": ["8", "17.0", "22", "40"], "sexo": ["1", "2"], "condactn": list("0123456789"),
-    "fexp_anual": ["99"], "peso": ["10", "12,5"], "ingrl_mes": ["200", "450,5"], "p47a": ["1", "2", " "],
+    "fexp_anual": ["99"],
+    "peso": ["10", "12,5"],
+    "ingrl_mes": ["200", "450,5"],
+    "p47a": ["1", "2", " "],
     "p49": ["1", "2", " "], "p42b": ["10", "1"], "p42a": ["10"], "asiste": ["si", "No", "2"],
     "horas": ["0", "12"], "ramacciu": ["3", "1"], "ciuc_2": ["70150", "070150", "90150"],
 }
@@ -172,7 +230,10 @@ PLACE_CELLS = dict(zip(
     [["01", "1"], ["01", "02"], ["50", "51"], ["Azuay"], ["Cuenca", "cuenca "], ["Baños", "Turi"]],
 ))
 REPORT_CELLS = dict.fromkeys(DISPLAY_HEADERS.values(), ["12.5", "", "-3e1"]) | {
-    "Año": ["2023", " 2024"], "Periodo": ["6", "06"], "Mes": ["Junio", " Junio"], "Ciudad": ["010150", "10150"],
+    "Año": ["2023", " 2024"],
+    "Periodo": ["6", "06"],
+    "Mes": ["Junio", " Junio"],
+    "Ciudad": ["010150", "10150"],
 }
 
 UNREADABLE = {
@@ -190,19 +251,28 @@ UNREADABLE = {
 def odd_release(rng: random.Random) -> dict[str, bytes | str]:
     persons = [odd_csv(rng, PERSON_CELLS, ";") for _ in range(4)]
     dwellings = odd_csv(rng, DWELLING_CELLS, ";")
-    flipped = zipped(("bad_persona.csv", "abcdef"), ("good_viv.csv", dwellings), method=zipfile.ZIP_STORED)
-    inner = zipped(("deep/Persona_3.csv", persons[2]), ("again.Zip", zipped(("viv.csv", dwellings))))
+    flipped = zipped(
+        ("bad_persona.csv", "abcdef"), ("good_viv.csv", dwellings), method=zipfile.ZIP_STORED
+    )
+    inner = zipped(
+        ("deep/Persona_3.csv", persons[2]), ("again.Zip", zipped(("viv.csv", dwellings)))
+    )
     return {
         "top_persona.csv": persons[0],
         "2021/high_persona.csv": persons[0],
         "2021/I Trimestre/persona_1.csv": persons[0],
         "2021/I Trimestre/upper_persona.CSV": persons[0],
         "2021/I Trimestre/seen_persona.csv": persons[1],
-        "2021/I_Trimestre/a.zip": zipped(("persona_1.csv", persons[1]), ("x/persona_2.csv", persons[1])),
+        "2021/I_Trimestre/a.zip": zipped(
+            ("persona_1.csv", persons[1]), ("x/persona_2.csv", persons[1])
+        ),
         "2021/I_Trimestre/modal_1/b.zip": zipped(
             ("folder/", ""), ("../../persona_2.csv", persons[3]), ("twice_viv.csv", "old"),
             ("twice_viv.csv", dwellings), ("inner.ZIP", inner), ("false.zip", "text"),
-            ("persona_tics.csv", "x"), ("BDD_viv.csv", "x"), ("empty_persona.csv", ""), ("léame.txt", "x"),
+            ("persona_tics.csv", "x"),
+            ("BDD_viv.csv", "x"),
+            ("empty_persona.csv", ""),
+            ("léame.txt", "x"),
         ),
         "2019/Junio/_personas 100% ñ.csv": persons[3],
         "2019/Junio/persona_tics.csv": UNREADABLE["latin"],
@@ -221,16 +291,40 @@ def write_odd_data(folder: Path, seed: int = 7) -> str:
     rng = random.Random(seed)
     code = [None, 1, 1, 2, 2, 3, 9]
     persons = _odd_rows(
-        rng, 2400, ciudad=CITIES, ingrl=INCOMES + [120.0, 380.0, 800.0], ingpc=INCOMES, estrato=code,
+        rng,
+        2400,
+        ciudad=CITIES,
+        ingrl=INCOMES + [120.0, 380.0, 800.0],
+        ingpc=INCOMES,
+        estrato=code,
         id_persona=[None, None, *range(150), *[7] * 70], condact=[None, 11, *range(10)], p02=code,
-        p03=[None, -1, 4, 5, 14, 15, 18, 24, 25, 29, 30, 45, 65, 98, 999], p07=code, p24=[None, 0, 12, 40, 60],
-        nnivins=code, secemp=code, rama1=code, p42=[None, 1, 10], p47a=code, p49=code, p63=[None, -(2**31), 5],
-        empleo=[None, 0, 1], desempleo=[None, 0, 1], epobreza=[None, 0, 1], grupo1=code, panelm=[None, "A", "B"],
+        p03=[None, -1, 4, 5, 14, 15, 18, 24, 25, 29, 30, 45, 65, 98, 999],
+        p07=code,
+        p24=[None, 0, 12, 40, 60],
+        nnivins=code,
+        secemp=code,
+        rama1=code,
+        p42=[None, 1, 10],
+        p47a=code,
+        p49=code,
+        p63=[None, -(2**31), 5],
+        empleo=[None, 0, 1],
+        desempleo=[None, 0, 1],
+        epobreza=[None, 0, 1],
+        grupo1=code,
+        panelm=[None, "A", "B"],
+    )
+    dwellings = _odd_rows(
+        rng, 600, ciudad=[None, *CITIES], vi01=code, vi141=[None, 80, 999999], vi1814=code
     )
-    dwellings = _odd_rows(rng, 600, ciudad=[None, *CITIES], vi01=code, vi141=[None, 80, 999999], vi1814=code)
 
-    def csvs(template: str, usual: dict, separator: str, count: int, encoding: str = "utf-8") -> dict:
-        return {template.format(no): odd_csv(rng, usual, separator).encode(encoding) for no in range(count)}
+    def csvs(
+        template: str, usual: dict, separator: str, count: int, encoding: str = "utf-8"
+    ) -> dict:
+        return {
+            template.format(no): odd_csv(rng, usual, separator).encode(encoding)
+            for no in range(count)
+        }
 
     def unreadable(template: str) -> dict:
         return {template.format(name): content for name, content in UNREADABLE.items()}
@@ -238,12 +332,23 @@ def write_odd_data(folder: Path, seed: int = 7) -> str:
     fine = "periodo;area;ciudad;fexp\n202312;1;010150;5\n"
     inbox = (
         {"persona/0 fine.csv": fine, "persona/a.csv": fine, "persona/A.csv": "periodo;area\n"}
-        | {"persona/kept.csv": UNREADABLE["latin"], "persona/2021_I_Trimestre_seen_persona.csv": fine}
-        | {"persona/sub/x.csv": fine, "persona/x.CSV": fine, "otros/x.csv": fine, "persona/x.csv.bak": fine}
+        | {
+            "persona/kept.csv": UNREADABLE["latin"],
+            "persona/2021_I_Trimestre_seen_persona.csv": fine,
+        }
+        | {
+            "persona/sub/x.csv": fine,
+            "persona/x.CSV": fine,
+            "otros/x.csv": fine,
+            "persona/x.csv.bak": fine,
+        }
         | csvs("persona/p{} ñ 100%.csv", PERSON_CELLS, ";", 10)
         | csvs("persona/marked{}.csv", PERSON_CELLS, ";", 2, "utf-8-sig")
         | csvs("vivienda/v{}.csv", DWELLING_CELLS, ";", 5)
-        | {"persona/long.csv": odd_csv(rng, PERSON_CELLS, ";", 2100), "persona/commas.csv": "a,b\n1,2\n"}
+        | {
+            "persona/long.csv": odd_csv(rng, PERSON_CELLS, ";", 2100),
+            "persona/commas.csv": "a,b\n1,2\n",
+        }
         | unreadable("persona/b {}.csv")
         | unreadable("vivienda/{}.csv")
     )
@@ -263,14 +368,24 @@ def write_odd_data(folder: Path, seed: int = 7) -> str:
         | unreadable("ciudad/{}.csv")
     )
     places = [
-        ("01", "01", "50", "Azuay", "Cuenca", "Cuenca"), ("01", "01", "50", "Azuay", "Cuenca", "Cuenca"),
-        ("17", "01", "50", "Pichincha", "Quito", "Quito"), ("17", "01", "50", "Pichincha", "QUITO", "Zámbiza"),
+        ("01", "01", "50", "Azuay", "Cuenca", "Cuenca"),
+        ("01", "01", "50", "Azuay", "Cuenca", "Cuenca"),
+        ("17", "01", "50", "Pichincha", "Quito", "Quito"),
+        ("17", "01", "50", "Pichincha", "QUITO", "Zámbiza"),
         ("1", "01", "51", "Azuay", "Cuenca", "Baños"), ("01", "", "", "Azuay", "", ""),
-        ("09", "01", "50", "Guayas", "Guayaquil", "Guayaquil"), ("01", "02", "50", "Azuay", "Girón", "Girón"),
+        ("09", "01", "50", "Guayas", "Guayaquil", "Guayaquil"),
+        ("01", "02", "50", "Azuay", "Girón", "Girón"),
     ]
     menu = [
-        ("2021", "I Trimestre"), ("2020", "Año móvil"), (" 2020 ", "(Año - móvil)"), ("2019", "(Anual)"),
-        ("2019", "Anual"), ("2019", "junio"), (None, "Junio"), ("2019", "--"), ("2019", "\xa0Seleccione uno"),
+        ("2021", "I Trimestre"),
+        ("2020", "Año móvil"),
+        (" 2020 ", "(Año - móvil)"),
+        ("2019", "(Anual)"),
+        ("2019", "Anual"),
+        ("2019", "junio"),
+        (None, "Junio"),
+        ("2019", "--"),
+        ("2019", "\xa0Seleccione uno"),
         ("2021", "high_persona.csv"), ("2022", "_a_ _b²_"),
     ]
     lines = [(2023, 100.0, None), (2024, math.nan, 31.0), (2022, 0.0, -1.0), (-5, 1.0, 1.0)]
@@ -289,5 +404,7 @@ def write_odd_data(folder: Path, seed: int = 7) -> str:
         inbox_files=packed(inbox),
         archive_files=packed(archive),
         report_files=packed(reports),
-        dictionary_files=packed(csvs("diccionario/{}.csv", PLACE_CELLS, ";", 4) | unreadable("diccionario/{}.csv")),
+        dictionary_files=packed(
+            csvs("diccionario/{}.csv", PLACE_CELLS, ";", 4) | unreadable("diccionario/{}.csv")
+        ),
     )

@@ -1,4 +1,4 @@
-"""The file jobs in plain Python, character by character and row by row, sharing no logic with Spark."""
+"""The file jobs in plain Python, character by character, sharing no logic with the library."""
 
 import hashlib
 import io
@@ -121,7 +121,9 @@ def _typed_row(dataset: str, header: list[str], record: list[str]) -> dict:
         elif name == "ciudad":
             row[name] = city(text)
         elif kind == "string":
-            row[name] = (text if dataset == "persona" else text.strip()) if text and text.strip() else None
+            row[name] = (
+                text if dataset == "persona" else text.strip()
+            ) if text and text.strip() else None
         else:
             outcome, row[name] = read_cell(text, kind)
             overflows += [name] * (outcome == "overflowed")
@@ -163,7 +165,9 @@ def unpack(content: bytes, trail: tuple[str, ...] = ()):
     except zipfile.BadZipFile:
         yield trail, None
         return
-    for name, info in {info.filename: info for info in archive.infolist() if not info.is_dir()}.items():
+    for name, info in {
+        info.filename: info for info in archive.infolist() if not info.is_dir()
+    }.items():
         try:
             member = archive.read(info)
         except Exception:
@@ -227,12 +231,14 @@ def sniff(content: bytes) -> tuple[str | None, int | None]:
 
 
 def archived(files: dict[str, bytes]):
-    """Each person file with a real month and a separator: its key, roles, status, header and records."""
+    """Key, roles, status, header and records of each person file with a month and a separator."""
     for path, content in files.items():
         stem = path.split("/")[-1][:-4]
         date = re.search(r"(\d{4})\D?(\d\d)", stem, re.ASCII)
         separator, _ = sniff(content)
-        is_wanted = path.startswith("persona/") and path.endswith(".csv") and "persona" in stem.lower()
+        is_wanted = path.startswith("persona/") and path.endswith(
+            ".csv"
+        ) and "persona" in stem.lower()
         if not (is_wanted and date and 1 <= int(date[2]) <= 12 and separator):
             continue
         status, header, records = read_csv(content, separator, "latin-1")
@@ -240,13 +246,20 @@ def archived(files: dict[str, bytes]):
         roles = {}
         for role, rule in ROLES.items():
             exact = [name for name in rule.names if name in header]
-            longer = [h for name in rule.names for h in header if rule.by_prefix and h.startswith(name)]
+            longer = [
+                h for name in rule.names for h in header if rule.by_prefix and h.startswith(name)
+            ]
             roles[role] = [*exact, *longer, None][0]
         has = {role for role, name in roles.items() if name}
         usable = has >= {"age", "sex", "status", "weight", "income"} and (
             "sector" in has or has >= {"size", "registry", "job"}
         )
-        key = {"path": path, "anio": int(date[1]), "periodo": int(date[2]), "mes": MONTH_NAMES[int(date[2]) - 1]}
+        key = {
+            "path": path,
+            "anio": int(date[1]),
+            "periodo": int(date[2]),
+            "mes": MONTH_NAMES[int(date[2]) - 1],
+        }
         yield key, roles, usable, status, header, records
 
 
@@ -279,7 +292,9 @@ def harmonized(files: dict[str, bytes]):
 
 
 def report_measures(rows: list[dict], roles: dict) -> dict:
-    rows = [{name: math.nan if value is None else value for name, value in row.items()} for row in rows]
+    rows = [
+        {name: math.nan if value is None else value for name, value in row.items()} for row in rows
+    ]
 
     def pick(group, name, low, high=None):
         return [row for row in group if low <= row[name] <= (low if high is None else high)]
@@ -302,7 +317,9 @@ def report_measures(rows: list[dict], roles: dict) -> dict:
 
     adults = [row for row in rows if row["age"] >= 15 and row["weight"] > 0]
     force, at_work = pick(adults, "status", 1, 8), pick(adults, "status", 1, 6)
-    youths, young, children = pick(rows, "age", 15, 24), pick(force, "age", 18, 29), pick(rows, "age", 5, 14)
+    youths, young, children = pick(rows, "age", 15, 24), pick(force, "age", 18, 29), pick(
+        rows, "age", 5, 14
+    )
     measures = {
         "tpg": share(force, adults),
         "tpb": share(force, rows),
@@ -314,14 +331,18 @@ def report_measures(rows: list[dict], roles: dict) -> dict:
         "subempleo": share(having(force, "status", 2, 3), force),
         "no_remunerado": share(having(force, "status", 5), force),
         "otro_no_pleno": share(having(force, "status", 4), force),
-        "brecha_adecuado_hm": gap(lambda g: ratio(weight(having(g, "status", 1)), weight(g)), force),
+        "brecha_adecuado_hm": gap(
+            lambda g: ratio(weight(having(g, "status", 1)), weight(g)), force
+        ),
         "brecha_salarial_hm": gap(
             lambda g: ratio(sum(row["weight"] * row["income"] for row in g), weight(g)),
             [row for row in at_work if row["income"] > 0],
         ),
         "nini": share(having(having(youths, "not_studying", True), "status", 7, 8, 9), youths),
         "desempleo_juvenil": share(having(young, "status", 7, 8), young),
-        "trabajo_infantil": share([r for r in children if 1 <= r["status"] <= 6 or r["hours"] > 0], children),
+        "trabajo_infantil": share(
+            [r for r in children if 1 <= r["status"] <= 6 or r["hours"] > 0], children
+        ),
         "manufactura_empleo": share(having(at_work, "industry", 3), at_work),
     }
     unasked = {"nini": not roles["attendance"], "manufactura_empleo": not roles["industry"]}
@@ -345,11 +366,17 @@ def city_report(files: dict[str, bytes]) -> list[dict]:
 
 
 def loaded_reports(files: dict[str, bytes], folder: str) -> list[dict]:
-    headers = {name: shown for name, shown in DISPLAY_HEADERS.items() if folder == "ciudad" or name != "ciudad"}
+    headers = {
+        name: shown
+        for name, shown in DISPLAY_HEADERS.items()
+        if folder == "ciudad" or name != "ciudad"
+    }
     rows = []
     for path, content in files.items():
         _, header, records = read_csv(content, ",")
-        if not path.startswith(f"{folder}/") or (folder == "nacional" and set(headers.values()) - set(header)):
+        if not path.startswith(f"{folder}/") or (
+            folder == "nacional" and set(headers.values()) - set(header)
+        ):
             continue
         for row_no, record in enumerate(records, 1):
             row = {"path": path, "row_no": row_no}

@@ -7,11 +7,11 @@ from labourscope.plans import indicators_sql, shared_sql
 from tests.support import builders
 from tests.support.compare import assert_same_rows, run_sql
 
-_INDICATOR_INPUTS = "periodo area ciudad fexp ingrl ingpc condact secemp rama1 p02 p03 p07 p24".split()
+_INPUTS = "periodo area ciudad fexp ingrl ingpc condact secemp rama1 p02 p03 p07 p24".split()
 
 
 def _over(sql: str, persons: list[dict], dictionary: list[dict]) -> list[dict]:
-    narrow = [{name: row.get(name) for name in _INDICATOR_INPUTS} for row in persons]
+    narrow = [{name: row.get(name) for name in _INPUTS} for row in persons]
     return run_sql(
         sql,
         persons=builders.arrow_table("persons", narrow),
@@ -27,7 +27,9 @@ def headline(persons: list[dict]) -> list[dict]:
     return _over(sql, persons, [])
 
 
-def assert_indicator_tables(warehouse: Warehouse, persons: list[dict], dictionary: list[dict]) -> None:
+def assert_indicator_tables(
+    warehouse: Warehouse, persons: list[dict], dictionary: list[dict]
+) -> None:
     """All three stored tables equal a computation from scratch over these persons."""
     for table, sql in [
         (warehouse.national_indicators, indicators_sql.NATIONAL_INDICATORS),

@@ -20,7 +20,9 @@ def test_from_a_download_to_an_answer_in_sql(spark, tmp_path, capsys):
 
 
 def test_a_strict_stop_is_a_failure(spark, tmp_path):
-    inbox = builders.write_folder(tmp_path / "inbox_files", {"persona/a.csv": PERSONS + "x;1;1;1;1"})
+    inbox = builders.write_folder(
+        tmp_path / "inbox_files", {"persona/a.csv": PERSONS + "x;1;1;1;1"}
+    )
     assert main(["ingest", inbox, str(tmp_path / "strict"), "--stop-on-error"]) == 1
     assert main(["run", "load_persons_stop_on_error", str(tmp_path)]) == 1
 

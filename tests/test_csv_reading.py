@@ -21,10 +21,16 @@ WIDTH = 6
 
 def random_files(count: int) -> dict[str, bytes]:
     rng = random.Random(3)
-    tokens = ["a", "ñ", " ", ";", ",", '"', '""', ';"', '";', '"\n', '\n"', "\n", "\n", "\r\n", "\r", "﻿"]
-    starts = ["", "\n\n", "a;b;c;d;e;f\n", '﻿"a\n";b;c;d;e;f\r\n', "a,b,c,d\n" * 3, "a;b;c;d;e\n" * 3]
+    tokens = [
+        "a", "ñ", " ", ";", ",", '"', '""', ';"', '";', '"\n', '\n"', "\n", "\n", "\r\n", "\r", "﻿"
+    ]
+    starts = [
+        "", "\n\n", "a;b;c;d;e;f\n", '﻿"a\n";b;c;d;e;f\r\n', "a,b,c,d\n" * 3, "a;b;c;d;e\n" * 3
+    ]
     return {
-        f"{no}.csv": (rng.choice(starts) + "".join(rng.choices(tokens, k=rng.randrange(90)))).encode()
+        f"{no}.csv": (
+            rng.choice(starts) + "".join(rng.choices(tokens, k=rng.randrange(90)))
+        ).encode()
         + rng.choice([b""] * 15 + [b"\xff"])
         for no in range(count)
     }
@@ -34,7 +40,9 @@ def read_by_hand(content: bytes, form: CsvFormat) -> tuple:
     separator = form.separator or by_hand.sniff(content)[0]
     if not separator:
         return "no_separator", []
-    status, _, records = by_hand.read_csv(content, separator, "utf-8-sig" if form.separator else "latin-1")
+    status, _, records = by_hand.read_csv(
+        content, separator, "utf-8-sig" if form.separator else "latin-1"
+    )
     return status, [record + [None] * (WIDTH - len(record)) for record in records]
 
 
@@ -42,10 +50,13 @@ def assert_reads_as_by_hand(tree, files: dict[str, bytes], form: CsvFormat) -> N
     expected = {path: read_by_hand(content, form) for path, content in files.items()}
     described = rows_of(csv_files.describe_files(tree, form).select("path", "status", "data_rows"))
     assert sorted(tuple(row.values()) for row in described) == sorted(
-        (path, status, len(records) if status == "ok" else None) for path, (status, records) in expected.items()
+        (path, status, len(records) if status == "ok" else None)
+        for path, (status, records) in expected.items()
     )
     columns = [(f"cell{at}", STRING, lambda texts: texts) for at in range(WIDTH)]
-    read = read_columns(csv_files.read_blocks(tree, form), F.expr(f"sequence(0, {WIDTH - 1})"), columns)
+    read = read_columns(
+        csv_files.read_blocks(tree, form), F.expr(f"sequence(0, {WIDTH - 1})"), columns
+    )
     found = by_hand.grouped(rows_of(read), "path")
     for path, (_, records) in expected.items():
         rows = sorted((row["row_no"], [row[name] for name, *_ in columns]) for row in found[path,])
@@ -73,7 +84,9 @@ def test_very_long_cells_and_records_need_no_stack(spark, tmp_path):
 
 
 def test_one_long_file_is_spread_over_tasks(spark, tmp_path, many_partitions):
-    data_dir = builders.write_data(tmp_path, inbox_files=builders.packed({"long.csv": "a\n" + "1\n" * 40_000}))
+    data_dir = builders.write_data(
+        tmp_path, inbox_files=builders.packed({"long.csv": "a\n" + "1\n" * 40_000})
+    )
     blocks = csv_files.read_blocks(DataFolder(spark, data_dir).tree("inbox_files"), SEMICOLONS)
     per_task = blocks.groupBy(F.spark_partition_id()).agg(F.sum(F.size("records"))).collect()
     assert sum(records for _, records in per_task) == 40_000

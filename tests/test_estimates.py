@@ -13,7 +13,9 @@ from tests.support.compare import assert_same_rows, rows_of
 
 def persons_of(data_dir: str) -> pd.DataFrame:
     persons = pd.read_parquet(f"{data_dir}/persons.parquet").replace([np.inf, -np.inf], np.nan)
-    persons["anio"] = [int(text[:4]) if re.match("[0-9]{6}", text) else None for text in persons.periodo]
+    persons["anio"] = [
+        int(text[:4]) if re.match("[0-9]{6}", text) else None for text in persons.periodo
+    ]
     return persons.assign(province=persons.ciudad.str[:2])
 
 
@@ -42,20 +44,28 @@ def test_approximate_percentiles_are_within_one_point_of_rank(spark, data_dir):
 
 def test_incomes_too_close_for_the_histogram_are_ranked_exactly(spark, tmp_path, many_partitions):
     persons = builders.stored_rows(*({"ingpc": 100 + rank * 1e-6} for rank in range(1, 101)))
-    found = rows_of(incomes.approx_income_percentiles(spark, builders.write_data(tmp_path, persons=persons)))
-    assert {row["pct"]: row["income"] for row in found} == {p: 100 + p * 1e-6 for p in (10, 25, 50, 75, 90)}
+    found = rows_of(
+        incomes.approx_income_percentiles(spark, builders.write_data(tmp_path, persons=persons))
+    )
+    assert {row["pct"]: row["income"] for row in found} == {
+        p: 100 + p * 1e-6 for p in (10, 25, 50, 75, 90)
+    }
 
 
 def test_coverage_estimates_are_close(spark, data_dir):
     persons = persons_of(data_dir).dropna(subset="anio")
     totals = [persons, persons.assign(anio=-1)]
-    groups = pd.concat(totals + [part.assign(province="all") for part in totals]).groupby(["anio", "province"])
+    groups = pd.concat(
+        totals + [part.assign(province="all") for part in totals]
+    ).groupby(["anio", "province"])
     found = rows_of(sample_design.approx_sample_coverage(spark, data_dir))
     assert len(found) == groups.ngroups
     for row in found:
         group = groups.get_group((row["anio"], row["province"]))
         assert row["sample_rows"] == len(group)
-        for name, column in [("people", "id_persona"), ("households", "id_hogar"), ("units", "upm")]:
+        for name, column in [
+            ("people", "id_persona"), ("households", "id_hogar"), ("units", "upm")
+        ]:
             exact = group[column].nunique()
             assert row[name] == (pytest.approx(exact, rel=0.05, abs=3) if exact else 0)
 
@@ -67,7 +77,9 @@ def test_bootstrap_agrees_with_linearization_and_with_itself(spark, data_dir):
     persons["poor"] = persons.fexp.where((persons.ingpc > 0) & (persons.ingpc < 91.43), 0)
     for row, (year, group) in zip(found, persons.groupby("anio"), strict=True):
         x, y = group.groupby("upm")[["fexp", "poor"]].sum().to_numpy().T
-        assert (row["anio"], row["units"], row["rate"]) == (year, len(x), pytest.approx(100 * y.sum() / x.sum()))
+        assert (row["anio"], row["units"], row["rate"]) == (
+            year, len(x), pytest.approx(100 * y.sum() / x.sum())
+        )
         assert 0 <= row["ci_low"] <= row["ci_high"] <= 100
         if len(x) >= 30:
             linearized = 100 * np.linalg.norm(y - x * y.sum() / x.sum()) / x.sum()
@@ -76,7 +88,9 @@ def test_bootstrap_agrees_with_linearization_and_with_itself(spark, data_dir):
 
 
 def test_households_are_drawn_whole_and_by_their_id_alone(spark, sample_dir, tmp_path):
-    found = households.sample_households(spark, sample_dir, str(tmp_path)).toPandas().set_index("id_hogar")
+    found = households.sample_households(spark, sample_dir, str(tmp_path)).toPandas().set_index(
+        "id_hogar"
+    )
     persons = persons_of(sample_dir)
     assert found.person_rows.to_dict() == persons.groupby("id_hogar").size().to_dict()
     assert found.rounds.to_dict() == persons.groupby("id_hogar").periodo.nunique().to_dict()
@@ -84,10 +98,16 @@ def test_households_are_drawn_whole_and_by_their_id_alone(spark, sample_dir, tmp
 
     members = persons[persons.id_hogar.isin(found.index[found.drawn])]
     written = pd.read_parquet(tmp_path / "sampled_persons")
-    assert (len(written), written.fexp.sum()) == (len(members), pytest.approx(10 * members.fexp.sum()))
+    assert (len(written), written.fexp.sum()) == (
+        len(members), pytest.approx(10 * members.fexp.sum())
+    )
 
-    others = builders.stored_rows({"id_hogar": None}, *({"id_hogar": id_hogar} for id_hogar in found.index))
-    again = households.sample_households(spark, builders.write_data(tmp_path / "others", persons=others))
+    others = builders.stored_rows(
+        {"id_hogar": None}, *({"id_hogar": id_hogar} for id_hogar in found.index)
+    )
+    again = households.sample_households(
+        spark, builders.write_data(tmp_path / "others", persons=others)
+    )
     assert {row["id_hogar"]: row["drawn"] for row in rows_of(again)} == found.drawn.to_dict()
 
 
@@ -99,16 +119,22 @@ def test_raked_weights_meet_every_margin(spark, data_dir):
     start = earners.query("ingrl < 999999").groupby(cell).fexp.agg(["size", "sum"])
     targets, weights = earners.groupby(cell).fexp.sum()[start.index], start["sum"]
     for margin in cell[1:] * 200:
-        by_margin = [series.groupby(["anio", margin]).transform("sum") for series in (targets, weights)]
+        by_margin = [
+            series.groupby(["anio", margin]).transform("sum") for series in (targets, weights)
+        ]
         weights = weights * by_margin[0] / by_margin[1]
     expected = start.set_axis(["respondents", "start_weight"], axis=1).assign(
         raked_weight=weights, factor=weights / start["sum"]
     )
-    found = sample_design.rake_income_respondents(spark, data_dir).toPandas().set_index(cell).sort_index()
+    found = sample_design.rake_income_respondents(spark, data_dir).toPandas().set_index(
+        cell
+    ).sort_index()
     pd.testing.assert_frame_equal(found, expected, check_index_type=False, rtol=1e-6)
 
 
-def test_trimming_equals_capping_and_rescaling_until_nothing_moves(spark, data_dir, tmp_path, many_partitions):
+def test_trimming_equals_capping_and_rescaling_until_nothing_moves(
+    spark, data_dir, tmp_path, many_partitions
+):
     expected = []
     for periodo, group in persons_of(data_dir).query("fexp > 0").groupby("periodo"):
         before, cap, factor = group.fexp, 3.5 * group.fexp.mean(), 1.0
@@ -126,7 +152,9 @@ def test_trimming_equals_capping_and_rescaling_until_nothing_moves(spark, data_d
                 "factor": factor,
                 "effective_before": before.sum() ** 2 / (before**2).sum(),
                 "effective_after": after.sum() ** 2 / (after**2).sum(),
-                "td_after": 100 * after[group.condact.isin([7, 8])].sum() / active if active else None,
+                "td_after": 100 * after[
+                    group.condact.isin([7, 8])
+                ].sum() / active if active else None,
             }
         )
     assert any(row["capped_rows"] for row in expected)
@@ -142,7 +170,9 @@ def test_earnings_equation_equals_least_squares(spark, data_dir):
     )
     expected = []
     for year, g in earners.groupby("anio"):
-        x = np.column_stack([np.ones(len(g)), g.p02 == 2, g.p03, g.p03**2, g.nnivins, np.log(g.p24)])
+        x = np.column_stack(
+            [np.ones(len(g)), g.p02 == 2, g.p03, g.p03**2, g.nnivins, np.log(g.p24)]
+        )
         y, w = np.log(g.ingrl.to_numpy()), g.fexp.to_numpy()
         fit = dict.fromkeys(["female_coef", "education_coef", "adjusted_gap", "r_squared"])
         if len(g) >= 30:
@@ -167,5 +197,9 @@ def test_earnings_equation_is_null_where_it_is_not_identified(spark, tmp_path):
         for year, flaw in flaws.items()
         for no in range(40)
     ]
-    fits = incomes.adjusted_pay_gap(spark, builders.write_data(tmp_path, persons=builders.stored_rows(*persons)))
-    assert {row["anio"]: row["r_squared"] is None for row in rows_of(fits)} == {y: y > 2020 for y in flaws}
+    fits = incomes.adjusted_pay_gap(
+        spark, builders.write_data(tmp_path, persons=builders.stored_rows(*persons))
+    )
+    assert {
+        row["anio"]: row["r_squared"] is None for row in rows_of(fits)
+    } == {y: y > 2020 for y in flaws}

@@ -46,7 +46,9 @@ def test_header_drift(spark, data_dir):
                     "files_with": len(having),
                     "files_without": len(files) - len(having),
                     "files_repeating": sum(header.count(name) > 1 for header in having),
-                    "rows_without": sum(len(records) for header, records in files if name not in header),
+                    "rows_without": sum(
+                        len(records) for header, records in files if name not in header
+                    ),
                     "positions": len({header.index(name) for header in having}),
                 }
             )
@@ -56,7 +58,11 @@ def test_header_drift(spark, data_dir):
 def test_coercion_losses(spark, data_dir):
     expected = []
     for dataset in ("persona", "vivienda"):
-        records = [(header, record) for header, records in readable(data_dir, dataset) for record in records]
+        records = [
+            (header, record)
+            for header, records in readable(data_dir, dataset)
+            for record in records
+        ]
         for name, kind in by_hand.TYPES[dataset].items():
             if kind == "string":
                 continue
@@ -67,7 +73,9 @@ def test_coercion_losses(spark, data_dir):
                 counts[outcome] += 1
                 unparsed.update([text] * (outcome == "unparsed"))
             top = min(unparsed, key=lambda text: (-unparsed[text], text), default=None)
-            expected.append({"dataset": dataset, "column_name": name, **counts, "top_unparsed": top})
+            expected.append(
+                {"dataset": dataset, "column_name": name, **counts, "top_unparsed": top}
+            )
     assert_same_rows(inbox_audits.coercion_losses(spark, data_dir), expected)
 
 

@@ -1,4 +1,4 @@
-"""Both versions of the indicators on fifteen made-up persons, against values worked out on paper."""
+"""Both versions of the indicators on fifteen made-up persons, against known values."""
 
 import pytest
 
@@ -53,7 +53,9 @@ EXPECTED = {
 def fifteen_dir(tmp_path_factory):
     persons, _, _ = by_hand.load({"persona/all.csv": "\n".join([HEADER, *RECORDS]).encode()})
     files = {
-        f"persona/persona_{period}.csv": "\n".join([HEADER, *(r for r in RECORDS if r[:6] == period)])
+        f"persona/persona_{period}.csv": "\n".join(
+            [HEADER, *(r for r in RECORDS if r[:6] == period)]
+        )
         for period in ("202312", "202401", "202402", "202403")
     }
     return builders.write_data(
@@ -64,9 +66,13 @@ def fifteen_dir(tmp_path_factory):
 
 
 def test_table_version(spark, fifteen_dir):
-    periods = rows_of(indicators.national_indicators(spark, fifteen_dir).orderBy("anio", "periodo_num"))
+    periods = rows_of(
+        indicators.national_indicators(spark, fifteen_dir).orderBy("anio", "periodo_num")
+    )
     for name, (december, _, january, _) in EXPECTED.items():
-        assert [row[name] for row in periods] == pytest.approx([december, january, 0, 0], abs=5e-5), name
+        assert [row[name] for row in periods] == pytest.approx(
+            [december, january, 0, 0], abs=5e-5
+        ), name
 
 
 def test_report_version(spark, fifteen_dir):
@@ -84,7 +90,9 @@ def test_incomes_on_the_line_are_not_poor(spark, fifteen_dir):
 def test_scaling_all_weights_changes_nothing(spark, odd_dir):
     persons = keyed(DataFolder(spark, odd_dir).table("persons"))
     scaled = persons.withColumn("fexp", persons.fexp * 8)
-    assert_same_rows(*(LABOUR_AND_POVERTY.compute(rows, *PERIOD_AND_AREA) for rows in (scaled, persons)))
+    assert_same_rows(
+        *(LABOUR_AND_POVERTY.compute(rows, *PERIOD_AND_AREA) for rows in (scaled, persons))
+    )
 
 
 @pytest.mark.parametrize(
@@ -95,11 +103,15 @@ def test_scaling_all_weights_changes_nothing(spark, odd_dir):
         (indicators.parish_indicators, ("geo_code", *PERIOD_AND_AREA)),
     ],
 )
-def test_tables_are_written_in_order_and_a_second_run_adds_nothing(spark, odd_dir, tmp_path, job, key):
+def test_tables_are_written_in_order_and_a_second_run_adds_nothing(
+    spark, odd_dir, tmp_path, job, key
+):
     size = job(spark, odd_dir, str(tmp_path)).count()
     job(spark, odd_dir, str(tmp_path))
     parts = sorted(tmp_path.glob(f"{job.__name__}/part-*"))
-    keys = [tuple(row) for part in parts for row in spark.read.parquet(str(part)).select(*key).collect()]
+    keys = [
+        tuple(row) for part in parts for row in spark.read.parquet(str(part)).select(*key).collect()
+    ]
     assert len(keys) == size
     assert keys == sorted(keys)
 

@@ -19,7 +19,11 @@ def weight(rows):
 
 @pytest.mark.parametrize(
     ("job", "dataset"),
-    [(loads.load_dictionary, "diccionario"), (loads.load_dwellings, "vivienda"), (loads.load_persons, "persona")],
+    [
+        (loads.load_dictionary, "diccionario"),
+        (loads.load_dwellings, "vivienda"),
+        (loads.load_persons, "persona"),
+    ],
 )
 def test_accepted_rows_are_stored(spark, data_dir, job, dataset):
     accepted, _, _ = by_hand.load(inbox(data_dir), dataset)
@@ -31,19 +35,26 @@ def test_sentinels_stand_in_for_nulls(spark, odd_dir):
     accepted, _, _ = by_hand.load(inbox(odd_dir), "vivienda")
     sentinel = {name: "-404" if kind == "string" else -404.0 if kind == "double" else -404
                 for name, kind in by_hand.TYPES["vivienda"].items()}
-    expected = [{name: sentinel[name] if value is None else value for name, value in row.items()} for row in accepted]
+    expected = [
+        {name: sentinel[name] if value is None else value for name, value in row.items()}
+        for row in accepted
+    ]
     assert_same_rows(loads.load_dwellings_with_sentinels(spark, odd_dir), expected)
 
 
 def test_ingest_fills_every_table_and_a_second_run_changes_nothing(spark, data_dir, tmp_path):
-    persons, dwellings, places = (by_hand.load(inbox(data_dir), one)[0] for one in ("persona", "vivienda", "diccionario"))
+    persons, dwellings, places = (
+        by_hand.load(inbox(data_dir), one)[0] for one in ("persona", "vivienda", "diccionario")
+    )
     _, _, ledger = by_hand.load(inbox(data_dir))
     database = tmp_path.name
 
     assert_same_rows(loads.ingest_inbox(spark, data_dir, str(tmp_path), database), ledger)
     assert_indicator_tables(Warehouse(spark, str(tmp_path)), persons, places)
     sizes = {name: spark.table(f"{database}.{name}").count() for name in PUBLISHED_TABLES}
-    assert [sizes["persons"], sizes["dwellings"], sizes["geo_dictionary"]] == [len(persons), len(dwellings), len(places)]
+    assert [sizes["persons"], sizes["dwellings"], sizes["geo_dictionary"]] == [
+        len(persons), len(dwellings), len(places)
+    ]
     assert sizes["national_indicators"] == len(headline(persons))
 
     before = snapshot(tmp_path)
@@ -57,7 +68,9 @@ def test_strict_load_halts_at_the_first_bad_file(spark, data_dir, tmp_path):
     expected = [
         {
             "path": path,
-            "outcome": entry["outcome"] if path < stop_path else "stopped" if path == stop_path else "waiting",
+            "outcome": entry[
+                "outcome"
+            ] if path < stop_path else "stopped" if path == stop_path else "waiting",
             "loaded_rows": entry["accepted"] if path < stop_path else 0,
             "stop_row_no": stop_row_no if path == stop_path else None,
         }
@@ -66,14 +79,24 @@ def test_strict_load_halts_at_the_first_bad_file(spark, data_dir, tmp_path):
     ]
     for _ in range(2):
         assert_same_rows(loads.load_persons_stop_on_error(spark, data_dir, str(tmp_path)), expected)
-        assert Warehouse(spark, str(tmp_path)).persons.read().count() == sum(row["loaded_rows"] for row in expected)
-        assert [part.parent for part in tmp_path.glob("rejects/*/*/*")] == [tmp_path / "rejects" / stop_path]
+        assert Warehouse(spark, str(tmp_path)).persons.read().count() == sum(
+            row["loaded_rows"] for row in expected
+        )
+        assert [part.parent for part in tmp_path.glob("rejects/*/*/*")] == [
+            tmp_path / "rejects" / stop_path
+        ]
 
 
 def test_interrupted_load_resumes_without_doubles(spark, data_dir, tmp_path):
     accepted, rejects, ledger = by_hand.load(inbox(data_dir), "persona")
     expected = [
-        {"path": path, "periodo": periodo, "stored_rows": len(rows), "distinct_rows": len(rows), "weight": weight(rows)}
+        {
+            "path": path,
+            "periodo": periodo,
+            "stored_rows": len(rows),
+            "distinct_rows": len(rows),
+            "weight": weight(rows),
+        }
         for (path, periodo), rows in by_hand.grouped(accepted, "path", "periodo").items()
     ]
     assert_same_rows(loads.resume_interrupted_load(spark, data_dir, str(tmp_path)), expected)
@@ -81,7 +104,10 @@ def test_interrupted_load_resumes_without_doubles(spark, data_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     assert_same_rows(warehouse.ledger.read().select(*ledger[0]), ledger)
     assert_indicator_tables(warehouse, accepted, [])
-    written = [by_hand.read_csv(part.read_bytes(), ";")[2] for part in tmp_path.glob("rejects/persona/*/*.csv")]
+    written = [
+        by_hand.read_csv(part.read_bytes(), ";")[2]
+        for part in tmp_path.glob("rejects/persona/*/*.csv")
+    ]
     assert sum(map(len, written)) == len(rejects)
 
 
@@ -90,7 +116,9 @@ def test_release_tree_becomes_indicator_tables_once(spark, data_dir, tmp_path):
     staged = {target: found[0]["data"] for target, found in rivals.items()}
     persons, _, _ = by_hand.load(staged, "persona")
     for _ in range(2):
-        assert_same_rows(loads.release_to_indicators(spark, data_dir, str(tmp_path)), headline(persons))
+        assert_same_rows(
+            loads.release_to_indicators(spark, data_dir, str(tmp_path)), headline(persons)
+        )
 
     warehouse = Warehouse(spark, str(tmp_path))
     assert_indicator_tables(warehouse, persons, builders.read_rows(data_dir, "geo_dictionary"))
@@ -103,10 +131,14 @@ def test_refresh_equals_a_computation_from_scratch(spark, data_dir, tmp_path):
     new, _, _ = by_hand.load(inbox(data_dir), "persona")
     added = by_hand.grouped(headline(new), "anio", "periodo_num", "area")
     expected = []
-    for key, (row,) in by_hand.grouped(headline(stored + new), "anio", "periodo_num", "area").items():
+    for key, (row,) in by_hand.grouped(
+        headline(stored + new), "anio", "periodo_num", "area"
+    ).items():
         if key in added:
             new_rows = added[key][0]["sample_rows"]
-            expected.append({"stored_rows": row.pop("sample_rows") - new_rows, "new_rows": new_rows, **row})
+            expected.append(
+                {"stored_rows": row.pop("sample_rows") - new_rows, "new_rows": new_rows, **row}
+            )
 
     assert_same_rows(loads.refresh_indicators_from_inbox(spark, data_dir, str(tmp_path)), expected)
     warehouse = Warehouse(spark, str(tmp_path))
@@ -119,10 +151,17 @@ def test_refresh_equals_a_computation_from_scratch(spark, data_dir, tmp_path):
 
 
 def test_redelivered_files_replace_their_rows(spark, data_dir, tmp_path):
-    before = {name: rows for (name,), rows in by_hand.grouped(builders.read_rows(data_dir, "persons"), "source_file").items()}
+    before = {
+        name: rows
+        for (name,), rows in by_hand.grouped(
+            builders.read_rows(data_dir, "persons"), "source_file"
+        ).items()
+    }
     accepted, _, ledger = by_hand.load(inbox(data_dir), "persona")
     by_path = by_hand.grouped(accepted, "path")
-    merged = {e["path"].split("/")[1]: by_path[e["path"],] for e in ledger if e["outcome"] != "failed"}
+    merged = {
+        e["path"].split("/")[1]: by_path[e["path"],] for e in ledger if e["outcome"] != "failed"
+    }
     after = before | merged
     expected = [
         {

@@ -35,7 +35,9 @@ def test_income_is_filled_in_and_beats_a_constant(spark, data_dir, sample_dir, t
 
     test = both[both.role == "test"]
     error = (np.log(test.predicted / test.ingrl) ** 2).mean()
-    assert pd.read_parquet(tmp_path / "income_model_quality").mean_squared_error[0] == pytest.approx(error)
+    assert pd.read_parquet(
+        tmp_path / "income_model_quality"
+    ).mean_squared_error[0] == pytest.approx(error)
     if data_dir == sample_dir:
         assert error <= 0.65 * np.log(test.ingrl).var(ddof=0)
 
@@ -64,7 +66,9 @@ def test_household_poverty_is_predicted(spark, data_dir, sample_dir):
         FROM dwellings LEFT JOIN {PERSONS} USING (periodo, id_hogar)
         WHERE id_hogar IS NOT NULL GROUP BY ALL"""
     scored = models.predict_household_poverty(spark, data_dir)
-    assert_same_rows(scored.drop("probability"), run_sql(f"SELECT *, {ROLE} FROM ({labelled})", data_dir))
+    assert_same_rows(
+        scored.drop("probability"), run_sql(f"SELECT *, {ROLE} FROM ({labelled})", data_dir)
+    )
     found = scored.toPandas()
     assert found.probability.between(0, 1).all()
     if data_dir == sample_dir:
@@ -79,13 +83,17 @@ def test_nothing_is_learnt_from_held_out_years(spark, tmp_path):
         {**worker, "secemp": 2, "ingrl": 900.0, "periodo": "202401"},
     )
     data_dir = builders.write_data(tmp_path, persons=persons)
-    assert [row["probability"] for row in rows_of(models.predict_informality(spark, data_dir))] == [None] * 3
+    assert [
+        row["probability"] for row in rows_of(models.predict_informality(spark, data_dir))
+    ] == [None] * 3
     predicted = [row["predicted"] for row in rows_of(models.impute_labour_income(spark, data_dir))]
     assert predicted == pytest.approx([250] * 3)
 
 
 def test_parishes_fall_into_tight_and_repeatable_segments(spark, data_dir):
-    found, again = (models.cluster_parishes(spark, data_dir).orderBy("geo_code").toPandas() for _ in range(2))
+    found, again = (
+        models.cluster_parishes(spark, data_dir).orderBy("geo_code").toPandas() for _ in range(2)
+    )
     pd.testing.assert_frame_equal(found, again)
     assert set(found.segment) <= set(range(5))
     profiles = found[["adecuado", "subempleo", "otro_no_pleno", "no_remunerado", "td"]]
@@ -113,7 +121,9 @@ def test_small_area_estimates_are_nearer_the_truth_than_direct_ones(spark, tmp_p
     ]
     names = builders.SCHEMAS["geo_dictionary"].names
     places = [dict(zip(names, [code[:2], code[2:4], code[4:], "P", "C", code])) for code in truth]
-    data_dir = builders.write_data(tmp_path, persons=builders.stored_rows(*persons), geo_dictionary=places)
+    data_dir = builders.write_data(
+        tmp_path, persons=builders.stored_rows(*persons), geo_dictionary=places
+    )
 
     found = models.small_area_unemployment(spark, data_dir).toPandas()
     true_rate, sampled = found.geo_code.map(truth), found.sample_rows > 0
@@ -132,7 +142,9 @@ def test_meeting_the_same_persons_again_is_no_evidence_that_parishes_differ(spar
         | {"condact": 7 if rng.random() < 0.1 else 1}
         for no in range(3000)
     ]
-    visits = [person | {"periodo": f"2023{month:02}"} for person in panel for month in (3, 6, 9, 12)]
+    visits = [
+        person | {"periodo": f"2023{month:02}"} for person in panel for month in (3, 6, 9, 12)
+    ]
     data_dir = builders.write_data(tmp_path, persons=builders.stored_rows(*visits))
     found = models.small_area_unemployment(spark, data_dir).toPandas()
     assert ((found.td_estimate - 10) ** 2).mean() < 0.1 * ((found.td_direct - 10) ** 2).mean()

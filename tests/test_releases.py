@@ -16,11 +16,19 @@ def only(rows, *names):
 
 
 def files_under(folder: Path) -> dict[str, bytes]:
-    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    return {
+        str(path.relative_to(folder)): path.read_bytes()
+        for path in folder.rglob("*")
+        if path.is_file()
+    }
 
 
 def test_archives_are_expanded(spark, data_dir):
-    members = [d for d in by_hand.deliveries(builders.read_files(data_dir, "release_files")) if d["member"] is not None]
+    members = [
+        d
+        for d in by_hand.deliveries(builders.read_files(data_dir, "release_files"))
+        if d["member"] is not None
+    ]
     result = releases.expand_archives(spark, data_dir)
     assert_same_rows(result, only(members, *result.columns))
 
@@ -44,25 +52,33 @@ def test_duplicate_deliveries_are_found(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "dataset"), [(releases.stage_person_files, "persona"), (releases.stage_dwelling_files, "vivienda")]
+    ("job", "dataset"),
+    [(releases.stage_person_files, "persona"), (releases.stage_dwelling_files, "vivienda")],
 )
 def test_winners_are_copied_byte_for_byte_and_only_once(spark, data_dir, tmp_path, job, dataset):
     rivals = by_hand.staging_candidates(
-        builders.read_files(data_dir, "release_files"), builders.read_files(data_dir, "inbox_files", "archive_files")
+        builders.read_files(data_dir, "release_files"),
+        builders.read_files(data_dir, "inbox_files", "archive_files"),
     )
     winners = {target: found[0] for target, found in rivals.items() if target.startswith(dataset)}
     staged = job(spark, data_dir, str(tmp_path))
 
-    expected = [{**winner, "staged_name": target.split("/")[1]} for target, winner in winners.items()]
+    expected = [
+        {**winner, "staged_name": target.split("/")[1]} for target, winner in winners.items()
+    ]
     assert_same_rows(staged, only(expected, *staged.columns))
-    assert files_under(tmp_path / "inbox_files") == {target: winner["data"] for target, winner in winners.items()}
+    assert files_under(tmp_path / "inbox_files") == {
+        target: winner["data"] for target, winner in winners.items()
+    }
     assert {path.name for path in tmp_path.iterdir()} == {"inbox_files", "invalid_archives"}
     assert job(spark, data_dir, str(tmp_path)).isEmpty()
 
 
 def test_invalid_archives_are_reported(spark, odd_dir, tmp_path, caplog):
     releases.stage_person_files(spark, odd_dir, str(tmp_path))
-    assert {tuple(row) for row in spark.read.parquet(str(tmp_path / "invalid_archives")).collect()} == {
+    assert {
+        tuple(row) for row in spark.read.parquet(str(tmp_path / "invalid_archives")).collect()
+    } == {
         ("2020/Año_móvil/cut.zip", ""),
         ("2020/Año_móvil/none.zip", ""),
         ("2020/Año_móvil/flipped.zip", "bad_persona.csv"),
@@ -119,6 +135,8 @@ def test_file_names_decide_the_dataset(spark):
     ]
     names = spark.createDataFrame([case[:2] for case in cases], ["year", "name"])
     tested = names.select(
-        "*", staging.is_person_file(F.col("name"), F.col("year")), staging.is_dwelling_file(F.col("name"))
+        "*",
+        staging.is_person_file(F.col("name"), F.col("year")),
+        staging.is_dwelling_file(F.col("name")),
     )
     assert [tuple(row) for row in tested.collect()] == cases

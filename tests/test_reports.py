@@ -21,7 +21,9 @@ def test_delimiters_are_sniffed(spark, data_dir):
 
 def test_headers_are_matched_to_roles(spark, data_dir):
     expected = [
-        {"path": key["path"], "usable": usable} | {f"{role}_col": name for role, name in roles.items()}
+        {"path": key["path"], "usable": usable} | {
+            f"{role}_col": name for role, name in roles.items()
+        }
         for key, roles, usable, *_ in by_hand.archived(archive(data_dir))
     ]
     assert_same_rows(reports.resolve_report_columns(spark, data_dir), expected)
@@ -37,17 +39,25 @@ def test_rows_of_all_layouts_are_harmonized(spark, data_dir):
 
 
 def test_national_report(spark, data_dir):
-    assert_same_rows(reports.national_report(spark, data_dir), by_hand.national_report(archive(data_dir)))
+    assert_same_rows(
+        reports.national_report(spark, data_dir), by_hand.national_report(archive(data_dir))
+    )
 
 
 def test_city_report_is_exported_with_display_headers(spark, data_dir, tmp_path):
-    assert_same_rows(reports.city_report(spark, data_dir, str(tmp_path)), by_hand.city_report(archive(data_dir)))
-    headers = {part.read_text("utf-8").split("\n")[0] for part in tmp_path.glob("report_files/ciudad/*.csv")}
+    assert_same_rows(
+        reports.city_report(spark, data_dir, str(tmp_path)), by_hand.city_report(archive(data_dir))
+    )
+    headers = {
+        part.read_text("utf-8").split("\n")[0]
+        for part in tmp_path.glob("report_files/ciudad/*.csv")
+    }
     assert headers == {",".join(DISPLAY_HEADERS.values())}
 
 
 @pytest.mark.parametrize(
-    ("job", "folder"), [(reports.load_national_reports, "nacional"), (reports.load_city_reports, "ciudad")]
+    ("job", "folder"),
+    [(reports.load_national_reports, "nacional"), (reports.load_city_reports, "ciudad")],
 )
 def test_reports_are_loaded_once(spark, data_dir, tmp_path, job, folder):
     expected = by_hand.loaded_reports(builders.read_files(data_dir, "report_files"), folder)
@@ -57,7 +67,10 @@ def test_reports_are_loaded_once(spark, data_dir, tmp_path, job, folder):
 
 
 def test_reports_survive_export_and_loading_however_often(spark, data_dir, tmp_path):
-    expected = [{**row, "report": "nacional", "ciudad": None} for row in by_hand.national_report(archive(data_dir))]
+    expected = [
+        {**row, "report": "nacional", "ciudad": None}
+        for row in by_hand.national_report(archive(data_dir))
+    ]
     expected += [{**row, "report": "ciudad"} for row in by_hand.city_report(archive(data_dir))]
     for row in expected:
         del row["path"]
@@ -65,17 +78,27 @@ def test_reports_survive_export_and_loading_however_often(spark, data_dir, tmp_p
         assert_same_rows(reports.archive_to_report_tables(spark, data_dir, str(tmp_path)), expected)
 
 
-def test_a_folder_is_read_at_any_depth_and_failing_files_are_named(spark, odd_dir, tmp_path, caplog):
+def test_a_folder_is_read_at_any_depth_and_failing_files_are_named(
+    spark, odd_dir, tmp_path, caplog
+):
     builders.write_folder(tmp_path / "archive_files", archive(odd_dir))
-    assert_same_rows(reports.national_report(spark, str(tmp_path)), by_hand.national_report(archive(odd_dir)))
-    for name, status in [("nothing", "no_separator"), ("open quote", "malformed"), ("latin", "missing_columns")]:
+    assert_same_rows(
+        reports.national_report(spark, str(tmp_path)), by_hand.national_report(archive(odd_dir))
+    )
+    for name, status in [
+        ("nothing", "no_separator"), ("open quote", "malformed"), ("latin", "missing_columns")
+    ]:
         assert f"Skipped persona/persona_202301 {name}.csv: {status}" in caplog.text
 
 
 def test_an_unasked_question_differs_from_an_unanswered_one(spark, tmp_path):
     files = {
         "persona/unasked_persona_202301.csv": "p02;p03;condact;fexp;ingrl;secemp\n1;20;9;5;;\n",
-        "persona/unanswered_persona_202302.csv": "p02;p03;condact;fexp;ingrl;secemp;p07\n1;20;9;5;;;\n",
+        "persona/unanswered_persona_202302.csv": (
+            "p02;p03;condact;fexp;ingrl;secemp;p07\n1;20;9;5;;;\n"
+        ),
     }
-    report = reports.national_report(spark, builders.write_data(tmp_path, archive_files=builders.packed(files)))
+    report = reports.national_report(
+        spark, builders.write_data(tmp_path, archive_files=builders.packed(files))
+    )
     assert {row["mes"]: row["nini"] for row in rows_of(report)} == {"Enero": None, "Febrero": 0}

@@ -1,4 +1,4 @@
-"""The properties that let the jobs grow: few shuffles, narrow scans, and no task with a whole group."""
+"""What lets the jobs grow: few shuffles, narrow scans, and no task with a whole group."""
 
 import re
 from itertools import accumulate
@@ -27,7 +27,9 @@ def plan_of(capsys):
 
 
 def test_indicators_need_one_shuffle_eleven_columns_and_no_python(spark, sample_dir, plan_of):
-    plan = plan_of(LABOUR.compute(keyed(DataFolder(spark, sample_dir).table("persons")), *PERIOD_AND_AREA))
+    plan = plan_of(
+        LABOUR.compute(keyed(DataFolder(spark, sample_dir).table("persons")), *PERIOD_AND_AREA)
+    )
     assert len(re.findall(r"\) Exchange", plan)) == 1
     assert re.search("ReadSchema: (.*)", plan)[1].count(":") == 11
     assert "partial_sum" in plan and "Python" not in plan and "Arrow" not in plan
@@ -39,7 +41,9 @@ def test_jobs_about_names_read_no_content(spark, sample_dir, plan_of, job):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_splits_the_crowded_key(spark, many_partitions, plan_of, how):
+def test_a_lookup_too_large_to_broadcast_splits_the_crowded_key(
+    spark, many_partitions, plan_of, how
+):
     rows = spark.range(6000).selectExpr("id", "IF(id < 4000, 0, nullif(id % 50, 7)) AS key")
     lookup = spark.range(25).selectExpr("id AS key", "-id AS found")
     salted = join_lookup(rows, lookup, ["key"], how, spread_by=["id"], broadcast_bytes=100)
@@ -65,10 +69,13 @@ def test_row_numbers_carry_across_tasks(spark, many_partitions):
 
 
 @pytest.mark.parametrize(
-    "job", [incomes.income_quantiles, incomes.income_inequality, incomes.indicators_by_income_quintile]
+    "job",
+    [incomes.income_quantiles, incomes.income_inequality, incomes.indicators_by_income_quintile],
 )
 def test_distributions_are_exact_when_groups_span_tasks(spark, odd_dir, many_partitions, job):
-    assert_same_rows(job(spark, odd_dir), run_sql(getattr(incomes_sql, job.__name__.upper()), odd_dir))
+    assert_same_rows(
+        job(spark, odd_dir), run_sql(getattr(incomes_sql, job.__name__.upper()), odd_dir)
+    )
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

@@ -57,7 +57,9 @@ def test_maintained_tables_equal_batch(spark, odd_dir, tmp_path, job, sql):
 
 def test_maintained_parish_table_equals_batch(spark, odd_dir, tmp_path):
     dictionary = DataFolder(spark, odd_dir).table("geo_dictionary")
-    table = feed_persons(spark, odd_dir, tmp_path, person_rows.maintain_parish_indicators, dictionary)
+    table = feed_persons(
+        spark, odd_dir, tmp_path, person_rows.maintain_parish_indicators, dictionary
+    )
     assert_same_rows(table, run_sql(indicators_sql.PARISH_INDICATORS, odd_dir))
 
 
@@ -80,25 +82,32 @@ def test_load_activity(spark, tmp_path):
     )
     data_dir = builders.write_data(tmp_path, persons=persons * 2)
     found = feed_persons(spark, data_dir, tmp_path, person_rows.monitor_load_activity)
-    assert sorted(found.collect()) == [(date(2024, 3, 30), 2, 1, 0, 0), (date(2024, 3, 31), 12, 2, 2, 8)]
+    assert sorted(found.collect()) == [
+        (date(2024, 3, 30), 2, 1, 0, 0), (date(2024, 3, 31), 12, 2, 2, 8)
+    ]
 
 
 def test_arriving_releases_are_staged_once(spark, odd_dir, tmp_path):
     handled = [DataFolder(spark, odd_dir).tree(name) for name in ("inbox_files", "archive_files")]
 
     def run(source, root):
-        return files.stage_arrivals(arriving_packs(spark, source, 1), f"{root}/inbox", root, handled)
+        return files.stage_arrivals(
+            arriving_packs(spark, source, 1), f"{root}/inbox", root, handled
+        )
 
     staged = rows_of(feed_with_a_crash(f"{odd_dir}/release_files.parquet", tmp_path, run))
     rivals = by_hand.staging_candidates(
-        builders.read_files(odd_dir, "release_files"), builders.read_files(odd_dir, "inbox_files", "archive_files")
+        builders.read_files(odd_dir, "release_files"),
+        builders.read_files(odd_dir, "inbox_files", "archive_files"),
     )
     assert len(staged) == len(rivals) == len(list(tmp_path.glob("out/inbox/*/*")))
     for row in staged:
         target = f"{row['dataset']}/{row['staged_name']}"
         found = row["path"], row["sha256"], (tmp_path / "out" / "inbox" / target).read_bytes()
         assert row["candidates"] == len(rivals[target])
-        assert found in [(rival["path"], rival["sha256"], rival["data"]) for rival in rivals[target]]
+        assert found in [
+            (rival["path"], rival["sha256"], rival["data"]) for rival in rivals[target]
+        ]
 
 
 def test_arriving_files_are_loaded_once(spark, odd_dir, tmp_path):

@@ -6,14 +6,14 @@ import pytest
 
 from labourscope.operators import loading, redelivery
 from labourscope.operators.warehouse import Warehouse
-from labourscope.schemas import PERSONS
+from labourscope.schemas import DICTIONARY, PERSONS
 from labourscope.sources.tables import Table
 from labourscope.sources.trees import list_folder
 from labourscope.sources.workspace import shared_folder
 from tests.support import builders, by_hand
 from tests.support.expected_tables import assert_indicator_tables, snapshot
 
-PLACES = "codigoprovincia;codigocanton;codigoparroquia;nombreprovincia;nombrecanton;nombreparroquia\n"
+PLACES = ";".join(DICTIONARY.schema.names) + "\n"
 
 
 def persons_csv(*periods_and_statuses: tuple[str, int]) -> str:
@@ -31,12 +31,16 @@ class Site:
 
     def deliver(self, files: dict[str, str]):
         self.files |= {path: text.encode() for path, text in files.items()}
-        return list_folder(self.warehouse.spark, builders.write_folder(self.folder / "inbox", files))
+        return list_folder(
+            self.warehouse.spark, builders.write_folder(self.folder / "inbox", files)
+        )
 
     def assert_holds_exactly_its_files(self):
         persons, _, _ = by_hand.load(self.files, "persona")
         stored = self.warehouse.persons.read().select("source_file", "row_no", "periodo").collect()
-        assert sorted(map(tuple, stored)) == [(row["path"][8:], row["row_no"], row["periodo"]) for row in persons]
+        assert sorted(map(tuple, stored)) == [
+            (row["path"][8:], row["row_no"], row["periodo"]) for row in persons
+        ]
         assert_indicator_tables(self.warehouse, persons, by_hand.load(self.files, "diccionario")[0])
 
 
@@ -60,14 +64,18 @@ def failing_at(monkeypatch, table: str) -> None:
 def test_late_files_merge_into_their_period_and_leave_others_untouched(site):
     first = {"persona/a.csv": persons_csv(("202312", 1), ("202403", 1))}
     loading.ingest(site.warehouse, site.deliver(first))
-    march = {path: time for path, time in snapshot(site.folder).items() if "anio=2024" in path.parts}
+    march = {
+        path: time for path, time in snapshot(site.folder).items() if "anio=2024" in path.parts
+    }
     assert len(march) == 4
 
     loading.ingest(site.warehouse, site.deliver({"persona/late.csv": persons_csv(("202312", 7))}))
     site.assert_holds_exactly_its_files()
     assert site.warehouse.national_indicators.read().where("anio = 2023").first().td == 50
     assert march.items() <= snapshot(site.folder).items()
-    assert not [name for name in os.listdir(shared_folder(site.warehouse.spark)) if "scratch" in name]
+    assert not [
+        name for name in os.listdir(shared_folder(site.warehouse.spark)) if "scratch" in name
+    ]
 
 
 def test_place_names_that_come_after_the_persons_reach_the_parish_table(site):
@@ -79,12 +87,16 @@ def test_place_names_that_come_after_the_persons_reach_the_parish_table(site):
 def test_a_crashed_load_leaves_nothing_behind_even_if_its_file_is_withdrawn(site, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         failing_at(patch, "ledger")
-        loading.ingest(site.warehouse, site.deliver({"persona/wrong.csv": persons_csv(("201912", 7))}))
+        loading.ingest(
+            site.warehouse, site.deliver({"persona/wrong.csv": persons_csv(("201912", 7))})
+        )
     assert site.warehouse.national_indicators.read().count() == 1
 
     elsewhere = Site(site.warehouse.spark, site.folder / "elsewhere")
     elsewhere.warehouse = site.warehouse
-    loading.ingest(site.warehouse, elsewhere.deliver({"persona/right.csv": persons_csv(("202312", 1))}))
+    loading.ingest(
+        site.warehouse, elsewhere.deliver({"persona/right.csv": persons_csv(("202312", 1))})
+    )
     elsewhere.assert_holds_exactly_its_files()
 
 
@@ -104,7 +116,9 @@ def test_a_strict_load_goes_on_once_the_bad_file_is_repaired(site):
 
 
 @pytest.mark.parametrize("crash_at", ["indicator_sums", "persons", "ledger"])
-def test_a_correction_survives_a_crash_and_clears_periods_it_lacks(spark, tmp_path, monkeypatch, crash_at):
+def test_a_correction_survives_a_crash_and_clears_periods_it_lacks(
+    spark, tmp_path, monkeypatch, crash_at
+):
     site = Site(spark, tmp_path, sentinels=True)
     first = {
         "persona/a.csv": persons_csv(("202212", 7), ("202312", 7)),

@@ -20,14 +20,15 @@ def text_array(texts: Iterable[str]) -> Column:
     return F.split(F.lit("\n".join(texts)), "\n")
 
 
-def strip(text: Column | str) -> Column:
-    """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def normal_name(text: Column) -> Column:
+    """A header name or label as it is compared: stripped and in lower case. Most already are."""
+    normalised = F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(text.rlike(r"\A[a-z0-9_]*+\z"), text).otherwise(normalised)
 
 
-def normal_name(text: Column | str) -> Column:
-    """A header name or label as it is compared: stripped and in lower case."""
-    return F.lower(strip(text))
+def mentions(name: Column, pattern: str) -> Column:
+    """Whether the pattern occurs in the name, in upper or lower case."""
+    return name.rlike(f"(?i){pattern}")
 
 
 def base_name(path: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from labourscope.functions import cells, cohorts
 from labourscope.functions.evaluation import with_computed
 from labourscope.functions.periods import month_name
-from labourscope.functions.text import base_name
+from labourscope.functions.text import base_name, mentions
 from labourscope.operators.indicators import REPORT
 from labourscope.schemas import BOOLEAN, DOUBLE, STRING
 from labourscope.sources.csv_cells import positions_of, read_columns
@@ -79,7 +79,7 @@ def with_file_periods(archive: DataFrame) -> DataFrame:
     )
     return (
         archive.where("startswith(path, 'persona/') AND endswith(path, '.csv')")
-        .where(F.lower(name).contains("persona"))
+        .where(mentions(name, "persona"))
         .withColumns({"anio": year, "periodo": month, "mes": month_name(month)})
     )
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourscope.functions.text import base_name
+from labourscope.functions.text import base_name, mentions
 from labourscope.schemas import DWELLINGS, PERSONS, Dataset
 from labourscope.sources.archives import copy_contents, list_contents
 from labourscope.sources.trees import list_folder
@@ -46,17 +46,15 @@ def intact_csvs(contents: DataFrame) -> DataFrame:
 
 def is_person_file(name: Column, year: Column) -> Column:
     """The publisher wrote `personas` until 2019 and `persona` since; `tics` is a side module."""
-    name = F.lower(name)
     return year.rlike(r"\A[0-9]{4}\z") & (
-        F.when(year < "2019", name.contains("personas"))
-        .when(year == "2019", name.contains("persona"))
-        .otherwise(name.rlike("persona(?!s)") & ~name.contains("tics"))
+        F.when(year < "2019", mentions(name, "personas"))
+        .when(year == "2019", mentions(name, "persona"))
+        .otherwise(mentions(name, "persona(?!s)") & ~mentions(name, "tics"))
     )
 
 
 def is_dwelling_file(name: Column) -> Column:
-    name = F.lower(name)
-    return name.contains("viv") & ~name.rlike("bdd|tics")
+    return mentions(name, "viv") & ~mentions(name, "bdd|tics")
 
 
 def candidates(contents: DataFrame, datasets: Sequence[Dataset] = STAGED_DATASETS) -> DataFrame:

@@ -44,40 +44,40 @@ def current_dwellings(dwellings: DataFrame, *columns: str) -> DataFrame:
     return latest(dwellings.where("id_hogar IS NOT NULL"), HOUSEHOLD_KEY, columns)
 
 
-def _append_unseen(rows: DataFrame, location: str) -> DataFrame:
-    table = Table(rows.sparkSession, location, rows.schema)
+def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """One copy of each version that is not stored yet."""
     once = latest(rows, RECENCY[::-1], rows.columns)
-    table.append(once.join(table.read(), list(RECENCY), "left_anti"))
-    return table.read()
+    return once.join(stored, list(RECENCY), "left_anti")
+
+
+def _merge_identified(rows: DataFrame, current: Table, met: Table) -> None:
+    touched = in_partitions(PERIOD, partitions_of(rows, PERIOD)) if met.exists() else F.lit(True)
+    new_versions = _unseen(rows.select(*met.schema.names), met.read().where(touched))
+    met.append(new_versions.hint("rebalance", *PERIOD))
+    versions = met.read().where(touched).groupBy(*PERSON_KEY).agg(*named(versions="count(*)"))
+    rivals = rows.unionByName(current.read().where(touched).drop("versions"))
+    merged = latest(rivals, PERSON_KEY, rivals.columns).join(versions, list(PERSON_KEY))
+    current.overwrite_partitions(merged.hint("rebalance", *PERIOD))
 
 
 def upsert_persons(loads: DataFrame, root: str) -> DataFrame:
     """Merge person rows into table `current_persons` under `root`, and return that table.
 
-    Only the periods that the rows touch are rewritten. Table `person_versions` remembers every
-    version met, and `unidentified_persons` keeps the rows without `id_persona`. Loads may come in
-    any order, and any number of times.
+    Only the periods that the rows touch are read and rewritten. Table `person_versions` remembers
+    every version met, and `unidentified_persons` keeps the rows without `id_persona`. Loads may
+    come in any order, and any number of times.
     """
     spark = loads.sparkSession
-    identified = with_period(loads.where("id_persona IS NOT NULL"))
-    schema = identified.withColumn("versions", F.lit(0).cast("bigint")).schema
-    current = Table(spark, f"{root}/current_persons", schema, PERIOD)
-
-    def merge_identified() -> None:
-        met = identified.select(*PERSON_KEY, *RECENCY, *PERIOD)
-        met = _append_unseen(met, f"{root}/person_versions")
-        rivals = identified
-        if current.exists():
-            touched = in_partitions(PERIOD, partitions_of(identified, PERIOD))
-            rivals = rivals.unionByName(current.read().where(touched).drop("versions"))
-            met = met.where(touched)
-        versions = met.groupBy(*PERSON_KEY).agg(*named(versions="count(*)"))
-        merged = latest(rivals, PERSON_KEY, rivals.columns).join(versions, list(PERSON_KEY))
-        current.overwrite_partitions(merged.hint("rebalance", *PERIOD))
-
-    unidentified = loads.where("id_persona IS NULL")
-    set_aside = partial(_append_unseen, unidentified, f"{root}/unidentified_persons")
-    run_together(spark, [merge_identified, set_aside])
+    rows = with_period(loads.where("id_persona IS NOT NULL"))
+    counted = rows.withColumn("versions", F.expr("0L")).schema
+    current = Table(spark, f"{root}/current_persons", counted, PERIOD)
+    version = rows.select(*PERSON_KEY, *RECENCY, *PERIOD).schema
+    met = Table(spark, f"{root}/person_versions", version, PERIOD)
+    apart = Table(spark, f"{root}/unidentified_persons", loads.schema)
+    unidentified = _unseen(loads.where("id_persona IS NULL"), apart.read())
+    run_together(
+        spark, [partial(_merge_identified, rows, current, met), partial(apart.append, unidentified)]
+    )
     return current.read()
 
 

@@ -18,6 +18,7 @@ from labourscope.sources.inputs import DataFolder
 from labourscope.sources.trees import list_folder
 from labourscope.sources.workspace import checkpoint, new_folder, run_together, write_table
 
+EXPORT_FOLDER = "report_exports"
 SKIPPED_TABLE = "skipped_archive_files"
 
 
@@ -82,7 +83,7 @@ def national_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Compute the 16 report indicators per archived person file, and export them as CSV."""
     output_dir = output_dir or new_folder(spark, "output")
     report = reports.national_measures(_report_sums(spark, data_dir, output_dir, by_city=False))
-    export_report(report, NATIONAL, f"{output_dir}/report_files")
+    export_report(report, NATIONAL, f"{output_dir}/{EXPORT_FOLDER}")
     return report
 
 
@@ -90,7 +91,7 @@ def city_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Compute the 16 report indicators per archived file and city, and export them as CSV."""
     output_dir = output_dir or new_folder(spark, "output")
     report = reports.city_measures(_report_sums(spark, data_dir, output_dir, by_city=True))
-    export_report(report, CITY, f"{output_dir}/report_files")
+    export_report(report, CITY, f"{output_dir}/{EXPORT_FOLDER}")
     return report
 
 
@@ -115,7 +116,7 @@ def archive_to_report_tables(
 ) -> DataFrame:
     """Compute both reports, export them as CSV, and replace their tables by the exports."""
     output_dir = output_dir or new_folder(spark, "output")
-    export_dir = f"{output_dir}/report_files"
+    export_dir = f"{output_dir}/{EXPORT_FOLDER}"
     sums = _report_sums(spark, data_dir, output_dir, by_city=True)
     run_together(
         spark,

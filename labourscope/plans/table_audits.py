@@ -66,17 +66,21 @@ def geography_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every coded person answer per period, to spot dropped, recoded or lost questions."""
     names = PERSONS.names_of(INT)
+    persons = DataFolder(spark, data_dir).stored("persons")
+    # Most cells are skipped questions. Counting them from the rows halves the work.
+    asked = persons.groupBy("periodo").agg(*named(asked="count(*)"))
+    asked = asked.selectExpr("*", f"explode(sequence(0, {len(names) - 1})) AS at")
     return (
-        DataFolder(spark, data_dir)
-        .stored("persons")
-        .selectExpr("periodo", f"posexplode(array({', '.join(names)})) AS (at, answer)")
+        persons.selectExpr("periodo", f"posexplode(array({', '.join(names)})) AS (at, answer)")
+        .where("answer IS NOT NULL")
         .groupBy("periodo", "at", "answer")
         .count()
+        .unionByName(asked, allowMissingColumns=True)
         .groupBy("periodo", text_array(names)[F.col("at")].alias("column_name"))
         .agg(
             *named(
-                filled=total("answer IS NOT NULL", "count"),
-                nulls=total("answer IS NULL", "count"),
+                filled=total(amount="count"),
+                nulls=f"sum(asked) - {total(amount='count')}",
                 distinct_values="count(answer)",
                 min_value="min(answer)",
                 max_value="max(answer)",

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 from labourscope.functions.text import base_name
 from labourscope.schemas import BIGINT, STRING, fields
 from labourscope.sources import storage
-from labourscope.sources.trees import balanced, flat_map, for_each_file, open_entry
+from labourscope.sources.trees import balanced, flat_map, for_each_file, is_packed, open_entry
 
 _MEMBER_SCHEMA = StructType(
     fields(STRING, "path")
@@ -62,7 +62,7 @@ def copy_contents(files: DataFrame, wanted: DataFrame, folder: str) -> None:
 
 
 def _openable(files: DataFrame, *keep: str) -> DataFrame:
-    source = "content" if "content" in files.columns else "location"
+    source = "content" if is_packed(files) else "location"
     return balanced(files).select("path", source, *keep)
 
 

@@ -15,7 +15,7 @@ from labourscope.functions import csv_text
 from labourscope.functions.evaluation import with_computed
 from labourscope.sources import csv_parts
 from labourscope.sources.csv_format import LATIN_1, CsvFormat, scan
-from labourscope.sources.trees import with_content
+from labourscope.sources.trees import is_packed, with_content
 
 BLOCK_RECORDS = 1000
 
@@ -69,8 +69,9 @@ def describe_files(files: DataFrame, form: CsvFormat) -> DataFrame:
 def read_blocks(files: DataFrame, form: CsvFormat) -> DataFrame:
     """`describe_files`, repeated for each block of data `records` with its `first_row` number.
 
-    Blocks are shuffled, so the cells of one long file are cut and typed by many tasks. A file
-    without usable records has one block, with null for them.
+    The cells of one long file are cut and typed by many tasks: in a folder it is read in parts, and
+    the blocks of a packed tree are shuffled. A file without usable records has one block, with null
+    for them.
     """
     small, large = csv_parts.by_size(files)
     parts = _judged(scan(with_content(small), form)).withColumn("records_before", F.expr("0L"))
@@ -83,11 +84,12 @@ def read_blocks(files: DataFrame, form: CsvFormat) -> DataFrame:
         CASE WHEN coalesce(data_rows, 0) = 0 THEN array(1L)
              WHEN {first} <= {last} THEN sequence({first}, {last}, {BLOCK_RECORDS}L) END"""
     block = f"slice(records, CAST(first_row - records_before AS INT) + 1, {BLOCK_RECORDS})"
-    return parts.selectExpr(
+    blocks = parts.selectExpr(
         "* EXCEPT (records, records_before)",
         f"""inline(transform({starts},
             first_row -> (first_row, IF(data_rows > 0, {block}, NULL) AS records)))""",
-    ).hint("rebalance", "path", "first_row")
+    )
+    return blocks.hint("rebalance", "path", "first_row") if is_packed(files) else blocks
 
 
 def csv_writer(rows: DataFrame, separator: str) -> DataFrameWriter:

@@ -17,7 +17,7 @@ from labourscope.functions import csv_text
 from labourscope.functions.evaluation import with_computed
 from labourscope.sources import storage
 from labourscope.sources.csv_format import LATIN_1, CsvFormat, scan_records
-from labourscope.sources.trees import CONTENT, TASK_BYTES, flat_map
+from labourscope.sources.trees import CONTENT, TASK_BYTES, flat_map, is_packed
 from labourscope.sources.workspace import checkpoint
 
 PIECE_BYTES = 16 << 20
@@ -32,7 +32,7 @@ def by_size(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     A file in a packed tree is one Parquet value, which can only be read whole.
     """
     large = F.col("size") > PIECE_BYTES
-    if "content" in files.columns or files.where(large).isEmpty():
+    if is_packed(files) or files.where(large).isEmpty():
         return files, None
     return files.where(~large), files.where(large)
 

@@ -52,6 +52,10 @@ def read_packed(spark: SparkSession, location: str) -> DataFrame:
     return files.repartition(cores, "path") if too_small_to_split else files
 
 
+def is_packed(files: DataFrame) -> bool:
+    return "content" in files.columns
+
+
 def with_size(packed: DataFrame) -> DataFrame:
     return packed.withColumn("size", F.octet_length("content").cast("bigint"))
 
@@ -99,7 +103,7 @@ def _is_bookkeeping(name: str) -> bool:
 
 def balanced(files: DataFrame) -> DataFrame:
     """Deal a folder's files out to tasks by their bytes. A packed tree is already split by size."""
-    if "content" in files.columns:
+    if is_packed(files):
         return files
     work = files.agg(F.sum(F.col("size") + OPEN_COST_BYTES)).first()[0] or 0
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -119,7 +123,7 @@ def open_entry(file: dict) -> BinaryIO:
 
 def with_content(files: DataFrame) -> DataFrame:
     """The files with their bytes in `content`."""
-    if "content" in files.columns:
+    if is_packed(files):
         return files
     schema = StructType(files.drop("location").schema.fields + CONTENT)
     return flat_map(balanced(files), _read_entry, schema)

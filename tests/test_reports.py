@@ -50,7 +50,7 @@ def test_city_report_is_exported_with_display_headers(spark, data_dir, tmp_path)
     )
     headers = {
         part.read_text("utf-8").split("\n")[0]
-        for part in tmp_path.glob("report_files/ciudad/*.csv")
+        for part in tmp_path.glob("report_exports/ciudad/*.csv")
     }
     assert headers == {",".join(DISPLAY_HEADERS.values())}
 

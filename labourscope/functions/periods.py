@@ -25,14 +25,20 @@ def is_area(label: Column) -> Column:
     return label.isin("1", "2") | label.rlike(r"\A0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\z")
 
 
+def _six_digits(label: Column | str) -> Column:
+    # Cutting text is a fifth of the work of an indicator scan, and hardly any label needs it.
+    digits = F.when(F.octet_length(label) != 6, F.substring(label, 1, 6))
+    return F.coalesce(digits, label).try_cast("int")
+
+
 def year_of(label: Column | str) -> Column:
     """The year of a label that passed `is_period`."""
-    return F.substring(label, 1, 4).try_cast("int")
+    return (_six_digits(label) / 100).cast("int")
 
 
 def month_of(label: Column | str) -> Column:
     """The period's number within the year, for a label that passed `is_period`."""
-    return F.substring(label, 5, 2).try_cast("int")
+    return _six_digits(label) % 100
 
 
 def month_index(label: Column | str) -> Column:

@@ -29,9 +29,3 @@ def parish_table(sums: DataFrame, dictionary: DataFrame) -> DataFrame:
     return with_place_names(measures, dictionary).selectExpr(
         "geo_code", *PLACE_NAMES, *PERIOD_AND_AREA, *LABOUR.measures
     )
-
-
-def headline_table(sums: DataFrame) -> DataFrame:
-    """The sample size and all 18 measures side by side, per period and area."""
-    merged = LABOUR_AND_POVERTY.merge(sums, *PERIOD_AND_AREA)
-    return LABOUR_AND_POVERTY.finish(merged, *PERIOD_AND_AREA, "sample_rows")

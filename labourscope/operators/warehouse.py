@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from labourscope.functions.weighted import named
 from labourscope.operators import indicator_tables
 from labourscope.operators.indicator_tables import PARISH_KEY
 from labourscope.operators.indicators import LABOUR, LABOUR_AND_POVERTY, POVERTY
@@ -139,6 +140,15 @@ class Warehouse:
         finally:
             self.publish()
 
+    def headline(self) -> DataFrame:
+        """The stored national and poverty rows side by side, after their `sample_rows`."""
+        key = list(PERIOD_AND_AREA)
+        counts = self.indicator_sums.read().groupBy(*key).agg(
+            *named(sample_rows="sum(sample_rows)")
+        )
+        with_labour = counts.join(self.national_indicators.read(), key)
+        return with_labour.join(self.poverty_indicators.read(), key)
+
     def next_load(self, dataset: Dataset) -> int:
         """The number after that of the dataset's last finished load."""
         if not self.ledger.exists(dataset.folder):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from labourscope.functions.text import base_name
 from labourscope.functions.weighted import named, total
 from labourscope.operators import loading, redelivery, staging
-from labourscope.operators.indicator_tables import headline_table
 from labourscope.operators.indicators import LABOUR_AND_POVERTY
 from labourscope.operators.keys import PERIOD_AND_AREA
 from labourscope.operators.typed_rows import waiting_files
@@ -160,7 +159,7 @@ def release_to_indicators(
         ],
     )
     loading.ingest(warehouse, list_folder(spark, inbox_dir), [DWELLINGS, PERSONS])
-    return headline_table(warehouse.indicator_sums.read())
+    return warehouse.headline()
 
 
 def _warehouse_of_stored_persons(data: DataFolder, output_dir: str | None) -> Warehouse:
@@ -178,18 +177,14 @@ def refresh_indicators_from_inbox(
     data = DataFolder(spark, data_dir)
     warehouse = _warehouse_of_stored_persons(data, output_dir)
     loading.ingest(warehouse, data.tree("inbox_files"), [PERSONS])
-    counts = named(
-        stored_rows=total(f"load_id = {IMPORT_LOAD}", "sample_rows"),
-        new_rows=total(f"load_id != {IMPORT_LOAD}", "sample_rows"),
-    )
     key = list(PERIOD_AND_AREA)
     return (
         warehouse.indicator_sums.read()
+        .where(f"load_id != {IMPORT_LOAD}")
         .groupBy(*key)
-        .agg(*counts)
-        .where("new_rows > 0")
-        .join(warehouse.national_indicators.read(), key)
-        .join(warehouse.poverty_indicators.read(), key)
+        .agg(*named(new_rows="sum(sample_rows)"))
+        .join(warehouse.headline(), key)
+        .withColumn("stored_rows", F.expr("sample_rows - new_rows"))
         .selectExpr(*key, "stored_rows", "new_rows", *LABOUR_AND_POVERTY.measures)
     )
 

@@ -70,7 +70,10 @@ DWELLING_QUESTIONS = """
     vi10 vi101 vi102 vi10a vi11 vi12 vi13 vi14 vi141 vi142 vi143 vi144
     vi1511 vi1512 vi1521 vi1522 vi1531 vi1532 vi1533 vi1534 vi1541 vi1542 vi1543 vi1544
     vi1551 vi1552 vi1553 vi1554 vi1561 vi1562 vi1563 vi1564
-""".split() + [f"vi{main}{follow_up}" for main in (16, 17, 18) for follow_up in ("", *range(1, 15))]
+    vi16 vi161 vi162 vi163 vi164 vi165 vi166 vi167 vi168 vi169 vi1610 vi1611 vi1612 vi1613 vi1614
+    vi17 vi171 vi172 vi173 vi174 vi175 vi176 vi177 vi178 vi179 vi1710 vi1711 vi1712 vi1713 vi1714
+    vi18 vi181 vi182 vi183 vi184 vi185 vi186 vi187 vi188 vi189 vi1810 vi1811 vi1812 vi1813 vi1814
+""".split()
 
 DWELLINGS = Dataset(
     "vivienda",

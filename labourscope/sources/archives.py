@@ -1,7 +1,7 @@
 """Looking into ZIP archives, nested ones too, and copying members out of them.
 
-Each downloaded file is opened by the task that holds its row. Members are hashed and copied as
-streams, so only their names, sizes and digests enter a shuffle.
+Members are hashed and copied as streams, so only their names, sizes and digests enter a shuffle. A
+large archive in a folder is opened by several tasks, each of which takes a *share* of its members.
 """
 
 import hashlib
@@ -21,7 +21,9 @@ from pyspark.sql.types import ArrayType, StructType
 from labourscope.functions.text import base_name
 from labourscope.schemas import BIGINT, STRING, fields
 from labourscope.sources import storage
-from labourscope.sources.trees import balanced, flat_map, for_each_file, is_packed, open_entry
+from labourscope.sources.trees import dealt_out, flat_map, for_each_file, is_packed, open_entry
+
+SHARE_BYTES = 64 << 20
 
 _MEMBER_SCHEMA = StructType(
     fields(STRING, "path")
@@ -44,7 +46,12 @@ def list_contents(files: DataFrame) -> DataFrame:
     `entries` holds the entry names from the outermost archive inwards, and `name` the base name of
     the last. What cannot be opened or unpacked has a null `size` and `sha256`.
     """
-    members = flat_map(_openable(files), _contents, _MEMBER_SCHEMA)
+    if is_packed(files):
+        work = files.selectExpr("path", "content", "0 AS share", "1 AS shares")
+    else:
+        work = _with_shares(files).selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
+        work = dealt_out(work, "size DIV shares", "path", "share")
+    members = flat_map(work, _contents, _MEMBER_SCHEMA)
     innermost = F.coalesce(F.try_element_at("entries", F.lit(-1)), "path")
     return members.withColumn("name", base_name(innermost))
 
@@ -54,21 +61,27 @@ def copy_contents(files: DataFrame, wanted: DataFrame, folder: str) -> None:
 
     A member's own path never decides where it is written.
     """
-    orders = wanted.groupBy("path").agg(
-        F.collect_list(F.struct("entries", "dataset", "staged_name")).alias("orders")
-    )
-    root = storage.qualified(files.sparkSession, folder)
-    for_each_file(_openable(files.join(orders, "path"), "orders"), partial(_copy, root))
+    wanted = wanted.selectExpr("path", "struct(entries, dataset, staged_name) AS wish")
+    orders = F.collect_list("wish").alias("orders")
+    if is_packed(files):
+        work = files.select("path", "content").join(wanted.groupBy("path").agg(orders), "path")
+    else:
+        share = F.expr("pmod(hash(get(wish.entries, 0)), shares) AS share")
+        work = _with_shares(files).join(wanted, "path")
+        work = work.groupBy("location", "size", "shares", share).agg(orders)
+        work = dealt_out(work, "size DIV shares", "location", "share")
+    for_each_file(work, partial(_copy, storage.qualified(files.sparkSession, folder)))
 
 
-def _openable(files: DataFrame, *keep: str) -> DataFrame:
-    source = "content" if is_packed(files) else "location"
-    return balanced(files).select("path", source, *keep)
+def _with_shares(files: DataFrame) -> DataFrame:
+    shares = f"IF(endswith(path, '.zip'), size DIV {SHARE_BYTES} + 1, 1) AS shares"
+    return files.selectExpr("path", "location", "size", shares)
 
 
 def _contents(file: dict) -> Iterator[dict]:
     with open_entry(file) as source:
-        found = _walk(source) if file["path"].endswith(".zip") else [([], _digest(source))]
+        share = slice(file["share"], None, file["shares"])
+        found = _walk(source, share) if file["path"].endswith(".zip") else [([], _digest(source))]
         for entries, digest in found:
             yield {"path": file["path"], "entries": entries, **digest}
 
@@ -81,12 +94,13 @@ def _digest(source: BinaryIO) -> dict:
     return {"size": size, "sha256": digest.hexdigest()}
 
 
-def _walk(source: BinaryIO) -> Iterator[tuple[list[str], dict]]:
+def _walk(source: BinaryIO, share: slice) -> Iterator[tuple[list[str], dict]]:
     """Entry names and digest of every member, depth first; an empty digest where one is damaged."""
     try:
-        pending = _members(zipfile.ZipFile(source), [], frozenset())
+        pending = _members(zipfile.ZipFile(source), [], frozenset())[share]
     except _DAMAGE:
-        yield [], {}
+        if share.start == 0:
+            yield [], {}
         return
     while pending:
         archive, entries, ancestors = pending.pop()

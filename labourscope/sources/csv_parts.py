@@ -17,7 +17,7 @@ from labourscope.functions import csv_text
 from labourscope.functions.evaluation import with_computed
 from labourscope.sources import storage
 from labourscope.sources.csv_format import LATIN_1, CsvFormat, scan_records
-from labourscope.sources.trees import CONTENT, TASK_BYTES, flat_map, is_packed
+from labourscope.sources.trees import CONTENT, dealt_out, flat_map, is_packed
 from labourscope.sources.workspace import checkpoint
 
 PIECE_BYTES = 16 << 20
@@ -61,10 +61,8 @@ def _read_range(whole_lines: bool, row: dict) -> Iterator[dict]:
 
 def _with_content(ranges: DataFrame, whole_lines: bool = False) -> DataFrame:
     """Read the bytes from `start` to `end`, or the lines that begin there, spread over tasks."""
-    work = ranges.agg(F.expr("sum(end - start)")).first()[0] or 0
-    tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, work // TASK_BYTES)
+    spread = dealt_out(ranges, "end - start", "path", "start")
     schema = StructType(ranges.schema.fields + CONTENT)
-    spread = ranges.repartition(tasks, "path", "start")
     return flat_map(spread, partial(_read_range, whole_lines), schema)
 
 

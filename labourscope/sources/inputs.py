@@ -17,6 +17,15 @@ def with_finite_amounts(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(finite.format(f"`{name}`")) for name in doubles})
 
 
+def whole_inbox(survey_files: DataFrame, amendments: DataFrame) -> DataFrame:
+    """One tree with the dictionary folder of the second, and the other folders of the first."""
+    is_amendment = F.col("path").startswith(f"{DICTIONARY.folder}/")
+    survey_files, amendments = survey_files.where(~is_amendment), amendments.where(is_amendment)
+    if is_packed(survey_files) != is_packed(amendments):
+        survey_files, amendments = with_content(survey_files), with_content(amendments)
+    return survey_files.unionByName(amendments)
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """Tables lie in it as `NAME.parquet`; file trees too if packed, or else as folder `NAME`."""
@@ -45,11 +54,4 @@ class DataFolder:
 
     def inbox(self) -> DataFrame:
         """All files that wait to be loaded: persons and dwellings, and dictionary amendments."""
-        amendment = F.col("path").startswith(f"{DICTIONARY.folder}/")
-        trees = [
-            self.tree("inbox_files").where(~amendment),
-            self.tree("dictionary_files").where(amendment),
-        ]
-        if trees[0].columns != trees[1].columns:
-            trees = [with_content(tree) for tree in trees]
-        return trees[0].unionByName(trees[1])
+        return whole_inbox(self.tree("inbox_files"), self.tree("dictionary_files"))

@@ -55,7 +55,7 @@ class Table:
         return storage.exists(self.spark, self.folder(*partition))
 
     def empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.createDataFrame([], self.schema).where("false")
 
     def read(self) -> DataFrame:
         if not self.exists():

@@ -67,7 +67,8 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     loaders must report, and names that start with `_`.
     """
     if not storage.exists(spark, folder):
-        return spark.createDataFrame([], LISTING_SCHEMA).limit(0).withColumn("location", F.lit(""))
+        nothing = spark.createDataFrame([], LISTING_SCHEMA).where("false")
+        return nothing.withColumn("location", F.lit(""))
     root = storage.qualified(spark, folder)
     cores = spark.sparkContext.defaultParallelism
     entries = spark.sql("SELECT '' AS path, CAST(NULL AS BIGINT) AS size")
@@ -101,13 +102,11 @@ def _is_bookkeeping(name: str) -> bool:
     return hidden or name in ("_SUCCESS", "_temporary")
 
 
-def balanced(files: DataFrame) -> DataFrame:
-    """Deal a folder's files out to tasks by their bytes. A packed tree is already split by size."""
-    if is_packed(files):
-        return files
-    work = files.agg(F.sum(F.col("size") + OPEN_COST_BYTES)).first()[0] or 0
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, work // TASK_BYTES), "path")
+def dealt_out(work: DataFrame, size: str, *keys: str) -> DataFrame:
+    """Spread rows that each stand for reading `size` bytes over tasks of about `TASK_BYTES`."""
+    in_all = work.agg(F.expr(f"sum({size} + {OPEN_COST_BYTES})")).first()[0] or 0
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    return work.repartition(max(cores, in_all // TASK_BYTES), *keys)
 
 
 def open_entry(file: dict) -> BinaryIO:
@@ -126,7 +125,7 @@ def with_content(files: DataFrame) -> DataFrame:
     if is_packed(files):
         return files
     schema = StructType(files.drop("location").schema.fields + CONTENT)
-    return flat_map(balanced(files), _read_entry, schema)
+    return flat_map(dealt_out(files, "size", "path"), _read_entry, schema)
 
 
 def _read_entry(file: dict) -> Iterator[dict]:

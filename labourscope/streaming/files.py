@@ -9,7 +9,16 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from labourscope.functions.weighted import named
 from labourscope.operators import loading, staging
 from labourscope.operators.warehouse import Warehouse
-from labourscope.schemas import BIGINT, BOOLEAN, DATASETS, STRING, Dataset, fields
+from labourscope.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DATASETS,
+    DICTIONARY,
+    PERSONS,
+    STRING,
+    Dataset,
+    fields,
+)
 from labourscope.sources.archives import copy_contents
 from labourscope.sources.tables import Table
 from labourscope.sources.trees import list_folder
@@ -22,10 +31,20 @@ def ingest_arrivals(
     warehouse: Warehouse,
     datasets: Sequence[Dataset] = DATASETS,
     every: str | None = None,
-) -> None:
-    """Load each arriving inbox file once, keeping rejects, indicators and ledger current."""
+) -> DataFrame:
+    """Load each arriving inbox file once, with its rejects and indicators; return the ledger."""
     writer = for_each_batch(arrivals, lambda files: loading.ingest(warehouse, files, datasets))
     run_stream(writer, f"{warehouse.root}/ingest_state", every)
+    return warehouse.ledger.read().select(*loading.LEDGER_COLUMNS)
+
+
+def indicators_from_arrivals(
+    arrivals: DataFrame, dictionary: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> DataFrame:
+    """Keep the three indicator tables current as person files arrive; return all 18 measures."""
+    warehouse.import_table(DICTIONARY, dictionary)
+    ingest_arrivals(arrivals, warehouse, [PERSONS], every)
+    return warehouse.headline()
 
 
 def watch_inbox(

@@ -1,7 +1,7 @@
 """Streaming jobs over inserted person rows.
 
 None has a watermark: rows of a period can arrive years late, and must still count. Each returns its
-table once the stream is drained, and goes on from there when it is run again on the same folder.
+result once the stream is drained, and goes on from there when it is run again on the same folder.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -105,7 +105,8 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def drop_reloaded_rows(persons: DataFrame, root: str, every: str | None = None) -> DataFrame:
     """Append the first arrival of each file row to table `first_arrivals`, and drop later ones.
 
-    The state has a key for every row ever seen, so it is kept in RocksDB and not on the heap.
+    Returns how many rows of each file the table has. The state has a key for every row ever seen,
+    so it is kept in RocksDB and not on the heap.
     """
     spark = persons.sparkSession
     location = f"{root}/first_arrivals"
@@ -113,7 +114,8 @@ def drop_reloaded_rows(persons: DataFrame, root: str, every: str | None = None)
     with _state_on_disk(spark):
         writer = first_arrivals.writeStream.format("parquet").option("path", location)
         run_stream(writer, f"{location}_state", every)
-    return Table(spark, location, persons.schema).read()
+    per_file = Table(spark, location, persons.schema).read().groupBy("source_file")
+    return per_file.agg(*named(rows_written="count(*)", last_row_no="max(row_no)"))
 
 
 def _activity_by_file(persons: DataFrame, batch_id: int) -> DataFrame:

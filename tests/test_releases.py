@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from labourscope.operators import staging
 from labourscope.plans import releases
+from labourscope.sources import archives
 from labourscope.sources.trees import list_folder, with_content
 from tests.support import builders, by_hand
 from tests.support.compare import assert_same_rows, rows_of
@@ -104,12 +105,26 @@ def test_no_damage_to_an_archive_fails_the_job(spark, tmp_path, method):
 @pytest.mark.parametrize(
     "job", [releases.scan_release_tree, releases.expand_archives, releases.stage_person_files]
 )
-def test_a_folder_gives_the_same_as_a_packed_tree(spark, odd_dir, tmp_path, job):
+@pytest.mark.parametrize("share_bytes", [300, archives.SHARE_BYTES], ids=["in shares", "whole"])
+def test_a_folder_gives_the_same_as_a_packed_tree(
+    spark, odd_dir, tmp_path, monkeypatch, job, share_bytes
+):
+    monkeypatch.setattr(archives, "SHARE_BYTES", share_bytes)
     for tree in builders.TREES:
         builders.write_folder(tmp_path / "my data ñ" / tree, builders.read_files(odd_dir, tree))
     assert_same_rows(job(spark, str(tmp_path / "my data ñ")), job(spark, odd_dir))
 
 
+def test_an_archive_in_shares_is_staged_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "SHARE_BYTES", 300)
+    members = {f"viv_{no}.csv": b"periodo\n%d" % no for no in range(40)}
+    release = {"2021/Enero/all.zip": builders.zipped(*members.items())}
+    tree = list_folder(spark, builders.write_folder(tmp_path / "release", release))
+    staging.stage(tree, str(tmp_path / "inbox"), str(tmp_path))
+    expected = {f"vivienda/2021_Enero_{name}": content for name, content in members.items()}
+    assert files_under(tmp_path / "inbox") == expected
+
+
 def test_listing_shows_every_file_but_the_bookkeeping_of_writers(spark, tmp_path):
     files = {"a.csv": b"1", "empty.csv": b"", "_x/.hidden": b"2", "1/2/3/4/5/a b%20:[ñ].csv": b"3"}
     builders.write_folder(tmp_path, files | {"1/_SUCCESS": b"", "1/.part-0.csv.crc": b"4"})

@@ -64,11 +64,13 @@ def test_maintained_parish_table_equals_batch(spark, odd_dir, tmp_path):
 
 
 def test_each_file_row_passes_once(spark, odd_dir, tmp_path):
-    written = feed_persons(spark, odd_dir, tmp_path, person_rows.drop_reloaded_rows)
+    per_file = feed_persons(spark, odd_dir, tmp_path, person_rows.drop_reloaded_rows)
+    written = spark.read.parquet(str(tmp_path / "out" / "first_arrivals"))
     persons = builders.read_rows(odd_dir, "persons")
     assert set(written.columns) == set(persons[0])
     keys = Counter(map(tuple, written.select("source_file", "row_no").collect()))
     assert keys == dict.fromkeys(by_hand.grouped(persons, "source_file", "row_no"), 1)
+    assert {name: rows for name, rows, _ in per_file.collect()} == Counter(name for name, _ in keys)
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 

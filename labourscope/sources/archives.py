@@ -50,7 +50,7 @@ def list_contents(files: DataFrame) -> DataFrame:
         work = files.selectExpr("path", "content", "0 AS share", "1 AS shares")
     else:
         work = _with_shares(files).selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-        work = dealt_out(work, "size DIV shares", "path", "share")
+        work = dealt_out(work, "size DIV shares")
     members = flat_map(work, _contents, _MEMBER_SCHEMA)
     innermost = F.coalesce(F.try_element_at("entries", F.lit(-1)), "path")
     return members.withColumn("name", base_name(innermost))
@@ -69,7 +69,7 @@ def copy_contents(files: DataFrame, wanted: DataFrame, folder: str) -> None:
         share = F.expr("pmod(hash(get(wish.entries, 0)), shares) AS share")
         work = _with_shares(files).join(wanted, "path")
         work = work.groupBy("location", "size", "shares", share).agg(orders)
-        work = dealt_out(work, "size DIV shares", "location", "share")
+        work = dealt_out(work, "size DIV shares")
     for_each_file(work, partial(_copy, storage.qualified(files.sparkSession, folder)))
 
 

@@ -61,7 +61,7 @@ def _read_range(whole_lines: bool, row: dict) -> Iterator[dict]:
 
 def _with_content(ranges: DataFrame, whole_lines: bool = False) -> DataFrame:
     """Read the bytes from `start` to `end`, or the lines that begin there, spread over tasks."""
-    spread = dealt_out(ranges, "end - start", "path", "start")
+    spread = dealt_out(ranges, "end - start")
     schema = StructType(ranges.schema.fields + CONTENT)
     return flat_map(spread, partial(_read_range, whole_lines), schema)
 

@@ -29,6 +29,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    system, path = hadoop_path(spark, location)
+    system.mkdirs(path)
+
+
 def stored_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, path = hadoop_path(spark, location)

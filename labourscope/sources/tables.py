@@ -85,6 +85,7 @@ class Table:
         """Enter the table in the session's catalog, unless it is there already."""
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         location = storage.qualified(self.spark, self.location)
+        storage.make_folder(self.spark, location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet {layout} "
             f"LOCATION {sql_text(location)} COMMENT {sql_text(location)}"

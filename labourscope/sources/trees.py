@@ -102,11 +102,11 @@ def _is_bookkeeping(name: str) -> bool:
     return hidden or name in ("_SUCCESS", "_temporary")
 
 
-def dealt_out(work: DataFrame, size: str, *keys: str) -> DataFrame:
-    """Spread rows that each stand for reading `size` bytes over tasks of about `TASK_BYTES`."""
+def dealt_out(work: DataFrame, size: str) -> DataFrame:
+    """Deal rows that each stand for reading `size` bytes out to tasks of about `TASK_BYTES`."""
     in_all = work.agg(F.expr(f"sum({size} + {OPEN_COST_BYTES})")).first()[0] or 0
     cores = work.sparkSession.sparkContext.defaultParallelism
-    return work.repartition(max(cores, in_all // TASK_BYTES), *keys)
+    return work.repartition(max(cores, in_all // TASK_BYTES))
 
 
 def open_entry(file: dict) -> BinaryIO:
@@ -125,7 +125,7 @@ def with_content(files: DataFrame) -> DataFrame:
     if is_packed(files):
         return files
     schema = StructType(files.drop("location").schema.fields + CONTENT)
-    return flat_map(dealt_out(files, "size", "path"), _read_entry, schema)
+    return flat_map(dealt_out(files, "size"), _read_entry, schema)
 
 
 def _read_entry(file: dict) -> Iterator[dict]:

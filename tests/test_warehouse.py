@@ -133,3 +133,10 @@ def test_a_correction_survives_a_crash_and_clears_periods_it_lacks(
 
     site.assert_holds_exactly_its_files()
     assert site.warehouse.persons.read().where("p07 = -404").count() == 2
+
+
+def test_a_database_belongs_to_one_warehouse(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "it's first"), database="contested").create()
+    assert spark.table("contested.persons").isEmpty()
+    with pytest.raises(ValueError, match="another table"):
+        Warehouse(spark, str(tmp_path / "second"), database="contested").create()

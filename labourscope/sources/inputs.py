@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labourscope.schemas import DICTIONARY, DOUBLE
 from labourscope.sources import storage
-from labourscope.sources.trees import open_tree, with_content
+from labourscope.sources.trees import is_packed, open_tree, with_content
 
 
 def with_finite_amounts(rows: DataFrame) -> DataFrame:

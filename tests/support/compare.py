@@ -30,7 +30,8 @@ def run_sql(sql: str, data_dir: str | None = None, **tables) -> list[dict]:
 def _sort_key(row: dict) -> tuple:
     values = [value for _, value in sorted(row.items())]
     exact = [str(value) for value in values if value is not None and not isinstance(value, float)]
-    return exact, [round(value, 4) for value in values if isinstance(value, float)]
+    nulls = [value is None for value in values]
+    return exact, nulls, [round(value, 4) for value in values if isinstance(value, float)]
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:

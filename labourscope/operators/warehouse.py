@@ -51,8 +51,8 @@ _WEIGHTED_SUMS = [name for name in LABOUR_AND_POVERTY.sums if name != "sample_ro
 class Warehouse:
     """The tables under one folder.
 
-    With `sentinels`, stored persons and dwellings have -404 in place of null. With a `database`,
-    SQL finds the tables there by name.
+    With `sentinels`, stored persons and dwellings have -404 in place of null; every run on one
+    folder must choose alike. With a `database`, SQL finds the tables there by name.
     """
 
     def __init__(
@@ -143,9 +143,8 @@ class Warehouse:
     def headline(self) -> DataFrame:
         """The stored national and poverty rows side by side, after their `sample_rows`."""
         key = list(PERIOD_AND_AREA)
-        counts = self.indicator_sums.read().groupBy(*key).agg(
-            *named(sample_rows="sum(sample_rows)")
-        )
+        sums = self.indicator_sums.read()
+        counts = sums.groupBy(*key).agg(*named(sample_rows="sum(sample_rows)"))
         with_labour = counts.join(self.national_indicators.read(), key)
         return with_labour.join(self.poverty_indicators.read(), key)
 
@@ -169,9 +168,8 @@ class Warehouse:
             )
         )
         self.store(dataset, conformed, IMPORT_LOAD)
-        self.imports.overwrite(
-            self.spark.sql("SELECT localtimestamp() AS imported_at"), dataset.folder
-        )
+        finished = self.spark.sql("SELECT localtimestamp() AS imported_at")
+        self.imports.overwrite(finished, dataset.folder)
 
     def store(self, dataset: Dataset, rows: DataFrame, load_id: int) -> None:
         """Make these the rows of one load, and bring the indicators that they touch up to date."""

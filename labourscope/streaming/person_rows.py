@@ -4,10 +4,9 @@ None has a watermark: rows of a period can arrive years late, and must still cou
 result once the stream is drained, and goes on from there when it is run again on the same folder.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labourscope.functions.periods import is_calendar_month, month_of, year_of
@@ -18,11 +17,15 @@ from labourscope.operators.indicators import LABOUR, POVERTY, IndicatorSet
 from labourscope.operators.keys import PERIOD_AND_AREA, keyed
 from labourscope.sources.inputs import with_finite_amounts
 from labourscope.sources.tables import Table
-from labourscope.streaming.sources import for_each_batch, run_stream
+from labourscope.streaming.sources import for_each_batch, run_stream, session_settings
 
 # A row is late if it is loaded more than this many days after its month ended.
 LATE_AFTER_DAYS = 90
 
+# Spark keeps a state store per shuffle partition, and a cluster sized for the rows has far more of
+# those than the indicator tables have keys.
+MAX_SUM_STORES = 32
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,9 +48,12 @@ def _maintain(
     every: str | None,
 ) -> DataFrame:
     """Keep one row of sums per key in Spark's state, and rewrite the table after each batch."""
-    table = Table(sums.sparkSession, location, finish(sums).schema, sort_by=order)
+    spark = sums.sparkSession
+    stores = min(spark.sparkContext.defaultParallelism, MAX_SUM_STORES)
+    few_stores = session_settings(spark, {"spark.sql.shuffle.partitions": str(stores)})
+    table = Table(spark, location, finish(sums).schema, sort_by=order)
     writer = for_each_batch(sums, lambda all_sums: table.overwrite(finish(all_sums)))
-    run_stream(writer.outputMode("complete"), f"{location}_state", every)
+    run_stream(writer.outputMode("complete"), f"{location}_state", every, few_stores)
     return table.read()
 
 
@@ -90,18 +96,6 @@ def maintain_parish_indicators(
     )
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
-    for name, value in _STATE_ON_DISK.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def drop_reloaded_rows(persons: DataFrame, root: str, every: str | None = None) -> DataFrame:
     """Append the first arrival of each file row to table `first_arrivals`, and drop later ones.
 
@@ -111,9 +105,8 @@ def drop_reloaded_rows(persons: DataFrame, root: str, every: str | None = None)
     spark = persons.sparkSession
     location = f"{root}/first_arrivals"
     first_arrivals = persons.dropDuplicates(["source_file", "row_no"])
-    with _state_on_disk(spark):
-        writer = first_arrivals.writeStream.format("parquet").option("path", location)
-        run_stream(writer, f"{location}_state", every)
+    writer = first_arrivals.writeStream.format("parquet").option("path", location)
+    run_stream(writer, f"{location}_state", every, session_settings(spark, _STATE_ON_DISK))
     per_file = Table(spark, location, persons.schema).read().groupBy("source_file")
     return per_file.agg(*named(rows_written="count(*)", last_row_no="max(row_no)"))
 

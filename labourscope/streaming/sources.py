@@ -1,6 +1,7 @@
 """Streams of arriving person rows and files, and the running of a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,13 +61,35 @@ def arriving_files(
     )
 
 
-def run_stream(writer: DataStreamWriter, state_dir: str, every: str | None) -> None:
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment; a stream that starts meanwhile keeps them for good."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_stream(
+    writer: DataStreamWriter,
+    state_dir: str,
+    every: str | None,
+    settings: AbstractContextManager | None = None,
+) -> None:
     """Run until all that has arrived is handled; with `every`, as "5 minutes", keep looking.
 
     `state_dir` holds what a later run needs to go on where this one ended.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.option("checkpointLocation", state_dir).start()
+    with settings or nullcontext():
+        query = writer.option("checkpointLocation", state_dir).start()
     try:
         query.awaitTermination()
     finally:

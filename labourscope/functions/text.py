@@ -14,6 +14,8 @@ WHITE_SPACE = "".join(
     )
 )
 
+_LATIN_CAPITALS = "".join(filter(str.isupper, map(chr, range(256))))
+
 
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of texts, sent to the JVM in one call however long it is."""
@@ -21,9 +23,18 @@ def text_array(texts: Iterable[str]) -> Column:
 
 
 def normal_name(text: Column) -> Column:
-    """A header name or label as it is compared: stripped and in lower case. Most already are."""
-    normalised = F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
-    return F.when(text.rlike(r"\A[a-z0-9_]*+\z"), text).otherwise(normalised)
+    """A header name or label as it is compared: stripped and in lower case.
+
+    Most already are. Spark's `lower` takes seconds to load its tables on each executor, so it is
+    kept for the rare name beyond Latin-1.
+    """
+    stripped = F.btrim(text, F.lit(WHITE_SPACE))
+    latin_lower = F.translate(stripped, _LATIN_CAPITALS, _LATIN_CAPITALS.lower())
+    return (
+        F.when(text.rlike(r"\A[a-z0-9_]*+\z"), text)
+        .when(text.rlike(r"\A[\x00-\xff]*+\z"), latin_lower)
+        .otherwise(F.lower(stripped))
+    )
 
 
 def mentions(name: Column, pattern: str) -> Column:

@@ -3,9 +3,10 @@ from functools import partial
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from labourscope.functions import cells
-from labourscope.functions.text import slug
+from labourscope.functions.text import normal_name, slug
 from labourscope.functions.weighted import percent, two_decimals
 
 CASES = {
@@ -54,6 +55,13 @@ def test_slugs_keep_case_and_accents(spark):
     assert [row[0] for row in labels.select(slug("label")).collect()] == ["Año_2020_I", "Anual", ""]
 
 
+def test_names_are_normalised_in_any_script(spark):
+    names = [f"\u3000A{chr(code)}b\t"[code % 2 :] for code in range(1, 0x500)]
+    texts = spark.createDataFrame([(name,) for name in names], ["name"])
+    found = texts.select(normal_name(F.col("name"))).collect()
+    assert [row[0] for row in found] == [name.strip().lower() for name in names]
+
+
 def test_halves_go_to_the_even_neighbour(spark):
     shares = [
         two_decimals(percent(f"{part}D", whole)) for part, whole in [(1, "32"), (3, "32"), (1, "0")]

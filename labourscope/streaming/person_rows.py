@@ -96,17 +96,22 @@ def maintain_parish_indicators(
     )
 
 
-def drop_reloaded_rows(persons: DataFrame, root: str, every: str | None = None) -> DataFrame:
+def drop_reloaded_rows(
+    persons: DataFrame, root: str, every: str | None = None, stores: int | None = None
+) -> DataFrame:
     """Append the first arrival of each file row to table `first_arrivals`, and drop later ones.
 
     Returns how many rows of each file the table has. The state has a key for every row ever seen,
-    so it is kept in RocksDB and not on the heap.
+    so it is kept in RocksDB and not on the heap. The first run fixes the number of `stores`, by
+    default one per core.
     """
     spark = persons.sparkSession
     location = f"{root}/first_arrivals"
     first_arrivals = persons.dropDuplicates(["source_file", "row_no"])
     writer = first_arrivals.writeStream.format("parquet").option("path", location)
-    run_stream(writer, f"{location}_state", every, session_settings(spark, _STATE_ON_DISK))
+    stores = stores or spark.sparkContext.defaultParallelism
+    settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(stores)}
+    run_stream(writer, f"{location}_state", every, session_settings(spark, settings))
     per_file = Table(spark, location, persons.schema).read().groupBy("source_file")
     return per_file.agg(*named(rows_written="count(*)", last_row_no="max(row_no)"))
 

@@ -1,4 +1,7 @@
+import pyarrow.parquet as pq
+
 from labourscope.cli import main
+from labourscope.operators.warehouse import Warehouse
 from tests.support import builders
 
 PERSONS = "periodo;area;ciudad;condact;fexp\n202103;1;10150;1;30\n202103;1;10150;7;10\n"
@@ -19,6 +22,31 @@ def test_from_a_download_to_an_answer_in_sql(spark, tmp_path, capsys):
     assert "|25.0|0" in capsys.readouterr().out
 
 
+def test_streamed_staging_and_loading_and_then_a_correction(spark, tmp_path):
+    release_dir = builders.write_folder(tmp_path / "release", {"2021/I Trim/persona.csv": PERSONS})
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "warehouse")
+    national = Warehouse(spark, root).national_indicators
+    assert main(["stage", release_dir, inbox, str(tmp_path / "staging"), "--stream"]) == 0
+    assert main(["ingest", inbox, root, "--stream", "--database", "corrected"]) == 0
+    assert national.read().first().td == 25
+
+    correction = {"persona/2021_I_Trim_persona.csv": PERSONS + "202103;1;10150;8;20\n"}
+    builders.write_folder(tmp_path / "inbox", correction)
+    assert main(["replace", inbox, root, "--database", "corrected"]) == 0
+    assert national.read().first().td == 50
+    assert spark.table("corrected.persons").count() == 3
+
+
+def test_following_inserted_rows(spark, odd_dir, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    inserted = builders.arrow_table("persons", builders.stored_rows({"condact": 7}))
+    pq.write_table(inserted, tmp_path / "in" / "1.parquet")
+    folders = [str(tmp_path / "in"), str(tmp_path / "out")]
+    dictionary = f"{odd_dir}/geo_dictionary.parquet"
+    assert main(["follow", "parish", *folders, "--dictionary", dictionary]) == 0
+    assert "Cuenca" in capsys.readouterr().out
+
+
 def test_a_strict_stop_is_a_failure(spark, tmp_path):
     inbox = builders.write_folder(
         tmp_path / "inbox_files", {"persona/a.csv": PERSONS + "x;1;1;1;1"}

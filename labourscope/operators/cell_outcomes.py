@@ -52,10 +52,9 @@ def cell_outcomes(files: DataFrame, dataset: Dataset) -> DataFrame:
     """Per numeric column, the cells with each of the `OUTCOMES` and the commonest unparsed text."""
     numeric = StructType([field for field in dataset.schema if field.dataType != STRING])
     blocks = read_blocks(files, INBOX_FORMAT).where("records IS NOT NULL")
+    tally = partial(_tally, to_arrow_schema(numeric))
     counted = (
-        map_cells(
-            blocks, positions_of(numeric.names), _TALLIES, partial(_tally, to_arrow_schema(numeric))
-        )
+        map_cells(blocks, positions_of(numeric.names), _TALLIES, tally)
         .groupBy("column_name", "outcome", F.expr("IF(outcome = 'unparsed', text, NULL) AS text"))
         .agg(*named(cells="sum(cells)"))
         .groupBy("column_name")
@@ -64,9 +63,10 @@ def cell_outcomes(files: DataFrame, dataset: Dataset) -> DataFrame:
             *named(top_unparsed="min_by(text, (-cells, text)) FILTER (WHERE text IS NOT NULL)"),
         )
     )
-    all_columns = files.sparkSession.sql(f"SELECT '{dataset.folder}' AS dataset").withColumn(
-        "column_name", F.explode(text_array(numeric.names))
-    )
-    return all_columns.join(counted, "column_name", "left").fillna(0).select(
-        "dataset", "column_name", *OUTCOMES, "top_unparsed"
+    return (
+        files.sparkSession.sql(f"SELECT '{dataset.folder}' AS dataset")
+        .withColumn("column_name", F.explode(text_array(numeric.names)))
+        .join(counted, "column_name", "left")
+        .fillna(0)
+        .select("dataset", "column_name", *OUTCOMES, "top_unparsed")
     )

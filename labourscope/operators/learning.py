@@ -113,12 +113,12 @@ def with_segments(
     """Add the k-means `segment` of each row's profile; the same rows always get the same ones."""
     in_order = rows.repartition(_CLUSTERING_PARTITIONS, key).sortWithinPartitions(key)
     points = checkpoint(in_order.withColumn("features", array_to_vector(F.array(*profile))))
-    if points.isEmpty():
+    # Spark's k-means fails unless it starts with `k` different centres; each step adds some.
+    k = min(segments, points.select(*profile).distinct().count())
+    if k < 2:
         return rows.withColumn("segment", F.lit(0))
-    starts = [
-        KMeans(k=segments, seed=seed + start, maxIter=100, tol=0.01, predictionCol="segment")
-        for start in range(_CLUSTERING_STARTS)
-    ]
-    models = run_together(rows.sparkSession, [partial(start.fit, points) for start in starts])
+    k_means = partial(KMeans, k=k, initSteps=k, maxIter=100, tol=0.01, predictionCol="segment")
+    fits = [partial(k_means(seed=seed + start).fit, points) for start in range(_CLUSTERING_STARTS)]
+    models = run_together(rows.sparkSession, fits)
     tightest = min(models, key=lambda model: round(model.summary.trainingCost, 3))
     return tightest.transform(points).drop("features")

@@ -128,9 +128,8 @@ def archive_to_report_tables(
     exports = list_folder(spark, export_dir)
 
     def load(kind: ReportKind) -> DataFrame:
-        return load_reports(exports, kind, output_dir, replace=True).withColumn(
-            "report", F.lit(kind.folder)
-        )
+        table = load_reports(exports, kind, output_dir, replace=True)
+        return table.withColumn("report", F.lit(kind.folder))
 
     national, city = run_together(spark, [partial(load, NATIONAL), partial(load, CITY)])
     return city.unionByName(national, allowMissingColumns=True).selectExpr(

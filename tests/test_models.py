@@ -104,6 +104,15 @@ def test_parishes_fall_into_tight_and_repeatable_segments(spark, data_dir):
     assert own.sum() <= 0.5 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("statuses", [[1], [1, 1, 1], [1, 7, 7]])
+def test_fewer_kinds_of_parishes_than_segments(spark, tmp_path, statuses):
+    persons = [{"ciudad": f"01015{no}", "condact": status} for no, status in enumerate(statuses)]
+    data_dir = builders.write_data(tmp_path, persons=builders.stored_rows(*persons * 10))
+    found = rows_of(models.cluster_parishes(spark, data_dir))
+    assert len(found) == len(statuses)
+    assert len({row["segment"] for row in found}) == len(set(statuses))
+
+
 def test_small_area_estimates_are_nearer_the_truth_than_direct_ones(spark, tmp_path):
     rng = random.Random(5)
     truth = {

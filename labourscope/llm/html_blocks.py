@@ -33,7 +33,6 @@ ROLES = {
 }
 ROLE_BITS = {role: 1 << number for number, role in enumerate(ROLES)}
 WORD_BUCKETS = 32
-N_FEATURES = 2 * len(ROLES) + 9 + WORD_BUCKETS
 
 # Elements of the HTML standard, by how they bear on text.
 _INLINE = frozenset(
@@ -122,7 +121,7 @@ def leaf_blocks(html: str) -> list[Block]:
 
 def _decoded(text: str) -> str:
     # Python refuses to read a number of thousands of digits, and none that long is a character.
-    return unescape(re.sub(r"&#0*+[0-9]{8,}+;?", "�", re.sub(r"&#0+(?=[0-9])", "&#", text)))
+    return unescape(re.sub(r"&#0*+[0-9]{8,}+;?", "\ufffd", re.sub(r"&#0+(?=[0-9])", "&#", text)))
 
 
 def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:

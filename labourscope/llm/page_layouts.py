@@ -12,7 +12,7 @@ from labourscope.llm.html_blocks import ROLE_BITS, ROLES, Block, leaf_blocks
 
 _FURNITURE = ["menu", "header", "footer", "sidebar", "notice", "advert", "form", "comment"]
 # A private-use character that marks the article's blocks until a layout has been parsed.
-_MARK = ""
+_MARK = "\ue000"
 
 
 def labels_from_markup(blocks: Sequence[Block]) -> list[bool]:
@@ -34,6 +34,7 @@ class RandomLayout:
     def __init__(self, words: Sequence[str], seed: int):
         self.words, self.random = words, Random(seed)
         self.telling = self.random.choice([0, 0.6, 1, 1])
+        self.nameless = "<table><td>{}</table>" if self._chance(0.2) else "<div>{}</div>"
 
     def labelled_blocks(self) -> tuple[list[Block], list[bool]]:
         before = self._some(["menu", "header", "notice", "advert", "form", "sidebar"], 0.5)
@@ -68,7 +69,7 @@ class RandomLayout:
         tags, names = (choices.split() for choices in ROLES[role])
         inner = f"<div>{inner}</div>" if self._chance(0.2) else inner
         if not telling and not self._chance(self.telling):
-            return f"<div>{inner}</div>"
+            return self.nameless.format(inner)
         if tags and self._chance(0.5):
             return f"<{tags[0]}>{inner}</{tags[0]}>"
         tag = self.random.choice(["div", "div", "section"])

@@ -1,5 +1,6 @@
 """Tables between the steps of an operator, joins against them, and bounded samples."""
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from labourscope.sources.workspace import write_table
 
-BROADCAST_SETTING = "spark.labourscope.broadcastBytes"
-BROADCAST_BYTES = 32 << 20
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 # Tells documents apart even where ids are null or repeated. Rows equal in id and text share it.
 DOCUMENT_KEY = ["owner", "digest"]
 
@@ -42,9 +42,12 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
 def lookup(table: DataFrame) -> DataFrame:
     """A stored table as the right side of a join: measured, and broadcast only if it is small.
 
-    Otherwise both sides are shuffled afresh, which lets adaptive execution split a crowded key.
+    The limit is the session's own, but is held against the rows' size in memory and not on disk.
+    Beyond it both sides are shuffled afresh, which lets adaptive execution split a crowded key.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    setting = table.sparkSession.conf.get(BROADCAST_SETTING).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    limit = int(number) * 1024 ** " kmgtp".index(unit)
     row_bytes = sum(_bytes(table[field.name], field.dataType) for field in table.schema)
     size = table.agg(F.sum(row_bytes + 16)).first()[0] or 0
     return F.broadcast(table) if size <= limit else table.hint("merge")

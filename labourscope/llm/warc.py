@@ -52,7 +52,7 @@ type Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class ArchiveLayout:
-    """Sizes in bytes: of a file, a segment, an HTTP chunk, and the least payload worth a revisit."""
+    """The bytes of a file, a segment, an HTTP chunk, and the least payload worth a revisit."""
 
     file_bytes: int = 32 << 20
     segment_bytes: int = 16 << 10
@@ -132,18 +132,20 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     """
     records = store(records)
     wanted = store(records.select(F.col("refers_to").alias("record_id")).distinct())
+    original = F.struct("page_id", *columns).alias("original")
     originals = store(
         records.join(lookup(wanted), "record_id", "semi")
-        .select(F.col("record_id").alias("refers_to"), F.struct("page_id", *columns).alias("original"))
+        .select(F.col("record_id").alias("refers_to"), original)
         .dropDuplicates(["refers_to"])
     )
-    is_revisit = F.col("record_type") == "revisit"
-    resolved = {name: F.when(is_revisit, F.col("original")[name]) for name in columns}
-    return (
-        records.join(lookup(originals), "refers_to", "left")
-        .withColumns({name: taken.otherwise(F.col(name)) for name, taken in resolved.items()})
-        .select(*records.columns, F.when(is_revisit, F.col("original.page_id")).alias("original_page_id"))
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = (
+        records.where(is_revisit)
+        .join(lookup(originals), "refers_to", "left")
+        .withColumns({name: F.col("original")[name] for name in columns})
+        .select(*records.columns, F.col("original.page_id").alias("original_page_id"))
     )
+    return revisits.unionByName(records.where(~is_revisit), allowMissingColumns=True)
 
 
 def _page_records(layout: ArchiveLayout, date: str, batches: Batches) -> Iterator[bytes]:
@@ -183,28 +185,33 @@ def _number(field: str | None) -> int | None:
     return int(field) if fits else None
 
 
+def _as_row(fields: dict[str, str], block: bytes) -> dict:
+    """A continuation goes by the identifier of its origin."""
+    return {
+        "record_id": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
+        "record_type": fields.get("warc-type"),
+        "url": fields.get("warc-target-uri"),
+        "date": fields.get("warc-date"),
+        "page_id": _number(fields.get("page-id")),
+        "refers_to": fields.get("warc-refers-to"),
+        "is_http": fields.get("content-type", "").startswith("application/http"),
+        "payload": block,
+        "error": None,
+        "number": _number(fields.get("warc-segment-number")),
+        "total": _number(fields.get("warc-segment-total-length")),
+    }
+
+
 def _stored_records(batches: Batches) -> Iterator[dict]:
-    """The records as the files have them. A continuation goes by the identifier of its origin."""
+    """The records as the files have them."""
     for location in (location for batch in batches for location in each(batch["location"])):
         with storage.open_file(location) as file:
             stream = io.BufferedReader(file, 1 << 20)
-            is_packed = stream.peek(2).startswith(b"\x1f\x8b")
+            if stream.peek(2).startswith(b"\x1f\x8b"):
+                stream = gzip.open(stream)
             try:
-                for fields, block in warc_format.records(gzip.open(stream) if is_packed else stream):
-                    yield {
-                        "file": location,
-                        "record_id": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
-                        "record_type": fields.get("warc-type"),
-                        "url": fields.get("warc-target-uri"),
-                        "date": fields.get("warc-date"),
-                        "page_id": _number(fields.get("page-id")),
-                        "refers_to": fields.get("warc-refers-to"),
-                        "is_http": fields.get("content-type", "").startswith("application/http"),
-                        "payload": block,
-                        "error": None,
-                        "number": _number(fields.get("warc-segment-number")),
-                        "total": _number(fields.get("warc-segment-total-length")),
-                    }
+                for record in warc_format.records(stream):
+                    yield _as_row(*record) | {"file": location}
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
                 yield dict.fromkeys(_SEGMENT.names) | {"file": location, "error": str(damage)}
 

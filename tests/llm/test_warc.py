@@ -21,7 +21,8 @@ def segment(origin: str, number: int, block: bytes, total: int | None = None) ->
     later = f"WARC-Type: continuation\r\nWARC-Record-ID: <x>\r\nwarc-segment-origin-id: {origin}"
     fields = f"{first if number == 1 else later}\r\nWARC-Segment-Number: {number}\r\n"
     fields += f"WARC-Segment-Total-Length: {total}\r\n" if total else ""
-    return f"WARC/1.0\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\n{fields}Content-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def test_round_trip_with_segments_across_files(spark, tmp_path, no_broadcasts):
@@ -69,7 +70,9 @@ def test_segments_in_any_order_and_damage_is_reported(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("body", [b"5\r\nabc\r\n0\r\n", b"3\r\nabc\r\n", b"x\r\n", b"f" * 30 + b"\n"])
+@pytest.mark.parametrize(
+    "body", [b"5\r\nabc\r\n0\r\n", b"3\r\nabc\r\n", b"x\r\n", b"f" * 30 + b"\n"]
+)
 def test_broken_chunks_give_no_body(body):
     assert http_body(HEAD + body) is None
     assert http_body(b"HTTP/1.1 200 OK\r\n\r\n" + body) == body

@@ -17,7 +17,10 @@ ROLES = {
     "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager skip"),
     "header": ("header", "header masthead topbar logo"),
     "footer": ("footer", "footer foot contentinfo copyright legal"),
-    "sidebar": ("aside", "sidebar side aside complementary widget related recommended share social"),
+    "sidebar": (
+        "aside",
+        "sidebar side aside complementary widget related recommended share social",
+    ),
     "notice": ("dialog", "cookie cookies consent gdpr notice banner alert dialog modal popup"),
     "advert": ("", "ad ads advert advertisement adsbygoogle promo sponsor sponsored"),
     "form": ("form", "form search login signup subscribe newsletter"),
@@ -36,8 +39,8 @@ WORD_BUCKETS = 32
 
 # Elements of the HTML standard, by how they bear on text.
 _INLINE = frozenset(
-    """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp rt
-    ruby s samp small span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp
+    rt ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = "script|style|title|noscript|template|iframe|svg"

@@ -48,7 +48,7 @@ class LanguageModels:
         Texts are coded whole, and a tie goes to the language first in the alphabet. A text that is
         null or has no letter is `und` with score 0, as is any text if no language was learned.
         """
-        unknown = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(f"struct<{_PREDICTION}>")
+        unknown = F.expr(f"CAST(('{UNDETERMINED}', 0, NULL) AS struct<{_PREDICTION}>)")
         if not self.trees:
             return unknown
         order, names = self.order, sorted(self.trees)
@@ -111,7 +111,8 @@ def code_lengths(texts: pa.Array, trees: list[ContextTree], order: int) -> np.nd
         coded = pa.array(strings).dictionary_encode()
         distinct = coded.dictionary.to_numpy()
         in_order, costs = distinct.argsort(), np.empty((len(distinct), len(trees)))
-        costs[in_order] = np.column_stack([_bits(tree, distinct[in_order], order) for tree in trees])
+        for column, tree in enumerate(trees):
+            costs[in_order, column] = _bits(tree, distinct[in_order], order)
         costs[distinct & 0xFF == _START] = 0
         first = np.searchsorted(starts, at, "right") - 1
         inside = starts[first : np.searchsorted(starts, at + len(strings))]

@@ -29,8 +29,8 @@ def train_block_labeller(
 
     Null pages are skipped. With no pages at all it learns from random layouts alone.
     """
-    small = pages.select(utf8("html")).where(F.octet_length("html") <= max_page_bytes)
-    return fit_block_labeller(bounded_sample(small.toDF("html"), max_pages).toArrow()[0].to_pylist())
+    small = pages.where(F.octet_length("html") <= max_page_bytes).select(utf8("html").alias("html"))
+    return fit_block_labeller(bounded_sample(small, max_pages).toArrow()["html"].to_pylist())
 
 
 def fit_block_labeller(sample: Sequence[bytes]) -> Weights:
@@ -54,9 +54,11 @@ def extract_main_text(pages: DataFrame, labeller: Weights) -> DataFrame:
 
     def main_text(htmls: pa.Array) -> pa.Array:
         portions = in_portions(each(htmls), len, _BYTES_AT_ONCE)
-        return pa.array((text for some in portions for text in main_texts(some, labeller)), pa.string())
+        texts = (text for some in portions for text in main_texts(some, labeller))
+        return pa.array(texts, pa.string())
 
-    return pages.select("page_id", "url", F.arrow_udf(main_text, "string")(utf8("html")).alias("text"))
+    text = F.arrow_udf(main_text, "string")(utf8("html"))
+    return pages.select("page_id", "url", text.alias("text"))
 
 
 def main_texts(htmls: Sequence[bytes], labeller: Weights) -> list[str]:

@@ -105,9 +105,10 @@ class RandomLayout:
         return self._box("article" if is_article else "comment", body)
 
     def _content(self) -> str:
-        kind = self.random.choices(["p", "h2", "li", "td", "blockquote", "div"], [20, 3, 1, 1, 1, 1])[0]
+        kind = self.random.choice(["p"] * 20 + ["h2"] * 3 + ["li", "td", "blockquote", "div"])
         if kind in ("li", "td"):
-            items = "".join(f"<{kind}>{_MARK}{self._prose(1, 15)}" for _ in range(self._about(2, 6)))
+            entries = (self._prose(1, 15) for _ in range(self._about(2, 6)))
+            items = "".join(f"<{kind}>{_MARK}{entry}" for entry in entries)
             return f"<ul>{items}</ul>" if kind == "li" else f"<table><tr>{items}</table>"
         is_short = kind == "h2" or self._chance(0.15)
         return f"<{kind}>{_MARK}{self._phrase(1, 8) if is_short else self._prose(10, 120)}</{kind}>"
@@ -116,7 +117,8 @@ class RandomLayout:
         title = f"<h1>{_MARK}{self._phrase(1, 12)}</h1>" * self._chance(0.85)
         insets = ["advert", "sidebar", "form", "notice", "menu"]
         body = "".join(
-            self._content() + self._some(insets, 0.02, telling=True) for _ in range(self._about(1, 20))
+            self._content() + self._some(insets, 0.02, telling=True)
+            for _ in range(self._about(1, 20))
         )
         if self._chance(0.3):
             body = self._box("main", body) if self._chance(0.6) else f"<section>{body}</section>"

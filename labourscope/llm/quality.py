@@ -122,7 +122,9 @@ def fit_preferences(pairs: DataFrame, max_pairs: int = MAX_PAIRS) -> QualityRank
     return QualityRanker(_fit_weights(better - worse))
 
 
-def fit_labels(documents: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS) -> QualityRanker:
+def fit_labels(
+    documents: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS
+) -> QualityRanker:
     """Learn that a document whose `quality` label is 1 is preferred to one whose label is 0.
 
     At most `max_pairs` pairs are drawn, from a sample of as many documents of each label. The cut
@@ -133,20 +135,18 @@ def fit_labels(documents: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAI
     nothing is learned, and every text with a word scores 0.5.
     """
     with scratch_folder(documents.sparkSession) as folder:
-        marks = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.avg("quality").alias("good"))
-        marks = lookup(store(marks.where("good IN (0, 1)"), folder))
+        marks = labels.groupBy("doc_id").agg(F.avg("quality").alias("good"))
+        marks = lookup(store(marks.where("doc_id IS NOT NULL AND good IN (0, 1)"), folder))
         # Measuring comes first so that, however many labels there are, no text is shuffled.
         measured = documents.select("doc_id", text_features(F.col("text")).alias("features"))
         labelled = store(measured.join(marks, "doc_id"), folder).where("features IS NOT NULL")
-        good, poor = (
-            bounded_sample(labelled.where(f"good = {label}"), max_pairs).select("features").toArrow()
-            for label in (1, 0)
-        )
+        samples = (bounded_sample(labelled.where(f"good = {mark}"), max_pairs) for mark in (1, 0))
+        good, poor = (_as_matrix(sample.toArrow()["features"]) for sample in samples)
         if not len(good) or not len(poor):
             return QualityRanker()
         n_pairs = min(max_pairs, 8 * max(len(good), len(poor)))
         rivals = np.random.default_rng(0).permutation(n_pairs) % len(poor)
-        differences = _as_matrix(good[0])[np.arange(n_pairs) % len(good)] - _as_matrix(poor[0])[rivals]
+        differences = good[np.arange(n_pairs) % len(good)] - poor[rivals]
         poor_share = 1 - labelled.agg(F.avg("good")).first()[0]
         return QualityRanker(_fit_weights(differences)).rejecting(poor_share, labelled)
 
@@ -156,7 +156,7 @@ def _as_matrix(measured: pa.ChunkedArray) -> np.ndarray:
 
 
 def _fit_weights(differences: np.ndarray) -> tuple[float, ...]:
-    """Minimise the logistic loss of winner-minus-loser features, with a ridge, by Newton's method."""
+    """Minimise the ridged logistic loss of winner-minus-loser features by Newton's method."""
     weights = np.zeros(N_FEATURES)
     for _ in range(100):
         upset = np.exp(-np.logaddexp(0, differences @ weights))

@@ -60,7 +60,9 @@ def training_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of up to 4096 tokens."""
     documents = DataFolder(spark, data_dir).stored("documents")
     return training_sequences(documents, tokenizer_dir).drop("ids")
@@ -89,9 +91,10 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by models that never saw the quarter marked `held_out`."""
     documents = DataFolder(spark, data_dir).stored("documents")
     models = train_language_models(documents.where(_fold(4) != 2))
-    return documents.select(
-        "doc_id", _fold(4).eqNullSafe(2).alias("held_out"), models.identify(F.col("text")).alias("best")
-    ).selectExpr("doc_id", "held_out", "best.lang AS lang_pred", "best.score", "best.bits")
+    held_out, best = _fold(4).eqNullSafe(2), models.identify(F.col("text"))
+    return documents.select("doc_id", held_out.alias("held_out"), best.alias("best")).selectExpr(
+        "doc_id", "held_out", "best.lang AS lang_pred", "best.score", "best.bits"
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +128,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether it reaches the pass mark."""
     documents = DataFolder(spark, data_dir).stored("documents")
     score = quality_ranker(documents, data_dir).score(F.col("text"))
-    scored = documents.select("doc_id", _fold(5).eqNullSafe(0).alias("held_out"), score.alias("score"))
+    held_out = _fold(5).eqNullSafe(0)
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.PASS_MARK).cast("int"))

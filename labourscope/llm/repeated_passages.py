@@ -79,7 +79,7 @@ def _repeated_spans(
     whole windows, so an anchor has only equal windows left.
     """
     places = _passages_to_sort(texts, window, grams[0], folder)
-    distinct = places.groupBy(F.col("anchor").alias("owner"), F.col("passage").alias("digest"), "data")
+    distinct = places.groupBy(F.expr("anchor AS owner"), F.expr("passage AS digest"), "data")
     passages = store(distinct.agg(F.sum("copies").alias("copies")), folder)
 
     def sorted_in_shards(rows: DataFrame) -> DataFrame:
@@ -172,7 +172,8 @@ def _cut_passages(window: int, batches: Batches) -> Batches:
 
     places = []
     for batch in batches:
-        for (owner, digest, data, copies), runs in zip(_texts_of(batch), tuple_lists(batch["runs"])):
+        marked = zip(_texts_of(batch), tuple_lists(batch["runs"]))
+        for (owner, digest, data, copies), runs in marked:
             for anchor, start, windows in runs:
                 for first in range(start, start + windows, window):
                     end = min(first + window, start + windows) + window - 1

@@ -134,6 +134,8 @@ def _recur(weights: Weights, inputs: np.ndarray) -> Iterator[tuple[np.ndarray, .
         yield hidden, cell, gates
 
 
-def _read_out(weights: Weights, inputs: np.ndarray, hidden: np.ndarray, mirror: tuple) -> np.ndarray:
+def _read_out(
+    weights: Weights, inputs: np.ndarray, hidden: np.ndarray, mirror: tuple
+) -> np.ndarray:
     votes = (hidden @ weights["output"][..., None])[..., 0]
     return votes[:, 0] + votes[:, 1][mirror] + inputs[:, 0] @ weights["direct"] + weights["offset"]

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 
 from labourscope.llm.components import unite
 from labourscope.llm.steps import bounded_sample
+from labourscope.llm.texts import in_portions
 
 SHARD_SIZE = 1 << 15
-# The top of the trees is fitted to so many fingerprints per shard, and never to more than the bound.
+# The top of the trees is fitted to so many fingerprints per shard, up to a bound.
 SAMPLE_PER_SHARD = 128
 MAX_SAMPLE = 1 << 21
 
@@ -32,6 +33,7 @@ _HALVES = (np.uint64(0x00000000FFFFFFFF), np.uint64(0xFFFFFFFF00000000))
 _VANTAGE_TRIALS = 8
 _LEAF_COMPARISONS = 1 << 17
 _LINKS_AT_ONCE = 1 << 20
+_ROUTED_AT_ONCE = 1 << 18
 
 # The vantage point, the bits that are measured, the boundary, and the search radius on those bits.
 type Split = tuple[np.uint64, np.uint64, int, int]
@@ -101,7 +103,8 @@ def _grow(
         return next(numbers)
     split = _choose_split(points, half, max_bits)
     inner = _past_boundary(points, split) <= 0
-    return split, *(_grow(points[side], half, max_bits, leaf_size, numbers) for side in (inner, ~inner))
+    sides = points[inner], points[~inner]
+    return split, *(_grow(side, half, max_bits, leaf_size, numbers) for side in sides)
 
 
 def _branches(
@@ -125,8 +128,8 @@ def _route(trees: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             for branch, (entering, living) in zip(tree[1:], _branches(points, resident, tree[0])):
                 yield from descend(branch, points[entering], living)
 
-    for batch in filter(len, batches):
-        points = _unsigned(batch["fingerprint"])
+    for some in in_portions(filter(len, batches), len, _ROUTED_AT_ONCE):
+        points = np.concatenate([_unsigned(batch["fingerprint"]) for batch in some])
         for half, tree in enumerate(trees.value):
             visits = descend(tree, points, np.ones(len(points), bool))
             shards, visitors, resident = map(np.concatenate, zip(*visits))

@@ -58,7 +58,8 @@ def top_inner_products(
 
     def meeting(parts: DataFrame, own: str, other: str, others: int) -> DataFrame:
         partners = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
-        return store(parts).select(F.col("part").alias(own), partners, F.struct("*").alias(f"{own}s"))
+        whole = F.struct("*").alias(f"{own}s")
+        return store(parts).select(F.col("part").alias(own), partners, whole)
 
     files = meeting(shards.applyInArrow(approximate, _FILE), "shard", "block", n_blocks)
     asked = meeting(blocks.applyInArrow(stack, _BLOCK), "block", "shard", n_shards)
@@ -188,7 +189,7 @@ def _refine(
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact products of each query with its own vectors, in Python's integers where they are huge."""
+    """Exact products of each query with its own vectors, in Python's integers if need be."""
     largest = np.abs(queries, dtype=float).max() * np.abs(vectors, dtype=float).max()
     if largest * queries.shape[1] < 2.0**62:
         return np.einsum("qd,qnd->qn", queries, vectors)

@@ -8,7 +8,7 @@ FOOTER, QUESTION = prose(500, 12), prose(501, 30)
 
 
 def write_folder(folder, rows) -> str:
-    ids, texts = (pa.array([row[at] for row in rows], kind) for at, kind in enumerate(["i8", "str"]))
+    ids, texts = pa.array([n for n, _ in rows], "i8"), pa.array([text for _, text in rows], "str")
     others = {name: pa.nulls(len(rows), pa.string()) for name in ["lang", "source", *CLASHING]}
     tables = {
         "documents": {"doc_id": ids, "text": texts, "n_chars": pa.nulls(len(rows), "i8")} | others,

@@ -32,8 +32,6 @@ _PERIOD_IN_NAME = "([0-9]{4})[^0-9]?([0-9]{2})"
 # Ways to write "does not attend school", besides the code 2.
 _NOT_ATTENDING = ("no", "0", "n", "ninguno")
 
-_LOGGED_FILES = 100
-
 
 @dataclass(frozen=True)
 class Role:
@@ -180,13 +178,7 @@ def city_measures(sums: DataFrame) -> DataFrame:
 
 
 def report_skipped_files(files: DataFrame, folder: str, table: str) -> None:
-    """List each file whose `status` is not ok in a table, and warn about them.
-
-    The log names the first hundred; the table has them all.
-    """
+    """List each file whose `status` is not ok in a table, and warn about every one."""
     skipped = write_table(files.where("status != 'ok'").select("path", "status"), folder, table)
-    first = skipped.orderBy("path").take(_LOGGED_FILES + 1)
-    for path, status in first[:_LOGGED_FILES]:
+    for path, status in skipped.hint("rebalance").toLocalIterator():
         log.warning("Skipped %s: %s", path, status)
-    if len(first) > _LOGGED_FILES:
-        log.warning("Skipped %d files in all; see %s/%s", skipped.count(), folder, table)

@@ -32,7 +32,7 @@ def sniff_files(files: DataFrame) -> DataFrame:
     small, large = csv_parts.by_size(files)
     heads = with_content(small)
     if large is not None:
-        heads = heads.unionByName(csv_parts.first_pieces(large).select(*heads.columns))
+        heads = heads.unionByName(csv_parts.with_first_lines(large).select(*heads.columns))
     lines = F.col("lines")
     return (
         with_computed(heads, lines=csv_text.first_lines(F.decode("content", LATIN_1)))

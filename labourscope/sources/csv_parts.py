@@ -5,8 +5,10 @@ whether it is inside them. So each *piece* of whole lines is scanned both ways.
 the pieces' answers, one small row each, tells which way is right and where *parts* can begin.
 """
 
+import io
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 from pyarrow import NativeFile
 from pyspark.sql import DataFrame
@@ -22,6 +24,8 @@ from labourscope.sources.workspace import checkpoint
 
 PIECE_BYTES = 16 << 20
 
+_EMPTY_LINES = (b"\n", b"\r\n")
+_FINDINGS = ("decoded", "header", "record_count", "widest", "ends_open")
 _FILE = "OVER (PARTITION BY path)"
 _IN_ORDER = "OVER (PARTITION BY path ORDER BY start)"
 
@@ -66,46 +70,49 @@ def _with_content(ranges: DataFrame, whole_lines: bool = False) -> DataFrame:
     return flat_map(spread, partial(_read_range, whole_lines), schema)
 
 
-def _pieces(files: DataFrame, starts: str) -> DataFrame:
-    ranges = files.withColumn("start", F.expr(starts))
-    ranges = ranges.withColumn("end", F.expr(f"least(start + {PIECE_BYTES}, size)"))
-    return _with_content(ranges, whole_lines=True)
+def _read_first_lines(file: dict) -> Iterator[dict]:
+    with io.BufferedReader(storage.open_file(file["location"])) as source:
+        # The very first line counts even if empty: only there can a byte order mark stand.
+        first = source.readline()
+        filled = (line for line in source if line not in _EMPTY_LINES)
+        more = csv_text.SNIFFED_LINES - (first not in _EMPTY_LINES)
+        yield {**file, "content": b"".join([first, *islice(filled, more)])}
 
 
-def first_pieces(files: DataFrame) -> DataFrame:
-    return _pieces(files, "0L")
+def with_first_lines(files: DataFrame) -> DataFrame:
+    """The files with as much `content` as sniffing needs, however long those lines are."""
+    return flat_map(files, _read_first_lines, StructType(files.schema.fields + CONTENT))
 
 
-def _quote_states(files: DataFrame, form: CsvFormat) -> DataFrame:
-    """Per piece: whether it ends inside quotes if it starts outside, and if it starts inside."""
+def _scanned_pieces(files: DataFrame, form: CsvFormat) -> DataFrame:
+    """Per piece: its `scan_records` if it starts outside quotes, and how it ends if inside."""
     content, separator = F.col("content"), F.col("separator")
-    heads = first_pieces(files).select(
+    heads = with_first_lines(files).select(
         *files.columns,
         form.separator_of(content).alias("separator"),
         form.mark_length(content).alias("mark_length"),
     )
-    pieces = _pieces(checkpoint(heads), f"explode(sequence(0L, size - 1, {PIECE_BYTES}L))")
-    # In Latin-1 a character is a byte, and quotes and separators are the same as in UTF-8.
-    text = F.decode(content, LATIN_1)
+    ranges = checkpoint(heads).withColumn(
+        "start", F.expr(f"explode(sequence(0L, size - 1, {PIECE_BYTES}L))")
+    )
+    ranges = ranges.withColumn("end", F.expr(f"least(start + {PIECE_BYTES}, size)"))
+    # In Latin-1 a character is a byte, and quotes and separators are the same as in UTF-8. A piece
+    # without a quote mark cannot close one, and need not be cut a second time.
+    text = F.when(F.contains(content, F.lit(b'"')), F.decode(content, LATIN_1)).otherwise("")
     pieces = with_computed(
-        pieces,
-        outside=csv_text.records_of(text, separator),
+        _with_content(ranges, whole_lines=True),
         inside=csv_text.records_of(F.concat(F.lit('"'), text), separator),
     )
 
-    def is_open(records: str, at: int):
-        record = F.try_element_at(records, F.lit(at))
+    def is_open(at: int):
+        record = F.try_element_at("inside", F.lit(at))
         return F.coalesce(csv_text.has_open_quote(record, separator), F.lit(False))
 
-    rest_of_record = F.expr("length(get(inside, 0)) - 1")
-    return pieces.withColumns(
-        {
-            "valid": form.text_of(content).isNotNull(),
-            "opens": is_open("outside", -1),
-            "stays_open": is_open("inside", -1),
-            "record_end": F.when(~is_open("inside", 1), F.col("start") + rest_of_record),
-        }
-    ).drop("content", "outside", "inside")
+    record_end = F.when(~is_open(1), F.expr("start + length(get(inside, 0)) - 1"))
+    pieces = pieces.withColumns({"stays_open": is_open(-1), "record_end": record_end})
+    return scan_records(pieces.drop("inside"), content, form).selectExpr(
+        "* EXCEPT (records)", "coalesce(ends_open, false) AS opens", "(start, end) AS piece"
+    )
 
 
 def _parts(files: DataFrame, form: CsvFormat) -> DataFrame:
@@ -114,8 +121,8 @@ def _parts(files: DataFrame, form: CsvFormat) -> DataFrame:
     swaps = f"count_if(opens AND NOT stays_open) {_IN_ORDER}"
     settled = f"last(IF(opens = stays_open, int(opens) + swaps, NULL), true) {_IN_ORDER}"
     return (
-        _quote_states(files, form)
-        .selectExpr("*", f"{swaps} AS swaps", f"bool_and(valid) {_FILE} AS all_valid")
+        _scanned_pieces(files, form)
+        .selectExpr("*", f"{swaps} AS swaps", f"bool_and(decoded) {_FILE} AS all_valid")
         .selectExpr("*", f"(coalesce({settled}, 0) + swaps) % 2 = 1 AS open_after")
         .selectExpr("*", f"max_by(open_after, start) {_FILE} AS never_closes")
         .withColumn("start", F.expr(f"IF(lag(open_after) {_IN_ORDER}, record_end, start)"))
@@ -124,13 +131,18 @@ def _parts(files: DataFrame, form: CsvFormat) -> DataFrame:
         .withColumn(
             "end", F.expr(f"coalesce(lead(start) {_IN_ORDER}, IF(never_closes, end, size))")
         )
-        .drop("valid", "opens", "stays_open", "record_end", "swaps", "open_after")
+        .drop("opens", "stays_open", "record_end", "swaps", "open_after")
     )
 
 
 def measured_parts(files: DataFrame, form: CsvFormat) -> DataFrame:
-    """One row per part, with the `records_before` it and what `scan` finds for its whole file."""
-    parts = _with_content(checkpoint(_parts(files, form)))
+    """One row per part, with the `records_before` it and what `scan` finds for its whole file.
+
+    A part is its piece unless a quoted line break lies at one of its ends; only then is it read.
+    """
+    parts = checkpoint(_parts(files, form))
+    shifted = _with_content(parts.where("piece != (start, end)").drop(*_FINDINGS))
+    rescanned = scan_records(shifted, F.col("content"), form).drop("records")
     for_the_file = {
         "decoded": "all_valid",
         "ends_open": "never_closes",
@@ -140,8 +152,9 @@ def measured_parts(files: DataFrame, form: CsvFormat) -> DataFrame:
         "records_before": f"sum(record_count) {_IN_ORDER} - record_count",
     }
     return checkpoint(
-        scan_records(parts, F.col("content"), form)
-        .drop("records")
+        parts.where("piece = (start, end)")
+        .unionByName(rescanned)
+        .drop("piece")
         .withColumns({name: F.expr(sql) for name, sql in for_the_file.items()})
     )
 

@@ -16,6 +16,8 @@ from labourscope.sources.workspace import checkpoint, run_together, write_table
 log = logging.getLogger(__name__)
 
 STAGED_DATASETS = (PERSONS, DWELLINGS)
+# Whether common file systems would take the name.
+WRITABLE = "octet_length(staged_name) <= 255 AND NOT contains(staged_name, chr(0))"
 
 
 def with_release_folder(files: DataFrame) -> DataFrame:
@@ -89,9 +91,9 @@ def taken_names(spark: SparkSession, inbox_dir: str, handled: Sequence[DataFrame
 
 
 def with_verdict(best: DataFrame, taken: DataFrame) -> DataFrame:
-    """Add whether each winner is to be `staged`, which it is unless its name is taken."""
+    """Add whether each winner is to be `staged`, as it is if its name is free and writable."""
     joined = best.join(taken, F.expr("concat(dataset, '/', staged_name) = taken"), "left")
-    return joined.withColumn("staged", F.isnull("taken")).drop("taken")
+    return joined.withColumn("staged", F.expr(f"taken IS NULL AND {WRITABLE}")).drop("taken")
 
 
 def invalid_archives(contents: DataFrame) -> DataFrame:
@@ -105,6 +107,18 @@ def report_invalid_archives(contents: DataFrame, folder: str | None) -> None:
         log.warning("Skipped %d invalid archives or members; see table invalid_archives", count)
 
 
+def warn_of_unwritable(best: DataFrame) -> None:
+    unwritable = best.where(f"NOT ({WRITABLE})").select("path", "staged_name")
+    for path, name in unwritable.toLocalIterator():
+        log.warning("Did not stage %r from %s: no file can have that name", name, path)
+
+
+def _report_unwritable(best: DataFrame, folder: str) -> None:
+    unwritable = best.where(f"NOT ({WRITABLE})")
+    if unwritable.count():
+        warn_of_unwritable(write_table(unwritable, folder, "unstaged_files"))
+
+
 def stage(
     release: DataFrame,
     inbox_dir: str,
@@ -115,17 +129,19 @@ def stage(
     """Copy new CSVs from the release tree into the inbox, and return one row for each.
 
     A name that the inbox or one of the `handled` trees already holds is left alone, so a second run
-    stages nothing, and a run after a crash stages the rest.
+    stages nothing, and a run after a crash stages the rest. A file whose name cannot be written is
+    logged and listed in table `unstaged_files`, and the others go on.
     """
     spark = release.sparkSession
     contents = checkpoint(delivered(release))
     best = winners(candidates(contents, datasets))
-    decided = with_verdict(best, taken_names(spark, inbox_dir, handled))
-    staged = checkpoint(decided.where("staged").drop("staged"))
+    decided = checkpoint(with_verdict(best, taken_names(spark, inbox_dir, handled)))
+    staged = decided.where("staged").drop("staged")
     run_together(
         spark,
         [
             lambda: report_invalid_archives(contents, report_dir),
+            lambda: _report_unwritable(decided, report_dir),
             lambda: copy_contents(release, staged, inbox_dir),
         ],
     )

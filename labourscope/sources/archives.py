@@ -2,16 +2,18 @@
 
 Members are hashed and copied as streams, so only their names, sizes and digests enter a shuffle. A
 large archive in a folder is opened by several tasks, each of which takes a *share* of its members.
+A large archive inside it is first set down on shared storage, and then shared out in the same way.
 """
 
 import hashlib
-import io
 import lzma
 import struct
+import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
@@ -22,15 +24,24 @@ from labourscope.functions.text import base_name
 from labourscope.schemas import BIGINT, STRING, fields
 from labourscope.sources import storage
 from labourscope.sources.trees import dealt_out, flat_map, for_each_file, is_packed, open_entry
+from labourscope.sources.workspace import scratch_folder, write_table
 
 SHARE_BYTES = 64 << 20
 
+# A row with a `location` is a nested archive that was set down there and is still to be opened.
 _MEMBER_SCHEMA = StructType(
     fields(STRING, "path")
     + fields(ArrayType(STRING), "entries")
     + fields(BIGINT, "size")
-    + fields(STRING, "sha256")
+    + fields(STRING, "sha256 location")
+    + fields(ArrayType(STRING), "ancestors")
 )
+_ORDER_SCHEMA = StructType(
+    fields(STRING, "location target")
+    + fields(BIGINT, "size")
+    + fields(ArrayType(STRING), "entries")
+)
+_SHARES = "size DIV {} + 1"
 
 # What `zipfile` raises for cut, false, encrypted or damaged data. `OSError` is left out on purpose:
 # trouble with the storage must fail the task, so that Spark tries again.
@@ -46,14 +57,29 @@ def list_contents(files: DataFrame) -> DataFrame:
     `entries` holds the entry names from the outermost archive inwards, and `name` the base name of
     the last. What cannot be opened or unpacked has a null `size` and `sha256`.
     """
+    outermost = [f"CAST(array() AS array<string>) AS {name}" for name in ("entries", "ancestors")]
     if is_packed(files):
-        work = files.selectExpr("path", "content", "0 AS share", "1 AS shares")
+        work = files.selectExpr("path", "content", *outermost, "0 AS share", "1 AS shares")
+        members = flat_map(work, partial(_contents, None), _MEMBER_SCHEMA)
     else:
-        work = _with_shares(files).selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-        work = dealt_out(work, "size DIV shares")
-    members = flat_map(work, _contents, _MEMBER_SCHEMA)
+        members = _list_in_shares(files.selectExpr("path", "location", "size", *outermost))
     innermost = F.coalesce(F.try_element_at("entries", F.lit(-1)), "path")
-    return members.withColumn("name", base_name(innermost))
+    return members.drop("location", "ancestors").withColumn("name", base_name(innermost))
+
+
+def _list_in_shares(archives: DataFrame) -> DataFrame:
+    spark, levels = archives.sparkSession, []
+    shares = f"IF(endswith(path, '.zip'), {_SHARES.format(SHARE_BYTES)}, 1) AS shares"
+    with scratch_folder(spark) as scratch_dir:
+        expand = partial(_contents, storage.qualified(spark, scratch_dir))
+        while not levels or not archives.isEmpty():
+            work = archives.selectExpr("*", shares)
+            work = work.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+            found = flat_map(dealt_out(work, "size DIV shares"), expand, _MEMBER_SCHEMA)
+            found = write_table(found, None, "members")
+            levels.append(found.where("location IS NULL"))
+            archives = found.where("location IS NOT NULL")
+    return reduce(DataFrame.union, levels)
 
 
 def copy_contents(files: DataFrame, wanted: DataFrame, folder: str) -> None:
@@ -61,29 +87,32 @@ def copy_contents(files: DataFrame, wanted: DataFrame, folder: str) -> None:
 
     A member's own path never decides where it is written.
     """
-    wanted = wanted.selectExpr("path", "struct(entries, dataset, staged_name) AS wish")
-    orders = F.collect_list("wish").alias("orders")
+    spark = files.sparkSession
+    target = F.concat_ws("/", F.lit(storage.qualified(spark, folder)), "dataset", "staged_name")
+    wanted = wanted.select("path", "entries", target.alias("target"))
+    orders = F.collect_list(F.struct("entries", "target")).alias("orders")
     if is_packed(files):
         work = files.select("path", "content").join(wanted.groupBy("path").agg(orders), "path")
-    else:
-        share = F.expr("pmod(hash(get(wish.entries, 0)), shares) AS share")
-        work = _with_shares(files).join(wanted, "path")
-        work = work.groupBy("location", "size", "shares", share).agg(orders)
-        work = dealt_out(work, "size DIV shares")
-    for_each_file(work, partial(_copy, storage.qualified(files.sparkSession, folder)))
-
-
-def _with_shares(files: DataFrame) -> DataFrame:
-    shares = f"IF(endswith(path, '.zip'), size DIV {SHARE_BYTES} + 1, 1) AS shares"
-    return files.selectExpr("path", "location", "size", shares)
-
-
-def _contents(file: dict) -> Iterator[dict]:
+        for_each_file(work, lambda file: list(_copy(None, file)))
+        return
+    share = F.expr(f"pmod(hash(get(entries, 0)), {_SHARES.format(SHARE_BYTES)}) AS share")
+    wanted = files.select("path", "location", "size").join(wanted, "path")
+    with scratch_folder(spark) as scratch_dir:
+        copy = partial(_copy, storage.qualified(spark, scratch_dir))
+        while True:
+            work = wanted.groupBy("location", "size", share).agg(orders)
+            left = flat_map(dealt_out(work, f"least(size, {SHARE_BYTES})"), copy, _ORDER_SCHEMA)
+            wanted = write_table(left, scratch_dir, uuid.uuid4().hex)
+            if wanted.isEmpty():
+                return
+
+
+def _contents(scratch_dir: str | None, file: dict) -> Iterator[dict]:
     with open_entry(file) as source:
-        share = slice(file["share"], None, file["shares"])
-        found = _walk(source, share) if file["path"].endswith(".zip") else [([], _digest(source))]
-        for entries, digest in found:
-            yield {"path": file["path"], "entries": entries, **digest}
+        is_archive = file["path"].endswith(".zip")
+        found = _walk(source, file, scratch_dir) if is_archive else [([], _digest(source))]
+        for entries, description in found:
+            yield {"path": file["path"], "entries": entries, **description}
 
 
 def _digest(source: BinaryIO) -> dict:
@@ -94,22 +123,32 @@ def _digest(source: BinaryIO) -> dict:
     return {"size": size, "sha256": digest.hexdigest()}
 
 
-def _walk(source: BinaryIO, share: slice) -> Iterator[tuple[list[str], dict]]:
+def _walk(source: BinaryIO, file: dict, scratch_dir: str | None) -> Iterator[tuple[list, dict]]:
     """Entry names and digest of every member, depth first; an empty digest where one is damaged."""
     try:
-        pending = _members(zipfile.ZipFile(source), [], frozenset())[share]
+        pending = _members(zipfile.ZipFile(source), file["entries"], file["ancestors"])
     except _DAMAGE:
-        if share.start == 0:
-            yield [], {}
+        if file["share"] == 0:
+            yield file["entries"], {}
         return
+    pending = pending[file["share"] :: file["shares"]]
     while pending:
         archive, entries, ancestors = pending.pop()
         try:
-            with archive.open(entries[-1]) as member:
-                if entries[-1].lower().endswith(".zip"):
-                    pending += _nested_members(member.read(), entries, ancestors)
-                else:
+            if not entries[-1].lower().endswith(".zip"):
+                with archive.open(entries[-1]) as member:
                     yield entries, _digest(member)
+                continue
+            nested = _unpacked(archive, entries[-1], scratch_dir)
+            with open_entry(nested) as whole:
+                digest = _digest(whole)["sha256"]
+            if digest in ancestors:
+                raise zipfile.BadZipFile("The archive contains itself")
+            if "location" in nested:
+                yield entries, {**nested, "ancestors": [*ancestors, digest]}
+            else:
+                inner = zipfile.ZipFile(open_entry(nested))
+                pending += _members(inner, entries, [*ancestors, digest])
         except _DAMAGE:
             yield entries, {}
         except OSError:
@@ -119,36 +158,38 @@ def _walk(source: BinaryIO, share: slice) -> Iterator[tuple[list[str], dict]]:
             yield entries, {}
 
 
-def _members(archive: zipfile.ZipFile, entries: list[str], ancestors: frozenset) -> list[tuple]:
+def _members(archive: zipfile.ZipFile, entries: list[str], ancestors: list[str]) -> list[tuple]:
     """Each file name once: `ZipFile.open` takes the last entry of a repeated name."""
     names = dict.fromkeys(name for name in archive.namelist() if not name.endswith("/"))
     return [(archive, [*entries, name], ancestors) for name in names]
 
 
-def _nested_members(content: bytes, entries: list[str], ancestors: frozenset) -> list[tuple]:
-    if content in ancestors:
-        raise zipfile.BadZipFile("The archive contains itself")
-    return _members(zipfile.ZipFile(io.BytesIO(content)), entries, ancestors | {content})
+def _unpacked(archive: zipfile.ZipFile, name: str, scratch_dir: str | None) -> dict:
+    """A member as a row of a tree: in memory, or if it is large streamed to the scratch folder."""
+    size = archive.getinfo(name).file_size
+    if scratch_dir is None or size <= SHARE_BYTES:
+        return {"content": archive.read(name)}
+    location = f"{scratch_dir}/{uuid.uuid4().hex}.zip"
+    with archive.open(name) as member:
+        storage.publish(member, location)
+    return {"location": location, "size": size}
 
 
-def _copy(root: str, file: dict) -> None:
-    with open_entry(file) as source:
-        holder, archive = None, None
-        for order in sorted(file["orders"], key=lambda order: order["entries"][:-1]):
-            target = f"{root}/{order['dataset']}/{order['staged_name']}"
-            if not order["entries"]:
-                source.seek(0)
-                storage.publish(source, target)
-                continue
-            *nesting, name = order["entries"]
-            if nesting != holder:
-                holder, archive = nesting, _open_nested(source, nesting)
-            with archive.open(name) as member:
-                storage.publish(member, target)
-
-
-def _open_nested(source: BinaryIO, nesting: Sequence[str]) -> zipfile.ZipFile:
-    archive = zipfile.ZipFile(source)
-    for name in nesting:
-        archive = zipfile.ZipFile(io.BytesIO(archive.read(name)))
-    return archive
+def _copy(scratch_dir: str | None, file: dict) -> Iterator[dict]:
+    """Carry out the file's `orders`, and yield those that lead into a large nested archive."""
+    pending = [file]
+    while pending:
+        file = pending.pop()
+        with open_entry(file) as source:
+            orders = sorted(file["orders"], key=lambda order: order["entries"])
+            archive = zipfile.ZipFile(source) if orders[0]["entries"] else None
+            for outer, group in groupby(orders, lambda order: order["entries"][:1]):
+                inner = [{**order, "entries": order["entries"][1:]} for order in group]
+                if not inner[0]["entries"]:
+                    for order in inner:
+                        source.seek(0)
+                        storage.publish(archive.open(*outer) if outer else source, order["target"])
+                elif "location" in (nested := _unpacked(archive, *outer, scratch_dir)):
+                    yield from (nested | order for order in inner)
+                else:
+                    pending.append(nested | {"orders": inner})

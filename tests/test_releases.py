@@ -155,3 +155,27 @@ def test_file_names_decide_the_dataset(spark):
         staging.is_dwelling_file(F.col("name")),
     )
     assert [tuple(row) for row in tested.collect()] == cases
+
+
+def test_a_large_nested_archive_is_shared_out_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "SHARE_BYTES", 300)
+    members = {f"viv_{no}.csv": b"periodo\n%d" % no for no in range(30)}
+    inner = builders.zipped(("b.ZIP", builders.zipped(*members.items())), ("false.zip", "x" * 999))
+    release = {"2021/Enero/all.zip": builders.zipped(("a.zip", inner))}
+    tree = list_folder(spark, builders.write_folder(tmp_path / "release", release))
+    staged = staging.stage(tree, str(tmp_path / "inbox"), str(tmp_path))
+    assert {row.member for row in staged.collect()} == {f"a.zip!b.ZIP!{name}" for name in members}
+    expected = {f"vivienda/2021_Enero_{name}": content for name, content in members.items()}
+    assert files_under(tmp_path / "inbox") == expected
+    invalid = spark.read.parquet(str(tmp_path / "invalid_archives"))
+    assert [row.member for row in invalid.collect()] == ["a.zip!false.zip"]
+
+
+def test_a_name_that_cannot_be_written_is_reported_and_the_rest_staged(spark, tmp_path, caplog):
+    long_name = "viv" + "x" * 245 + ".csv"
+    release = {"2021/Enero/a.zip": builders.zipped((long_name, "a"), ("viv.csv", "b"))}
+    tree = list_folder(spark, builders.write_folder(tmp_path / "release", release))
+    assert staging.stage(tree, str(tmp_path / "inbox"), str(tmp_path)).count() == 1
+    assert files_under(tmp_path / "inbox") == {"vivienda/2021_Enero_viv.csv": b"b"}
+    assert spark.read.parquet(str(tmp_path / "unstaged_files")).first().member == long_name
+    assert long_name in caplog.text

@@ -1,30 +1,35 @@
 """Tables laid out so that one period can be read without the others.
 
-Folders are named by `anio` and `periodo_num`. `periodo` itself stays a column, because a folder
+Each exact `periodo` text has a folder of its own. The text also stays a column, because a folder
 name cannot hold every text: an empty one would come back as null and a long one fail the write.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourscope.operators.keys import PERIOD, period_columns, with_period
 from labourscope.sources.tables import Table
 
+FOLDER = "period_folder"
+
+
+def _folder_of(label: Column) -> Column:
+    """Six digits, or else a hash of the label. A letter before them keeps the name a text."""
+    is_plain = label.rlike(r"\A[0-9]{6}\z")
+    return F.concat_ws("", F.lit("p"), F.when(is_plain, label).otherwise(F.sha2(label, 224)))
+
 
 def write_by_period(rows: DataFrame, location: str) -> DataFrame:
     """Store all rows by period, sorted by place, and read them back.
 
     Rebalancing splits a large period over many files, and gives a small one a single file.
     """
-    laid_out = with_period(rows)
-    table = Table(rows.sparkSession, location, laid_out.schema, PERIOD, ["periodo", "ciudad"])
-    table.overwrite(laid_out.hint("rebalance", *PERIOD))
+    laid_out = rows.withColumn(FOLDER, _folder_of(F.col("periodo")))
+    table = Table(rows.sparkSession, location, laid_out.schema, [FOLDER], ["ciudad"])
+    folders = {(name,) for name in table.values()}
+    table.rewrite(folders, laid_out.hint("rebalance", FOLDER))
     return table.read()
 
 
 def read_period(spark: SparkSession, location: str, periodo: str) -> DataFrame:
-    """The rows with exactly this `periodo`, read from the one folder that can hold them."""
-    rows = spark.read.parquet(location).where(F.col("periodo") == periodo)
-    for name, value in period_columns(F.lit(periodo)).items():
-        rows = rows.where(value.eqNullSafe(F.col(name)))
-    return rows
+    """The rows with exactly this `periodo`, which are all that their folder holds."""
+    return spark.read.parquet(location).where(F.col(FOLDER) == _folder_of(F.lit(periodo)))

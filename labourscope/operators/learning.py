@@ -27,8 +27,6 @@ log = logging.getLogger(__name__)
 TRAIN = "role = 'train'"
 TEST = "role = 'test'"
 
-# K-means draws its first centres partition by partition, so their number must not vary.
-_CLUSTERING_PARTITIONS = 2
 # One start can end in a poor local optimum.
 _CLUSTERING_STARTS = 3
 
@@ -108,10 +106,14 @@ def report_quality(quality: DataFrame, folder: str | None, table: str) -> None:
 
 
 def with_segments(
-    rows: DataFrame, key: str, profile: Sequence[str], segments: int, seed: int
+    rows: DataFrame, key: str, profile: Sequence[str], segments: int, seed: int, partitions: int
 ) -> DataFrame:
-    """Add the k-means `segment` of each row's profile; the same rows always get the same ones."""
-    in_order = rows.repartition(_CLUSTERING_PARTITIONS, key).sortWithinPartitions(key)
+    """Add the k-means `segment` of each row's profile.
+
+    K-means draws its first centres partition by partition. So the same rows get the same segments
+    on any cluster, as long as the seed and the number of `partitions` are the same.
+    """
+    in_order = rows.repartition(partitions, key).sortWithinPartitions(key)
     points = checkpoint(in_order.withColumn("features", array_to_vector(F.array(*profile))))
     # Spark's k-means fails unless it starts with `k` different centres; each step adds some.
     k = min(segments, points.select(*profile).distinct().count())

@@ -1,31 +1,42 @@
-"""Loading inbox files into the warehouse exactly once: prepare, store, then mark as done."""
+"""Loading each version of an inbox file exactly once: prepare, store, then mark as done."""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from labourscope.functions.text import base_name
 from labourscope.functions.weighted import named
+from labourscope.operators.keys import PERIOD, with_period
+from labourscope.operators.redelivery import find_outdated, remove_outdated
 from labourscope.operators.typed_rows import ACCEPTED, REJECTED, typed_rows, waiting_files
-from labourscope.operators.warehouse import Warehouse
-from labourscope.schemas import DATASETS, Dataset
+from labourscope.operators.warehouse import IMPORT_LOAD, Warehouse
+from labourscope.schemas import DATASETS, DICTIONARY, PERSONS, PROVENANCE, Dataset
 from labourscope.sources.csv_files import WRITE_OPTIONS
-from labourscope.sources.trees import write_tree
+from labourscope.sources.loaded_tables import fill_sentinels
+from labourscope.sources.tables import Partition
+from labourscope.sources.trees import FILE_VERSION, copy_files, write_tree
 from labourscope.sources.workspace import run_together, write_table
 
 log = logging.getLogger(__name__)
 
 LEDGER_COLUMNS = ("path", "dataset", "outcome", "rows_read", "accepted", "rejected")
-# What tells one version of a file from another without reading it.
-FILE_VERSION = ("path", "size", "modified_at")
 
 REJECTS_PER_PART = 10_000
 
+_COUNTS = {
+    "rows_read": "count(row_no)",
+    "accepted": f"count_if({ACCEPTED})",
+    "rejected": f"count_if({REJECTED})",
+}
+_OUTCOME = "IF(status != 'ok', 'failed', IF(rejected > 0, 'partial', 'loaded'))"
+_DELIVERY = (*FILE_VERSION, "dataset", "source_file", "loaded_at", "status")
+_PERIODS = "collect_set(IF(accepted > 0, coalesce(100 * anio + periodo_num, -1), NULL))"
+
 
 class LoadStopped(Exception):
     """A strict load met a bad row. The files before it are loaded; it and the rest still wait."""
@@ -38,34 +49,63 @@ class LoadStopped(Exception):
 
 @dataclass(frozen=True)
 class Load:
-    """The `typed_rows` of the files that one load handles."""
+    """The `files` that one load handles, their `typed_rows`, and `counts` per file and period."""
 
     dataset: Dataset
     load_id: int
+    files: DataFrame
     rows: DataFrame
+    counts: DataFrame
+    periods: set[Partition]
+    rejected: int
+    failed_files: int
 
-    def accepted(self) -> DataFrame:
-        return self.rows.where(ACCEPTED).withColumn("source_file", base_name("path"))
 
+def pending_files(warehouse: Warehouse, inbox: DataFrame, *datasets: Dataset) -> DataFrame:
+    """The waiting files that are new, or `redelivered` with another size or arrival time."""
+    files = waiting_files(inbox, *datasets)
+    if not warehouse.ledger.exists():
+        return files.withColumn("redelivered", F.lit(False))
+    known = warehouse.files().selectExpr("path", "(size, modified_at) AS loaded_version")
+    return (
+        files.join(known, "path", "left")
+        .where("NOT loaded_version <=> (size, modified_at)")
+        .selectExpr("* EXCEPT (loaded_version)", "loaded_version IS NOT NULL AS redelivered")
+    )
 
-def prepare(
-    warehouse: Warehouse,
-    inbox: DataFrame,
-    dataset: Dataset,
-    scratch_dir: str,
-    done_by: Sequence[str] = ("path",),
-) -> Load | None:
-    """Parse the files that the ledger lacks into a scratch table; None if nothing is to do."""
-    files = waiting_files(inbox, dataset)
-    if warehouse.ledger.exists(dataset.folder):
-        done = warehouse.ledger.read().where(F.col("dataset") == dataset.folder)
-        files = files.join(done, list(done_by), "left_anti")
-    load_id = warehouse.next_load(dataset)
-    if files.isEmpty() and not warehouse.table_of(dataset).exists(load_id):
-        return None
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """The rows with the period of their partition. Dictionary rows have no period or weight."""
+    if "periodo" in rows.columns:
+        return with_period(rows)
+    no_period = (f"int(NULL) AS {name}" for name in PERIOD)
+    return rows.selectExpr("*", *no_period, "double(NULL) AS fexp")
+
+
+def _written_counts(
+    counts: DataFrame, scratch_dir: str, dataset: Dataset, **totals: str
+) -> tuple[DataFrame, set[Partition], dict]:
+    """Store counts per file and period, learning their periods and some totals on the way."""
+    seen = Observation()
+    observed = counts.observe(seen, *named(periods=_PERIODS, **totals))
+    written = write_table(observed, scratch_dir, f"{dataset.table}_counts")
+    found = seen.get
+    periods = {divmod(n, 100) if n >= 0 else (None, None) for n in found.get("periods", ())}
+    return written, periods, {name: found.get(name) or 0 for name in totals}
+
+
+def prepare(warehouse: Warehouse, files: DataFrame, dataset: Dataset, scratch_dir: str) -> Load:
+    """Parse a dataset's pending files into a scratch table, with the columns its table has now."""
+    dataset = warehouse.target(dataset)
     now = F.expr(f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'")
-    rows = typed_rows(files, dataset).withColumn("loaded_at", now)
-    return Load(dataset, load_id, write_table(rows, scratch_dir, dataset.table))
+    origin = {"loaded_at": now, "source_file": base_name("path")}
+    rows = write_table(typed_rows(files.drop("redelivered"), dataset), scratch_dir, dataset.table)
+    rows = _placed(rows.withColumns(origin))
+    sums = named(**_COUNTS, weight=f"sum(IF({ACCEPTED}, fexp, NULL))")
+    totals = {"rejected": "sum(rejected)", "failed_files": "count_if(status != 'ok')"}
+    counts = rows.groupBy(*_DELIVERY, *PERIOD).agg(*sums)
+    counts, periods, totals = _written_counts(counts, scratch_dir, dataset, **totals)
+    return Load(dataset, warehouse.next_load(dataset), files, rows, counts, periods, **totals)
 
 
 def write_rejects(rows: DataFrame, dataset: Dataset, folder: str) -> None:
@@ -75,7 +115,7 @@ def write_rejects(rows: DataFrame, dataset: Dataset, folder: str) -> None:
     the same parts again. A partitioned write would have to commit millions of folders one by one.
     """
     columns = [*dataset.schema.names, "row_no", "bad_columns", "overflow_columns"]
-    line = F.to_csv(F.expr(f"struct({', '.join(columns)})"), {"sep": ";", **WRITE_OPTIONS})
+    line = F.to_csv(F.expr(f"struct(`{'`, `'.join(columns)}`)"), {"sep": ";", **WRITE_OPTIONS})
     version = f"left(sha2(concat_ws('/', {', '.join(FILE_VERSION)}), 256), 8)"
     part = f"""format_string('%s/rejected-%s-%06d.csv',
         substring_index(path, '/', -1), {version}, row_no DIV {REJECTS_PER_PART})"""
@@ -89,47 +129,99 @@ def write_rejects(rows: DataFrame, dataset: Dataset, folder: str) -> None:
     write_tree(parts, folder)
 
 
-def store(warehouse: Warehouse, load: Load) -> None:
-    """Write a load's rows, rejects and indicators. Repeating this changes nothing."""
-    run_together(
-        warehouse.spark,
-        [
-            partial(warehouse.store, load.dataset, load.accepted(), load.load_id),
-            partial(write_rejects, load.rows, load.dataset, warehouse.rejects_folder(load.dataset)),
-        ],
-    )
+def _store_rows(
+    warehouse: Warehouse,
+    dataset: Dataset,
+    load_id: int,
+    rows: DataFrame,
+    counts: DataFrame,
+    periods: set[Partition],
+    replaced_loads: range = range(0),
+) -> None:
+    """Make these the rows of one load, and bring the indicators that they touch up to date."""
+    outdated, affected = None, set()
+    if replaced_loads and warehouse.contents.exists(dataset.folder):
+        names = counts.where("status = 'ok'").select("source_file").distinct()
+        outdated = find_outdated(warehouse, dataset, names, replaced_loads)
+        affected = outdated.affected
+    left_over = warehouse.begin(dataset, load_id, affected | {(load_id, *one) for one in periods})
+    recounted = {partition[1:] for partition in affected | left_over}
 
+    table = warehouse.table_of(dataset)
+    stored = rows.hint("rebalance", *table.partition_by[1:])
+    if warehouse.sentinels:
+        stored = fill_sentinels(stored, dataset)
+    contents = counts.where("accepted > 0")
+    writes = [
+        partial(table.overwrite, stored, load_id),
+        partial(warehouse.contents.overwrite, contents, dataset.folder, load_id),
+    ]
+    if affected:
+        writes.append(partial(remove_outdated, warehouse, dataset, outdated))
+    afterwards = [warehouse.rename_parishes] if dataset.table == DICTIONARY.table else []
+    if dataset.table == PERSONS.table:
+        refresh = partial(warehouse.refresh_indicators, rows, periods, recounted)
+        (afterwards if recounted else writes).append(refresh)
+    run_together(warehouse.spark, writes)
+    run_together(warehouse.spark, afterwards)
 
-def summarize_files(rows: DataFrame, *file_columns: str) -> DataFrame:
-    """Per file of the typed rows: the records read, accepted and rejected, and the `outcome`."""
-    counts = named(
-        rows_read="count(row_no)",
-        accepted=f"count_if({ACCEPTED})",
-        rejected=f"count_if({REJECTED})",
-    )
-    outcome = "IF(status != 'ok', 'failed', IF(rejected > 0, 'partial', 'loaded'))"
-    return rows.groupBy(*file_columns, "status").agg(*counts).withColumn("outcome", F.expr(outcome))
+
+def store(warehouse: Warehouse, load: Load, replaced_loads: range = range(0)) -> None:
+    """Write a load's rows, rejects and indicators. Repeating this changes nothing.
+
+    Each readable file takes the place of the rows that bear its name in the `replaced_loads`.
+    """
+    dataset, accepted = load.dataset, load.rows.where(ACCEPTED)
+    described = load.load_id, accepted, load.counts, load.periods
+    writes = [partial(_store_rows, warehouse, dataset, *described, replaced_loads)]
+    if load.rejected:
+        writes.append(partial(write_rejects, load.rows, dataset, warehouse.rejects_folder(dataset)))
+    run_together(warehouse.spark, writes)
 
 
 def mark_done(warehouse: Warehouse, load: Load) -> None:
     """Enter the load's files in the ledger. One folder is renamed, so all appear or none."""
-    entries = summarize_files(load.rows, *FILE_VERSION, "dataset", "loaded_at")
-    warehouse.ledger.overwrite_partitions(entries.withColumn("load_id", F.lit(load.load_id)))
+    entries = load.counts.groupBy(*_DELIVERY).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    warehouse.ledger.overwrite_partitions(
+        entries.selectExpr("*", f"{_OUTCOME} AS outcome", f"{load.load_id} AS load_id")
+    )
+    if load.failed_files:
+        failed = load.counts.where("status != 'ok'").select("path", "status")
+        for path, status in failed.toLocalIterator():
+            log.warning("Could not load %s: %s", path, status)
     log.info("Finished load %d of %s", load.load_id, load.dataset.table)
 
 
-def _finish(warehouse: Warehouse, load: Load, stop_on_error: bool) -> None:
-    stop = None
-    if stop_on_error:
-        stop = load.rows.where(REJECTED).agg(F.min(F.struct("path", "row_no"))).first()[0]
-    if stop:
-        stop_file = load.rows.where(F.col("path") == stop.path)
-        write_rejects(stop_file, load.dataset, warehouse.rejects_folder(load.dataset))
-        load = replace(load, rows=load.rows.where(F.col("path") < stop.path))
-    store(warehouse, load)
-    mark_done(warehouse, load)
-    if stop:
-        raise LoadStopped(stop.path, stop.row_no)
+def import_table(warehouse: Warehouse, dataset: Dataset, rows: DataFrame) -> None:
+    """Take over rows that were loaded elsewhere. Once that has finished it is not repeated."""
+    with warehouse.changing() as scratch_dir:
+        step, dataset, given = f"{dataset.table}_import", warehouse.target(dataset), rows.columns
+        if warehouse.progress(step):
+            return
+        conformed = rows.selectExpr(
+            *(
+                f"CAST({f'`{field.name}`' if field.name in given else 'NULL'} "
+                f"AS {field.dataType.simpleString()}) AS `{field.name}`"
+                for field in dataset.schema.fields + PROVENANCE
+            )
+        )
+        placed = _placed(conformed)
+        per_file = placed.groupBy("source_file", *PERIOD)
+        counts, periods, _ = _written_counts(
+            per_file.agg(*named(accepted="count(*)", weight="sum(fexp)")), scratch_dir, dataset
+        )
+        _store_rows(warehouse, dataset, IMPORT_LOAD, placed, counts, periods)
+        warehouse.note_progress(step, finished=True)
+
+
+def _first_reject(warehouse: Warehouse, files: DataFrame, dataset: Dataset) -> LoadStopped | None:
+    """Find where a strict load must stop, writing nothing but that file's rejects."""
+    dataset = warehouse.target(dataset)
+    rejects = typed_rows(files, dataset).where(REJECTED)
+    if stop := rejects.agg(F.min(F.struct("path", "row_no"))).first()[0]:
+        stop_file = typed_rows(files.where(F.col("path") == stop.path), dataset)
+        write_rejects(stop_file, dataset, warehouse.rejects_folder(dataset))
+    return stop and LoadStopped(*stop)
 
 
 def ingest(
@@ -137,13 +229,36 @@ def ingest(
     inbox: DataFrame,
     datasets: Sequence[Dataset] = DATASETS,
     stop_on_error: bool = False,
+    replace_imported: bool = False,
+    archive_dir: str | None = None,
 ) -> None:
-    """Load the waiting files of each dataset in turn, going on past unreadable files.
+    """Load the new and the changed files of each dataset in turn, going on past unreadable ones.
+
+    A changed file is read again whether it loaded or failed before. If it is readable it replaces
+    all rows of its earlier versions, and with `replace_imported` any file also replaces imported
+    rows of its name. An unreadable file replaces nothing. Every file handled is copied to
+    `archive_dir`, where the reports find it.
 
     Bad rows are set aside. With `stop_on_error` the first one, by path, raises `LoadStopped`
     instead: the files before its own are loaded, and its file's rejects are written for repair.
     """
     with warehouse.changing() as scratch_dir:
-        parsing = [partial(prepare, warehouse, inbox, dataset, scratch_dir) for dataset in datasets]
-        for load in filter(None, run_together(warehouse.spark, parsing)):
-            _finish(warehouse, load, stop_on_error)
+        pending = pending_files(warehouse, inbox, *datasets)
+        redelivered = dict(pending.groupBy("dataset").agg(F.max("redelivered")).collect())
+        parsing, stop = [], None
+        for dataset in datasets:
+            is_unfinished = warehouse.was_begun(dataset, warehouse.next_load(dataset))
+            if not stop and (dataset.folder in redelivered or is_unfinished):
+                files = pending.where(F.col("dataset") == dataset.folder)
+                if stop_on_error and (stop := _first_reject(warehouse, files, dataset)):
+                    files = files.where(F.col("path") < stop.path)
+                parsing.append(partial(prepare, warehouse, files, dataset, scratch_dir))
+        for load in run_together(warehouse.spark, parsing):
+            oldest = IMPORT_LOAD if replace_imported else IMPORT_LOAD + 1
+            may_replace = replace_imported or redelivered.get(load.dataset.folder)
+            store(warehouse, load, range(oldest, load.load_id) if may_replace else range(0))
+            if archive_dir:
+                copy_files(load.files, archive_dir)
+            mark_done(warehouse, load)
+        if stop:
+            raise stop

@@ -1,56 +1,59 @@
-"""Loading corrected person files in place of everything that their earlier versions loaded."""
+"""Removing the rows that earlier versions of redelivered files loaded."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from labourscope.functions.text import base_name
-from labourscope.operators import loading
-from labourscope.operators.indicator_tables import parish_sums
+from labourscope.functions.weighted import named
 from labourscope.operators.joins import join_lookup
-from labourscope.operators.typed_rows import restore_nulls
-from labourscope.operators.warehouse import LOAD_AND_PERIOD, Warehouse
-from labourscope.schemas import PERSONS
-from labourscope.sources.tables import in_partitions, partitions_of
-from labourscope.sources.workspace import checkpoint
-
-
-def replace_files(warehouse: Warehouse, inbox: DataFrame) -> None:
-    """Load new and changed person files, and remove the older rows that bear their names.
-
-    An unreadable file replaces nothing. A file whose size and arrival time are in the ledger is not
-    read again, so a second run leaves the table as it is.
-    """
-    with warehouse.changing() as scratch_dir:
-        load = loading.prepare(warehouse, inbox, PERSONS, scratch_dir, loading.FILE_VERSION)
-        if load is None:
-            return
-        loading.store(warehouse, load)
-        readable = load.rows.where("status = 'ok' AND coalesce(row_no, 1) = 1")
-        names = readable.select(base_name("path").alias("source_file"))
-        _remove_files(warehouse, names, load.load_id)
-        loading.mark_done(warehouse, load)
+from labourscope.operators.warehouse import Warehouse
+from labourscope.schemas import Dataset
+from labourscope.sources.loaded_tables import LOAD_AND_PERIOD
+from labourscope.sources.tables import Partition
+
+
+@dataclass(frozen=True)
+class Outdated:
+    """Names of files, the loads and periods `affected` by their removal, and those not emptied."""
+
+    names: DataFrame
+    affected: set[Partition]
+    shared: set[Partition]
+
+
+def find_outdated(
+    warehouse: Warehouse, dataset: Dataset, names: DataFrame, loads: range
+) -> Outdated:
+    """Look up in the table of contents where these loads hold rows of each `source_file`."""
+    listed = warehouse.contents.read([(dataset.folder,)])
+    found = (
+        listed.where(F.col("load_id").between(loads.start, loads.stop - 1))
+        .join(names.withColumn("goes", F.lit(True)), "source_file", "left")
+        .groupBy(*LOAD_AND_PERIOD)
+        .agg(*named(going="count(goes)", files="count(*)"))
+        .where("going > 0")
+        .collect()
+    )
+    shared = {row[:3] for row in found if row.going < row.files}
+    return Outdated(names, {row[:3] for row in found}, shared)
 
 
-def _remove_files(warehouse: Warehouse, names: DataFrame, before_load: int) -> None:
-    """Rewrite only the partitions that hold rows of the named files.
+def remove_outdated(warehouse: Warehouse, dataset: Dataset, outdated: Outdated) -> None:
+    """Rewrite only the partitions that hold rows of the files.
 
-    The rows go last: as long as they are there, a run after a crash finds the same work again.
+    Their entries in the table of contents go last, so a run after a crash finds the work again.
     """
-    older = warehouse.persons.read().where(f"load_id < {before_load}")
-    older = join_lookup(older, names.selectExpr("*", "true AS outdated"), ["source_file"], "left")
-    contents = partitions_of(older, ["outdated", *LOAD_AND_PERIOD])
-    affected = {tuple(partition) for outdated, *partition in contents if outdated}
-    if not affected:
-        return
-    emptied = affected - {tuple(partition) for outdated, *partition in contents if not outdated}
-    in_affected = in_partitions(LOAD_AND_PERIOD, affected)
-    remaining = older.where(in_affected).where("outdated IS NULL")
-
-    loads = {partition[:1] for partition in affected}
-    other_sums = warehouse.indicator_sums.read().where(
-        in_partitions(["load_id"], loads) & ~in_affected
+    table = warehouse.table_of(dataset)
+    affected, shared = (
+        {partition[: len(table.partition_by)] for partition in partitions}
+        for partitions in (outdated.affected, outdated.shared)
     )
-    counted = restore_nulls(remaining, PERSONS) if warehouse.sentinels else remaining
-    sums = checkpoint(other_sums.unionByName(parish_sums(counted, "load_id")))
-    warehouse.indicator_sums.overwrite_partitions(sums, loads - partitions_of(sums, ["load_id"]))
-    warehouse.refresh_indicators(shrunk={key[1:] for key in affected if None not in key})
-    warehouse.persons.overwrite_partitions(remaining.hint("rebalance", *LOAD_AND_PERIOD), emptied)
+    if shared:
+        remaining = join_lookup(table.read(shared), outdated.names, ["source_file"], "left_anti")
+        table.overwrite_partitions(remaining.hint("rebalance", *table.partition_by))
+    table.clear(affected - shared)
+
+    loads = {(dataset.folder, load_id) for load_id, *_ in affected}
+    entries = warehouse.contents.read(loads).join(outdated.names, "source_file", "left_anti")
+    warehouse.contents.rewrite(loads, entries)

@@ -10,11 +10,12 @@ from labourscope.functions import cells
 from labourscope.functions.evaluation import with_computed
 from labourscope.operators.indicators import REPORT
 from labourscope.operators.reports import report_skipped_files
-from labourscope.schemas import BIGINT, DOUBLE, INT, STRING, fields
+from labourscope.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, fields
 from labourscope.sources.csv_cells import positions_of, read_columns
 from labourscope.sources.csv_files import csv_writer, read_blocks
 from labourscope.sources.csv_format import UTF_8, CsvFormat
-from labourscope.sources.tables import Table
+from labourscope.sources.tables import Table, partitions_of
+from labourscope.sources.trees import FILE_VERSION
 from labourscope.sources.workspace import checkpoint, run_together
 
 REPORT_FORMAT = CsvFormat(UTF_8, ",", exact_header=True)
@@ -55,15 +56,13 @@ class ReportKind:
 
     @property
     def schema(self) -> StructType:
-        return StructType(
-            fields(INT, "anio periodo") + fields(STRING, *self.texts) + fields(
-                DOUBLE, *REPORT.measures
-            )
-        )
+        key = fields(INT, "anio periodo") + fields(STRING, *self.texts)
+        return StructType(key + fields(DOUBLE, *REPORT.measures))
 
     def table(self, spark: SparkSession, root: str) -> Table:
         columns = fields(STRING, "path") + fields(BIGINT, "row_no") + self.schema.fields
-        return Table(spark, f"{root}/{self.table_name}", StructType(columns))
+        origin = fields(BIGINT, "size") + fields(TIMESTAMP, "modified_at") + fields(INT, "load_id")
+        return Table(spark, f"{root}/{self.table_name}", StructType(columns + origin), ["load_id"])
 
 
 NATIONAL = ReportKind("nacional", "national_reports", ("mes",), needs_all_headers=True)
@@ -97,20 +96,38 @@ def read_reports(files: DataFrame, kind: ReportKind) -> DataFrame:
 def load_reports(tree: DataFrame, kind: ReportKind, root: str, replace: bool = False) -> DataFrame:
     """Add the kind's files to its table under `root`, or `replace` it by them, and return it.
 
-    Files whose rows the table already has are not added again.
+    A file that the table has in the same size and arrival time is not read again. A changed one
+    takes the place of its earlier rows, unless it has to be skipped.
     """
     spark = tree.sparkSession
     table = kind.table(spark, root)
-    files = tree.where(F.col("path").startswith(f"{kind.folder}/"))
-    if table.exists() and not replace:
-        files = files.join(table.read().where("row_no = 1"), "path", "left_anti")
+    files, loads = tree.where(F.col("path").startswith(f"{kind.folder}/")), table.numbers()
+    adding = bool(loads) and not replace
+    if adding:
+        files = files.join(table.read().where("row_no = 1"), list(FILE_VERSION), "left_anti")
     rows = checkpoint(read_reports(files, kind))
-    write = table.overwrite if replace else table.append
-    run_together(
-        spark,
-        [
-            lambda: write(rows.where("row_no IS NOT NULL")),
-            lambda: report_skipped_files(rows, root, f"skipped_{kind.table_name}"),
-        ],
-    )
-    return table.read()
+    rows = rows.withColumn("load_id", F.lit(max(loads) + 1 if adding else 1))
+    records = rows.where("row_no IS NOT NULL")
+
+    def write() -> None:
+        if loads and replace:
+            table.rewrite({(load_id,) for load_id in loads}, records)
+        else:
+            table.overwrite_partitions(records)
+        if adding:
+            _drop_earlier_versions(table, rows.where("status = 'ok' AND row_no IS NULL"))
+
+    skipped = f"skipped_{kind.table_name}"
+    run_together(spark, [write, lambda: report_skipped_files(rows, root, skipped)])
+    return table.read().select("path", "row_no", *kind.schema.names)
+
+
+def _drop_earlier_versions(table: Table, without_records: DataFrame) -> None:
+    """Leave each path only its newest load's rows. This also tidies up after a crash."""
+    version = ["path", "load_id"]
+    stored = table.read().where("row_no = 1").select(*version)
+    newest = F.expr("max(load_id) OVER (PARTITION BY path)")
+    versions = stored.union(without_records.select(*version)).withColumn("newest", newest)
+    outdated = checkpoint(versions.where("load_id < newest"))
+    if loads := partitions_of(outdated, ["load_id"]):
+        table.rewrite(loads, table.read(loads).join(outdated, version, "left_anti"))

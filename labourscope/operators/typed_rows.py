@@ -7,10 +7,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from labourscope.functions import cells
 from labourscope.functions.periods import is_area, is_period
-from labourscope.schemas import DICTIONARY, DWELLINGS, PERSONS, STRING, Dataset, fields
+from labourscope.schemas import (
+    BIGINT,
+    DICTIONARY,
+    DOUBLE,
+    DWELLINGS,
+    IDENTIFIER,
+    INT,
+    PERSONS,
+    STRING,
+    Dataset,
+    fields,
+)
 from labourscope.sources.csv_cells import Cells, positions_of, read_rows
 from labourscope.sources.csv_files import read_blocks
 from labourscope.sources.csv_format import UTF_8, CsvFormat
@@ -21,8 +33,13 @@ INBOX_FORMAT = CsvFormat(UTF_8, ";")
 ACCEPTED = "row_no IS NOT NULL AND bad_columns = '' AND overflow_columns = ''"
 REJECTED = "row_no IS NOT NULL AND (bad_columns != '' OR overflow_columns != '')"
 
-# Stored in place of null for consumers that cannot handle nulls.
-SENTINEL = -404
+# No survey column may have one of these names. The loader uses them itself, except `extra`, which
+# marks a table meant for whatever matches no column.
+RESERVED_NAMES = """extra path size modified_at content location dataset redelivered status
+    separator header records record_count records_before widest decoded ends_open quoted positions
+    first_row data_rows start end piece mark_length inside opens stays_open record_end swaps
+    open_after all_valid never_closes row_no bad_columns overflow_columns source_file loaded_at
+    load_id anio periodo_num geo_code""".split()
 
 # Dictionary cells stay as written, person text only loses blanks, dwelling text is also stripped.
 _TEXT_RULES = {
@@ -47,6 +64,18 @@ def waiting_files(inbox: DataFrame, *datasets: Dataset) -> DataFrame:
     )
 
 
+def check_target(schema: StructType) -> None:
+    """Refuse survey columns that no header could match or no rule could fill."""
+    for field in schema:
+        name = field.name
+        if name in RESERVED_NAMES or not name.isidentifier() or name != name.lower():
+            raise ValueError(f"A survey column cannot be named {name!r}")
+        if schema.names.count(name) > 1:
+            raise ValueError(f"There is a column {name} of another type already")
+        if field.dataType not in (STRING, INT, BIGINT, IDENTIFIER, DOUBLE):
+            raise ValueError(f"Column {name} cannot be read as {field.dataType.simpleString()}")
+
+
 def _typed_columns(schema: pa.Schema, text_rule: cells.Rule, written: Cells) -> list[pa.Array]:
     """The schema's columns, and each row's names of those whose integer was too large."""
     columns, too_large = [], {}
@@ -73,6 +102,7 @@ def typed_rows(files: DataFrame, dataset: Dataset) -> DataFrame:
     `bad_columns` and `overflow_columns` say why a row must be rejected, and are empty otherwise. A
     file that is unreadable or has no records keeps one row, with a null `row_no`.
     """
+    check_target(dataset.schema)
     rows = read_rows(
         read_blocks(files, INBOX_FORMAT),
         positions_of(dataset.schema.names),
@@ -84,25 +114,3 @@ def typed_rows(files: DataFrame, dataset: Dataset) -> DataFrame:
         for name, test in sorted(_REQUIRED[dataset.folder].items())
     ]
     return rows.withColumn("bad_columns", F.concat_ws(",", *failing))
-
-
-def _around_sentinels(rows: DataFrame, dataset: Dataset, function: str) -> DataFrame:
-    types = {field.name: field.dataType.simpleString() for field in dataset.schema}
-    return rows.selectExpr(
-        *(
-            f"{function}({name}, CAST({SENTINEL} AS {types[name]})) AS {name}"
-            if name in types
-            else name
-            for name in rows.columns
-        )
-    )
-
-
-def fill_sentinels(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Write the sentinel for every missing value of the dataset's columns."""
-    return _around_sentinels(rows, dataset, "coalesce")
-
-
-def restore_nulls(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Undo `fill_sentinels`, so that the sentinel is never summed as a weight or an income."""
-    return _around_sentinels(rows, dataset, "nullif")

@@ -11,7 +11,7 @@ from labourscope.operators.geography import one_name_per_parish
 from labourscope.operators.joins import join_lookup
 from labourscope.operators.keys import PERIOD, with_period
 from labourscope.schemas import PLACE_CODES, PLACE_NAMES
-from labourscope.sources.tables import Table, in_partitions, partitions_of
+from labourscope.sources.tables import Table, partitions_of
 from labourscope.sources.workspace import run_together
 
 # Later wins, in this order. Together the three identify one version of a record.
@@ -51,11 +51,11 @@ def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _merge_identified(rows: DataFrame, current: Table, met: Table) -> None:
-    touched = in_partitions(PERIOD, partitions_of(rows, PERIOD)) if met.exists() else F.lit(True)
-    new_versions = _unseen(rows.select(*met.schema.names), met.read().where(touched))
+    touched = partitions_of(rows, PERIOD) if met.exists() else [()]
+    new_versions = _unseen(rows.select(*met.schema.names), met.read(touched))
     met.append(new_versions.hint("rebalance", *PERIOD))
-    versions = met.read().where(touched).groupBy(*PERSON_KEY).agg(*named(versions="count(*)"))
-    rivals = rows.unionByName(current.read().where(touched).drop("versions"))
+    versions = met.read(touched).groupBy(*PERSON_KEY).agg(*named(versions="count(*)"))
+    rivals = rows.unionByName(current.read(touched).drop("versions"))
     merged = latest(rivals, PERSON_KEY, rivals.columns).join(versions, list(PERSON_KEY))
     current.overwrite_partitions(merged.hint("rebalance", *PERIOD))
 
@@ -90,11 +90,17 @@ def load_history(rows: DataFrame) -> DataFrame:
 
 
 def without_repeated_loads(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Only each file's last load in the `load_history`, and of that one row per `row_no`."""
+    """Only each file's last load in the `load_history`, and of that one row per `row_no`.
+
+    Retried rows are found on the key columns. Only they are shuffled whole; the rest pass through.
+    """
     load = ["source_file", "loaded_at"]
+    key = ["row_no", *load]
     last_loads = join_lookup(rows, history.select(*load), load, "left_semi")
-    once = latest(last_loads, ["row_no", "source_file"], rows.columns, order=["loaded_at"])
-    return once.selectExpr(*rows.columns)
+    retried = last_loads.groupBy(*key).agg(*named(tries="count(*)")).where("tries > 1")
+    marked = join_lookup(last_loads, retried, key, "left")
+    once = latest(marked.where("tries IS NOT NULL"), key, rows.columns, order=["loaded_at"])
+    return marked.where("tries IS NULL").selectExpr(*rows.columns).unionByName(once)
 
 
 def merge_dictionary(stored: DataFrame, amendments: DataFrame) -> DataFrame:

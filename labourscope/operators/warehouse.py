@@ -1,62 +1,73 @@
 """The stored tables: loaded rows, their indicators, and the ledger of files.
 
-Each run of a loader is a *load* with a number, and writes only partitions under that number. The
-ledger is written last. A load that stopped before that is repeated under the same number and
-overwrites what it had left, so no row is lost or doubled. There must be one writer at a time.
+Each run of a loader is a *load* with a number, and adds rows only under that number. The ledger is
+written last. A load that stopped before that is repeated under the same number and overwrites what
+it had left, so no row is lost or doubled. A load reads and writes only the periods that it touches.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from labourscope.functions.weighted import named
 from labourscope.operators import indicator_tables
 from labourscope.operators.indicator_tables import PARISH_KEY
 from labourscope.operators.indicators import LABOUR, LABOUR_AND_POVERTY, POVERTY
-from labourscope.operators.keys import PERIOD, PERIOD_AND_AREA, with_period
-from labourscope.operators.typed_rows import fill_sentinels
+from labourscope.operators.keys import PERIOD, PERIOD_AND_AREA
+from labourscope.operators.typed_rows import check_target
+from labourscope.operators.versions import latest
 from labourscope.schemas import (
     BIGINT,
+    DATASETS,
     DICTIONARY,
     DOUBLE,
     DWELLINGS,
     INT,
     PERSONS,
-    PLACE_CODES,
     PLACE_NAMES,
-    PROVENANCE,
     STRING,
     TIMESTAMP,
     Dataset,
     fields,
 )
-from labourscope.sources import storage
-from labourscope.sources.tables import Partition, Table, in_partitions, partitions_of, sql_text
-from labourscope.sources.workspace import run_together, scratch_folder
+from labourscope.sources import loaded_tables, storage
+from labourscope.sources.leases import sole_writer
+from labourscope.sources.loaded_tables import LOAD_AND_PERIOD
+from labourscope.sources.tables import Partition, Table, partitions_of, sql_text
+from labourscope.sources.workspace import checkpoint, run_together, scratch_folder
 
 # The load number of rows taken over from an existing table; loads from files count from 1.
 IMPORT_LOAD = 0
+# Compaction leaves a load with this many rows as it is.
+LARGE_LOAD_ROWS = 100_000_000
 
-LOAD_AND_PERIOD = ("load_id", *PERIOD)
 INDICATOR_TABLES = ("national_indicators", "parish_indicators", "poverty_indicators")
 PUBLISHED_TABLES = (DICTIONARY.table, DWELLINGS.table, PERSONS.table, *INDICATOR_TABLES)
 
 _KEY = fields(INT, *PERIOD_AND_AREA)
+_LOAD = fields(STRING, "dataset") + fields(INT, "load_id")
 _WEIGHTED_SUMS = [name for name in LABOUR_AND_POVERTY.sums if name != "sample_rows"]
 
 
 class Warehouse:
     """The tables under one folder.
 
-    With `sentinels`, stored persons and dwellings have -404 in place of null; every run on one
-    folder must choose alike. With a `database`, SQL finds the tables there by name.
+    With `sentinels`, stored persons and dwellings have -404 in place of null. The first writer's
+    choice is stored, and a writer that chooses otherwise is refused; None takes the stored choice.
+    With a `database`, SQL finds the tables there by name.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, sentinels: bool = False, database: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        sentinels: bool | None = False,
+        database: str | None = None,
     ):
         if database and not database.isidentifier():
             raise ValueError(f"{database!r} is no plain database name")
@@ -64,17 +75,11 @@ class Warehouse:
         self.root = root
         self.sentinels = sentinels
         self.database = database
+        self._changed: dict[str, set[Partition]] = defaultdict(set)
 
         def table(name, columns, partition_by, sort_by=()) -> Table:
             return Table(spark, f"{root}/{name}", StructType(columns), partition_by, sort_by)
 
-        def rows_table(dataset: Dataset, partition_by, sort_by=()) -> Table:
-            columns = dataset.schema.fields + PROVENANCE + fields(INT, *partition_by)
-            return table(dataset.table, columns, partition_by, sort_by)
-
-        self.geo_dictionary = rows_table(DICTIONARY, ["load_id"], PLACE_CODES)
-        self.dwellings = rows_table(DWELLINGS, LOAD_AND_PERIOD)
-        self.persons = rows_table(PERSONS, LOAD_AND_PERIOD)
         labour = _KEY + fields(DOUBLE, *LABOUR.measures)
         self.national_indicators = table("national_indicators", labour, PERIOD, ["area"])
         self.parish_indicators = table(
@@ -86,128 +91,170 @@ class Warehouse:
         self.poverty_indicators = table(
             "poverty_indicators", _KEY + fields(DOUBLE, *POVERTY.measures), PERIOD, ["area"]
         )
+        # One row per parish, period and area, however many loads there were.
         self.indicator_sums = table(
             "indicator_sums",
             fields(STRING, "geo_code")
             + _KEY
             + fields(BIGINT, "sample_rows")
-            + fields(DOUBLE, *_WEIGHTED_SUMS)
-            + fields(INT, "load_id"),
-            ["load_id"],
+            + fields(DOUBLE, *_WEIGHTED_SUMS),
+            PERIOD,
         )
+        # One row per delivery of a file.
         self.ledger = table(
             "ledger",
             fields(STRING, "path status outcome")
             + fields(BIGINT, "rows_read accepted rejected size")
             + fields(TIMESTAMP, "modified_at loaded_at")
-            + fields(STRING, "dataset")
-            + fields(INT, "load_id"),
+            + _LOAD,
             ["dataset", "load_id"],
         )
-        self.imports = table(
-            "imports", fields(TIMESTAMP, "imported_at") + fields(STRING, "dataset"), ["dataset"]
+        # In which partitions each file's stored rows lie.
+        self.contents = table(
+            "contents",
+            fields(STRING, "source_file")
+            + fields(INT, *PERIOD)
+            + fields(BIGINT, "accepted")
+            + fields(DOUBLE, "weight")
+            + _LOAD,
+            ["dataset", "load_id"],
         )
 
+    def target(self, dataset: Dataset) -> Dataset:
+        """The dataset with the columns that its table has now, added ones included."""
+        return loaded_tables.as_stored(self.spark, self.root, dataset)
+
     def table_of(self, dataset: Dataset) -> Table:
-        return getattr(self, dataset.table)
+        return loaded_tables.rows_table(self.spark, self.root, dataset)
+
+    @property
+    def geo_dictionary(self) -> Table:
+        return self.table_of(DICTIONARY)
+
+    @property
+    def dwellings(self) -> Table:
+        return self.table_of(DWELLINGS)
+
+    @property
+    def persons(self) -> Table:
+        return self.table_of(PERSONS)
 
     def rejects_folder(self, dataset: Dataset) -> str:
         return f"{self.root}/rejects/{dataset.folder}"
 
-    def _in_catalog(self, action: Callable[[Table, str], None]) -> None:
-        names = PUBLISHED_TABLES if self.database else ()
-        tables = {f"{self.database}.{name}": getattr(self, name) for name in names}
-        run_together(self.spark, [partial(action, table, name) for name, table in tables.items()])
+    def files(self) -> DataFrame:
+        """The ledger's entry for each file's latest delivery."""
+        return latest(self.ledger.read(), ["path"], self.ledger.schema.names, order=["loaded_at"])
+
+    def file_totals(self) -> DataFrame:
+        """Per `dataset` and `source_file` its `stored_rows` and their `weight`; no row is read."""
+        per_file = self.contents.read().groupBy("dataset", "source_file")
+        return per_file.agg(*named(stored_rows="sum(accepted)", weight="sum(weight)"))
+
+    def headline(self) -> DataFrame:
+        """The stored national and poverty rows side by side, after their `sample_rows`."""
+        key = list(PERIOD_AND_AREA)
+        sums = self.indicator_sums.read()
+        counts = sums.groupBy(*key).agg(*named(sample_rows="sum(sample_rows)"))
+        with_labour = counts.join(self.national_indicators.read(), key)
+        return with_labour.join(self.poverty_indicators.read(), key)
 
     def create(self) -> None:
         """Create the database and its six tables where they are absent."""
         if self.database:
             location = sql_text(storage.qualified(self.spark, f"{self.root}/database"))
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
-        self._in_catalog(Table.register)
-
-    def publish(self) -> None:
-        """Let SQL see the partitions that are on storage now."""
-        self._in_catalog(Table.sync_partitions)
+            tables = {f"{self.database}.{name}": getattr(self, name) for name in PUBLISHED_TABLES}
+            run_together(self.spark, [partial(tables[name].register, name) for name in tables])
 
     @contextmanager
     def changing(self) -> Iterator[str]:
-        """Give a writer a scratch folder, and publish what it wrote even if it stops halfway."""
-        self.create()
-        try:
-            with scratch_folder(self.spark) as scratch_dir:
+        """Admit one writer, give it a scratch folder, and publish even what it leaves half done."""
+        with sole_writer(self.spark, self.root), scratch_folder(self.spark) as scratch_dir:
+            self._agree_on_sentinels()
+            self.create()
+            try:
+                self._finish_compaction()
                 yield scratch_dir
-        finally:
-            self.publish()
+            finally:
+                changed, self._changed = self._changed, defaultdict(set)
+                for name in changed if self.database else ():
+                    getattr(self, name).announce(f"{self.database}.{name}", changed[name])
 
-    def headline(self) -> DataFrame:
-        """The stored national and poverty rows side by side, after their `sample_rows`."""
-        key = list(PERIOD_AND_AREA)
-        sums = self.indicator_sums.read()
-        counts = sums.groupBy(*key).agg(*named(sample_rows="sum(sample_rows)"))
-        with_labour = counts.join(self.national_indicators.read(), key)
-        return with_labour.join(self.poverty_indicators.read(), key)
+    def _agree_on_sentinels(self) -> None:
+        stored = loaded_tables.stored_settings(self.spark, self.root)
+        if stored is None:
+            stored = {"sentinels": bool(self.sentinels)}
+            storage.write_json(self.spark, f"{self.root}/{loaded_tables.SETTINGS_FILE}", stored)
+        if self.sentinels not in (None, stored["sentinels"]):
+            raise ValueError(f"{self.root} was loaded with sentinels={stored['sentinels']}")
+        self.sentinels = stored["sentinels"]
+
+    def progress(self, step: str) -> dict:
+        """What was last noted about a step that may have been interrupted."""
+        return storage.read_json(self.spark, f"{self.root}/progress/{step}.json") or {}
+
+    def note_progress(self, step: str, **note: object) -> None:
+        storage.write_json(self.spark, f"{self.root}/progress/{step}.json", note)
+
+    def add_columns(self, dataset: Dataset, columns: Iterable[StructField]) -> None:
+        """Give a table further survey columns, which later loads fill and earlier rows lack."""
+        with self.changing():
+            present = self.target(dataset).schema.fields
+            schema = StructType(present + [field for field in columns if field not in present])
+            check_target(schema)
+            location = f"{self.root}/{dataset.table}/{loaded_tables.COLUMNS_FILE}"
+            storage.write_json(self.spark, location, schema.jsonValue())
+            self.create()
 
     def next_load(self, dataset: Dataset) -> int:
         """The number after that of the dataset's last finished load."""
-        if not self.ledger.exists(dataset.folder):
-            return IMPORT_LOAD + 1
-        entries = self.ledger.read().where(f"dataset = '{dataset.folder}'")
-        return entries.selectExpr(f"coalesce(max(load_id), {IMPORT_LOAD}) + 1").first()[0]
-
-    def import_table(self, dataset: Dataset, rows: DataFrame) -> None:
-        """Take over rows that were loaded elsewhere. Once that has finished it is not repeated."""
-        if self.imports.exists(dataset.folder):
-            return
-        given = set(rows.columns)
-        conformed = rows.selectExpr(
-            *(
-                f"CAST({field.name if field.name in given else 'NULL'} "
-                f"AS {field.dataType.simpleString()}) AS {field.name}"
-                for field in dataset.schema.fields + PROVENANCE
-            )
-        )
-        self.store(dataset, conformed, IMPORT_LOAD)
-        finished = self.spark.sql("SELECT localtimestamp() AS imported_at")
-        self.imports.overwrite(finished, dataset.folder)
-
-    def store(self, dataset: Dataset, rows: DataFrame, load_id: int) -> None:
-        """Make these the rows of one load, and bring the indicators that they touch up to date."""
-        if dataset is DICTIONARY:
-            self.geo_dictionary.overwrite(rows.repartitionByRange(*PLACE_CODES), load_id)
-            if self.indicator_sums.exists():
-                self._rename_parishes()
-            return
-        stored = with_period(rows).hint("rebalance", *PERIOD)
-        if self.sentinels:
-            stored = fill_sentinels(stored, dataset)
-        writes = [partial(self.table_of(dataset).overwrite, stored, load_id)]
-        if dataset is PERSONS:
-            writes.append(partial(self._store_sums, rows, load_id))
-        run_together(self.spark, writes)
+        return max(self.ledger.numbers(dataset.folder), default=IMPORT_LOAD) + 1
+
+    def was_begun(self, dataset: Dataset, load_id: int) -> bool:
+        return self.progress(dataset.table).get("load_id") == load_id
 
-    def _store_sums(self, persons: DataFrame, load_id: int) -> None:
-        left_by_earlier_attempt = self._periods_of(load_id)
-        self.indicator_sums.overwrite(indicator_tables.parish_sums(persons), load_id)
-        self.refresh_indicators(grown=self._periods_of(load_id), shrunk=left_by_earlier_attempt)
+    def begin(self, dataset: Dataset, load_id: int, partitions: set[Partition]) -> set[Partition]:
+        """Note the loads and periods that a load will change; return what earlier tries noted."""
+        earlier = set()
+        if self.was_begun(dataset, load_id):
+            earlier = set(map(tuple, self.progress(dataset.table)["partitions"]))
+        self.note_progress(dataset.table, load_id=load_id, partitions=list(earlier | partitions))
+        self._mark_changed(dataset, earlier | partitions)
+        return earlier
 
-    def _periods_of(self, load_id: int) -> set[Partition]:
-        if not self.indicator_sums.exists(load_id):
-            return set()
-        return partitions_of(self.indicator_sums.read().where(f"load_id = {load_id}"), PERIOD)
+    def _mark_changed(self, dataset: Dataset, partitions: Iterable[Partition]) -> None:
+        levels = len(self.table_of(dataset).partition_by)
+        self._changed[dataset.table] |= {tuple(partition[:levels]) for partition in partitions}
 
     def refresh_indicators(
-        self, grown: Collection[Partition] = (), shrunk: Collection[Partition] = ()
+        self, new_persons: DataFrame, grown: set[Partition], recounted: set[Partition]
     ) -> None:
-        """Rewrite the periods that gained or lost rows, from the sums alone; no person is read."""
-        if not grown and not shrunk:
+        """Rewrite some periods of the sums and of the three indicator tables.
+
+        A period that has only `grown` gets the new persons added to its sums, and no stored person
+        is read. One that lost rows, or whose sums are in doubt, is `recounted` from its own rows.
+        """
+        recounted = {period for period in recounted if None not in period}
+        grown = {period for period in grown if None not in period} - recounted
+        if not grown and not recounted:
             return
-        sums = self.indicator_sums.read().where(in_partitions(PERIOD, {*grown, *shrunk}))
-        emptied = set(shrunk) - set(grown)
-        if emptied:
-            emptied -= partitions_of(sums, PERIOD)
-        sums = self._by_period(sums)
+        persons = new_persons
+        if recounted:
+            persons = new_persons.where(_in_periods(grown)).unionByName(
+                self._persons_in(recounted), allowMissingColumns=True
+            )
+        sums = indicator_tables.parish_sums(persons)
+        if grown and self.indicator_sums.exists():
+            both = sums.unionByName(self.indicator_sums.read(grown))
+            sums = LABOUR_AND_POVERTY.merge(both, *PARISH_KEY)
+        tasks = min(self.spark.sparkContext.defaultParallelism, len(grown | recounted))
+        sums = checkpoint(sums.repartition(tasks, *PERIOD))
+        emptied = recounted and recounted - partitions_of(sums, PERIOD)
+        for name in INDICATOR_TABLES:
+            self._changed[name] |= grown | recounted
         tables = [
+            (self.indicator_sums, sums),
             (self.national_indicators, indicator_tables.national_table(sums)),
             (self.parish_indicators, self._parish_table(sums)),
             (self.poverty_indicators, indicator_tables.poverty_table(sums)),
@@ -215,14 +262,68 @@ class Warehouse:
         writes = [partial(table.overwrite_partitions, rows, emptied) for table, rows in tables]
         run_together(self.spark, writes)
 
-    def _rename_parishes(self) -> None:
-        sums = self._by_period(self.indicator_sums.read())
-        self.parish_indicators.overwrite_partitions(self._parish_table(sums))
+    def _persons_in(self, periods: Collection[Partition]) -> DataFrame:
+        listed = self.contents.read([(PERSONS.folder,)]).where(_in_periods(periods))
+        rows = self.persons.read(partitions_of(listed, LOAD_AND_PERIOD))
+        return loaded_tables.restore_nulls(rows, PERSONS) if self.sentinels else rows
 
-    def _by_period(self, sums: DataFrame) -> DataFrame:
-        """One shuffle serves merging and writing. A period has a row per load, parish and area."""
-        return sums.repartition(self.spark.sparkContext.defaultParallelism, *PERIOD)
+    def rename_parishes(self) -> None:
+        """Bring the names in the parish table into line with the dictionary."""
+        if self.indicator_sums.exists():
+            sums = self.indicator_sums.read()
+            self._changed["parish_indicators"] |= partitions_of(sums, PERIOD)
+            renamed = self._parish_table(sums).hint("rebalance", *PERIOD)
+            self.parish_indicators.overwrite_partitions(renamed)
 
     def _parish_table(self, sums: DataFrame) -> DataFrame:
-        merged = LABOUR.merge(sums, *PARISH_KEY)
-        return indicator_tables.parish_table(merged, self.geo_dictionary.read())
+        return indicator_tables.parish_table(sums, self.geo_dictionary.read())
+
+    def compact(self, large_load_rows: int = LARGE_LOAD_ROWS) -> None:
+        """Merge each dataset's small finished loads into one new load, with a folder per period.
+
+        Rows are copied before their old folders are emptied, so a reader meanwhile sees them twice.
+        After a crash the next writer finishes the work. The indicator tables do not change.
+        """
+        with self.changing():
+            sizes = self.ledger.read().groupBy("dataset", "load_id").sum("accepted")
+            small = sizes.where(F.col("sum(accepted)") < large_load_rows).groupBy("dataset")
+            loads = dict(small.agg(F.collect_list("load_id")).collect())
+            for dataset in DATASETS:
+                merged, into = loads.get(dataset.folder, []), self.next_load(dataset)
+                if len(merged) < 2:
+                    continue
+                if self.was_begun(dataset, into) and self.progress(dataset.table)["partitions"]:
+                    raise RuntimeError(f"A load of {dataset.table} is unfinished; repeat it first")
+                held = self.contents.read((dataset.folder, load_id) for load_id in merged)
+                partitions = list(partitions_of(held, LOAD_AND_PERIOD))
+                plan = {"loads": merged, "into": into, "partitions": partitions}
+                self.note_progress("compaction", table=dataset.table, **plan)
+                self._finish_compaction()
+
+    def _finish_compaction(self) -> None:
+        if not (plan := self.progress("compaction")):
+            return
+        dataset = next(dataset for dataset in DATASETS if dataset.table == plan["table"])
+        table, into = self.table_of(dataset), plan["into"]
+        loads = [(load_id,) for load_id in plan["loads"]]
+        entries = [(dataset.folder, load_id) for load_id in plan["loads"]]
+        moved = [(into, *period) for _, *period in plan["partitions"]]
+        self._mark_changed(dataset, plan["partitions"] + moved)
+        if not self.ledger.exists(dataset.folder, into):
+            table.overwrite(table.read(loads).hint("rebalance", *table.partition_by[1:]), into)
+            for index in (self.contents, self.ledger):
+                renumbered = index.read(entries).withColumn("load_id", F.lit(into))
+                index.overwrite_partitions(renumbered.hint("rebalance"))
+        table.clear(loads)
+        self.contents.clear(entries)
+        self.ledger.clear(entries)
+        self.note_progress("compaction")
+
+
+def _in_periods(periods: Collection[Partition]) -> str:
+    """A filter on the plain period columns, with one term per year."""
+    by_year = defaultdict(list)
+    for year, number in periods:
+        by_year[year].append(str(number))
+    terms = (f"anio = {year} AND periodo_num IN ({', '.join(by_year[year])})" for year in by_year)
+    return " OR ".join(terms) or "false"

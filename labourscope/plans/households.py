@@ -42,7 +42,7 @@ def poverty_by_housing(spark: SparkSession, data_dir: str) -> DataFrame:
     Persons are summed per household first, so the join has one row per key on both sides.
     """
     data = DataFolder(spark, data_dir)
-    persons = data.table("persons").where("fexp > 0")
+    persons = data.weighted("persons")
     households = dated(POVERTY.summarize(persons, *HOUSEHOLD_KEY))
     dwellings = current_dwellings(data.stored("dwellings"), "vi01").withColumn(
         "linked", F.lit(True)
@@ -56,8 +56,7 @@ def dwelling_answer_distribution(spark: SparkSession, data_dir: str) -> DataFram
     """Tabulate the weighted answers to all 93 dwelling questions per period."""
     return (
         DataFolder(spark, data_dir)
-        .table("dwellings")
-        .where("fexp > 0")
+        .weighted("dwellings")
         .selectExpr(
             "periodo",
             "fexp",

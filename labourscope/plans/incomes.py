@@ -16,15 +16,15 @@ from labourscope.sources.inputs import DataFolder
 _EARNERS = f"{who.WORKING_AGE} AND {who.EMPLOYED} AND p02 IN (1, 2) AND {who.TOLD_INCOME}"
 
 
-def _weighted_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dated(DataFolder(spark, data_dir).table("persons")).where("fexp > 0")
+def _weighted_persons(spark: SparkSession, data_dir: str, *positive: str) -> DataFrame:
+    return dated(DataFolder(spark, data_dir).weighted("persons", *positive))
 
 
 def pay_gap_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare men's and women's mean labour income in each industry and year."""
     men_mean, women_mean = (weighted_mean("ingrl", sex) for sex in (who.MAN, who.WOMAN))
     return (
-        _weighted_persons(spark, data_dir)
+        _weighted_persons(spark, data_dir, "ingrl")
         .where(_EARNERS)
         .groupBy("anio", "rama1")
         .agg(
@@ -42,7 +42,7 @@ def pay_gap_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_pay_gap(spark: SparkSession, data_dir: str, min_rows: int = 30) -> DataFrame:
     """Fit a yearly earnings equation for the pay gap at equal age, education and hours."""
-    earners = _weighted_persons(spark, data_dir).where(
+    earners = _weighted_persons(spark, data_dir, "ingrl").where(
         f"{_EARNERS} AND p03 <= 98 AND p24 > 0 AND nnivins IS NOT NULL"
     )
     # Shifting age, hours and income to typical values changes neither coefficient that is reported.
@@ -66,14 +66,15 @@ def adjusted_pay_gap(spark: SparkSession, data_dir: str, min_rows: int = 30) ->
 
 def income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute exact weighted percentiles of labour income by year and sex."""
-    earners = _weighted_persons(spark, data_dir).where(_EARNERS).withColumnRenamed("p02", "sex")
+    earners = _weighted_persons(spark, data_dir, "ingrl").where(_EARNERS)
+    earners = earners.withColumnRenamed("p02", "sex")
     found = distributions.percentiles(earners, ["anio", "sex"], "ingrl", [10, 25, 50, 75, 90, 99])
     return found.withColumnRenamed("percentile", "income")
 
 
 def approx_income_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of income per head by year and province, to one point of rank."""
-    persons = _weighted_persons(spark, data_dir).where("ingpc > 0").select("*", province())
+    persons = _weighted_persons(spark, data_dir, "ingpc").select("*", province())
     found = distributions.approximate_percentiles(
         persons, ["anio", "province"], "ingpc", [10, 25, 50, 75, 90]
     )
@@ -82,17 +83,14 @@ def approx_income_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def income_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure yearly inequality of income per head: Gini index and the richest tenth's share."""
-    return distributions.inequality(
-        _weighted_persons(spark, data_dir).where("ingpc > 0"), ["anio"], "ingpc"
-    )
+    return distributions.inequality(_weighted_persons(spark, data_dir, "ingpc"), ["anio"], "ingpc")
 
 
 def inequality_between_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each year's Theil index of income into its parts within and between provinces."""
     overall = "ln(sum(income) / sum(people))"
     return (
-        _weighted_persons(spark, data_dir)
-        .where("ingpc > 0")
+        _weighted_persons(spark, data_dir, "ingpc")
         .groupBy("anio", province())
         .agg(
             *named(

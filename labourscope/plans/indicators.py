@@ -20,9 +20,9 @@ from labourscope.sources.inputs import DataFolder
 from labourscope.sources.workspace import checkpoint, write_table
 
 YEAR_END_SCORECARD = r"""
-    WITH year_end AS (
-        SELECT anio, max(periodo_num) AS periodo_num
-        FROM national_indicators WHERE periodo_num BETWEEN 1 AND 12 GROUP BY anio
+    WITH months AS (
+        SELECT *, max(periodo_num) OVER (PARTITION BY anio) AS last_month
+        FROM national_indicators WHERE periodo_num BETWEEN 1 AND 12
     ), parish_counts AS (
         SELECT anio, periodo_num, area, count(DISTINCT geo_code) AS parishes
         FROM parish_indicators GROUP BY ALL
@@ -35,11 +35,29 @@ YEAR_END_SCORECARD = r"""
     )
     SELECT anio, periodo_num, area, td, adecuado, informal, tasa_pobreza_ingresos, parishes,
            coalesce(dwelling_rows, 0) AS dwelling_rows
-    FROM national_indicators
-    JOIN year_end USING (anio, periodo_num)
+    FROM months
     JOIN poverty_indicators USING (anio, periodo_num, area)
     JOIN parish_counts USING (anio, periodo_num, area)
     LEFT JOIN dwelling_counts USING (anio, periodo_num, area)
+    WHERE periodo_num = last_month
+"""
+
+LABOUR_FORCE_WITH_RATES = r"""
+    WITH labour_force AS (
+        SELECT source_file, loaded_at, row_no, cod_inf, condact, left(ciudad, 6) AS geo_code,
+               try_cast(substr(periodo, 1, 4) AS INT) AS anio,
+               try_cast(substr(periodo, 5, 2) AS INT) AS periodo_num,
+               try_cast(area AS INT) AS area
+        FROM persons
+        WHERE condact BETWEEN 1 AND 8 AND periodo RLIKE '^[0-9]{6}' AND area RLIKE r'^[0-9]+\z'
+    ), parish_rates AS (
+        SELECT DISTINCT geo_code, anio, periodo_num, area, td AS parish_td FROM parish_indicators
+    )
+    SELECT source_file, loaded_at, row_no, cod_inf, condact, geo_code, anio, periodo_num, area,
+           parish_td, td AS national_td
+    FROM labour_force
+    JOIN (SELECT * FROM parish_rates JOIN national_indicators USING (anio, periodo_num, area))
+    USING (geo_code, anio, periodo_num, area)
 """
 
 
@@ -73,20 +91,42 @@ def poverty_indicators(
 
 
 def dashboard_sql(spark: SparkSession, data_dir: str, sql: str = YEAR_END_SCORECARD) -> DataFrame:
-    """Answer SQL over the loaded and the indicator tables; by default the year-end scorecard."""
+    """Answer SQL over the loaded and the indicator tables; by default the year-end scorecard.
+
+    The tables are views, so a question reads only the tables and columns that it needs.
+    """
     data = DataFolder(spark, data_dir)
     views = {name: data.table(name) for name in ("persons", "dwellings", "geo_dictionary")}
-    sums = checkpoint(indicator_tables.parish_sums(views["persons"]))
+    placed = keyed(views["persons"])
+    by_parish = LABOUR.summarize(placed, geo_code(), *PERIOD_AND_AREA)
     views |= {
-        "national_indicators": indicator_tables.national_table(sums),
-        "parish_indicators": indicator_tables.parish_table(sums, views["geo_dictionary"]),
-        "poverty_indicators": indicator_tables.poverty_table(sums),
+        "national_indicators": LABOUR.compute(placed, *PERIOD_AND_AREA),
+        "parish_indicators": indicator_tables.parish_table(by_parish, views["geo_dictionary"]),
+        "poverty_indicators": POVERTY.compute(placed, *PERIOD_AND_AREA),
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return spark.sql(sql)
 
 
+def export_sql_answer(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sql: str = LABOUR_FORCE_WITH_RATES,
+    preview: int = 0,
+) -> DataFrame:
+    """Write the whole answer to SQL over the dashboard's tables as Parquet, and read it back.
+
+    By default the question is each member of the labour force with their parish's and the national
+    unemployment rate. `preview` also prints so many of the written rows.
+    """
+    answer = write_table(dashboard_sql(spark, data_dir, sql), output_dir, "sql_answer")
+    if preview:
+        answer.show(preview, truncate=False)
+    return answer
+
+
 def indicators_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute all 18 indicators from each load alone, to vet one delivery against the others."""
     keys = ("source_file", "loaded_at", *PERIOD_AND_AREA)

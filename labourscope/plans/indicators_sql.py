@@ -38,6 +38,14 @@ DASHBOARD_SQL = f"""
     WHERE periodo_num BETWEEN 1 AND 12
     QUALIFY periodo_num = max(periodo_num) OVER (PARTITION BY anio)"""
 
+EXPORT_SQL_ANSWER = f"""
+    SELECT source_file, loaded_at, row_no, cod_inf, condact, geo_code, anio, periodo_num, area,
+           parish_td, td AS national_td
+    FROM (SELECT *, ciudad[1:6] AS geo_code FROM {PLACED_PERSONS} WHERE {ACTIVE})
+    JOIN (SELECT geo_code, anio, periodo_num, area, min(td) AS parish_td
+          FROM ({PARISH_INDICATORS}) GROUP BY ALL) USING (geo_code, anio, periodo_num, area)
+    JOIN ({NATIONAL_INDICATORS}) USING (anio, periodo_num, area)"""
+
 INDICATORS_PER_LOAD = f"""
     SELECT source_file, loaded_at, anio, periodo_num, area, count(*) AS sample_rows,
            {LABOUR_MEASURES}, {POVERTY_MEASURES}

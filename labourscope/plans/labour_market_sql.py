@@ -114,7 +114,9 @@ PANEL_TRANSITIONS = f"""
 
 PANEL_ATTRITION = f"""
     SELECT periodo, state, count(*) AS people, count(later) AS followed,
-           {share_within("later", "true")} AS retention
+           IF(bool_or(period + 100 IN (
+                  SELECT TRY_CAST(periodo AS INT) FROM persons WHERE {_REAL_MONTH})),
+              {share_within("later", "true")}, NULL) AS retention
     FROM {_STATES}
     LEFT JOIN (SELECT id_persona, period - 100 AS period, true AS later FROM {_STATES})
     USING (id_persona, period)

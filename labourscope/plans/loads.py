@@ -2,20 +2,22 @@
 
 import hashlib
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labourscope.functions.text import base_name
 from labourscope.functions.weighted import named, total
-from labourscope.operators import loading, redelivery, staging
+from labourscope.operators import loading, staging
 from labourscope.operators.indicators import LABOUR_AND_POVERTY
-from labourscope.operators.keys import PERIOD_AND_AREA
+from labourscope.operators.keys import PERIOD_AND_AREA, keyed
 from labourscope.operators.typed_rows import waiting_files
 from labourscope.operators.warehouse import IMPORT_LOAD, Warehouse
-from labourscope.schemas import DICTIONARY, DWELLINGS, PERSONS, Dataset
+from labourscope.plans import households, incomes
+from labourscope.schemas import DICTIONARY, DWELLINGS, PERSONS, STRING, Dataset, fields
 from labourscope.sources.inputs import DataFolder
-from labourscope.sources.trees import list_folder
+from labourscope.sources.trees import FILE_VERSION, list_folder
 from labourscope.sources.workspace import checkpoint, new_folder, run_together
 
 log = logging.getLogger(__name__)
@@ -77,14 +79,16 @@ def ingest_inbox(
     database: str | None = None,
     stop_on_error: bool = False,
     sentinels: bool = False,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Load dictionary, dwellings and persons in turn, fill the indicators, and return the ledger.
 
     The six tables are published in `database`, also when a strict load stops halfway.
     """
     warehouse = _published_warehouse(spark, output_dir, database, sentinels)
-    loading.ingest(warehouse, DataFolder(spark, data_dir).inbox(), stop_on_error=stop_on_error)
-    return warehouse.ledger.read().select(*loading.LEDGER_COLUMNS)
+    inbox = DataFolder(spark, data_dir).inbox()
+    loading.ingest(warehouse, inbox, stop_on_error=stop_on_error, archive_dir=archive_dir)
+    return warehouse.files().select(*loading.LEDGER_COLUMNS)
 
 
 def load_persons_stop_on_error(
@@ -108,7 +112,7 @@ def load_persons_stop_on_error(
     return (
         waiting_files(inbox, PERSONS)
         .select("path", stop_row_no.cast("bigint").alias("stop_row_no"))
-        .join(warehouse.ledger.read(), "path", "left")
+        .join(warehouse.files(), "path", "left")
         .selectExpr(
             "path",
             "coalesce(outcome, IF(stop_row_no IS NULL, 'waiting', 'stopped')) AS outcome",
@@ -130,8 +134,8 @@ def resume_interrupted_load(
     interrupted = _warehouse(spark, output_dir)
     early = inbox.where(F.col("modified_at") < F.lit(stop_date).cast("timestamp_ntz"))
     with interrupted.changing() as scratch_dir:
-        if load := loading.prepare(interrupted, early, PERSONS, scratch_dir):
-            loading.store(interrupted, load)
+        files = loading.pending_files(interrupted, early, PERSONS)
+        loading.store(interrupted, loading.prepare(interrupted, files, PERSONS, scratch_dir))
 
     restarted = Warehouse(spark, interrupted.root)
     return (
@@ -155,7 +159,7 @@ def release_to_indicators(
         spark,
         [
             lambda: staging.stage(data.tree("release_files"), inbox_dir, warehouse.root),
-            lambda: warehouse.import_table(DICTIONARY, data.table("geo_dictionary")),
+            lambda: loading.import_table(warehouse, DICTIONARY, data.table("geo_dictionary")),
         ],
     )
     loading.ingest(warehouse, list_folder(spark, inbox_dir), [DWELLINGS, PERSONS])
@@ -165,8 +169,8 @@ def release_to_indicators(
 def _warehouse_of_stored_persons(data: DataFolder, output_dir: str | None) -> Warehouse:
     warehouse = _warehouse(data.spark, output_dir)
     if data.has_table("geo_dictionary"):
-        warehouse.import_table(DICTIONARY, data.table("geo_dictionary"))
-    warehouse.import_table(PERSONS, data.table("persons"))
+        loading.import_table(warehouse, DICTIONARY, data.table("geo_dictionary"))
+    loading.import_table(warehouse, PERSONS, data.table("persons"))
     return warehouse
 
 
@@ -178,11 +182,11 @@ def refresh_indicators_from_inbox(
     warehouse = _warehouse_of_stored_persons(data, output_dir)
     loading.ingest(warehouse, data.tree("inbox_files"), [PERSONS])
     key = list(PERIOD_AND_AREA)
+    from_files = [(load_id,) for load_id in warehouse.ledger.numbers(PERSONS.folder)]
     return (
-        warehouse.indicator_sums.read()
-        .where(f"load_id != {IMPORT_LOAD}")
+        keyed(warehouse.persons.read(from_files))
         .groupBy(*key)
-        .agg(*named(new_rows="sum(sample_rows)"))
+        .agg(*named(new_rows="count(*)"))
         .join(warehouse.headline(), key)
         .withColumn("stored_rows", F.expr("sample_rows - new_rows"))
         .selectExpr(*key, "stored_rows", "new_rows", *LABOUR_AND_POVERTY.measures)
@@ -197,16 +201,17 @@ def replace_redelivered_files(
     warehouse = _warehouse_of_stored_persons(data, output_dir)
     inbox = data.tree("inbox_files")
 
-    def per_file(**aggregates: str) -> DataFrame:
-        return warehouse.persons.read().groupBy("source_file").agg(*named(**aggregates))
+    def per_file(*columns: str) -> DataFrame:
+        totals = warehouse.file_totals().where(F.col("dataset") == PERSONS.folder)
+        return totals.selectExpr("source_file", *columns)
 
-    before = checkpoint(per_file(rows_before="count(*)"))
-    redelivery.replace_files(warehouse, inbox)
-    after = per_file(rows_after="count(*)", weight_after="sum(fexp)")
+    before = checkpoint(per_file("stored_rows AS rows_before"))
+    loading.ingest(warehouse, inbox, [PERSONS], replace_imported=True)
+    after = per_file("stored_rows AS rows_after", "weight AS weight_after")
     merged = (
-        warehouse.ledger.read()
+        warehouse.files()
         .where("status = 'ok'")
-        .join(waiting_files(inbox, PERSONS), list(loading.FILE_VERSION), "left_semi")
+        .join(waiting_files(inbox, PERSONS), list(FILE_VERSION), "left_semi")
         .select(base_name("path").alias("source_file"), "status")
     )
     return (
@@ -223,3 +228,71 @@ def replace_redelivered_files(
             ),
         )
     )
+
+
+def merge_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inboxes: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Merge new, repaired and corrected files of all three datasets into the stored tables.
+
+    A readable file replaces every stored row of its name, and an unreadable one nothing. `inboxes`
+    are states of the inbox to load one after the other, by default that of the data folder. Returns
+    per file its number of deliveries, the last one's outcome, and its rows before and after.
+    """
+    data, warehouse = DataFolder(spark, data_dir), _warehouse(spark, output_dir)
+    for dataset in (DWELLINGS, PERSONS):
+        loading.import_table(warehouse, dataset, data.table(dataset.table))
+
+    def stored_rows(name: str) -> DataFrame:
+        path = "concat(dataset, '/', source_file) AS path"
+        return warehouse.file_totals().selectExpr(path, f"stored_rows AS {name}")
+
+    before = checkpoint(stored_rows("rows_before"))
+    for inbox in inboxes or [data.inbox()]:
+        loading.ingest(warehouse, inbox, replace_imported=True)
+    last = {name: f"max_by({name}, loaded_at)" for name in ("outcome", "rejected")}
+    return (
+        warehouse.ledger.read()
+        .groupBy("path", "dataset")
+        .agg(*named(deliveries="int(count(*))", **last))
+        .join(before, "path", "left")
+        .join(stored_rows("rows_after"), "path", "left")
+        .fillna(0, ["rows_before", "rows_after"])
+    )
+
+
+def load_added_questions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    questions: Sequence[str] = ("zona", "dominio", "observaciones"),
+) -> DataFrame:
+    """Add text columns to the stored persons, and append the waiting files with those answers too.
+
+    The loader is not told of the questions: it fills whatever columns the table has.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = _warehouse_of_stored_persons(data, output_dir)
+    warehouse.add_columns(PERSONS, fields(STRING, *questions))
+    loading.ingest(warehouse, data.tree("inbox_files"), [PERSONS])
+    is_new = (F.col("load_id") != IMPORT_LOAD).alias("is_new")
+    rows = warehouse.persons.read()
+    return rows.select("source_file", "row_no", is_new, "periodo", "condact", *questions)
+
+
+def inbox_to_household_analysis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the waiting persons, and profile their households beside each year's inequality."""
+    warehouse = _warehouse(spark, output_dir)
+    loading.ingest(warehouse, DataFolder(spark, data_dir).tree("inbox_files"), [PERSONS])
+    years = incomes.income_inequality(spark, warehouse.root).selectExpr(
+        "anio", "mean_income AS year_mean_income", "gini AS year_gini"
+    )
+    profiles = households.household_profiles(spark, warehouse.root)
+    # A year has four digits, so there are at most 10,000 of them.
+    in_year = F.expr("int(left(periodo, 4)) = anio")
+    return profiles.join(F.broadcast(years), in_year, "left").drop("anio")

@@ -107,7 +107,12 @@ def predict_household_poverty(
 
 
 def cluster_parishes(
-    spark: SparkSession, data_dir: str, segments: int = 5, min_rows: int = 10, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    segments: int = 5,
+    min_rows: int = 10,
+    seed: int = 1,
+    partitions: int = 2,
 ) -> DataFrame:
     """Group parishes into kinds of labour market by the make-up of their labour force."""
     profile = {
@@ -119,19 +124,27 @@ def cluster_parishes(
     }
     parishes = (
         DataFolder(spark, data_dir)
-        .table("persons")
-        .where(f"fexp > 0 AND {who.ACTIVE}")
+        .weighted("persons")
+        .where(who.ACTIVE)
         .groupBy(geo_code())
         .agg(*named(sample_rows="count(*)", **profile))
         .where(f"sample_rows >= {min_rows}")
     )
-    return learning.with_segments(parishes, "geo_code", list(profile), segments, seed)
+    return learning.with_segments(parishes, "geo_code", list(profile), segments, seed, partitions)
 
 
 def small_area_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every parish's unemployment, borrowing from wider places and nearby periods."""
-    data = DataFolder(spark, data_dir)
-    active = in_calendar_months(data.table("persons")).where(f"fexp > 0 AND {who.ACTIVE}")
+    return _parish_unemployment(DataFolder(spark, data_dir), "persons")
+
+
+def local_survey_unemployment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the same small-area estimates from the short local survey of adults."""
+    return _parish_unemployment(DataFolder(spark, data_dir), "local_survey")
+
+
+def _parish_unemployment(data: DataFolder, survey: str) -> DataFrame:
+    active = in_calendar_months(data.weighted(survey)).where(who.ACTIVE)
     dictionary = one_name_per_parish(data.table("geo_dictionary"))
     well_coded = dictionary.where(" AND ".join(f"length({code}) = 2" for code in PLACE_CODES))
     parishes = well_coded.select(F.concat(*PLACE_CODES).alias("geo_code"))

@@ -1,11 +1,12 @@
 """Jobs that compute the reports from archived files, export them and load such exports."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourscope.operators import reports
+from labourscope.operators import loading, reports, staging
 from labourscope.operators.report_files import (
     CITY,
     NATIONAL,
@@ -13,6 +14,8 @@ from labourscope.operators.report_files import (
     export_report,
     load_reports,
 )
+from labourscope.operators.warehouse import Warehouse
+from labourscope.schemas import PERSONS
 from labourscope.sources.csv_files import describe_files, sniff_files
 from labourscope.sources.inputs import DataFolder
 from labourscope.sources.trees import list_folder
@@ -70,27 +73,38 @@ def harmonize_report_rows(
     )
 
 
-def _report_sums(spark: SparkSession, data_dir: str, output_dir: str, by_city: bool) -> DataFrame:
-    """Read the archive once, and warn about the files that cannot be used."""
-    sums = checkpoint(
-        reports.report_sums(DataFolder(spark, data_dir).tree("archive_files"), by_city)
-    )
+def _report_sums(archives: Sequence[DataFrame], output_dir: str, by_city: bool) -> DataFrame:
+    """Read the trees of the archive once, and warn about the files that cannot be used."""
+    per_tree = (reports.report_sums(archive, by_city) for archive in archives)
+    sums = checkpoint(reduce(DataFrame.unionByName, per_tree))
     reports.report_skipped_files(sums, output_dir, SKIPPED_TABLE)
     return sums
 
 
-def national_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def national_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
     """Compute the 16 report indicators per archived person file, and export them as CSV."""
     output_dir = output_dir or new_folder(spark, "output")
-    report = reports.national_measures(_report_sums(spark, data_dir, output_dir, by_city=False))
+    archive = DataFolder(spark, data_dir).tree("archive_files", archive_dir)
+    report = reports.national_measures(_report_sums([archive], output_dir, by_city=False))
     export_report(report, NATIONAL, f"{output_dir}/{EXPORT_FOLDER}")
     return report
 
 
-def city_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def city_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
     """Compute the 16 report indicators per archived file and city, and export them as CSV."""
     output_dir = output_dir or new_folder(spark, "output")
-    report = reports.city_measures(_report_sums(spark, data_dir, output_dir, by_city=True))
+    archive = DataFolder(spark, data_dir).tree("archive_files", archive_dir)
+    report = reports.city_measures(_report_sums([archive], output_dir, by_city=True))
     export_report(report, CITY, f"{output_dir}/{EXPORT_FOLDER}")
     return report
 
@@ -111,13 +125,9 @@ def load_city_reports(
     return load_reports(files, CITY, output_dir or new_folder(spark, "output"))
 
 
-def archive_to_report_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Compute both reports, export them as CSV, and replace their tables by the exports."""
-    output_dir = output_dir or new_folder(spark, "output")
-    export_dir = f"{output_dir}/{EXPORT_FOLDER}"
-    sums = _report_sums(spark, data_dir, output_dir, by_city=True)
+def _export_and_load(sums: DataFrame, output_dir: str) -> list[DataFrame]:
+    """Overwrite both reports' CSVs, and replace their tables by what those hold."""
+    spark, export_dir = sums.sparkSession, f"{output_dir}/{EXPORT_FOLDER}"
     run_together(
         spark,
         [
@@ -131,7 +141,56 @@ def archive_to_report_tables(
         table = load_reports(exports, kind, output_dir, replace=True)
         return table.withColumn("report", F.lit(kind.folder))
 
-    national, city = run_together(spark, [partial(load, NATIONAL), partial(load, CITY)])
+    return run_together(spark, [partial(load, NATIONAL), partial(load, CITY)])
+
+
+def archive_to_report_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Compute both reports, export them as CSV, and replace their tables by the exports."""
+    output_dir = output_dir or new_folder(spark, "output")
+    archive = DataFolder(spark, data_dir).tree("archive_files", archive_dir)
+    national, city = _export_and_load(_report_sums([archive], output_dir, by_city=True), output_dir)
     return city.unionByName(national, allowMissingColumns=True).selectExpr(
         "report", *CITY.schema.names
     )
+
+
+def release_to_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    release_dir: str | None = None,
+    inbox_dir: str | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Stage, load and archive person files, and publish both reports of the resulting archive.
+
+    Returns the national report, with each file's `origin` and its `outcome` in loading. The three
+    given trees stay as they are: newly staged and archived files go to the output folder, and one
+    archived there stands in for any of the same path in the given archive.
+    """
+    data = DataFolder(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir or new_folder(spark, "warehouse"))
+    staged_dir, handled_dir = f"{warehouse.root}/inbox_files", f"{warehouse.root}/archive_files"
+    waiting, archive = data.tree("inbox_files", inbox_dir), data.tree("archive_files", archive_dir)
+    release = data.tree("release_files", release_dir)
+    staging.stage(release, staged_dir, warehouse.root, [PERSONS], [waiting, archive])
+    staged = list_folder(spark, staged_dir).join(waiting, "path", "left_anti")
+    for inbox in (waiting, staged):
+        loading.ingest(warehouse, inbox, [PERSONS], archive_dir=handled_dir)
+
+    handled = list_folder(spark, handled_dir)
+    trees = [handled, archive.join(handled, "path", "left_anti")]
+    sums = _report_sums(trees, warehouse.root, by_city=True)
+    _export_and_load(sums, warehouse.root)
+    report = reports.national_measures(sums)
+    origin = "IF(outcome IS NULL, 'archive', IF(was_staged, 'release', 'inbox')) AS origin"
+    return (
+        report.join(warehouse.files().select("path", "outcome"), "path", "left")
+        .join(staged.selectExpr("path", "true AS was_staged"), "path", "left")
+        .selectExpr("path", origin, "outcome", *report.drop("path").columns)
+    )

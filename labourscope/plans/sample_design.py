@@ -41,11 +41,8 @@ def rake_income_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     margins = ["p02", "area", "nnivins"]
     responded = f"ingrl < {who.UNTOLD_INCOME}"
     cells = (
-        dated(DataFolder(spark, data_dir).table("persons"))
-        .where(
-            f"fexp > 0 AND {who.PAID} AND p02 IN (1, 2) AND area IN ('1', '2')"
-            " AND nnivins IS NOT NULL"
-        )
+        dated(DataFolder(spark, data_dir).weighted("persons"))
+        .where(f"{who.PAID} AND p02 IN (1, 2) AND area IN ('1', '2') AND nnivins IS NOT NULL")
         .groupBy("anio", *margins)
         .agg(
             *named(
@@ -68,7 +65,7 @@ def trim_extreme_weights(
     def effective_size(weight: str) -> str:
         return f"pow(sum({weight}), 2) / sum({weight} * {weight})"
 
-    persons = DataFolder(spark, data_dir).table("persons").where("fexp > 0")
+    persons = DataFolder(spark, data_dir).weighted("persons")
     trimmed = write_table(
         with_trimmed_weights(persons, ["periodo"], times_mean), output_dir, "trimmed_persons"
     )

@@ -137,6 +137,6 @@ def published_flag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
             {rate(ours, given)} AS computed_share)"""
 
     comparisons = ", ".join(comparison(*definition) for definition in definitions.items())
-    persons = DataFolder(spark, data_dir).table("persons").where("fexp > 0")
+    persons = DataFolder(spark, data_dir).weighted("persons")
     per_period = persons.groupBy("periodo").agg(*named(flags=f"array({comparisons})"))
     return per_period.selectExpr("periodo", "inline(flags)")

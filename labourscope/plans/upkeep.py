@@ -101,12 +101,14 @@ def merge_dictionary_updates(
 ) -> DataFrame:
     """Apply the waiting amendments to the place dictionary, leaving one row per parish.
 
-    Later runs merge into the table that the first one wrote. Parishes that were stored under
-    several names are listed in table `dictionary_conflicts`.
+    Later runs merge into the table that the first one wrote, which stays readable until its new
+    edition is complete. Parishes stored under several names are listed in table
+    `dictionary_conflicts`.
     """
     data = DataFolder(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "output")
     table = Table(spark, f"{output_dir}/merged_dictionary", DICTIONARY.schema)
+    table.finish_swap()
     stored = data.table("geo_dictionary").select(*DICTIONARY.schema.names)
 
     def report_conflicts() -> None:
@@ -123,5 +125,5 @@ def merge_dictionary_updates(
         return checkpoint(versions.merge_dictionary(current, amendments))
 
     _, merged = run_together(spark, [report_conflicts, merge])
-    table.overwrite(merged.orderBy(*PLACE_CODES))
+    table.swap_in(merged.orderBy(*PLACE_CODES))
     return merged

@@ -5,10 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labourscope.schemas import DICTIONARY, DOUBLE
+from labourscope.schemas import DATASETS, DICTIONARY, DOUBLE
 from labourscope.sources import storage
+from labourscope.sources.loaded_tables import SETTINGS_FILE, read_loaded
 from labourscope.sources.trees import is_packed, open_tree, with_content
 
+_LOADED = {dataset.table: dataset for dataset in DATASETS}
+
 
 def with_finite_amounts(rows: DataFrame) -> DataFrame:
     """Make NaN and infinity null: they mean "missing", but Spark ranks them above any amount."""
@@ -28,29 +31,49 @@ def whole_inbox(survey_files: DataFrame, amendments: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Tables lie in it as `NAME.parquet`; file trees too if packed, or else as folder `NAME`."""
+    """Tables lie in it as `NAME.parquet`; file trees too if packed, or else as folder `NAME`.
+
+    A warehouse is a data folder as well, whose tables are the ones it has loaded.
+    """
 
     spark: SparkSession
     root: str
 
     def has_table(self, name: str) -> bool:
+        return self._has_parquet(name) or self._is_loaded(name)
+
+    def _has_parquet(self, name: str) -> bool:
         return storage.exists(self.spark, f"{self.root}/{name}.parquet")
 
+    def _is_loaded(self, name: str) -> bool:
+        return name in _LOADED and storage.exists(self.spark, f"{self.root}/{SETTINGS_FILE}")
+
     def stored(self, name: str) -> DataFrame:
         """A table exactly as it is stored, for the jobs that rewrite it."""
+        if not self._has_parquet(name) and self._is_loaded(name):
+            return read_loaded(self.spark, self.root, _LOADED[name])
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
         """A table made ready for arithmetic."""
         return with_finite_amounts(self.stored(name))
 
-    def tree(self, name: str) -> DataFrame:
-        """A file tree, one row per file."""
-        if self.has_table(name):
+    def weighted(self, name: str, *positive: str) -> DataFrame:
+        """The `table` rows with a positive weight, and with these amounts positive too.
+
+        The stored columns are tested, so that the filter reaches the Parquet scan.
+        """
+        tests = (f"{one} > 0 AND {one} < double('Infinity')" for one in ("fexp", *positive))
+        return with_finite_amounts(self.stored(name).where(" AND ".join(tests)))
+
+    def tree(self, name: str, location: str | None = None) -> DataFrame:
+        """A file tree, one row per file. With a `location`, the tree there stands in for it."""
+        if location is None and self._has_parquet(name):
             return open_tree(self.spark, f"{self.root}/{name}.parquet")
-        if not storage.exists(self.spark, f"{self.root}/{name}"):
-            raise FileNotFoundError(f"{self.root} holds neither {name} nor {name}.parquet")
-        return open_tree(self.spark, f"{self.root}/{name}")
+        location = location or f"{self.root}/{name}"
+        if not storage.exists(self.spark, location):
+            raise FileNotFoundError(f"There is no file tree at {location}")
+        return open_tree(self.spark, location)
 
     def inbox(self) -> DataFrame:
         """All files that wait to be loaded: persons and dwellings, and dictionary amendments."""

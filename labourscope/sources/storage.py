@@ -4,9 +4,12 @@ Locations are resolved with the session's Hadoop settings. Python tasks cannot r
 classes, so they open the resolved locations through Arrow's file systems.
 """
 
+import io
+import json
 import re
 import shutil
 import uuid
+from collections.abc import Sequence
 from typing import BinaryIO
 
 from pyarrow import NativeFile, fs
@@ -29,6 +32,22 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def existing(spark: SparkSession, locations: Sequence[str]) -> list[str]:
+    """Those of the locations, which all lie on one file system, that exist."""
+    if not locations:
+        return []
+    system, new_path = hadoop_path(spark, locations[0])[0], spark._jvm.org.apache.hadoop.fs.Path
+    return [location for location in locations if system.exists(new_path(location))]
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Move a folder to a place where there is none."""
+    system, target = hadoop_path(spark, new_location)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(hadoop_path(spark, location)[1], target):
+        raise OSError(f"Could not rename {location} to {new_location}")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     system, path = hadoop_path(spark, location)
     system.mkdirs(path)
@@ -76,3 +95,23 @@ def publish(source: BinaryIO, location: str) -> None:
     with system.open_output_stream(draft, compression=None) as target:
         shutil.copyfileobj(source, target, 1 << 20)
     system.move(draft, path)
+
+
+def changed_at(spark: SparkSession, folder: str) -> dict[str, float]:
+    """The names in a folder of modest size, each with the time of its last change in seconds."""
+    system, path = connect(qualified(spark, folder))
+    entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return {entry.base_name: (entry.mtime_ns or 0) / 1e9 for entry in entries}
+
+
+def read_json(spark: SparkSession, location: str):
+    """The value in a small JSON file; None if there is no such file."""
+    try:
+        with open_file(qualified(spark, location)) as source:
+            return json.loads(source.read())
+    except FileNotFoundError:
+        return None
+
+
+def write_json(spark: SparkSession, location: str, value: object) -> None:
+    publish(io.BytesIO(json.dumps(value).encode()), qualified(spark, location))

@@ -1,18 +1,20 @@
 """Partitioned Parquet tables whose writes can be repeated without doubling rows."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labourscope.sources import storage
+from labourscope.sources.workspace import run_together
 
 # The folder name that Spark gives a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-type Partition = tuple[int | None, ...]
+type Partition = tuple[int | str | None, ...]
 
 
 def sql_text(text: str) -> str:
@@ -21,18 +23,10 @@ def sql_text(text: str) -> str:
 
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
-    """The distinct values of partition columns: as many as the table has folders, not rows."""
+    """The distinct values of partition columns: as many as the rows fill folders."""
     return {tuple(row) for row in rows.select(*columns).distinct().collect()}
 
 
-def in_partitions(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
-    """A filter on integer partition columns, which Spark answers by skipping folders."""
-    labels = ["/".join(str(value) for value in partition) for partition in partitions]
-    parts = ", ".join(f"coalesce(CAST({column} AS STRING), 'None')" for column in columns)
-    listed = ", ".join(f"'{label}'" for label in sorted(labels))
-    return F.expr(f"concat_ws('/', {parts}) IN ({listed})" if labels else "false")
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared schema, which reads as empty until written."""
@@ -54,53 +48,110 @@ class Table:
     def exists(self, *partition: object) -> bool:
         return storage.exists(self.spark, self.folder(*partition))
 
+    def values(self, *partition: object) -> list[str]:
+        """The values of the next partition column, as the folder names have them."""
+        prefix = f"{self.partition_by[len(partition)]}="
+        names = storage.changed_at(self.spark, self.folder(*partition))
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def numbers(self, *partition: object) -> list[int]:
+        return [int(value) for value in self.values(*partition)]
+
     def empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema).where("false")
 
-    def read(self) -> DataFrame:
-        if not self.exists():
+    def read(self, partitions: Iterable[Partition] = ((),)) -> DataFrame:
+        """All rows, or those of some partitions. Other folders are not even listed."""
+        folders = storage.existing(self.spark, [self.folder(*values) for values in partitions])
+        if not folders:
             return self.empty()
-        rows = self.spark.read.schema(self.schema).parquet(self.location)
-        return rows if rows.columns == self.schema.names else rows.selectExpr(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
+        rows = reader.parquet(*folders)
+        return rows if rows.columns == self.schema.names else _only(rows, self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows, 0).mode("append").parquet(self.location)
 
     def overwrite(self, rows: DataFrame, *partition: object) -> None:
-        """Make the rows the whole content of one partition, or of the table if none is given."""
+        """Clear one partition and then write the rows to it: for what nobody relies on yet."""
         writer = self._writer(rows, len(partition)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.folder(*partition))
 
     def overwrite_partitions(self, rows: DataFrame, emptied: Iterable[Partition] = ()) -> None:
         """Replace the partitions that the rows fall into, empty the given ones, keep all others.
 
-        The rows may be read from this table: Spark swaps the folders once all are written.
+        Spark writes aside and swaps the folders once all are written. So a failed write changes
+        nothing, and the rows may be read from this table.
         """
         writer = self._writer(rows, 0).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.location)
-        for partition in emptied:
-            self.overwrite(self.empty(), *partition)
+        self.clear(emptied)
+
+    def rewrite(self, partitions: set[Partition], rows: DataFrame) -> None:
+        """`overwrite_partitions`, emptying those of the partitions that get no row."""
+        emptied = partitions and partitions - partitions_of(rows, self.partition_by)
+        self.overwrite_partitions(rows, emptied)
+
+    def clear(self, partitions: Iterable[Partition]) -> None:
+        writes = [partial(self.overwrite, self.empty(), *values) for values in partitions]
+        run_together(self.spark, writes)
+
+    def swap_in(self, rows: DataFrame) -> None:
+        """Make the rows a small table's new edition. The old one is kept in `<table>_history`."""
+        self.finish_swap()
+        replace(self, location=f"{self.location}_draft").overwrite(rows)
+        storage.rename(self.spark, f"{self.location}_draft", f"{self.location}_next")
+        self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Put a fully written new edition in place, if there is one, as after a crash."""
+        if not storage.exists(self.spark, f"{self.location}_next"):
+            return
+        if self.exists():
+            retired = f"{self.location}_history/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+            storage.rename(self.spark, self.location, retired)
+        storage.rename(self.spark, f"{self.location}_next", self.location)
 
     def register(self, name: str) -> None:
-        """Enter the table in the session's catalog, unless it is there already."""
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        """Enter the table in the session's catalog, or give it there the columns it has gained."""
         location = storage.qualified(self.spark, self.location)
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).description != location:
+                raise ValueError(f"The catalog's {name} is another table than that in {location}")
+            known = self.spark.table(name).columns
+            if gained := [field for field in self.schema if field.name not in known]:
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(gained).toDDL()})")
+            return
         storage.make_folder(self.spark, location)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}) USING parquet {layout} "
+            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join(self.partition_by)}) "
             f"LOCATION {sql_text(location)} COMMENT {sql_text(location)}"
         )
-        if self.spark.catalog.getTable(name).description != location:
-            raise ValueError(f"The catalog's {name} is another table than the one in {location}")
+        if self.values():
+            self.spark.catalog.recoverPartitions(name)
 
-    def sync_partitions(self, name: str) -> None:
-        """Tell the catalog, which has the table under this name, what partitions it has now."""
-        if self.exists():
-            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    def announce(self, name: str, changed: Collection[Partition]) -> None:
+        """Tell the catalog, which has the table under this name, of partitions that changed."""
+
+        def spec(partition: Partition) -> str:
+            values = ("NULL" if value is None else value for value in partition)
+            return f"PARTITION ({', '.join(map('{} = {}'.format, self.partition_by, values))})"
+
+        specs = {self.folder(*partition): spec(partition) for partition in changed}
+        present = [specs.pop(folder) for folder in storage.existing(self.spark, list(specs))]
+        if present:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(present)}")
+        if specs:
+            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs.values())}")
 
     def _writer(self, rows: DataFrame, fixed_levels: int):
         fixed, free = self.partition_by[:fixed_levels], self.partition_by[fixed_levels:]
-        rows = rows.selectExpr(*(name for name in self.schema.names if name not in fixed))
+        rows = _only(rows, [name for name in self.schema.names if name not in fixed])
         if self.sort_by:
             rows = rows.sortWithinPartitions(*free, *self.sort_by)
         return rows.write.partitionBy(*free)
+
+
+def _only(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    return rows.selectExpr(*(f"`{name}`" for name in names))

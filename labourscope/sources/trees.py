@@ -6,8 +6,10 @@ that files are filtered, joined and deduplicated first, and only those still wan
 """
 
 import io
+import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -26,6 +28,8 @@ PACKED_SCHEMA = StructType(fields(STRING, "path") + fields(TIMESTAMP, "modified_
 LISTING_SCHEMA = StructType(
     fields(STRING, "path") + fields(TIMESTAMP, "modified_at") + fields(BIGINT, "size")
 )
+# What tells one version of a file from another without reading it.
+FILE_VERSION = ("path", "size", "modified_at")
 
 TASK_BYTES = 64 << 20
 # Opening a file takes about as long as reading this many bytes.
@@ -84,8 +88,7 @@ def _list_entry(root: str, to_the_bottom: bool, entry: dict) -> Iterator[dict]:
     if entry["size"] is not None:
         yield entry
         return
-    system, folder = storage.connect(f"{root}/{entry['path']}")
-    for info in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+    for info in _children(*storage.connect(f"{root}/{entry['path']}")):
         path = entry["path"] + info.base_name
         if _is_bookkeeping(info.base_name):
             continue
@@ -96,6 +99,16 @@ def _list_entry(root: str, to_the_bottom: bool, entry: dict) -> Iterator[dict]:
             yield {"path": path, "modified_at": info.mtime.replace(tzinfo=None), "size": info.size}
 
 
+def _children(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What a folder holds. A mounted one is read in pages; Arrow lists others only whole."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    elif os.path.exists(folder):
+        with os.scandir(folder) as entries:
+            for page in batched(entries, _BATCH_ROWS):
+                yield from system.get_file_info([entry.path for entry in page])
+
+
 def _is_bookkeeping(name: str) -> bool:
     """Whether a writer left this beside its data: a marker, a checksum or an unfinished copy."""
     hidden = name.startswith(".") and name.endswith((".crc", storage.UNFINISHED_SUFFIX))
@@ -139,10 +152,18 @@ def write_tree(files: DataFrame, folder: str) -> None:
     for_each_file(files.select("path", "content"), partial(_write_entry, root))
 
 
+def copy_files(files: DataFrame, folder: str) -> None:
+    """Copy the files of a tree, byte for byte, to the same paths under a folder."""
+    root = storage.qualified(files.sparkSession, folder)
+    spread = files.select("path", "content") if is_packed(files) else dealt_out(files, "size")
+    for_each_file(spread, partial(_write_entry, root))
+
+
 def _write_entry(root: str, file: dict) -> None:
     if ".." in file["path"].split("/"):
         raise ValueError(f"{file['path']} points outside {root}")
-    storage.publish(io.BytesIO(file["content"]), f"{root}/{file['path']}")
+    with open_entry(file) as source:
+        storage.publish(source, f"{root}/{file['path']}")
 
 
 def for_each_file(files: DataFrame, act: Callable[[dict], None]) -> None:

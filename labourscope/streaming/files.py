@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -21,9 +21,8 @@ from labourscope.schemas import (
 )
 from labourscope.sources.archives import copy_contents
 from labourscope.sources.tables import Table
-from labourscope.sources.trees import list_folder
 from labourscope.sources.workspace import checkpoint
-from labourscope.streaming.sources import arriving_files, for_each_batch, run_stream
+from labourscope.streaming.sources import each_file_once, for_each_batch, run_stream, watching
 
 
 def ingest_arrivals(
@@ -31,39 +30,49 @@ def ingest_arrivals(
     warehouse: Warehouse,
     datasets: Sequence[Dataset] = DATASETS,
     every: str | None = None,
+    **options: object,
 ) -> DataFrame:
-    """Load each arriving inbox file once, with its rejects and indicators; return the ledger."""
-    writer = for_each_batch(arrivals, lambda files: loading.ingest(warehouse, files, datasets))
-    run_stream(writer, f"{warehouse.root}/ingest_state", every)
-    return warehouse.ledger.read().select(*loading.LEDGER_COLUMNS)
+    """Load each arriving inbox file once, with its rejects and indicators; return the ledger.
+
+    The `options` are those of `loading.ingest`.
+    """
+
+    def load(files: DataFrame) -> None:
+        loading.ingest(warehouse, each_file_once(files), datasets, **options)
+
+    run_stream(for_each_batch(arrivals, load), f"{warehouse.root}/ingest_state", every)
+    return warehouse.files().select(*loading.LEDGER_COLUMNS)
 
 
 def indicators_from_arrivals(
     arrivals: DataFrame, dictionary: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> DataFrame:
     """Keep the three indicator tables current as person files arrive; return all 18 measures."""
-    warehouse.import_table(DICTIONARY, dictionary)
+    loading.import_table(warehouse, DICTIONARY, dictionary)
     ingest_arrivals(arrivals, warehouse, [PERSONS], every)
     return warehouse.headline()
 
 
 def watch_inbox(
-    inbox_dir: str,
-    warehouse: Warehouse,
-    stop_on_error: bool = False,
-    files_per_batch: int | None = None,
-    every: str | None = None,
+    inbox_dir: str, warehouse: Warehouse, every: str | None = None, **options: object
 ) -> None:
-    """`ingest_arrivals` for a plain folder, whose empty files only a listing can find."""
-    spark = warehouse.spark
+    """`ingest_arrivals` for a plain folder. A file that changes arrives again."""
+    for arrivals in watching(warehouse.spark, inbox_dir, f"{warehouse.root}/inbox_arrivals", every):
+        ingest_arrivals(arrivals, warehouse, **options)
 
-    def load(files: DataFrame) -> None:
-        empty_files = list_folder(spark, inbox_dir).where("size = 0")
-        arrived = files.where("size > 0").unionByName(empty_files)
-        loading.ingest(warehouse, arrived, stop_on_error=stop_on_error)
 
-    writer = for_each_batch(arriving_files(spark, inbox_dir, files_per_batch), load)
-    run_stream(writer, f"{warehouse.root}/watch_state", every)
+def watch_releases(
+    spark: SparkSession,
+    release_dir: str,
+    inbox_dir: str,
+    root: str,
+    handled: Sequence[DataFrame] = (),
+    every: str | None = None,
+) -> DataFrame:
+    """`stage_arrivals` for a plain folder."""
+    for arrivals in watching(spark, release_dir, f"{root}/release_arrivals", every):
+        staged = stage_arrivals(arrivals, inbox_dir, root, handled)
+    return staged
 
 
 def stage_arrivals(
@@ -96,6 +105,7 @@ def stage_arrivals(
     )
 
     def stage(files: DataFrame, batch_id: int) -> None:
+        files = each_file_once(files)
         # The decisions are stored before any copy: a second attempt would find its own copies.
         if not offers.exists(batch_id):
             contents = checkpoint(staging.delivered(files))
@@ -103,7 +113,9 @@ def stage_arrivals(
             best = staging.winners(staging.candidates(contents))
             decided = staging.with_verdict(best, staging.taken_names(spark, inbox_dir, handled))
             offers.overwrite_partitions(decided.withColumn("batch_id", F.lit(batch_id)))
-        copy_contents(files, offers.read().where(f"batch_id = {batch_id} AND staged"), inbox_dir)
+        offered = offers.read([(batch_id,)])
+        staging.warn_of_unwritable(offered)
+        copy_contents(files, offered.where("staged"), inbox_dir)
 
     run_stream(arrivals.writeStream.foreachBatch(stage), f"{root}/staging_state", every)
     winner = {column: f"max(IF(staged, {column}, NULL))" for column in ("path", "sha256")}

@@ -4,19 +4,19 @@ None has a watermark: rows of a period can arrive years late, and must still cou
 result once the stream is drained, and goes on from there when it is run again on the same folder.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from labourscope.functions.periods import is_calendar_month, month_of, year_of
 from labourscope.functions.weighted import named, total
 from labourscope.operators.geography import geo_code
 from labourscope.operators.indicator_tables import PARISH_KEY, parish_table
 from labourscope.operators.indicators import LABOUR, POVERTY, IndicatorSet
-from labourscope.operators.keys import PERIOD_AND_AREA, keyed
+from labourscope.operators.keys import PERIOD, PERIOD_AND_AREA, keyed
 from labourscope.sources.inputs import with_finite_amounts
-from labourscope.sources.tables import Table
+from labourscope.sources.tables import Table, partitions_of
+from labourscope.sources.workspace import scratch_folder, write_table
 from labourscope.streaming.sources import for_each_batch, run_stream, session_settings
 
 # A row is late if it is loaded more than this many days after its month ended.
@@ -24,7 +24,7 @@ LATE_AFTER_DAYS = 90
 
 # Spark keeps a state store per shuffle partition, and a cluster sized for the rows has far more of
 # those than the indicator tables have keys.
-MAX_SUM_STORES = 32
+DEFAULT_SUM_STORES = 32
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,60 +40,80 @@ def _running_sums(persons: DataFrame, indicators: IndicatorSet, *place: Column)
     return indicators.summarize(keyed(with_finite_amounts(persons)), *place, *PERIOD_AND_AREA)
 
 
-def _maintain(
-    sums: DataFrame,
-    finish: Callable[[DataFrame], DataFrame],
-    order: Sequence[str],
+def _run_sums(
+    writer: DataStreamWriter, table: Table, every: str | None, stores: int | None
+) -> DataFrame:
+    """Keep one row of sums per key in Spark's state. The first run fixes the number of `stores`."""
+    stores = stores or min(table.spark.sparkContext.defaultParallelism, DEFAULT_SUM_STORES)
+    few_stores = session_settings(table.spark, {"spark.sql.shuffle.partitions": str(stores)})
+    run_stream(writer, f"{table.location}_state", every, few_stores)
+    return table.read()
+
+
+def _maintain_by_area(
+    persons: DataFrame,
+    indicators: IndicatorSet,
     location: str,
     every: str | None,
+    stores: int | None,
 ) -> DataFrame:
-    """Keep one row of sums per key in Spark's state, and rewrite the table after each batch."""
-    spark = sums.sparkSession
-    stores = min(spark.sparkContext.defaultParallelism, MAX_SUM_STORES)
-    few_stores = session_settings(spark, {"spark.sql.shuffle.partitions": str(stores)})
-    table = Table(spark, location, finish(sums).schema, sort_by=order)
-    writer = for_each_batch(sums, lambda all_sums: table.overwrite(finish(all_sums)))
-    run_stream(writer.outputMode("complete"), f"{location}_state", every, few_stores)
-    return table.read()
+    """After each batch write the whole table aside, a few rows per year, and swap it in."""
+    measures = indicators.finish(_running_sums(persons, indicators), *PERIOD_AND_AREA)
+    table = Table(persons.sparkSession, location, measures.schema, ["anio"], PERIOD_AND_AREA[1:])
+
+    def swap(rows: DataFrame) -> None:
+        table.overwrite_partitions(_by_folder(rows, table))
+
+    return _run_sums(for_each_batch(measures, swap).outputMode("complete"), table, every, stores)
+
+
+def _by_folder(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.repartition(table.spark.sparkContext.defaultParallelism, *table.partition_by)
 
 
 def maintain_national_indicators(
-    persons: DataFrame, root: str, every: str | None = None
+    persons: DataFrame, root: str, every: str | None = None, stores: int | None = None
 ) -> DataFrame:
     """Keep table `national_indicators` equal to the labour indicators of all rows so far."""
-    return _maintain(
-        _running_sums(persons, LABOUR),
-        lambda sums: LABOUR.finish(sums, *PERIOD_AND_AREA),
-        PERIOD_AND_AREA,
-        f"{root}/national_indicators",
-        every,
-    )
+    return _maintain_by_area(persons, LABOUR, f"{root}/national_indicators", every, stores)
 
 
 def maintain_poverty_indicators(
-    persons: DataFrame, root: str, every: str | None = None
+    persons: DataFrame, root: str, every: str | None = None, stores: int | None = None
 ) -> DataFrame:
     """Keep table `poverty_indicators` equal to the poverty rates of all rows so far."""
-    return _maintain(
-        _running_sums(persons, POVERTY),
-        lambda sums: POVERTY.finish(sums, *PERIOD_AND_AREA),
-        PERIOD_AND_AREA,
-        f"{root}/poverty_indicators",
-        every,
-    )
+    return _maintain_by_area(persons, POVERTY, f"{root}/poverty_indicators", every, stores)
 
 
 def maintain_parish_indicators(
-    persons: DataFrame, dictionary: DataFrame, root: str, every: str | None = None
+    persons: DataFrame,
+    dictionary: DataFrame,
+    root: str,
+    every: str | None = None,
+    stores: int | None = None,
 ) -> DataFrame:
-    """Keep table `parish_indicators` equal to the named parish indicators of all rows so far."""
-    return _maintain(
-        _running_sums(persons, LABOUR, geo_code()),
-        lambda sums: parish_table(sums, dictionary),
-        PARISH_KEY,
-        f"{root}/parish_indicators",
-        every,
-    )
+    """Keep table `parish_indicators` equal to the named parish indicators of all rows so far.
+
+    A batch brings the new totals of the parishes it touched, and only their periods are rewritten.
+    """
+    sums = _running_sums(persons, LABOUR, geo_code())
+    schema = parish_table(sums, dictionary).schema
+    location = f"{root}/parish_indicators"
+    table = Table(persons.sparkSession, location, schema, PERIOD, ["geo_code", "area"])
+
+    def update(changed: DataFrame) -> None:
+        with scratch_folder(table.spark) as scratch_dir:
+            changed = write_table(changed, scratch_dir, "changed")
+            stored = table.read(partitions_of(changed, PERIOD))
+            unchanged = stored.join(changed, _same_key(stored, changed), "left_anti")
+            rows = parish_table(changed, dictionary).unionByName(unchanged)
+            table.overwrite_partitions(_by_folder(rows, table))
+
+    return _run_sums(for_each_batch(sums, update).outputMode("update"), table, every, stores)
+
+
+def _same_key(one: DataFrame, other: DataFrame) -> list[Column]:
+    return [one[name].eqNullSafe(other[name]) for name in PARISH_KEY]
 
 
 def drop_reloaded_rows(
@@ -103,13 +123,13 @@ def drop_reloaded_rows(
 
     Returns how many rows of each file the table has. The state has a key for every row ever seen,
     so it is kept in RocksDB and not on the heap. The first run fixes the number of `stores`, by
-    default one per core.
+    default the session's number of shuffle partitions.
     """
     spark = persons.sparkSession
     location = f"{root}/first_arrivals"
     first_arrivals = persons.dropDuplicates(["source_file", "row_no"])
     writer = first_arrivals.writeStream.format("parquet").option("path", location)
-    stores = stores or spark.sparkContext.defaultParallelism
+    stores = stores or spark.conf.get("spark.sql.shuffle.partitions")
     settings = _STATE_ON_DISK | {"spark.sql.shuffle.partitions": str(stores)}
     run_stream(writer, f"{location}_state", every, session_settings(spark, settings))
     per_file = Table(spark, location, persons.schema).read().groupBy("source_file")

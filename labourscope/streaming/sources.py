@@ -1,16 +1,25 @@
 """Streams of arriving person rows and files, and the running of a stream."""
 
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from labourscope.schemas import BIGINT, IDENTIFIER, PERSONS, PROVENANCE
 from labourscope.sources import storage
-from labourscope.sources.trees import PACKED_SCHEMA, with_size
+from labourscope.sources.tables import Table, sql_text
+from labourscope.sources.trees import (
+    FILE_VERSION,
+    LISTING_SCHEMA,
+    PACKED_SCHEMA,
+    is_packed,
+    list_folder,
+    with_size,
+)
+from labourscope.sources.workspace import checkpoint
 
 # Person rows as other systems insert them, with 64-bit identifiers.
 INSERTED_PERSONS = StructType(
@@ -20,8 +29,6 @@ INSERTED_PERSONS = StructType(
     ]
 )
 
-_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that is a week older than the newest; here none is too old.
@@ -46,19 +53,32 @@ def arriving_packs(
     return with_size(_reader(spark, packs_per_batch).schema(PACKED_SCHEMA).parquet(folder))
 
 
-def arriving_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The files that appear under a folder, as rows of a tree. Spark leaves empty ones out."""
-    root = storage.qualified(spark, folder)
-    reader = _reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
-    local_time = F.col("modificationTime").cast("timestamp_ntz")
-    return reader.load(root, recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
-        F.col("length").alias("size"),
-        F.col("path").alias("location"),
-    )
+def watching(
+    spark: SparkSession, folder: str, notes_dir: str, every: str | None = None
+) -> Iterator[DataFrame]:
+    """A stream of a folder's new and changed files to drain: once, or with `every` time and again.
+
+    Spark's own file source hides empty files, names that start with `_` or `.`, and changes. So the
+    folder is listed, versions not seen before are noted in `notes_dir`, and the stream reads those.
+    """
+    notes = Table(spark, notes_dir, LISTING_SCHEMA)
+    storage.make_folder(spark, notes_dir)
+    while True:
+        listing = list_folder(spark, folder)
+        unseen = listing.join(notes.read(), list(FILE_VERSION), "left_anti")
+        if not unseen.isEmpty():
+            notes.append(unseen)
+        noted = _reader(spark, None).schema(LISTING_SCHEMA).parquet(notes_dir)
+        yield noted.select("path").join(listing, "path")
+        if not every:
+            return
+        pause = spark.sql(f"SELECT INTERVAL {sql_text(every)}").first()[0]
+        time.sleep(pause.total_seconds())
+
+
+def each_file_once(batch: DataFrame) -> DataFrame:
+    """A file of a watched folder that changed twice between two batches comes twice in one."""
+    return batch if is_packed(batch) else checkpoint(batch.distinct())
 
 
 @contextmanager

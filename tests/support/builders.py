@@ -12,8 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_type
 
-from labourscope.operators.report_files import DISPLAY_HEADERS
 from labourscope.schemas import DICTIONARY, DWELLINGS, IDENTIFIER, PERSONS, PROVENANCE
+from tests.support.published import DISPLAY_HEADERS
 
 
 def _stored(dataset) -> pa.Schema:
@@ -27,6 +27,7 @@ TREES = ("release_files", "inbox_files", "archive_files", "report_files", "dicti
 SCHEMAS = {
     "persons": _stored(PERSONS),
     "dwellings": _stored(DWELLINGS),
+    "local_survey": _stored(PERSONS),
     "geo_dictionary": pa.schema((name, pa.string()) for name in DICTIONARY.schema.names),
     "published_periods": pa.schema({"year_label": pa.string(), "period_label": pa.string()}),
     "poverty_lines": pa.schema(

@@ -8,11 +8,14 @@ import zipfile
 from collections import defaultdict
 from decimal import Decimal
 
-from labourscope.functions.cells import MISSING_TOKENS
-from labourscope.functions.periods import MONTH_NAMES
-from labourscope.operators.report_files import DISPLAY_HEADERS
-from labourscope.operators.reports import ROLES
 from labourscope.schemas import DATASETS
+from tests.support.published import (
+    DISPLAY_HEADERS,
+    EXACT_ROLES,
+    MISSING_TOKENS,
+    MONTH_NAMES,
+    ROLE_HEADERS,
+)
 
 TYPES = {d.folder: {f.name: f.dataType.simpleString() for f in d.schema} for d in DATASETS}
 RANGES = {
@@ -244,12 +247,10 @@ def archived(files: dict[str, bytes]):
         status, header, records = read_csv(content, separator, "latin-1")
         header = [name.strip().lower() for name in header]
         roles = {}
-        for role, rule in ROLES.items():
-            exact = [name for name in rule.names if name in header]
-            longer = [
-                h for name in rule.names for h in header if rule.by_prefix and h.startswith(name)
-            ]
-            roles[role] = [*exact, *longer, None][0]
+        for role, names in ROLE_HEADERS.items():
+            exact = [name for name in names.split() if name in header]
+            longer = [h for name in names.split() for h in header if h.startswith(name)]
+            roles[role] = [*exact, *([] if role in EXACT_ROLES else longer), None][0]
         has = {role for role, name in roles.items() if name}
         usable = has >= {"age", "sex", "status", "weight", "income"} and (
             "sector" in has or has >= {"size", "registry", "job"}

@@ -64,3 +64,34 @@ def test_a_job_takes_settings_and_stores_its_result(spark, odd_dir, tmp_path):
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     assert "Gini index" in capsys.readouterr().out
+
+
+def test_sql_delivers_every_row_unless_a_preview_is_asked_for(spark, tmp_path, capsys):
+    command = ["sql", str(tmp_path), "SELECT id FROM range(1000)", "--database", "whole_answers"]
+    try:
+        for options, lines in (([], 1001), (["--preview", "5"], 6), (["--output", tmp_path], 0)):
+            assert main([*command, *map(str, options)]) == 0
+            assert len(capsys.readouterr().out.splitlines()) == lines
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+    assert spark.read.parquet(f"{tmp_path}/sql_answer").count() == 1000
+
+
+def test_reports_and_analyses_run_on_what_was_ingested(spark, tmp_path):
+    big = 2**70
+    text = f"""periodo;area;ciudad;p02;p03;condact;fexp;ingrl;secemp;ingpc;id_hogar;id_persona
+202103;1;10150;1;40;1;30;400;1;100;{big};{big + 1}
+202103;1;10150;2;30;7;10;;;300;{big};{big + 2}
+202103;1;10150;;;;;;;;{big};{big + 3}"""
+    release = builders.write_folder(tmp_path / "release", {"2021/Marzo/persona_202103.csv": text})
+    inbox, warehouse = str(tmp_path / "inbox"), str(tmp_path / "warehouse")
+    assert main(["stage", release, inbox, warehouse]) == 0
+    assert main(["ingest", inbox, warehouse, "--sentinels"]) == 0
+
+    def result_of(job: str, *columns: str):
+        assert main(["run", job, warehouse, "--output", f"{tmp_path}/out"]) == 0
+        return spark.read.parquet(f"{tmp_path}/out/{job}_result").select(*columns).collect()
+
+    assert result_of("national_report", "mes", "td") == [("Marzo", 25)]
+    assert result_of("income_inequality", "mean_income", "gini") == [(150, 0.25)]
+    assert result_of("household_profiles", "id_hogar", "members", "children") == [(big, 3, 0)]

@@ -184,3 +184,42 @@ def test_redelivered_files_replace_their_rows(spark, data_dir, tmp_path):
     files = snapshot(tmp_path)
     loads.replace_redelivered_files(spark, data_dir, str(tmp_path))
     assert snapshot(tmp_path) == files
+
+
+def test_added_questions_are_loaded_once(spark, tmp_path):
+    text = 'periodo;area;ciudad;condact;ZONA;observaciones\n202312;1;1;7;01;" a;\nb"\n'
+    files = builders.packed({"persona/a.csv": text + "202312;1;1;8;NA; \n"})
+    stored = builders.stored_rows({"condact": 1})
+    data_dir = builders.write_data(tmp_path, persons=stored, inbox_files=files)
+    for _ in range(2):
+        assert set(loads.load_added_questions(spark, data_dir, f"{tmp_path}/out").collect()) == {
+            ("a.csv", 1, False, "202312", 1, None, None, None),
+            ("a.csv", 1, True, "202312", 7, "01", None, " a;\nb"),
+            ("a.csv", 2, True, "202312", 8, None, None, None),
+        }
+    assert Warehouse(spark, f"{tmp_path}/out").persons.read().count() == 3
+
+
+def test_loaded_households_keep_their_long_identifiers(spark, tmp_path):
+    big = 10**37
+    people = [("007", big + 1, 1, 10), (7, big + 2, 7, 30), (big, big + 3, 8, 10)]
+    people += [(big + 1, big + 4, 9, 30), (7, big + 1, 8, "")]
+    records = [";".join(map(str, ["202312;1;1;1", *person])) for person in people]
+    text = "\n".join(["periodo;area;ciudad;fexp;id_hogar;id_persona;condact;ingpc", *records])
+    data_dir = builders.write_data(tmp_path, inbox_files=builders.packed({"persona/a.csv": text}))
+    result = loads.inbox_to_household_analysis(spark, data_dir)
+    assert result.dtypes[1] == ("id_hogar", "decimal(38,0)")
+    found = result.select("id_hogar", "members", "jobless", "year_mean_income", "year_gini")
+    assert sorted(found.collect()) == [
+        (7, 2, True, 20, 0.25), (big, 1, True, 20, 0.25), (big + 1, 1, False, 20, 0.25)
+    ]
+
+
+def test_deliveries_replace_imported_rows_unless_they_are_unreadable(spark, tmp_path):
+    files = {"vivienda/a.csv": "periodo\n", "persona/a.csv": b"\xff"}
+    stored = dict.fromkeys(["persons", "dwellings"], builders.stored_rows({}, {}))
+    data_dir = builders.write_data(tmp_path, inbox_files=builders.packed(files), **stored)
+    assert sorted(loads.merge_deliveries(spark, data_dir).collect()) == [
+        ("persona/a.csv", "persona", 1, "failed", 0, 2, 2),
+        ("vivienda/a.csv", "vivienda", 1, "loaded", 0, 2, 0),
+    ]

@@ -1,9 +1,11 @@
 import pytest
 
-from labourscope.operators.report_files import DISPLAY_HEADERS
 from labourscope.plans import reports
+from labourscope.sources import csv_parts
 from tests.support import builders, by_hand
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.expected_tables import snapshot
+from tests.support.published import CITY_REPORT_HEADER
 
 
 def archive(data_dir):
@@ -52,7 +54,7 @@ def test_city_report_is_exported_with_display_headers(spark, data_dir, tmp_path)
         part.read_text("utf-8").split("\n")[0]
         for part in tmp_path.glob("report_exports/ciudad/*.csv")
     }
-    assert headers == {",".join(DISPLAY_HEADERS.values())}
+    assert headers == {CITY_REPORT_HEADER}
 
 
 @pytest.mark.parametrize(
@@ -102,3 +104,61 @@ def test_an_unasked_question_differs_from_an_unanswered_one(spark, tmp_path):
         spark, builders.write_data(tmp_path, archive_files=builders.packed(files))
     )
     assert {row["mes"]: row["nini"] for row in rows_of(report)} == {"Enero": None, "Febrero": 0}
+
+
+def test_every_failing_file_gets_a_warning(spark, tmp_path, caplog):
+    files = {f"persona/persona_202301_{no}.csv": "a;b\n1;2\n" for no in range(130)}
+    data_dir = builders.write_data(tmp_path, archive_files=builders.packed(files))
+    reports.national_report(spark, data_dir)
+    assert sorted(caplog.messages) == sorted(f"Skipped {path}: missing_columns" for path in files)
+
+
+def test_sniffing_reads_three_lines_however_long(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_parts, "PIECE_BYTES", 1000)
+    start = "\n" * 3000 + "a;b\n" + "x" * 5000 + ";y\r\n\r\n"
+    files = {"uneven.csv": start + "1;2;3\n", "even.csv": start + "1;2\n1;2;3\n"}
+    builders.write_folder(tmp_path / "plain" / "archive_files", files)
+    packed_dir = builders.write_data(tmp_path / "packed", archive_files=builders.packed(files))
+    for data_dir in (str(tmp_path / "plain"), packed_dir):
+        found = sorted(map(tuple, reports.sniff_delimiters(spark, data_dir).collect()))
+        assert found == [("even.csv", ";", 2), ("uneven.csv", None, None)]
+
+
+def test_a_changed_report_replaces_its_rows_unless_it_is_unreadable(spark, tmp_path):
+    def load(**files: str):
+        builders.write_folder(tmp_path / "report_files" / "ciudad", files)
+        table = reports.load_city_reports(spark, str(tmp_path), str(tmp_path / "out"))
+        return sorted((row.path[7:], row.mes) for row in table.collect())
+
+    load(**dict.fromkeys(["grown", "spoilt", "emptied"], "Mes\nEnero\n"))
+    expected = [("grown", "Enero"), ("grown", "Febrero"), ("spoilt", "Enero")]
+    assert load(grown="Mes\nEnero\nFebrero\n", spoilt='Mes\n"open', emptied="Mes\n") == expected
+    before = snapshot(tmp_path / "out" / "city_reports")
+    assert load() == expected and snapshot(tmp_path / "out" / "city_reports") == before
+
+
+def test_releases_become_reports_once(spark, odd_dir, tmp_path):
+    header = "periodo;area;ciudad;p02;p03;condact;fexp;ingrl;secemp\n"
+    at_work, jobless = "202103;1;10150;1;30;1;30;400;1\n", "202103;1;10150;2;30;7;10;;\n"
+    trees = {name: builders.read_files(odd_dir, name) for name in builders.TREES[:3]}
+    trees["release_files"]["2021/03/persona.csv"] = (header + at_work + "x" + jobless).encode()
+    trees["inbox_files"]["persona/persona_202104.csv"] = (header + "ñ" + jobless).encode("latin-1")
+    trees["archive_files"]["persona/persona_202104.csv"] = (header + at_work).encode()
+    data_dir = builders.write_data(tmp_path, **{n: builders.packed(t) for n, t in trees.items()})
+
+    release, inbox, old = trees.values()
+    rivals = by_hand.staging_candidates(release, inbox | old)
+    waiting = inbox | {target: found[0]["data"] for target, found in rivals.items()}
+    outcomes = {entry["path"]: entry["outcome"] for entry in by_hand.load(waiting, "persona")[2]}
+    archived = old | {path: waiting[path] for path in outcomes}
+    origins = {path: "inbox" if path in inbox else "release" for path in outcomes}
+    expected = [
+        row | {"origin": origins.get(row["path"], "archive"), "outcome": outcomes.get(row["path"])}
+        for row in by_hand.national_report(archived)
+    ]
+    assert {row["origin"] for row in expected} == {"release", "inbox", "archive"}
+    for _ in range(2):
+        assert_same_rows(reports.release_to_reports(spark, data_dir, f"{tmp_path}/out"), expected)
+    assert spark.read.parquet(f"{tmp_path}/out/national_reports").count() == len(expected)
+    cities = spark.read.parquet(f"{tmp_path}/out/city_reports")
+    assert cities.count() == len(by_hand.city_report(archived))

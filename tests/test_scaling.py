@@ -11,7 +11,7 @@ from labourscope.operators.indicators import LABOUR
 from labourscope.operators.joins import join_lookup
 from labourscope.operators.keys import PERIOD_AND_AREA, keyed
 from labourscope.operators.ordering import with_row_numbers, with_running_totals
-from labourscope.plans import incomes, incomes_sql, releases, reports
+from labourscope.plans import incomes, incomes_sql, indicators, releases, reports
 from labourscope.sources.inputs import DataFolder
 from labourscope.sources.workspace import shared_folder
 from tests.support.compare import assert_same_rows, run_sql
@@ -84,3 +84,19 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_filters_on_amounts_reach_the_scan(spark, sample_dir, plan_of):
+    pushed = re.search("PushedFilters: .*", plan_of(incomes.pay_gap_by_industry(spark, sample_dir)))
+    assert "GreaterThan(fexp,0.0)" in pushed[0] and "GreaterThan(ingrl,0.0)" in pushed[0]
+
+
+def test_a_question_about_places_reads_no_person(spark, sample_dir, plan_of):
+    spark.sparkContext.setJobGroup("places", "A question about places")
+    try:
+        answer = indicators.dashboard_sql(spark, sample_dir, "SELECT count(*) FROM geo_dictionary")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    schema_lookups = 3
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("places")) <= schema_lookups
+    assert plan_of(answer).count("ReadSchema") == 1 and "geo_dictionary" in plan_of(answer)

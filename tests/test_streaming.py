@@ -13,11 +13,12 @@ from labourscope.operators import loading
 from labourscope.operators.warehouse import Warehouse
 from labourscope.plans import indicators_sql
 from labourscope.sources.inputs import DataFolder
+from labourscope.sources.tables import Table
 from labourscope.streaming import files, person_rows
-from labourscope.streaming.sources import arriving_packs, inserted_persons
+from labourscope.streaming.sources import arriving_packs, inserted_persons, watching
 from tests.support import builders, by_hand
 from tests.support.compare import assert_same_rows, rows_of, run_sql
-from tests.support.expected_tables import assert_indicator_tables
+from tests.support.expected_tables import assert_indicator_tables, snapshot
 
 
 def feed_with_a_crash(table_file: str, folder: Path, run, first: int = 2, then: int = 1):
@@ -132,3 +133,48 @@ def test_a_watched_folder_reports_its_empty_files_too(spark, tmp_path):
         files.watch_inbox(builders.write_folder(tmp_path / "in box", arrival), warehouse)
     _, _, ledger = by_hand.load(arrivals[0] | arrivals[1])
     assert_same_rows(warehouse.ledger.read().select(*loading.LEDGER_COLUMNS), ledger)
+
+
+def test_a_watched_folder_loads_hidden_names_and_changed_files(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    for arrival in ({"vivienda/_a.csv": b""}, {"vivienda/_a.csv": b"periodo\n202312\n"}, {}):
+        before = snapshot(tmp_path)
+        files.watch_inbox(builders.write_folder(tmp_path / "inbox", arrival), warehouse)
+    assert [row.source_file for row in warehouse.dwellings.read().collect()] == ["_a.csv"]
+    assert snapshot(tmp_path) == before
+
+
+def test_watching_goes_on_at_an_interval(spark, tmp_path):
+    looks = watching(spark, str(tmp_path / "in"), str(tmp_path / "notes"), "10 milliseconds")
+    assert next(looks).isStreaming and next(looks).isStreaming
+
+
+def insert_and_follow(spark, folder: Path, job, *persons: dict, **settings):
+    (folder / "in").mkdir(exist_ok=True)
+    inserted = builders.arrow_table("persons", builders.stored_rows(*persons))
+    pq.write_table(inserted, folder / "in" / f"{len(os.listdir(folder / 'in'))}.parquet")
+    return job(inserted_persons(spark, f"{folder}/in"), root=f"{folder}/out", stores=2, **settings)
+
+
+def test_a_batch_leaves_the_parishes_of_other_periods_untouched(spark, odd_dir, tmp_path):
+    def insert(*persons):
+        job, names = person_rows.maintain_parish_indicators, DataFolder(spark, odd_dir)
+        dictionary = names.table("geo_dictionary")
+        return insert_and_follow(spark, tmp_path, job, *persons, dictionary=dictionary)
+
+    insert({"periodo": "202212"}, {"ciudad": "888888", "condact": 1}, {"ciudad": "999999"})
+    earlier_year = snapshot(tmp_path / "out" / "parish_indicators" / "anio=2022")
+    table = insert({"ciudad": "888888", "condact": 7}).where("anio = 2023")
+    assert sorted(table.select("geo_code", "td").collect()) == [("888888", 50), ("999999", 0)]
+    assert earlier_year and earlier_year.items() <= snapshot(tmp_path).items()
+    assert len(list(tmp_path.glob("out/parish_indicators_state/state/0/[0-9]*"))) == 2
+
+
+def test_a_failed_batch_leaves_the_old_table_readable(spark, tmp_path, monkeypatch):
+    job, writer = person_rows.maintain_national_indicators, Table._writer
+    insert_and_follow(spark, tmp_path, job, {"condact": 7})
+    outage = "assert_true(td < 0, 'made-up outage') IS NULL"
+    monkeypatch.setattr(Table, "_writer", lambda self, rows, n: writer(self, rows.where(outage), n))
+    with pytest.raises(Exception, match="made-up outage"):
+        insert_and_follow(spark, tmp_path, job, {"condact": 1})
+    assert spark.read.parquet(f"{tmp_path}/out/national_indicators").first().td == 100

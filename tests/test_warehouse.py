@@ -4,9 +4,10 @@ import os
 
 import pytest
 
-from labourscope.operators import loading, redelivery
-from labourscope.operators.warehouse import Warehouse
-from labourscope.schemas import DICTIONARY, PERSONS
+from labourscope.operators import loading
+from labourscope.operators.warehouse import INDICATOR_TABLES, Warehouse
+from labourscope.schemas import DICTIONARY, INT, PERSONS, STRING, fields
+from labourscope.sources.leases import AnotherWriter
 from labourscope.sources.tables import Table
 from labourscope.sources.trees import list_folder
 from labourscope.sources.workspace import shared_folder
@@ -24,13 +25,13 @@ def persons_csv(*periods_and_statuses: tuple[str, int]) -> str:
 class Site:
     """An inbox folder and its warehouse."""
 
-    def __init__(self, spark, folder, sentinels=False):
+    def __init__(self, spark, folder, sentinels=False, database=None):
         self.folder = folder
         self.files = {}
-        self.warehouse = Warehouse(spark, str(folder / "warehouse"), sentinels)
+        self.warehouse = Warehouse(spark, str(folder / "warehouse"), sentinels, database)
 
-    def deliver(self, files: dict[str, str]):
-        self.files |= {path: text.encode() for path, text in files.items()}
+    def deliver(self, files: dict[str, str | bytes]):
+        self.files |= {file["path"]: file["content"] for file in builders.packed(files)}
         return list_folder(
             self.warehouse.spark, builders.write_folder(self.folder / "inbox", files)
         )
@@ -67,7 +68,9 @@ def test_late_files_merge_into_their_period_and_leave_others_untouched(site):
     march = {
         path: time for path, time in snapshot(site.folder).items() if "anio=2024" in path.parts
     }
-    assert len(march) == 4
+    assert {path.parts[len(site.folder.parts) + 1] for path in march} == {
+        "persons", "indicator_sums", *INDICATOR_TABLES
+    }
 
     loading.ingest(site.warehouse, site.deliver({"persona/late.csv": persons_csv(("202312", 7))}))
     site.assert_holds_exactly_its_files()
@@ -100,7 +103,15 @@ def test_a_crashed_load_leaves_nothing_behind_even_if_its_file_is_withdrawn(site
     elsewhere.assert_holds_exactly_its_files()
 
 
-def test_a_strict_load_goes_on_once_the_bad_file_is_repaired(site):
+def test_a_strict_load_goes_on_once_the_bad_file_is_repaired(site, monkeypatch):
+    written, write_table = set(), loading.write_table
+
+    def note_paths(rows, *place):
+        table = write_table(rows, *place)
+        written.update(row.path for row in table.select("path").collect())
+        return table
+
+    monkeypatch.setattr(loading, "write_table", note_paths)
     files = {
         "persona/a.csv": persons_csv(("202312", 1)),
         "persona/b.csv": persons_csv(("202312", 1), ("never", 1)),
@@ -109,13 +120,14 @@ def test_a_strict_load_goes_on_once_the_bad_file_is_repaired(site):
     with pytest.raises(loading.LoadStopped, match="row 2 of persona/b.csv"):
         loading.ingest(site.warehouse, site.deliver(files), stop_on_error=True)
     assert [row.source_file for row in site.warehouse.persons.read().collect()] == ["a.csv"]
+    assert written == {"persona/a.csv"}
 
     repaired = site.deliver({"persona/b.csv": persons_csv(("202312", 1), ("202312", 8))})
     loading.ingest(site.warehouse, repaired, stop_on_error=True)
     site.assert_holds_exactly_its_files()
 
 
-@pytest.mark.parametrize("crash_at", ["indicator_sums", "persons", "ledger"])
+@pytest.mark.parametrize("crash_at", ["indicator_sums", "persons", "contents", "ledger"])
 def test_a_correction_survives_a_crash_and_clears_periods_it_lacks(
     spark, tmp_path, monkeypatch, crash_at
 ):
@@ -128,8 +140,8 @@ def test_a_correction_survives_a_crash_and_clears_periods_it_lacks(
     corrected = site.deliver({"persona/a.csv": persons_csv(("202401", 2))})
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         failing_at(patch, crash_at)
-        redelivery.replace_files(site.warehouse, corrected)
-    redelivery.replace_files(site.warehouse, corrected)
+        loading.ingest(site.warehouse, corrected)
+    loading.ingest(site.warehouse, corrected)
 
     site.assert_holds_exactly_its_files()
     assert site.warehouse.persons.read().where("p07 = -404").count() == 2
@@ -140,3 +152,92 @@ def test_a_database_belongs_to_one_warehouse(spark, tmp_path):
     assert spark.table("contested.persons").isEmpty()
     with pytest.raises(ValueError, match="another table"):
         Warehouse(spark, str(tmp_path / "second"), database="contested").create()
+
+
+def test_repaired_files_of_each_dataset_are_read_again(site, caplog):
+    # Spoilt on purpose: one file seen before its upload began, and two in the wrong encoding.
+    repaired = {
+        "diccionario/a.csv": PLACES + "01;01;50;Cañar;B;C",
+        "vivienda/a.csv": "periodo;panelm\n202312;ñ\n",
+        "persona/a.csv": persons_csv(("202312", 7)),
+    }
+    spoilt = {path: text.encode("latin-1") for path, text in repaired.items()}
+    loading.ingest(site.warehouse, site.deliver(spoilt | {"persona/a.csv": b""}))
+    assert "Could not load vivienda/a.csv: bad_encoding" in caplog.text
+    loading.ingest(site.warehouse, site.deliver(repaired))
+    assert [row.outcome for row in site.warehouse.files().collect()] == ["loaded"] * 3
+
+    corrected = {"diccionario/a.csv": PLACES + "01;01;50;A;B;D", "vivienda/a.csv": "periodo\nodd\n"}
+    loading.ingest(site.warehouse, site.deliver(corrected))
+    site.assert_holds_exactly_its_files()
+    assert [row.periodo for row in site.warehouse.dwellings.read().collect()] == ["odd"]
+    before = snapshot(site.folder)
+    loading.ingest(site.warehouse, site.deliver({}))
+    assert snapshot(site.folder) == before
+
+
+def test_a_long_history_is_not_read_by_a_load_and_can_be_compacted(spark, tmp_path, monkeypatch):
+    site = Site(spark, tmp_path, database="history")
+    for year in range(2020, 2024):
+        files = {f"persona/{year}.csv": persons_csv((f"{year}12", 1), ("201912", 7))}
+        loading.ingest(site.warehouse, site.deliver(files))
+
+    read, original = set(), Table.read
+
+    def note_folders(table, partitions=((),)):
+        partitions = list(partitions)
+        if "anio" in table.partition_by:
+            read.update(partition[-2:] for partition in partitions)
+        return original(table, partitions)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "read", note_folders)
+        patch.setattr(type(spark.catalog), "recoverPartitions", pytest.fail)
+        for status in (7, 8):
+            late = {"persona/late.csv": persons_csv(("202112", status))}
+            loading.ingest(site.warehouse, site.deliver(late))
+    assert read == {(2021, 12)}
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        failing_at(patch, "ledger")
+        site.warehouse.compact()
+    loading.ingest(site.warehouse, site.deliver({}))
+    assert len(snapshot(tmp_path / "warehouse" / "persons")) == 5
+    assert spark.table("history.persons").count() == 9
+
+    loading.ingest(site.warehouse, site.deliver({"persona/2020.csv": persons_csv(("202401", 7))}))
+    site.assert_holds_exactly_its_files()
+    assert spark.table("history.national_indicators").count() == 5
+
+
+def test_another_sentinel_mode_is_refused(spark, tmp_path):
+    site = Site(spark, tmp_path, sentinels=True)
+    loading.ingest(site.warehouse, site.deliver({}))
+    with pytest.raises(ValueError, match="sentinels=True"):
+        loading.ingest(Site(spark, tmp_path).warehouse, site.deliver({}))
+
+
+def test_a_second_writer_is_refused_until_the_first_ends_or_its_lease_lapses(spark, site):
+    second = Site(spark, site.folder).warehouse
+    with site.warehouse.changing(), pytest.raises(AnotherWriter):
+        second.compact()
+    claim = site.folder / "warehouse" / "writers" / "killed"
+    claim.touch()
+    with pytest.raises(AnotherWriter):
+        second.compact()
+    os.utime(claim, (1e9, 1e9))
+    second.compact()
+
+
+def test_the_loader_fills_the_columns_that_the_table_has(spark, tmp_path):
+    site = Site(spark, tmp_path, database="extended")
+    for name in ("extra", "path", "p03", "Zona"):
+        with pytest.raises(ValueError):
+            site.warehouse.add_columns(PERSONS, fields(STRING, name))
+    site.warehouse.add_columns(PERSONS, fields(INT, "año") + fields(STRING, "zona"))
+    text = "periodo;area;ciudad;AÑO;ano; Zona\n202312;1;1;5;6; 007\nnever;1;1;8;9;sur\n"
+    later = Site(spark, tmp_path, database="extended")
+    loading.ingest(later.warehouse, later.deliver({"persona/a.csv": text}))
+    assert spark.sql("SELECT `año`, zona FROM extended.persons").collect() == [(5, " 007")]
+    (rejects,) = tmp_path.glob("warehouse/rejects/persona/a.csv/*.csv")
+    assert ";año;zona;row_no" in rejects.read_text() and ";never;8;sur;2" in rejects.read_text()

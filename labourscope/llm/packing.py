@@ -181,7 +181,7 @@ def _pack_partition(
             encoder = encoder or Encoder(definition.value, by_word)
             encoded = encoder.encode([data.decode(errors="replace") for _, data in some])
             for (doc_id, _), ids in zip(some, encoded):
-                yield Piece(len(ids) + 1, 0, doc_id, ids.tobytes() + end)
+                yield Piece(len(ids) // ID.itemsize + 1, 0, doc_id, ids + end)
 
     def placed() -> Iterator[tuple]:
         first_id = TaskContext.get().partitionId() << 32

@@ -43,9 +43,8 @@ FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0aΣİé'.7😀\x00", "'s", "<|endoftext|>"]
 @settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_encoding_by_word_changes_no_id(tokenizer, word_encoder, texts):
-    assert [ids.tolist() for ids in word_encoder.encode(texts)] == [
-        ids_of(tokenizer, text) for text in texts
-    ]
+    expected = [np.array(ids_of(tokenizer, text), "<u4").tobytes() for text in texts]
+    assert word_encoder.encode(texts) == expected
 
 
 @settings(deadline=None, database=None)

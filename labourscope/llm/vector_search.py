@@ -11,12 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from labourscope.llm.steps import store
 
-_BLOCK = "part int, ids array<long>, vectors binary"
+_BLOCK = "part int, ids array<long>, vectors binary, kind string"
 _FILE = f"{_BLOCK}, cells binary, lows binary, highs binary"
 _BOUNDS_AT_ONCE = 1 << 20
 _LARGEST_SCORE = np.iinfo(np.int64).max
@@ -33,7 +33,7 @@ def top_inner_products(
     queries: DataFrame,
     k: int = 5,
     bits: int = 6,
-    part_components: int = 1 << 18,
+    part_components: int = 1 << 21,
 ) -> DataFrame:
     """Each query's `k` best vectors, as `query_id`, `rank`, `vec_id` and `score`.
 
@@ -47,8 +47,9 @@ def top_inner_products(
     """
     if k < 1 or not 1 <= bits <= 8:
         raise ValueError("k must be positive, and bits between 1 and 8")
-    shards, n_shards = _in_parts(vectors, part_components)
-    blocks, n_blocks = _in_parts(queries, part_components)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards, n_shards = _in_parts(vectors, part_components, at_least=cores)
+    blocks, n_blocks = _in_parts(queries, part_components, at_least=1)
 
     def approximate(rows: pa.Table) -> pa.Table:
         return _approximation_file(rows, bits, k)
@@ -71,7 +72,7 @@ def top_inner_products(
     return ranked.where(F.col("rank") <= k)
 
 
-def _in_parts(rows: DataFrame, part_components: int):
+def _in_parts(rows: DataFrame, part_components: int, at_least: int) -> tuple[GroupedData, int]:
     """The usable rows grouped into parts, and the number of parts."""
     usable = rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
     unique = store(
@@ -80,7 +81,7 @@ def _in_parts(rows: DataFrame, part_components: int):
         )
     )
     count, width = unique.agg(F.count("*"), F.max(F.size("vector"))).first()
-    parts = max(1, math.ceil(count * (width or 1) / part_components))
+    parts = max(at_least, math.ceil(count * (width or 1) / part_components))
     part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
     return unique.withColumn("part", part).groupBy("part"), parts
 
@@ -96,13 +97,16 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _as_row(rows: pa.Table, ids: np.ndarray, vectors: np.ndarray, **more: np.ndarray) -> pa.Table:
-    packed = {name: [array.tobytes()] for name, array in {"vectors": vectors, **more}.items()}
-    return pa.table({"part": rows["part"][:1], "ids": [ids], **packed})
+    """A whole part as one row, with the vectors in the narrowest type that holds them."""
+    narrow = vectors.astype(np.min_scalar_type(min(vectors.min(), ~vectors.max())))
+    packed = {name: [array.tobytes()] for name, array in {"vectors": narrow, **more}.items()}
+    return pa.table({"part": rows["part"][:1], "ids": [ids], "kind": [narrow.dtype.str], **packed})
 
 
 def _from_row(row: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
     ids = row["ids"].values.to_numpy()
-    return ids, np.frombuffer(row["vectors"].as_py(), np.int64).reshape(len(ids), -1)
+    vectors = np.frombuffer(row["vectors"].as_py(), row["kind"].as_py())
+    return ids, vectors.reshape(len(ids), -1).astype(np.int64)
 
 
 def _approximation_file(rows: pa.Table, bits: int, k: int) -> pa.Table:
@@ -128,58 +132,57 @@ def _approximation_file(rows: pa.Table, bits: int, k: int) -> pa.Table:
 def _search_files(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file, block in zip(batch["shards"], batch["blocks"]):
-            (ids, vectors), (query_ids, queries) = _from_row(file), _from_row(block)
-            cells = np.frombuffer(file["cells"].as_py(), np.uint8).reshape(vectors.shape)
-            width = min(vectors.shape[1], queries.shape[1])
-            lows, highs = (
-                np.frombuffer(file[edge].as_py(), np.int64).reshape(-1, vectors.shape[1])
-                for edge in ("lows", "highs")
-            )
-            corners = np.hstack(
-                [np.take_along_axis(edges, cells, 0)[:, :width] for edges in (lows, highs)]
-            ).astype(float)
-            step = max(1, _BOUNDS_AT_ONCE // max(len(ids), 2 * k * width))
-            for first in range(0, len(queries), step):
-                asking, asked = query_ids[first : first + step], queries[first : first + step]
-                bounds = _lower_bounds(asked[:, :width], corners)
-                bounds[asking[:, None] == ids] = np.inf
-                nearest, distances = _refine(asked[:, :width], vectors[:, :width], bounds, k)
-                rows, ranks = np.nonzero(nearest < len(ids))
-                yield pa.record_batch(
-                    {
-                        "query_id": asking[rows],
-                        "vec_id": ids[nearest[rows, ranks]],
-                        "score": -distances[rows, ranks],
-                    }
-                )
-
-
-def _lower_bounds(queries: np.ndarray, corners: np.ndarray) -> np.ndarray:
-    """The least distance from each query to each vector's cell, less any rounding error."""
-    signed = np.hstack([np.minimum(queries, 0), np.maximum(queries, 0)]).astype(float)
-    rounding = (np.abs(signed) @ np.abs(corners).max(axis=0)) * signed.shape[1] * 2.0**-50
-    return np.minimum(-(signed @ corners.T) - rounding[:, None], _LARGEST_SCORE)
+            yield from _search_file(file, block, k)
+
+
+def _search_file(file: pa.StructScalar, block: pa.StructScalar, k: int) -> Iterator[pa.RecordBatch]:
+    (ids, vectors), (query_ids, queries) = _from_row(file), _from_row(block)
+    boxes, width = _cell_boxes(file, vectors.shape), min(vectors.shape[1], queries.shape[1])
+    centres, radii, vectors, queries = (rows[:, :width] for rows in (*boxes, vectors, queries))
+    step = max(1, _BOUNDS_AT_ONCE // max(len(ids), 2 * k * width))
+    for first in range(0, len(queries), step):
+        asking, asked = query_ids[first : first + step], queries[first : first + step]
+        middle, doubt = -asked.astype(float) @ centres.T, np.abs(asked, dtype=float) @ radii.T
+        lower, upper = np.clip([middle - doubt, middle + doubt], -_LARGEST_SCORE, _LARGEST_SCORE)
+        own = np.nonzero(asking[:, None] == ids)
+        lower[own] = upper[own] = np.inf
+        nearest, distances = _refine(asked, vectors, lower, upper, k)
+        rows, ranks = np.nonzero(nearest < len(ids))
+        found = [asking[rows], ids[nearest[rows, ranks]], -distances[rows, ranks]]
+        yield pa.record_batch(found, ["query_id", "vec_id", "score"])
+
+
+def _cell_boxes(file: pa.StructScalar, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The centre of each vector's cell, and its radii, widened to cover any rounding error."""
+    cells = np.frombuffer(file["cells"].as_py(), np.uint8).reshape(shape)
+    edges = (np.frombuffer(file[name].as_py(), np.int64) for name in ("lows", "highs"))
+    lows, highs = (np.take_along_axis(edge.reshape(-1, shape[1]) / 2, cells, 0) for edge in edges)
+    rounding = (np.abs(lows) + np.abs(highs)) * shape[1] * 2.0**-48
+    return lows + highs, highs - lows + rounding
 
 
 def _refine(
-    queries: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, k: int
+    queries: np.ndarray, vectors: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Read vectors by rising bound until the next bound lies beyond the kth distance found.
+    """Read vectors by rising lower bound until the next lies beyond the kth distance found.
 
-    Returns the positions and distances of the nearest; a position past the end means none.
+    Only lower bounds within the kth upper bound need sorting. Returns the positions and distances
+    of the nearest; a position past the end means none.
     """
-    size = len(vectors)
-    by_bound = np.argsort(bounds, axis=1)
+    size, kth = len(vectors), min(k, len(vectors)) - 1
+    hopeful = (lower <= np.partition(upper, kth)[:, [kth]]).sum(axis=1).max()
+    by_bound = np.argpartition(lower, hopeful - 1)[:, :hopeful]
+    by_bound = np.take_along_axis(by_bound, np.take_along_axis(lower, by_bound, 1).argsort(), 1)
     nearest = np.full((len(queries), k), size)
     distances = np.full((len(queries), k), _LARGEST_SCORE)
     unsure = np.arange(len(queries))
-    for first in range(0, size, 2 * k):
-        unsure = unsure[bounds[unsure, by_bound[unsure, first]] <= distances[unsure, -1]]
+    for first in range(0, hopeful, 2 * k):
+        unsure = unsure[lower[unsure, by_bound[unsure, first]] <= distances[unsure, -1]]
         if not len(unsure):
             break
         read = by_bound[unsure, first : first + 2 * k]
         exact = -_inner_products(queries[unsure], vectors[read])
-        is_own = np.isinf(bounds[unsure[:, None], read])
+        is_own = np.isinf(lower[unsure[:, None], read])
         rivals = np.hstack([nearest[unsure], np.where(is_own, size, read)])
         rival_distances = np.hstack([distances[unsure], np.where(is_own, _LARGEST_SCORE, exact)])
         best = np.lexsort((rivals, rival_distances))[:, :k]

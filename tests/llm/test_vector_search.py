@@ -53,7 +53,7 @@ def test_reading_stops_once_the_result_is_certain(monkeypatch):
     monkeypatch.setattr(
         vector_search, "_inner_products", lambda q, v: read.append(v.shape[1]) or exact(q, v)
     )
-    nearest, _ = vector_search._refine(np.array([[1]]), vectors, -(vectors.T + 3.0), k=2)
+    nearest, _ = vector_search._refine(np.array([[1]]), vectors, -3 - vectors.T, 90 - vectors.T, 2)
     assert nearest.tolist() == [[999, 998]] and sum(read) <= 8
 
 

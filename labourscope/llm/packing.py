@@ -8,13 +8,13 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import chain, count
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -41,7 +41,7 @@ _PIECES = pa.schema(
 
 @dataclass(frozen=True)
 class PackingPlan:
-    """The sequence lengths, the shape of a training step, and how many tokens are packed at once."""
+    """The sequence lengths, the shape of a training step, and the tokens packed at once."""
 
     tiers: tuple[int, ...] = (256, 1024, 4096)
     devices: int = 8
@@ -60,7 +60,8 @@ class Piece(NamedTuple):
     document: bytes
 
     def cut(self, at: int) -> tuple["Piece", "Piece"]:
-        return self._replace(length=at), self._replace(length=self.length - at, start=self.start + at)
+        rest = self._replace(length=self.length - at, start=self.start + at)
+        return self._replace(length=at), rest
 
 
 type Window = list[Piece]
@@ -87,14 +88,21 @@ def pack_documents(
     Nothing is shuffled: a task packs its own rows, in pools of bounded size, and its sequences
     depend on no other task's.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
+    context = documents.sparkSession.sparkContext
+    definition = context.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    texts = documents.select(
+        F.col("doc_id").cast("long"),
+        utf8("text").alias("data"),
+        F.spark_partition_id().alias("partition"),
+    )
     return texts.mapInArrow(
         partial(_pack_partition, definition, by_word, end_id, plan), from_arrow_schema(_PIECES)
     )
 
 
-def pack_tiers(pieces: list[Piece], tiers: tuple[int, ...]) -> tuple[dict[int, list[Window]], Window]:
+def pack_tiers(
+    pieces: list[Piece], tiers: tuple[int, ...]
+) -> tuple[dict[int, list[Window]], Window]:
     """Each tier's full windows, and the pieces left, which are too few for the shortest window."""
     sizes, windows = sorted(set(tiers), reverse=True), {}
     for size, next_size in zip(sizes, [*sizes[1:], 0]):
@@ -126,8 +134,8 @@ def _best_fit(rising: list[Piece], size: int) -> list[tuple[int, Window]]:
 def _fill_gaps(by_gap: list[tuple[int, Window]], spare: list[Piece]) -> list[Window]:
     """Close the gaps with `spare` pieces, which are sorted; what is not used stays in that list.
 
-    The longest piece that fits goes first, and one is cut only when none fits. When the spare pieces
-    run out, the emptiest window is given up and its pieces become spare.
+    The longest piece that fits goes first, and one is cut only when none fits. When the spare
+    pieces run out, the emptiest window is given up and its pieces become spare.
     """
     full = []
     while len(full) < len(by_gap):
@@ -174,17 +182,20 @@ def _pack_partition(
     plan: PackingPlan,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    if (first := next(batches, None)) is None:
+        return
+    first_id = first["partition"][0].as_py() << 32
+    encoder, end = Encoder(definition.value, by_word), end_id.to_bytes(ID.itemsize, "little")
+    batches = chain([first], batches)
+
     def documents() -> Iterator[Piece]:
-        encoder, end = None, end_id.to_bytes(ID.itemsize, "little")
-        rows = (row for batch in batches for row in zip(*map(each, batch.columns)))
+        rows = (row for batch in batches for row in zip(each(batch["doc_id"]), each(batch["data"])))
         for some in in_portions(rows, lambda row: len(row[1]) + 64, _TEXT_BYTES_AT_ONCE):
-            encoder = encoder or Encoder(definition.value, by_word)
             encoded = encoder.encode([data.decode(errors="replace") for _, data in some])
             for (doc_id, _), ids in zip(some, encoded):
                 yield Piece(len(ids) // ID.itemsize + 1, 0, doc_id, ids + end)
 
     def placed() -> Iterator[tuple]:
-        first_id = TaskContext.get().partitionId() << 32
         sequence_ids = count(first_id)
         # Dealing there and back again gives each device a dear sequence for every cheap one.
         seats = [*range(plan.devices), *reversed(range(plan.devices))]

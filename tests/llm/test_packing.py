@@ -107,3 +107,9 @@ def test_awkward_rows_in_small_pools_make_even_steps(spark):
 
 def test_no_documents(spark):
     assert queries.training_sequences(frame(spark, [])).count() == 0
+
+
+def test_sequences_stay_apart_when_partitions_are_merged_afterwards(spark):
+    documents = spark.range(0, 40, 1, 4).selectExpr("id AS doc_id", "repeat('a b ', 90) AS text")
+    pieces = queries.training_sequences(documents).coalesce(1).toArrow().to_pylist()
+    assert sum(length for length, _ in sequence_lengths(pieces)) == 40 * 181

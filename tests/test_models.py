@@ -157,3 +157,20 @@ def test_meeting_the_same_persons_again_is_no_evidence_that_parishes_differ(spar
     data_dir = builders.write_data(tmp_path, persons=builders.stored_rows(*visits))
     found = models.small_area_unemployment(spark, data_dir).toPandas()
     assert ((found.td_estimate - 10) ** 2).mean() < 0.1 * ((found.td_direct - 10) ** 2).mean()
+
+
+def test_local_estimates_predict_a_held_out_subsample(spark, sample_dir, tmp_path):
+    rows = builders.read_rows(sample_dir, "local_survey")
+    places = builders.read_rows(sample_dir, "geo_dictionary")
+    fitted = [row for row in rows if row["submuestra"] != 5]
+    data_dir = builders.write_data(tmp_path, local_survey=fitted, geo_dictionary=places)
+    held_out = pd.DataFrame(rows).query("submuestra == 5 and fexp > 0 and 1 <= condact <= 8")
+    estimates = models.local_survey_unemployment(spark, data_dir).toPandas()
+    met = held_out.assign(geo_code=held_out.ciudad.str[:6]).merge(estimates)
+    jobless = 100.0 * (met.condact >= 7)
+
+    def error(guess) -> float:
+        return ((guess - jobless) ** 2).mean()
+
+    direct = met.td_direct.fillna(jobless.mean())
+    assert error(met.td_estimate) < min(error(jobless.mean()), error(direct))

@@ -18,7 +18,7 @@ from labourscope.sources.workspace import new_folder, write_table
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the ranker learned from the folder's labels rejects, null and blank texts too."""
-    return quality_ranker(docs, sf_dir).keep_good(docs)
+    return quality_ranker(spark, sf_dir).keep_good(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

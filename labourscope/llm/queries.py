@@ -118,16 +118,17 @@ def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None =
     )
 
 
-def quality_ranker(documents: DataFrame, data_dir: str) -> quality.QualityRanker:
-    """A ranker learned from the folder's labels, less the fifth that is held out."""
-    labels = DataFolder(documents.sparkSession, data_dir).stored("labels")
-    return quality.fit_labels(documents.where(_fold(5) != 0), labels.where(_fold(5) != 0))
+def quality_ranker(spark: SparkSession, data_dir: str) -> quality.QualityRanker:
+    """A ranker learned from the folder's labelled documents, less the fifth that is held out."""
+    data = DataFolder(spark, data_dir)
+    documents, labels = (data.stored(name).where(_fold(5) != 0) for name in ("documents", "labels"))
+    return quality.fit_labels(documents, labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether it reaches the pass mark."""
     documents = DataFolder(spark, data_dir).stored("documents")
-    score = quality_ranker(documents, data_dir).score(F.col("text"))
+    score = quality_ranker(spark, data_dir).score(F.col("text"))
     held_out = _fold(5).eqNullSafe(0)
     scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.PASS_MARK).cast("int"))

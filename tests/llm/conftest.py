@@ -1,3 +1,5 @@
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,3 +21,10 @@ def sample_rows(sample_dir):
         return list(zip(*(stored[name].to_pylist() for name in columns)))
 
     return read
+
+
+@pytest.fixture(scope="session")
+def tokenizer_dir() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the tokenizer files")
+    return os.environ["TOKENIZER_DIR"]

@@ -1,9 +1,12 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, odd_rows, prose
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 FOOTER, QUESTION = prose(500, 12), prose(501, 30)
 
 

@@ -13,10 +13,12 @@ from labourscope.llm.packing import PackingPlan, Piece, pack_documents, pack_tie
 from labourscope.llm.tokens import Encoder
 from tests.llm.corpus import frame, odd_rows, prose
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
+def tokenizer(tokenizer_dir):
+    return Tokenizer.from_file(os.path.join(tokenizer_dir, queries.TOKENIZER))
 
 
 @pytest.fixture(scope="module")
@@ -80,8 +82,8 @@ def test_sample_documents_round_trip_with_little_padding(spark, sample_dir, samp
     assert len({tier for _, tier in lengths}) > 1
 
 
-def test_awkward_rows_in_small_pools_make_even_steps(spark):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def test_awkward_rows_in_small_pools_make_even_steps(spark, tokenizer_dir):
+    file = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     rows = odd_rows() + [(n, prose(n, 1 + n % 40)) for n in range(800)]
     plan = PackingPlan(tiers=(16, 64), devices=2, device_tokens=128, pool_tokens=30_000)
     result = pack_documents(frame(spark, rows).coalesce(1), file, 50256, plan)

@@ -130,7 +130,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Answer SQL over the six tables of a warehouse."""
-    Warehouse(spark, args.warehouse, database=args.database).create()
+    Warehouse(spark, args.warehouse, database=args.database).create(resync=True)
     spark.catalog.setCurrentDatabase(args.database)
     return _stored_or_shown(spark.sql(args.text), args, "sql_answer")
 

@@ -48,15 +48,21 @@ class LoadStopped(Exception):
 
 
 @dataclass(frozen=True)
-class Load:
-    """The `files` that one load handles, their `typed_rows`, and `counts` per file and period."""
+class Addition:
+    """The `rows` of one load, their `counts` per file and period, and the `periods` they fill."""
 
     dataset: Dataset
     load_id: int
-    files: DataFrame
     rows: DataFrame
     counts: DataFrame
     periods: set[Partition]
+
+
+@dataclass(frozen=True)
+class Load(Addition):
+    """An addition from `files`. Its rows are their `typed_rows`, the rejected ones included."""
+
+    files: DataFrame
     rejected: int
     failed_files: int
 
@@ -105,7 +111,7 @@ def prepare(warehouse: Warehouse, files: DataFrame, dataset: Dataset, scratch_di
     totals = {"rejected": "sum(rejected)", "failed_files": "count_if(status != 'ok')"}
     counts = rows.groupBy(*_DELIVERY, *PERIOD).agg(*sums)
     counts, periods, totals = _written_counts(counts, scratch_dir, dataset, **totals)
-    return Load(dataset, warehouse.next_load(dataset), files, rows, counts, periods, **totals)
+    return Load(dataset, warehouse.next_load(dataset), rows, counts, periods, files, **totals)
 
 
 def write_rejects(rows: DataFrame, dataset: Dataset, folder: str) -> None:
@@ -129,38 +135,31 @@ def write_rejects(rows: DataFrame, dataset: Dataset, folder: str) -> None:
     write_tree(parts, folder)
 
 
-def _store_rows(
-    warehouse: Warehouse,
-    dataset: Dataset,
-    load_id: int,
-    rows: DataFrame,
-    counts: DataFrame,
-    periods: set[Partition],
-    replaced_loads: range = range(0),
-) -> None:
+def _store_rows(warehouse: Warehouse, new: Addition, replaced_loads: range) -> None:
     """Make these the rows of one load, and bring the indicators that they touch up to date."""
-    outdated, affected = None, set()
-    if replaced_loads and warehouse.contents.exists(dataset.folder):
-        names = counts.where("status = 'ok'").select("source_file").distinct()
-        outdated = find_outdated(warehouse, dataset, names, replaced_loads)
-        affected = outdated.affected
-    left_over = warehouse.begin(dataset, load_id, affected | {(load_id, *one) for one in periods})
-    recounted = {partition[1:] for partition in affected | left_over}
-
-    table = warehouse.table_of(dataset)
-    stored = rows.hint("rebalance", *table.partition_by[1:])
+    dataset, table = new.dataset, warehouse.table_of(new.dataset)
+    stored = new.rows.hint("rebalance", *table.partition_by[1:])
     if warehouse.sentinels:
         stored = fill_sentinels(stored, dataset)
-    contents = counts.where("accepted > 0")
+    contents = new.counts.where("accepted > 0")
     writes = [
-        partial(table.overwrite, stored, load_id),
-        partial(warehouse.contents.overwrite, contents, dataset.folder, load_id),
+        partial(table.overwrite, stored, new.load_id),
+        partial(warehouse.contents.overwrite, contents, dataset.folder, new.load_id),
     ]
-    if affected:
-        writes.append(partial(remove_outdated, warehouse, dataset, outdated))
+    shrinking = set()
+    if replaced_loads and warehouse.contents.exists(dataset.folder):
+        names = new.counts.where("status = 'ok'").select("source_file").distinct()
+        outdated = find_outdated(warehouse, dataset, names, replaced_loads)
+        if shrinking := outdated.affected:
+            writes.append(partial(remove_outdated, warehouse, dataset, outdated))
+    growing = {(new.load_id, *period) for period in new.periods}
+    left_over = warehouse.begin(dataset, new.load_id, growing | shrinking)
+
+    # Adding to the sums needs only the new rows. Recounting and renaming read the stored tables.
     afterwards = [warehouse.rename_parishes] if dataset.table == DICTIONARY.table else []
     if dataset.table == PERSONS.table:
-        refresh = partial(warehouse.refresh_indicators, rows, periods, recounted)
+        recounted = {partition[1:] for partition in shrinking | left_over}
+        refresh = partial(warehouse.refresh_indicators, new.rows, new.periods, recounted)
         (afterwards if recounted else writes).append(refresh)
     run_together(warehouse.spark, writes)
     run_together(warehouse.spark, afterwards)
@@ -171,9 +170,9 @@ def store(warehouse: Warehouse, load: Load, replaced_loads: range = range(0)) ->
 
     Each readable file takes the place of the rows that bear its name in the `replaced_loads`.
     """
-    dataset, accepted = load.dataset, load.rows.where(ACCEPTED)
-    described = load.load_id, accepted, load.counts, load.periods
-    writes = [partial(_store_rows, warehouse, dataset, *described, replaced_loads)]
+    dataset = load.dataset
+    accepted = Addition(dataset, load.load_id, load.rows.where(ACCEPTED), load.counts, load.periods)
+    writes = [partial(_store_rows, warehouse, accepted, replaced_loads)]
     if load.rejected:
         writes.append(partial(write_rejects, load.rows, dataset, warehouse.rejects_folder(dataset)))
     run_together(warehouse.spark, writes)
@@ -185,6 +184,7 @@ def mark_done(warehouse: Warehouse, load: Load) -> None:
     warehouse.ledger.overwrite_partitions(
         entries.selectExpr("*", f"{_OUTCOME} AS outcome", f"{load.load_id} AS load_id")
     )
+    warehouse.finish(load.dataset, load.load_id)
     if load.failed_files:
         failed = load.counts.where("status != 'ok'").select("path", "status")
         for path, status in failed.toLocalIterator():
@@ -195,9 +195,9 @@ def mark_done(warehouse: Warehouse, load: Load) -> None:
 def import_table(warehouse: Warehouse, dataset: Dataset, rows: DataFrame) -> None:
     """Take over rows that were loaded elsewhere. Once that has finished it is not repeated."""
     with warehouse.changing() as scratch_dir:
-        step, dataset, given = f"{dataset.table}_import", warehouse.target(dataset), rows.columns
-        if warehouse.progress(step):
+        if warehouse.is_imported(dataset):
             return
+        dataset, given = warehouse.target(dataset), rows.columns
         conformed = rows.selectExpr(
             *(
                 f"CAST({f'`{field.name}`' if field.name in given else 'NULL'} "
@@ -210,8 +210,8 @@ def import_table(warehouse: Warehouse, dataset: Dataset, rows: DataFrame) -> Non
         counts, periods, _ = _written_counts(
             per_file.agg(*named(accepted="count(*)", weight="sum(fexp)")), scratch_dir, dataset
         )
-        _store_rows(warehouse, dataset, IMPORT_LOAD, placed, counts, periods)
-        warehouse.note_progress(step, finished=True)
+        _store_rows(warehouse, Addition(dataset, IMPORT_LOAD, placed, counts, periods), range(0))
+        warehouse.finish(dataset, IMPORT_LOAD)
 
 
 def _first_reject(warehouse: Warehouse, files: DataFrame, dataset: Dataset) -> LoadStopped | None:
@@ -247,8 +247,7 @@ def ingest(
         redelivered = dict(pending.groupBy("dataset").agg(F.max("redelivered")).collect())
         parsing, stop = [], None
         for dataset in datasets:
-            is_unfinished = warehouse.was_begun(dataset, warehouse.next_load(dataset))
-            if not stop and (dataset.folder in redelivered or is_unfinished):
+            if not stop and (dataset.folder in redelivered or warehouse.is_unfinished(dataset)):
                 files = pending.where(F.col("dataset") == dataset.folder)
                 if stop_on_error and (stop := _first_reject(warehouse, files, dataset)):
                     files = files.where(F.col("path") < stop.path)

@@ -159,13 +159,17 @@ class Warehouse:
         with_labour = counts.join(self.national_indicators.read(), key)
         return with_labour.join(self.poverty_indicators.read(), key)
 
-    def create(self) -> None:
-        """Create the database and its six tables where they are absent."""
+    def create(self, resync: bool = False) -> None:
+        """Create the database and its six tables where they are absent.
+
+        With `resync`, those that exist catch up with what writers without this database changed.
+        """
         if self.database:
             location = sql_text(storage.qualified(self.spark, f"{self.root}/database"))
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
             tables = {f"{self.database}.{name}": getattr(self, name) for name in PUBLISHED_TABLES}
-            run_together(self.spark, [partial(tables[name].register, name) for name in tables])
+            entries = [partial(table.register, name, resync) for name, table in tables.items()]
+            run_together(self.spark, entries)
 
     @contextmanager
     def changing(self) -> Iterator[str]:
@@ -211,18 +215,26 @@ class Warehouse:
         """The number after that of the dataset's last finished load."""
         return max(self.ledger.numbers(dataset.folder), default=IMPORT_LOAD) + 1
 
-    def was_begun(self, dataset: Dataset, load_id: int) -> bool:
-        return self.progress(dataset.table).get("load_id") == load_id
+    def is_unfinished(self, dataset: Dataset) -> bool:
+        """Whether a load of files was begun and never reached the ledger."""
+        load_id = self.next_load(dataset)
+        return self.progress(_step(dataset, load_id)).get("load_id") == load_id
+
+    def is_imported(self, dataset: Dataset) -> bool:
+        return "finished" in self.progress(_step(dataset, IMPORT_LOAD))
 
     def begin(self, dataset: Dataset, load_id: int, partitions: set[Partition]) -> set[Partition]:
         """Note the loads and periods that a load will change; return what earlier tries noted."""
-        earlier = set()
-        if self.was_begun(dataset, load_id):
-            earlier = set(map(tuple, self.progress(dataset.table)["partitions"]))
-        self.note_progress(dataset.table, load_id=load_id, partitions=list(earlier | partitions))
+        step = _step(dataset, load_id)
+        note = self.progress(step)
+        earlier = set(map(tuple, note["partitions"])) if note.get("load_id") == load_id else set()
+        self.note_progress(step, load_id=load_id, partitions=list(earlier | partitions))
         self._mark_changed(dataset, earlier | partitions)
         return earlier
 
+    def finish(self, dataset: Dataset, load_id: int) -> None:
+        self.note_progress(_step(dataset, load_id), finished=load_id)
+
     def _mark_changed(self, dataset: Dataset, partitions: Iterable[Partition]) -> None:
         levels = len(self.table_of(dataset).partition_by)
         self._changed[dataset.table] |= {tuple(partition[:levels]) for partition in partitions}
@@ -292,7 +304,7 @@ class Warehouse:
                 merged, into = loads.get(dataset.folder, []), self.next_load(dataset)
                 if len(merged) < 2:
                     continue
-                if self.was_begun(dataset, into) and self.progress(dataset.table)["partitions"]:
+                if self.is_unfinished(dataset):
                     raise RuntimeError(f"A load of {dataset.table} is unfinished; repeat it first")
                 held = self.contents.read((dataset.folder, load_id) for load_id in merged)
                 partitions = list(partitions_of(held, LOAD_AND_PERIOD))
@@ -320,6 +332,10 @@ class Warehouse:
         self.note_progress("compaction")
 
 
+def _step(dataset: Dataset, load_id: int) -> str:
+    return f"{dataset.table}_{'import' if load_id == IMPORT_LOAD else 'load'}"
+
+
 def _in_periods(periods: Collection[Partition]) -> str:
     """A filter on the plain period columns, with one term per year."""
     by_year = defaultdict(list)

@@ -10,6 +10,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load repeats the same few hundred generated classes, and a stream repeats the load. Unless
+    # each stream has a class loader of its own, they are compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column operation costs more than the operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -112,7 +112,7 @@ class Table:
             storage.rename(self.spark, self.location, retired)
         storage.rename(self.spark, f"{self.location}_next", self.location)
 
-    def register(self, name: str) -> None:
+    def register(self, name: str, resync: bool = False) -> None:
         """Enter the table in the session's catalog, or give it there the columns it has gained."""
         location = storage.qualified(self.spark, self.location)
         if self.spark.catalog.tableExists(name):
@@ -121,15 +121,16 @@ class Table:
             known = self.spark.table(name).columns
             if gained := [field for field in self.schema if field.name not in known]:
                 self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(gained).toDDL()})")
-            return
-        storage.make_folder(self.spark, location)
-        self.spark.sql(
-            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(self.partition_by)}) "
-            f"LOCATION {sql_text(location)} COMMENT {sql_text(location)}"
-        )
-        if self.values():
-            self.spark.catalog.recoverPartitions(name)
+        else:
+            storage.make_folder(self.spark, location)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
+                f"PARTITIONED BY ({', '.join(self.partition_by)}) "
+                f"LOCATION {sql_text(location)} COMMENT {sql_text(location)}"
+            )
+            resync = True
+        if resync and self.values():
+            self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
     def announce(self, name: str, changed: Collection[Partition]) -> None:
         """Tell the catalog, which has the table under this name, of partitions that changed."""

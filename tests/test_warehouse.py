@@ -192,11 +192,13 @@ def test_a_long_history_is_not_read_by_a_load_and_can_be_compacted(spark, tmp_pa
 
     with monkeypatch.context() as patch:
         patch.setattr(Table, "read", note_folders)
-        patch.setattr(type(spark.catalog), "recoverPartitions", pytest.fail)
+        statements, sql = [], spark.sql
+        patch.setattr(spark, "sql", lambda text: statements.append(text) or sql(text))
         for status in (7, 8):
             late = {"persona/late.csv": persons_csv(("202112", status))}
             loading.ingest(site.warehouse, site.deliver(late))
     assert read == {(2021, 12)}
+    assert "ADD IF NOT EXISTS" in str(statements) and "REPAIR" not in str(statements)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         failing_at(patch, "ledger")

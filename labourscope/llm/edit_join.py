@@ -17,7 +17,7 @@ def segment_keys(text: str, length: str, max_edits: int) -> Column:
     def key(shorter_by: int, segment: int, shift: int) -> str:
         indexed = f"(CAST({length} AS LONG) - {shorter_by})"
         start, end = (f"({indexed} * {edge} DIV {segments})" for edge in (segment, segment + 1))
-        piece = f"substring({text}, CAST({start} + {shift + 1} AS INT), CAST({end} - {start} AS INT))"
+        piece = f"substring({text}, int({start} + {shift + 1}), int({end} - {start}))"
         return f"xxhash64({indexed}, {segment}, {piece})"
 
     own = [key(0, segment, 0) for segment in range(segments)]
@@ -49,6 +49,30 @@ def alphabet_keys(codes: Column, max_edits: int) -> Column:
     )
 
 
+def tallies(codes: Column) -> Column:
+    """Rough counts of a string's characters and of its pairs of neighbours, for `may_be_close`.
+
+    Each of 32 classes is counted modulo 4 in a Gray code, so one more or less flips one bit.
+    """
+
+    def count(tally: Column, kind: Column) -> Column:
+        is_odd = F.getbit(tally, kind).bitwiseXOR(F.getbit(tally, kind + 32))
+        return tally.bitwiseXOR(F.call_function("shiftleft", F.expr("1L"), kind + 32 * is_odd))
+
+    def tally_of(values: Column) -> Column:
+        kinds = F.transform(values, lambda value: F.pmod(value, F.lit(32)).cast("int"))
+        return F.aggregate(kinds, F.expr("0L"), count)
+
+    pairs = F.transform(codes, lambda code, at: F.hash(code, F.get(codes, at + 1)))
+    return F.struct(tally_of(codes).alias("characters"), tally_of(pairs).alias("pairs"))
+
+
+def may_be_close(one: Column, other: Column, max_edits: int) -> Column:
+    """Whether two `tallies` allow so few edits, each of which moves 2 characters and 4 pairs."""
+    characters, pairs = (F.bit_count(one[n].bitwiseXOR(other[n])) for n in ("characters", "pairs"))
+    return (characters <= 2 * max_edits) & (pairs <= 4 * max_edits)
+
+
 def banded_distance(longer: Column, shorter: Column, max_edits: int) -> Column:
     """The edit distance of two arrays of code points, or `max_edits + 1` if it is greater.
 

@@ -7,7 +7,14 @@ are shuffled; a line's text is fetched only if one of its segments meets another
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labourscope.llm.edit_join import alphabet_keys, banded_distance, code_points, segment_keys
+from labourscope.llm.edit_join import (
+    alphabet_keys,
+    banded_distance,
+    code_points,
+    may_be_close,
+    segment_keys,
+    tallies,
+)
 from labourscope.llm.steps import DOCUMENT_KEY, keyed_rows, lookup, store
 from labourscope.sources.workspace import scratch_folder
 
@@ -112,10 +119,12 @@ def _lines_and_links(
         .select(*_LINE, "first", "line")
         .distinct()
         .withColumn("codes", code_points(F.col("line")))
-        .select(*_LINE, "first", "line", alphabet_keys(F.col("codes"), max_edits).alias("classes")),
+        .withColumn("classes", alphabet_keys(F.col("codes"), max_edits))
+        .withColumn("tallies", tallies(F.col("codes")))
+        .drop("codes"),
         folder,
     )
-    pairs = store(_candidate_pairs(hits, texts, folder), folder)
+    pairs = store(_candidate_pairs(hits, texts, max_edits, folder), folder)
     return lines, store(_verified(pairs, texts, max_edits), folder)
 
 
@@ -133,24 +142,25 @@ def _probe_index(lines: DataFrame, max_edits: int, folder: str) -> DataFrame:
     return met.drop("only").unionByName(found_alone.distinct())
 
 
-def _candidate_pairs(hits: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
-    """Pairs of handles that agree in a segment and in the characters of one class."""
+def _candidate_pairs(hits: DataFrame, texts: DataFrame, max_edits: int, folder: str) -> DataFrame:
+    """Pairs of handles that agree in a segment, in one class of characters, and in their counts."""
     entries = store(
-        hits.join(lookup(texts.select("handle", "classes")), "handle")
-        .select("key", "handle", "indexed", F.explode("classes").alias("class"))
-        .select(F.xxhash64("key", "class").alias("bucket"), "handle", "indexed"),
+        hits.join(lookup(texts.select("handle", "classes", "tallies")), "handle")
+        .withColumn("class", F.explode("classes"))
+        .select(F.xxhash64("key", "class").alias("bucket"), "handle", "indexed", "tallies"),
         folder,
     )
     needed = F.ceil(F.count_if("indexed") / SLICE_LINES).alias("slices")
     crowded = store(entries.groupBy("bucket").agg(needed).where("slices > 1"), folder)
     sized = entries.join(lookup(crowded), "bucket", "left").fillna({"slices": 1})
     index = sized.where("indexed").selectExpr(
-        "bucket", "pmod(handle, slices) AS slice", "handle AS found"
+        "bucket", "pmod(handle, slices) AS slice", "handle AS found", "tallies AS found_tallies"
     )
     probes = sized.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     return (
         probes.join(index.hint("merge"), ["bucket", "slice"])
         .where("handle < found OR handle > found AND NOT indexed")
+        .where(may_be_close(F.col("tallies"), F.col("found_tallies"), max_edits))
         .selectExpr("least(handle, found) AS one", "greatest(handle, found) AS other")
         .distinct()
     )

@@ -1,9 +1,11 @@
 """Removing lines that repeat an earlier line exactly or within a few edits.
 
-Everything here is Spark SQL. Equal lines are collapsed first, and only hashes of the distinct ones
-are shuffled; a line's text is fetched only if one of its segments meets another line's.
+Everything here is Spark SQL. Equal lines are collapsed first, and the index is probed with hashes
+of the distinct ones. Texts are compared only where one line's segment turns up in another.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,12 @@ from labourscope.sources.workspace import scratch_folder
 
 MAX_EDITS = 2
 MIN_LENGTH = 16
+# A bucket of the index with more lines than this is crowded, and is cut into slices.
+SLICE_LINES = 256
+# Each search of the crowded buckets meets this many times as many lines as the one before.
+_WIDENING = 16
 # The band of diagonals has to fit into a long.
 _MOST_EDITS = 30
-# A bucket of the index with more lines than this is cut into slices for separate tasks.
-SLICE_LINES = 256
 # Two hashes identify a line. The index carries only the first, since its hits are verified.
 _LINE = ["handle", "check"]
 
@@ -33,23 +37,23 @@ def deduplicate_lines(
 ) -> DataFrame:
     """Remove each line that is within `max_edits` character edits of any earlier line.
 
-    Returns per input row `doc_id`, the remaining `text`, `n_lines`, `n_exact` and `n_near` (lines
-    removed as equal to an earlier one, or only close to one), and `n_links` (links from its lines
-    to different lines). Lines end at a line feed and are ordered by `doc_id`, nulls last, then by
-    position. They are judged on the input, so no two lines that stay are close.
+    Returns per input row `doc_id`, the remaining `text`, `n_lines`, and `n_exact` and `n_near`, the
+    lines removed as equal to an earlier one or only close to one. Lines end at a line feed and are
+    ordered by `doc_id`, nulls last, then by position. They are judged on the input, so no two lines
+    that stay are close.
 
     Blank lines always stay. Lines under `min_length` characters match only exactly, because an edit
     changes their meaning. A null text stays null and has no lines; long lines are compared whole.
     Texts that share an id are ordered by their hashes, and rows equal in id and text are one
     document and get the same result. Other columns are ignored; no rows give no rows.
     """
-    judged = _with_verdicts(documents, max_edits, min_length)
-    n_lines = F.when(F.col("row.text").isNotNull(), F.size(F.split("row.text", "\n")))
-    counts = {"n_lines": n_lines} | {name: F.col(name) for name in ("n_exact", "n_near", "n_links")}
-    return judged.select(
-        "row.doc_id",
-        "text",
-        *(F.coalesce(count, F.lit(0)).cast("long").alias(name) for name, count in counts.items()),
+    counts = {
+        "n_lines": "array_size(split(row.text, '\\n'))",
+        "n_exact": "n_exact",
+        "n_near": "array_size(removed) - n_exact",
+    }
+    return _with_verdicts(documents, max_edits, min_length).selectExpr(
+        "row.doc_id", "text", *(f"coalesce({sql}, 0L) AS {name}" for name, sql in counts.items())
     )
 
 
@@ -71,7 +75,7 @@ def similar_lines(
 ) -> DataFrame:
     """Every link between two different lines: the `earlier`, the `later` and their `distance`."""
     with scratch_folder(documents.sparkSession) as folder:
-        _, links = _lines_and_links(documents, max_edits, min_length, folder)
+        links = _LineIndex(documents, max_edits, min_length, folder).all_links()
         return store(links.selectExpr("earlier.line AS earlier", "later.line AS later", "distance"))
 
 
@@ -92,124 +96,167 @@ def _occurrences(documents: DataFrame) -> DataFrame:
     )
 
 
-def _lines_and_links(
-    documents: DataFrame, max_edits: int, min_length: int, folder: str
-) -> tuple[DataFrame, DataFrame]:
-    """The distinct lines with their `first` place and `copies`, and the links between them."""
-    if not 0 <= max_edits <= _MOST_EDITS:
-        raise ValueError(f"max_edits must lie between 0 and {_MOST_EDITS}")
-    occurrences = _occurrences(documents)
-    keys = F.when(F.col("length") >= min_length, segment_keys("line", "length", max_edits))
-    lines = store(
-        occurrences.withColumn("length", F.length("line"))
-        .select(*_LINE, "place", keys.alias("keys"))
-        .groupBy(*_LINE)
-        .agg(
-            F.min("place").alias("first"),
-            F.count("*").alias("copies"),
-            F.first("keys").alias("keys"),
-        ),
-        folder,
-    )
-    hits = _probe_index(lines, max_edits, folder)
-    handles = store(hits.select("handle").distinct(), folder)
-    firsts = store(lines.join(lookup(handles), "handle", "semi").select(*_LINE, "first"), folder)
-    texts = store(
-        occurrences.join(lookup(firsts), _LINE)
-        .select(*_LINE, "first", "line")
-        .distinct()
-        .withColumn("codes", code_points(F.col("line")))
-        .withColumn("classes", alphabet_keys(F.col("codes"), max_edits))
-        .withColumn("tallies", tallies(F.col("codes")))
-        .drop("codes"),
-        folder,
-    )
-    pairs = store(_candidate_pairs(hits, texts, max_edits, folder), folder)
-    return lines, store(_verified(pairs, texts, max_edits), folder)
+class _LineIndex:
+    """A corpus's distinct `lines`, each known by its `first` place, and where they meet."""
 
+    def __init__(self, documents: DataFrame, max_edits: int, min_length: int, folder: str):
+        if not 0 <= max_edits <= _MOST_EDITS:
+            raise ValueError(f"max_edits must lie between 0 and {_MOST_EDITS}")
+        self._max_edits, self._folder = max_edits, folder
+        occurrences = _occurrences(documents)
+        self.lines = self._distinct_lines(occurrences, min_length)
+        hits = self._probe()
+        self._texts = self._texts_of(hits, occurrences)
+        self._entries = self._entries_of(hits)
 
-def _probe_index(lines: DataFrame, max_edits: int, folder: str) -> DataFrame:
-    """The entries (`key`, `handle`, `indexed`) of those buckets in which different lines meet."""
-    entries = lines.select("handle", F.posexplode("keys").alias("turn", "key")).select(
-        "key", "handle", (F.col("turn") <= max_edits).alias("indexed")
-    )
-    # The only line of a bucket, or null if it has several.
-    only = F.when(F.count("*") == 1, F.min("handle")).alias("only")
-    buckets = store(entries.where("indexed").groupBy("key").agg(only), folder)
-    met = entries.join(buckets.hint("merge"), "key").where("only IS NULL OR NOT indexed")
-    met = store(met, folder)
-    found_alone = met.where("only IS NOT NULL").selectExpr("key", "only AS handle", "true AS indexed")
-    return met.drop("only").unionByName(found_alone.distinct())
-
-
-def _candidate_pairs(hits: DataFrame, texts: DataFrame, max_edits: int, folder: str) -> DataFrame:
-    """Pairs of handles that agree in a segment, in one class of characters, and in their counts."""
-    entries = store(
-        hits.join(lookup(texts.select("handle", "classes", "tallies")), "handle")
-        .withColumn("class", F.explode("classes"))
-        .select(F.xxhash64("key", "class").alias("bucket"), "handle", "indexed", "tallies"),
-        folder,
-    )
-    needed = F.ceil(F.count_if("indexed") / SLICE_LINES).alias("slices")
-    crowded = store(entries.groupBy("bucket").agg(needed).where("slices > 1"), folder)
-    sized = entries.join(lookup(crowded), "bucket", "left").fillna({"slices": 1})
-    index = sized.where("indexed").selectExpr(
-        "bucket", "pmod(handle, slices) AS slice", "handle AS found", "tallies AS found_tallies"
-    )
-    probes = sized.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    return (
-        probes.join(index.hint("merge"), ["bucket", "slice"])
-        .where("handle < found OR handle > found AND NOT indexed")
-        .where(may_be_close(F.col("tallies"), F.col("found_tallies"), max_edits))
-        .selectExpr("least(handle, found) AS one", "greatest(handle, found) AS other")
-        .distinct()
-    )
+    def all_links(self) -> DataFrame:
+        return self._links(self._entries, self._entries, self._crowded(self._entries))
 
+    def followers(self) -> DataFrame:
+        """The lines that are close to an earlier one, some more than once.
 
-def _verified(pairs: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    described = lookup(texts.select("handle", F.struct("first", *_LINE, "line").alias("about")))
-    both = (
-        pairs.join(described.toDF("one", "a"), "one")
-        .join(described.toDF("other", "b"), "other")
-        .selectExpr("least(a, b) AS earlier", "greatest(a, b) AS later")
-    )
-    earlier, later = F.col("earlier.line"), F.col("later.line")
-    grows = F.length(later) > F.length(earlier)
-    by_length = F.struct(
-        code_points(F.when(grows, later).otherwise(earlier)).alias("longer"),
-        code_points(F.when(grows, earlier).otherwise(later)).alias("shorter"),
-    )
-    # Going through an array of one makes Spark split the lines and measure each pair only once.
-    distance = F.transform(
-        F.array(by_length), lambda pair: banded_distance(pair.longer, pair.shorter, max_edits)
-    )
-    return both.withColumn("distance", F.explode(distance)).where(F.col("distance") <= max_edits)
+        One link settles that. So where buckets are crowded, a line first meets only the earliest
+        of each, then ever more, and leaves the search once it is linked. Only the lines still left
+        meet all the others, and a family of close lines costs links by its size and not its pairs.
+        """
+        entries, crowded = self._entries, self._crowded(self._entries)
+        largest = (crowded.agg(F.max("slices")).first()[0] or 0) * SLICE_LINES
+        seeking, found, leaders = entries, [], 1
+        while leaders * _WIDENING < largest:
+            groups = entries.groupBy("bucket", F.pmod(F.xxhash64("first"), F.lit(leaders)))
+            earliest = groups.agg(F.min(F.struct("first", "tallies")).alias("leader"))
+            met = self._store(earliest.select("bucket", "leader.*"))
+            found.append(self._links(seeking, met, self._crowded(met)).select("later.*"))
+            seeking = self._store(seeking.join(lookup(found[-1].select("first")), "first", "anti"))
+            leaders *= _WIDENING
+        found.append(self._links(seeking, entries, crowded).select("later.*"))
+        return reduce(DataFrame.union, found).drop("line")
 
+    def _store(self, rows: DataFrame) -> DataFrame:
+        return store(rows, self._folder)
 
-def _with_verdicts(documents: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Each input `row`, the numbers of its `removed` lines, their counts, and the `text` left."""
-    with scratch_folder(documents.sparkSession) as folder:
-        lines, links = _lines_and_links(documents, max_edits, min_length, folder)
-        link_ends = links.select(F.posexplode(F.array("earlier", "later"))).selectExpr(
-            "col.handle", "col.check", "col.first", "1 AS links", "pos = 1 AS follows"
+    def _distinct_lines(self, occurrences: DataFrame, min_length: int) -> DataFrame:
+        # ASCII is cut faster as bytes, which hash as the same text does.
+        of_bytes, of_text = (segment_keys(n, "length", self._max_edits) for n in ("bytes", "line"))
+        keys = (
+            F.when(F.col("length") < min_length, None)
+            .when(F.col("length") == F.octet_length("line"), of_bytes)
+            .otherwise(of_text)
+        )
+        return self._store(
+            occurrences.selectExpr("*", "length(line) AS length", "binary(line) AS bytes")
+            .select(*_LINE, "place", keys.alias("keys"))
+            .groupBy(*_LINE)
+            .agg(
+                F.min("place").alias("first"),
+                F.count("*").alias("copies"),
+                F.first("keys").alias("keys"),
+            )
+        )
+
+    def _probe(self) -> DataFrame:
+        """The entries (`key`, `handle`, `indexed`) of those keys at which different lines meet."""
+        entries = self.lines.select("handle", F.posexplode("keys").alias("turn", "key")).select(
+            "key", "handle", (F.col("turn") <= self._max_edits).alias("indexed")
+        )
+        # The only line with a segment, or null if several have it.
+        only = F.when(F.count("*") == 1, F.min("handle")).alias("only")
+        index = self._store(entries.where("indexed").groupBy("key").agg(only))
+        met = entries.join(index.hint("merge"), "key").where("only IS NULL OR NOT indexed")
+        met = self._store(met)
+        alone = met.where("only IS NOT NULL").selectExpr("key", "only AS handle", "true AS indexed")
+        return self._store(met.drop("only").unionByName(alone.distinct()))
+
+    def _texts_of(self, hits: DataFrame, occurrences: DataFrame) -> DataFrame:
+        """The lines that have hits, each taken from its first place."""
+        wanted = self.lines.join(lookup(hits.select("handle")), "handle", "semi")
+        return self._store(
+            occurrences.withColumnRenamed("place", "first")
+            .join(lookup(self._store(wanted.select("first"))), "first", "semi")
+            .distinct()
+            .withColumn("codes", code_points(F.col("line")))
+            .withColumn("classes", alphabet_keys(F.col("codes"), self._max_edits))
+            .withColumn("tallies", tallies(F.col("codes")))
+            .drop("codes")
+        )
+
+    def _entries_of(self, hits: DataFrame) -> DataFrame:
+        """Each line's `bucket` per key and class of characters, and the buckets `sought` from it.
+
+        Segments and probes have separate buckets, since two probes have no reason to meet.
+        """
+        described = hits.join(lookup(self._texts.drop("check", "line")), "handle")
+        segments, probes = "xxhash64(key, class, true)", "xxhash64(key, class, false)"
+        return self._store(
+            described.withColumn("class", F.explode("classes")).selectExpr(
+                "first",
+                "tallies",
+                f"IF(indexed, {segments}, {probes}) AS bucket",
+                f"IF(indexed, array({segments}, {probes}), array({segments})) AS sought",
+            )
+        )
+
+    def _crowded(self, entries: DataFrame) -> DataFrame:
+        slices = F.ceil(F.count("*") / SLICE_LINES).alias("slices")
+        return self._store(entries.groupBy("bucket").agg(slices).where("slices > 1"))
+
+    def _links(self, seeking: DataFrame, met: DataFrame, crowded: DataFrame) -> DataFrame:
+        """The links from `seeking` entries to earlier lines among those `met`."""
+        crowded = lookup(crowded)
+
+        def sliced(entries: DataFrame, side: str, slices: str) -> DataFrame:
+            sized = entries.join(crowded, "bucket", "left").fillna({"slices": 1})
+            return sized.selectExpr("bucket", f"{slices} AS slice", f"(first, tallies) AS {side}")
+
+        asked = seeking.withColumn("bucket", F.explode("sought"))
+        later = sliced(asked, "later", "explode(sequence(0L, slices - 1))")
+        earlier = sliced(met, "earlier", "pmod(xxhash64(first, 0), slices)")
+        pairs = (
+            later.join(earlier.hint("merge"), ["bucket", "slice"])
+            .where(may_be_close(F.col("earlier.tallies"), F.col("later.tallies"), self._max_edits))
+            .where("earlier.first < later.first")
+            .selectExpr("earlier.first AS one", "later.first AS other")
+        )
+        return self._verified(self._store(pairs.distinct()))
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        about = F.struct("first", *_LINE, "line").alias("about")
+        texts = lookup(self._texts.select("first", about))
+        both = pairs.join(texts.toDF("one", "earlier"), "one")
+        both = both.join(texts.toDF("other", "later"), "other").hint("rebalance")
+        earlier, later = F.col("earlier.line"), F.col("later.line")
+        grows = F.length(later) > F.length(earlier)
+        by_length = F.struct(
+            code_points(F.when(grows, later).otherwise(earlier)).alias("longer"),
+            code_points(F.when(grows, earlier).otherwise(later)).alias("shorter"),
         )
-        copied = lines.where("copies > 1").selectExpr(
-            *_LINE, "first", "0 AS links", "false AS follows"
+        # Going through an array of one makes Spark split the lines and measure each pair only once.
+        distance = F.transform(
+            F.array(by_length),
+            lambda pair: banded_distance(pair.longer, pair.shorter, self._max_edits),
         )
-        repeats = link_ends.unionByName(copied).groupBy(*_LINE, "first")
-        repeats = repeats.agg(F.sum("links").alias("links"), F.bool_or("follows").alias("follows"))
-        marked = _occurrences(documents).join(lookup(store(repeats, folder)), _LINE)
-        is_copy, line_no = F.col("place") != F.col("first"), F.col("place.line_no")
-        marks = F.collect_set(F.struct(line_no, is_copy.alias("copy"), "follows", "links"))
+        measured = both.select("earlier", "later", F.explode(distance).alias("distance"))
+        return self._store(measured.where(F.col("distance") <= self._max_edits))
+
+
+def _with_verdicts(documents: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """Each input `row`, the numbers of its `removed` lines, `n_exact`, and the `text` left."""
+    with scratch_folder(documents.sparkSession) as folder:
+        index = _LineIndex(documents, max_edits, min_length, folder)
+        # A line stays only at its first place, and a follower nowhere.
+        copied = index.lines.where("copies > 1").selectExpr("first", *_LINE, "false AS follows")
+        repeats = copied.unionByName(index.followers().withColumn("follows", F.lit(True)))
+        repeats = repeats.groupBy("first", *_LINE).agg(F.max("follows").alias("follows"))
         verdicts = store(
-            marked.groupBy(F.xxhash64("place.doc_id").alias("owner"), "place.digest")
-            .agg(marks.alias("marks"))
+            _occurrences(documents)
+            .join(lookup(store(repeats, folder)), _LINE)
+            .where("follows OR place != first")
+            .groupBy(F.xxhash64("place.doc_id").alias("owner"), "place.digest")
+            .agg(F.expr("collect_set((place.line_no, place != first AS is_copy)) AS marks"))
             .selectExpr(
                 *DOCUMENT_KEY,
-                "filter(marks, m -> m.copy OR m.follows).line_no AS removed",
-                "size(filter(marks, m -> m.copy)) AS n_exact",
-                "size(filter(marks, m -> m.follows AND NOT m.copy)) AS n_near",
-                "aggregate(marks, 0L, (n, m) -> n + m.links) AS n_links",
+                "marks.line_no AS removed",
+                "size(filter(marks, mark -> mark.is_copy)) AS n_exact",
             )
         )
 
@@ -219,4 +266,5 @@ def _with_verdicts(documents: DataFrame, max_edits: int, min_length: int) -> Dat
 
     rewritten = F.transform(F.array(F.split("row.text", "\n")), kept)[0]
     text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(rewritten)
-    return keyed_rows(documents).join(lookup(verdicts), DOCUMENT_KEY, "left").withColumn("text", text)
+    judged = keyed_rows(documents).join(lookup(verdicts), DOCUMENT_KEY, "left")
+    return judged.withColumn("text", text)

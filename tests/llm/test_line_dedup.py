@@ -54,7 +54,8 @@ def test_no_link_is_lost_when_buckets_are_sliced(spark, monkeypatch, max_edits):
     assert bag(links) == bag(links_by_brute_force(lines, max_edits))
 
 
-def test_documents_match_brute_force(spark, no_broadcasts):
+def test_documents_match_brute_force(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SLICE_LINES", 9)
     lines = variants(2)
     links = links_by_brute_force([line for line in lines if len(line) >= 8], 2)
     rows, expected = [], []
@@ -62,9 +63,8 @@ def test_documents_match_brute_force(spark, no_broadcasts):
         own = lines[first : first + 7]
         new = [line for at, line in enumerate(own, first) if line not in lines[:at]]
         kept = [line for line in new if all(line != later for _, later, _ in links)]
-        n_links = sum(line in link for line in own for link in links)
         rows.append((first, "\n".join(own)))
-        counts = len(own), len(own) - len(new), len(new) - len(kept), n_links
+        counts = len(own), len(own) - len(new), len(new) - len(kept)
         expected.append((first, "\n".join(kept), *counts))
     result = deduplicate_lines(frame(spark, rows), min_length=8)
     assert bag(result) == bag(expected)
@@ -86,5 +86,18 @@ def test_awkward_rows_keep_their_columns_and_emptied_documents_go(spark):
 
 
 def test_null_texts_and_no_documents(spark):
-    assert bag(deduplicate_lines(frame(spark, [(1, None)]))) == [(1, None, 0, 0, 0, 0)]
+    assert bag(deduplicate_lines(frame(spark, [(1, None)]))) == [(1, None, 0, 0, 0)]
     assert deduplicate_lines(frame(spark, [])).count() == 0
+
+
+def test_a_large_family_of_close_lines_is_not_compared_in_pairs(spark, monkeypatch):
+    compared, verified = [], line_dedup._LineIndex._verified
+
+    def counting(index, pairs):
+        compared.append(pairs.count())
+        return verified(index, pairs)
+
+    monkeypatch.setattr(line_dedup._LineIndex, "_verified", counting)
+    rows = [(n, f"The same line but for {chr(0x4E00 + n)} in the middle") for n in range(3000)]
+    assert bag(drop_repeated_lines(frame(spark, rows)).select("doc_id")) == [(0,)]
+    assert sum(compared) < 10 * len(rows)

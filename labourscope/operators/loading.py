@@ -148,7 +148,7 @@ def _store_rows(warehouse: Warehouse, new: Addition, replaced_loads: range) -> N
     ]
     shrinking = set()
     if replaced_loads and warehouse.contents.exists(dataset.folder):
-        names = new.counts.where("status = 'ok'").select("source_file").distinct()
+        names = new.counts.where("status = 'ok'").select("source_file")
         outdated = find_outdated(warehouse, dataset, names, replaced_loads)
         if shrinking := outdated.affected:
             writes.append(partial(remove_outdated, warehouse, dataset, outdated))

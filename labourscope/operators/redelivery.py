@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourscope.functions.weighted import named
-from labourscope.operators.joins import join_lookup
 from labourscope.operators.warehouse import Warehouse
 from labourscope.schemas import Dataset
 from labourscope.sources.loaded_tables import LOAD_AND_PERIOD
@@ -15,11 +14,15 @@ from labourscope.sources.tables import Partition
 
 @dataclass(frozen=True)
 class Outdated:
-    """Names of files, the loads and periods `affected` by their removal, and those not emptied."""
+    """Names of files, and the loads and periods `affected` by their removal.
+
+    The `shared` ones among these also hold other files, and the `emptied_loads` hold no other.
+    """
 
     names: DataFrame
     affected: set[Partition]
     shared: set[Partition]
+    emptied_loads: set[int]
 
 
 def find_outdated(
@@ -29,14 +32,16 @@ def find_outdated(
     listed = warehouse.contents.read([(dataset.folder,)])
     found = (
         listed.where(F.col("load_id").between(loads.start, loads.stop - 1))
-        .join(names.withColumn("goes", F.lit(True)), "source_file", "left")
+        .join(names.distinct().withColumn("goes", F.lit(True)), "source_file", "left")
         .groupBy(*LOAD_AND_PERIOD)
         .agg(*named(going="count(goes)", files="count(*)"))
+        .selectExpr("*", "sum(files - going) OVER (PARTITION BY load_id) AS staying")
         .where("going > 0")
         .collect()
     )
     shared = {row[:3] for row in found if row.going < row.files}
-    return Outdated(names, {row[:3] for row in found}, shared)
+    emptied_loads = {row.load_id for row in found if not row.staying}
+    return Outdated(names, {row[:3] for row in found}, shared, emptied_loads)
 
 
 def remove_outdated(warehouse: Warehouse, dataset: Dataset, outdated: Outdated) -> None:
@@ -50,10 +55,11 @@ def remove_outdated(warehouse: Warehouse, dataset: Dataset, outdated: Outdated)
         for partitions in (outdated.affected, outdated.shared)
     )
     if shared:
-        remaining = join_lookup(table.read(shared), outdated.names, ["source_file"], "left_anti")
+        remaining = table.read(shared).join(outdated.names, "source_file", "left_anti")
         table.overwrite_partitions(remaining.hint("rebalance", *table.partition_by))
     table.clear(affected - shared)
 
     loads = {(dataset.folder, load_id) for load_id, *_ in affected}
     entries = warehouse.contents.read(loads).join(outdated.names, "source_file", "left_anti")
-    warehouse.contents.rewrite(loads, entries)
+    emptied = [(dataset.folder, load_id) for load_id in outdated.emptied_loads]
+    warehouse.contents.overwrite_partitions(entries, emptied)

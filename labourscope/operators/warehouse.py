@@ -265,11 +265,12 @@ class Warehouse:
         emptied = recounted and recounted - partitions_of(sums, PERIOD)
         for name in INDICATOR_TABLES:
             self._changed[name] |= grown | recounted
+        by_period = sums.repartition(tasks, *PERIOD)
         tables = [
             (self.indicator_sums, sums),
-            (self.national_indicators, indicator_tables.national_table(sums)),
+            (self.national_indicators, indicator_tables.national_table(by_period)),
             (self.parish_indicators, self._parish_table(sums)),
-            (self.poverty_indicators, indicator_tables.poverty_table(sums)),
+            (self.poverty_indicators, indicator_tables.poverty_table(by_period)),
         ]
         writes = [partial(table.overwrite_partitions, rows, emptied) for table, rows in tables]
         run_together(self.spark, writes)

@@ -264,6 +264,7 @@ def _reassembled(segments: DataFrame) -> DataFrame:
         gathered.withColumn("block", F.expr(block))
         .withColumn("error", F.expr(error))
         .withColumn("copy", F.expr("explode(sequence(1L, head.copies))"))
-        .selectExpr("record_id", "head.about.*", "IF(error IS NULL, block, NULL) AS payload", "error")
+        .withColumn("payload", F.expr("IF(error IS NULL, block, NULL)"))
+        .select("record_id", "head.about.*", "payload", "error")
     )
     return checked.mapInArrow(_decode_records, from_arrow_schema(_RECORD))

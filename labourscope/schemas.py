@@ -100,6 +100,6 @@ DICTIONARY = Dataset(
 DATASETS = (DICTIONARY, DWELLINGS, PERSONS)
 
 # Where a stored row came from. Rows equal in all three are copies of one another.
-PROVENANCE = fields(STRING, "source_file") + fields(BIGINT, "row_no") + fields(
-    TIMESTAMP, "loaded_at"
+PROVENANCE = (
+    fields(STRING, "source_file") + fields(BIGINT, "row_no") + fields(TIMESTAMP, "loaded_at")
 )

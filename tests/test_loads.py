@@ -68,14 +68,13 @@ def test_strict_load_halts_at_the_first_bad_file(spark, data_dir, tmp_path):
     expected = [
         {
             "path": path,
-            "outcome": entry[
-                "outcome"
-            ] if path < stop_path else "stopped" if path == stop_path else "waiting",
+            "outcome": entry["outcome"] if path < stop_path else halted,
             "loaded_rows": entry["accepted"] if path < stop_path else 0,
             "stop_row_no": stop_row_no if path == stop_path else None,
         }
         for entry in ledger
         for path in [entry["path"]]
+        for halted in ["stopped" if path == stop_path else "waiting"]
     ]
     for _ in range(2):
         assert_same_rows(loads.load_persons_stop_on_error(spark, data_dir, str(tmp_path)), expected)

@@ -4,6 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def byte_per_character(text: Column, length: Column) -> Column:
+    """The text in Latin-1, with `?` for other characters, which brings no two texts further apart.
+
+    Bytes can be cut anywhere without walking over the characters before the cut.
+    """
+    narrowed = F.encode(F.regexp_replace(text, r"[^\x00-\xff]", "?"), "ISO-8859-1")
+    return F.when(length == F.octet_length(text), text.cast("binary")).otherwise(narrowed)
+
+
 def segment_keys(text: str, length: str, max_edits: int) -> Column:
     """Hashes under which a string is indexed, followed by those with which it probes.
 

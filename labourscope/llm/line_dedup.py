@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from labourscope.llm.edit_join import (
     alphabet_keys,
     banded_distance,
+    byte_per_character,
     code_points,
     may_be_close,
     segment_keys,
@@ -136,15 +137,11 @@ class _LineIndex:
         return store(rows, self._folder)
 
     def _distinct_lines(self, occurrences: DataFrame, min_length: int) -> DataFrame:
-        # ASCII is cut faster as bytes, which hash as the same text does.
-        of_bytes, of_text = (segment_keys(n, "length", self._max_edits) for n in ("bytes", "line"))
-        keys = (
-            F.when(F.col("length") < min_length, None)
-            .when(F.col("length") == F.octet_length("line"), of_bytes)
-            .otherwise(of_text)
-        )
+        length = F.col("length")
+        keys = F.when(length >= min_length, segment_keys("bytes", "length", self._max_edits))
         return self._store(
-            occurrences.selectExpr("*", "length(line) AS length", "binary(line) AS bytes")
+            occurrences.withColumn("length", F.length("line"))
+            .withColumn("bytes", byte_per_character(F.col("line"), length))
             .select(*_LINE, "place", keys.alias("keys"))
             .groupBy(*_LINE)
             .agg(

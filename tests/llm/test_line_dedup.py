@@ -101,3 +101,10 @@ def test_a_large_family_of_close_lines_is_not_compared_in_pairs(spark, monkeypat
     rows = [(n, f"The same line but for {chr(0x4E00 + n)} in the middle") for n in range(3000)]
     assert bag(drop_repeated_lines(frame(spark, rows)).select("doc_id")) == [(0,)]
     assert sum(compared) < 10 * len(rows)
+
+
+def test_edits_count_characters_in_any_script(spark):
+    lines = ["a plain line of some length", "á plain line of some length😀", "一二三四五六七八九十" * 2]
+    lines += [lines[2][1:], lines[2][::-1]]
+    links = similar_lines(frame(spark, list(enumerate(lines))))
+    assert bag(links) == bag([(lines[0], lines[1], 2), (lines[2], lines[3], 1)])

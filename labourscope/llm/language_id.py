@@ -4,7 +4,12 @@ Each language has a tree of byte contexts. A byte is coded in the longest contex
 after an escape from each longer one (method C of Moffat, 1990, with exclusions). The counts stay
 frozen while a text is coded, and the language that needs the fewest bits wins.
 
+Frozen trees are a table of *terms*. A byte costs 8 bits, plus a term for each of its contexts that
+the tree knows, plus one for each that has seen the byte. Since terms only add up, the frequent ones
+can be broadcast and the others joined, and no tree is ever pruned.
+
 A string of up to seven bytes is a number here: a leading 1 and then its bytes, the oldest first.
+A node's term is the string of its context and byte, and a context's term is its negated string.
 """
 
 from collections import defaultdict
@@ -15,65 +20,100 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labourscope.llm.steps import lookup, store
+from labourscope.llm.steps import DOCUMENT_KEY, document_key, lookup, store
 from labourscope.llm.texts import each, eight_bytes, utf8
 from labourscope.sources.workspace import scratch_folder
 
 UNDETERMINED = "und"
 ORDER = 3
-MAX_NODES = 1_000_000
+BROADCAST_BYTES = 32 << 20
 
 # No UTF-8 text holds this byte. It is the context before a text's start, and is never coded.
 _START = 0xFF
 _COSTS_AT_ONCE = 1 << 22
-_PREDICTION = "lang string, score double, bits double"
+# Terms are graded by how often they occur, in this many grades per doubling.
+_GRADES = 16
 
-# Sorted context-and-byte strings with their bits, and sorted contexts with the bits of an escape.
-type ContextTree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+type Batches = Iterator[pa.RecordBatch]
+# Sorted terms, and a row of bits for each with a column per language.
+type Costs = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A frozen context tree for each language."""
+    """The trees of the `languages`: their `frequent` terms, and a table of any `rare` ones."""
 
     order: int
-    trees: dict[str, ContextTree]
+    languages: list[str]
+    frequent: Costs
+    rare: DataFrame | None
 
-    def identify(self, text: Column) -> Column:
-        """A struct of the likeliest `lang`, its probability `score`, and the text's `bits` in it.
+    def identify(self, documents: DataFrame) -> DataFrame:
+        """Per input row `doc_id`, the likeliest `lang`, its probability `score`, and its `bits`.
 
         Texts are coded whole, and a tie goes to the language first in the alphabet. A text that is
         null or has no letter is `und` with score 0, as is any text if no language was learned.
+        Null ids and repeated rows pass through, other columns are ignored; no rows give no rows.
         """
-        unknown = F.expr(f"CAST(('{UNDETERMINED}', 0, NULL) AS struct<{_PREDICTION}>)")
-        if not self.trees:
-            return unknown
-        order, names = self.order, sorted(self.trees)
-        trees = SparkSession.active().sparkContext.broadcast([self.trees[name] for name in names])
+        coded = self.code_lengths(documents).withColumn("fewest", F.array_min("bits"))
+        fewest, names = F.col("fewest"), F.lit(self.languages).cast("array<string>")
+        best = F.get(names, F.array_position("bits", fewest).cast("int") - 1)
+        odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2, fewest - bits))
+        is_known = F.col("has_letter") & fewest.isNotNull()
+        return coded.select(
+            "doc_id",
+            F.when(is_known, best).otherwise(UNDETERMINED).alias("lang"),
+            F.when(is_known, 1 / odds).otherwise(0.0).alias("score"),
+            F.when(is_known, fewest).alias("bits"),
+        )
 
-        def predict_language(texts: pa.Array) -> pa.Array:
-            bits = code_lengths(texts, trees.value, order)
-            fewest = bits.min(axis=1)
-            share = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
-            best = pa.array(names).take(bits.argmin(axis=1))
-            return pa.StructArray.from_arrays([best, share, fewest], ["lang", "score", "bits"])
+    def code_lengths(self, documents: DataFrame) -> DataFrame:
+        """Per input row `doc_id`, whether it `has_letter`, and its `bits` in each language."""
+        order, frequent = self.order, documents.sparkSession.sparkContext.broadcast(self.frequent)
 
-        prediction = F.arrow_udf(predict_language, _PREDICTION)(utf8(text))
-        return F.when(text.rlike(r"\p{L}"), prediction).otherwise(unknown)
+        def add_frequent_terms(texts: pa.Array) -> pa.Array:
+            bits = _frequent_bits(texts, frequent.value, order)
+            offsets = np.arange(len(bits) + 1, dtype=np.int32) * bits.shape[1]
+            return pa.ListArray.from_arrays(offsets, bits.ravel())
+
+        coded = documents.select(
+            *document_key(),
+            "doc_id",
+            F.col("text").rlike(r"\p{L}").eqNullSafe(True).alias("has_letter"),
+            F.arrow_udf(add_frequent_terms, "array<double>")(utf8("text")).alias("bits"),
+        )
+        if self.rare is None:
+            return coded.drop(*DOCUMENT_KEY)
+
+        coded = store(coded)
+        missed = documents.select(*document_key(), utf8("text").alias("data")).mapInArrow(
+            partial(_count_missed_terms, frequent, order),
+            "owner long, digest long, term long, n long",
+        )
+        sums = (F.sum(F.col("n") * F.col("bits")[at]) for at in range(len(self.languages)))
+        owed = missed.join(lookup(self.rare), "term").groupBy(*DOCUMENT_KEY)
+        owed = owed.agg(F.array(*sums).alias("owed"))
+        # Repeated rows share a key, and each of them has added to its sums.
+        owed = store(owed.join(coded.groupBy(*DOCUMENT_KEY).count().hint("merge"), DOCUMENT_KEY))
+        whole = F.zip_with("bits", "owed", lambda bits, more: bits + more / F.col("count"))
+        return coded.join(lookup(owed), DOCUMENT_KEY, "left").select(
+            "doc_id", "has_letter", F.coalesce(whole, "bits").alias("bits")
+        )
 
 
 def train_language_models(
-    documents: DataFrame, order: int = ORDER, max_nodes: int = MAX_NODES
+    documents: DataFrame, order: int = ORDER, broadcast_bytes: int = BROADCAST_BYTES
 ) -> LanguageModels:
     """Count contexts of up to `order` bytes in every whole `text` that has a `lang`.
 
-    The trees together have at most `max_nodes` nodes, which bounds what is collected and broadcast.
-    A language that outgrows its even share loses its rarest nodes, and shorter contexts stand in
-    for them. Rows with a null or empty text or a null language teach nothing, repeated rows count
-    each time, and other columns are ignored.
+    The trees keep every node. Only their most frequent terms, `broadcast_bytes` of them at most,
+    are collected; the others stay on shared storage, and the code lengths are the same either way.
+    Rows with a null or empty text or a null language teach nothing, repeated rows count each time,
+    and other columns are ignored.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must lie between 0 and 6")
@@ -89,38 +129,119 @@ def train_language_models(
             .agg(F.sum("n").alias("n")),
             folder,
         )
-        # A language has few different counts: at most the square root of twice their sum.
-        spectrum = store(nodes.groupBy("lang", "n").count(), folder)
-        share = max_nodes / max(spectrum.select("lang").distinct().count(), 1)
-        as_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
-        fitting = spectrum.withColumn("nodes", as_frequent).where(F.col("nodes") <= share)
-        floors = store(fitting.groupBy("lang").agg(F.min("n").alias("floor")), folder)
-        kept = nodes.join(lookup(floors), "lang").where("n >= floor").drop("floor").toArrow()
-    trees = {}
-    for language in kept["lang"].unique().to_pylist():
-        own = kept.filter(pc.field("lang") == language).sort_by("node")
-        trees[language] = _freeze(own["node"].to_numpy(), own["n"].to_numpy())
-    return LanguageModels(order, trees)
-
-
-def code_lengths(texts: pa.Array, trees: list[ContextTree], order: int) -> np.ndarray:
-    """The bits that each of the binary texts needs under each tree."""
+        languages = sorted(row.lang for row in nodes.select("lang").distinct().collect())
+        by_language = F.map_from_entries(F.collect_list(F.struct("lang", "bits"))).alias("bits")
+        grade = F.floor(F.log2(F.sum("n")) * _GRADES).alias("grade")
+        in_order = F.transform(
+            F.lit(languages).cast("array<string>"),
+            lambda language: F.coalesce(F.try_element_at("bits", language), F.lit(0.0)),
+        )
+        terms = _freeze(nodes, folder).groupBy("term").agg(by_language, grade)
+        terms = store(terms.withColumn("bits", in_order))
+    return LanguageModels(order, languages, *_by_frequency(terms, len(languages), broadcast_bytes))
+
+
+def _freeze(nodes: DataFrame, folder: str) -> DataFrame:
+    """Turn counts into each language's terms, with their `bits` and occurrences `n`.
+
+    A context's term is its escape. That excludes its bytes from the next shorter context, scaling
+    all probabilities there by one factor, which is folded in. A node's term takes back the escape
+    and what the byte costs in the shorter context, and charges what it costs in this one.
+
+    No group is crowded: a context has at most 256 nodes, and a node at most 256 longer ones.
+    """
+    context = F.shiftright("node", 8)
+    siblings = Window.partitionBy("lang", context)
+    nodes = store(nodes.withColumn("room", F.sum(F.col("n") + 1).over(siblings)), folder)
+    mark = F.expr("shiftleft(1L, length(bin(node)) - 9)")
+    shorter = nodes.toDF("lang", "shorter", "shorter_n", "shorter_room")
+    linked = nodes.withColumn("shorter", F.col("node") % mark + mark)
+    linked = linked.join(shorter.hint("merge"), ["lang", "shorter"], "left")
+    excluded = F.sum("shorter_n").over(siblings) / F.col("shorter_room")
+    escape = F.log2(F.col("room") / F.count("*").over(siblings) * (1 - excluded))
+    priced = linked.fillna({"shorter_n": 1, "shorter_room": 256}).withColumns(
+        {"escape": escape, "is_first": F.col("node") == F.min("node").over(siblings)}
+    )
+    own = "(node AS term, log2(room / n * shorter_n / shorter_room) - escape AS bits, n)"
+    of_context = "(-shiftright(node, 8) AS term, escape AS bits, room AS n)"
+    terms = f"IF(is_first, array({own}, {of_context}), array({own}))"
+    return priced.selectExpr("lang", f"inline({terms})")
+
+
+def _by_frequency(terms: DataFrame, width: int, most_bytes: int) -> tuple[Costs, DataFrame | None]:
+    """The highest grades that fit into so many bytes, and the other terms if there are any."""
+    grades = sorted(terms.groupBy("grade").count().collect(), reverse=True)
+    sizes = np.cumsum([count for _, count in grades]) * 8 * (width + 1)
+    is_frequent, rare = F.lit(True), None
+    if (fitting := np.searchsorted(sizes, most_bytes, "right")) < len(grades):
+        is_frequent = F.col("grade") > grades[fitting].grade
+        rare = terms.where(~is_frequent).drop("grade")
+    table = terms.where(is_frequent).drop("grade").toArrow().sort_by("term")
+    bits = table["bits"].combine_chunks().flatten().to_numpy().reshape(len(table), width)
+    return (table["term"].to_numpy(), bits), rare
+
+
+def _terms_of(strings: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each length of context, the strings' node terms and then their context terms."""
+    for size in range(1, order + 2):
+        nodes = strings & (256**size - 1) | 256**size
+        yield nodes
+        yield -(nodes >> 8)
+
+
+def _find(known: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the terms are among the sorted `known` ones, and the places of those."""
+    places = np.searchsorted(known, terms)
+    found = places < len(known)
+    found[found] = known[places[found]] == terms[found]
+    return found, places[found]
+
+
+def _coded_strings(texts: pa.Array, order: int, step: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per `step` bytes: the distinct strings, each byte's index, the texts' rows and starts."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + order + 1
-    starts, bits = np.cumsum(lengths) - lengths, np.zeros((len(texts), len(trees)))
-    for at, strings in _longest_strings(texts, order, _COSTS_AT_ONCE // max(len(trees), 4)):
+    starts = np.cumsum(lengths) - lengths
+    for at, strings in _longest_strings(texts, order, step):
         coded = pa.array(strings).dictionary_encode()
-        distinct = coded.dictionary.to_numpy()
-        in_order, costs = distinct.argsort(), np.empty((len(distinct), len(trees)))
-        for column, tree in enumerate(trees):
-            costs[in_order, column] = _bits(tree, distinct[in_order], order)
-        costs[distinct & 0xFF == _START] = 0
         first = np.searchsorted(starts, at, "right") - 1
-        inside = starts[first : np.searchsorted(starts, at + len(strings))]
-        by_byte = costs.take(coded.indices.to_numpy(), axis=0)
-        bits[first : first + len(inside)] += np.add.reduceat(by_byte, np.maximum(inside - at, 0))
+        rows = np.arange(first, np.searchsorted(starts, at + len(strings)))
+        inside = np.maximum(starts[rows] - at, 0)
+        yield coded.dictionary.to_numpy(), coded.indices.to_numpy(), rows, inside
+
+
+def _frequent_bits(texts: pa.Array, frequent: Costs, order: int) -> np.ndarray:
+    """What each of the binary texts costs in each language, counting only these terms."""
+    known, term_bits = frequent
+    width = term_bits.shape[1]
+    bits, step = np.zeros((len(texts), width)), _COSTS_AT_ONCE // max(width, 4)
+    for distinct, indices, rows, starts in _coded_strings(texts, order, step):
+        in_order, sums = distinct.argsort(), np.full((len(distinct), width), 8.0)
+        for terms in _terms_of(distinct[in_order], order):
+            found, places = _find(known, terms)
+            sums[found] += term_bits[places]
+        costs = np.empty_like(sums)
+        costs[in_order] = sums
+        costs[distinct & 0xFF == _START] = 0
+        bits[rows] += np.add.reduceat(costs.take(indices, axis=0), starts)
     return bits
 
 
+def _count_missed_terms(frequent: Broadcast, order: int, batches: Batches) -> Batches:
+    """How often each keyed text has each term that is not among the frequent ones."""
+    known, step = frequent.value[0], _COSTS_AT_ONCE // 4
+    for batch in batches:
+        for distinct, indices, rows, starts in _coded_strings(batch["data"], order, step):
+            for terms in _terms_of(distinct, order):
+                missed = ~_find(known, terms)[0] & (distinct & 0xFF != _START)
+                places = np.flatnonzero(missed[indices])
+                owners = rows[np.searchsorted(starts, places, "right") - 1]
+                keys = {name: batch[name].take(owners) for name in DOCUMENT_KEY}
+                listed = pa.table(keys | {"term": terms[indices[places]]})
+                groups = listed.group_by(listed.column_names, use_threads=False)
+                counted = groups.aggregate([([], "count_all")])
+                yield from counted.rename_columns({"count_all": "n"}).to_batches()
+
+
 def _longest_strings(texts: pa.Array, order: int, step: int) -> Iterator[tuple[int, np.ndarray]]:
     """Every byte with its full context, `step` at a time, each text led by `order + 1` starts."""
     start = bytes([_START])
@@ -131,7 +252,7 @@ def _longest_strings(texts: pa.Array, order: int, step: int) -> Iterator[tuple[i
         yield at, strings.view(np.int64) | 256 ** (order + 1)
 
 
-def _count_strings(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_strings(order: int, batches: Batches) -> Batches:
     for batch in batches:
         counted = defaultdict(list)
         for language in batch["lang"].unique():
@@ -146,39 +267,3 @@ def _count_strings(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             table = pa.table({name: pa.chunked_array(parts) for name, parts in counted.items()})
             summed = table.group_by(["lang", "node"], use_threads=False).aggregate([("n", "sum")])
             yield from summed.rename_columns({"n_sum": "n"}).to_batches()
-
-
-def _freeze(nodes: np.ndarray, counts: np.ndarray) -> ContextTree:
-    """Turn sorted counts into bits.
-
-    After an escape, the bytes of the context left are excluded from the next shorter one. That
-    scales all its probabilities by one factor, which is folded into the cost of the escape.
-    """
-    contexts, firsts, owner, kinds = np.unique(nodes >> 8, True, True, True)
-    room = np.add.reduceat(counts, firsts) + kinds
-    marks = 256 ** np.arange(7)
-    mark = marks[np.searchsorted(marks, nodes >> 8, "right") - 1]
-    shorter = np.searchsorted(nodes, nodes % mark + mark)
-    excluded = np.add.reduceat(counts[shorter], firsts) / room[owner[shorter[firsts]]]
-    excluded = np.where(contexts == 1, kinds / 256, excluded)
-    return nodes, np.log2(room[owner] / counts), contexts, np.log2(room / kinds * (1 - excluded))
-
-
-def _bits(tree: ContextTree, strings: np.ndarray, order: int) -> np.ndarray:
-    """What the last byte of each string costs after the bytes before it."""
-    nodes, node_bits, contexts, escape_bits = tree
-
-    def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-        return at, known[at] == wanted
-
-    bits, uncoded = np.zeros(len(strings)), np.arange(len(strings))
-    for size in range(order + 1, 0, -1):
-        endings = strings[uncoded] & (256**size - 1) | 256**size
-        at, seen = find(nodes, endings)
-        bits[uncoded[seen]] += node_bits[at[seen]]
-        uncoded = uncoded[~seen]
-        at, seen = find(contexts, endings[~seen] >> 8)
-        bits[uncoded[seen]] += escape_bits[at[seen]]
-    bits[uncoded] += 8
-    return bits

@@ -91,9 +91,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by models that never saw the quarter marked `held_out`."""
     documents = DataFolder(spark, data_dir).stored("documents")
     models = train_language_models(documents.where(_fold(4) != 2))
-    held_out, best = _fold(4).eqNullSafe(2), models.identify(F.col("text"))
-    return documents.select("doc_id", held_out.alias("held_out"), best.alias("best")).selectExpr(
-        "doc_id", "held_out", "best.lang AS lang_pred", "best.score", "best.bits"
+    held_out = _fold(4).eqNullSafe(2).alias("held_out")
+    return models.identify(documents).select(
+        "doc_id", held_out, F.col("lang").alias("lang_pred"), "score", "bits"
     )
 
 

@@ -4,10 +4,9 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from labourscope.llm import queries
-from labourscope.llm.language_id import code_lengths, train_language_models
+from labourscope.llm.language_id import train_language_models
 from tests.llm.corpus import bag, frame, odd_rows, prose
 
 OTHER = "ka zu mi yo ü".split()
@@ -40,32 +39,48 @@ def bits_by_hand(training: list[str], text: bytes, order: int) -> float:
     return bits
 
 
-@pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_are_exact(spark, order):
-    models = train_language_models(labelled(spark, TRAINING), order)
-    assert models.trees.keys() == {"aa", "zz"}
-    texts = [prose(7, 80).encode(), b"", prose(8, 40, OTHER).encode(), "Q\x00😀an".encode()]
-    for language, tree in models.trees.items():
-        own = [text for lang, text in TRAINING if lang == language and text]
-        expected = [bits_by_hand(own, text, order) for text in texts]
-        assert code_lengths(pa.array(texts), [tree], order)[:, 0] == pytest.approx(expected)
+@pytest.mark.parametrize(
+    "order, broadcast_bytes", [(0, 1 << 20), (3, 1 << 20), (6, 1 << 20), (3, 4000), (6, 0)]
+)
+def test_code_lengths_are_exact_however_little_is_broadcast(
+    spark, no_broadcasts, order, broadcast_bytes
+):
+    models = train_language_models(labelled(spark, TRAINING), order, broadcast_bytes)
+    assert models.languages == ["aa", "zz"]
+    assert sum(array.nbytes for array in models.frequent) <= broadcast_bytes
+    assert (models.rare is None) == (broadcast_bytes == 1 << 20)
+    texts = {1: prose(7, 80), 2: "", None: prose(8, 40, OTHER), 4: "Q\x00😀an", 5: None}
+    rows = [*texts.items(), (1, texts[1]), (1, texts[1])]
+    coded = models.code_lengths(frame(spark, rows)).collect()
+    assert Counter(row.doc_id for row in coded) == Counter(doc_id for doc_id, _ in rows)
+    own = [[text for lang, text in TRAINING if lang == name and text] for name in models.languages]
+    for row in coded:
+        data = (texts[row.doc_id] or "").encode()
+        expected = [bits_by_hand(training, data, order) for training in own]
+        assert row.bits == pytest.approx(expected, rel=1e-9)
+
+
+def test_awkward_and_long_texts_are_read_whole(spark):
+    rows = odd_rows() + [(1, prose(1, 900) + prose(2, 300_000, OTHER)), (2, "12 + 3 😀")]
 
+    def identified(**options):
+        models = train_language_models(labelled(spark, TRAINING), **options)
+        assert models.identify(frame(spark, [])).isEmpty()
+        return bag(models.identify(frame(spark, rows)))
 
-def test_pruned_trees_read_awkward_and_long_texts_whole(spark):
-    models = train_language_models(labelled(spark, TRAINING), max_nodes=200)
-    assert 50 < sum(len(tree[0]) for tree in models.trees.values()) <= 200
-    rows = odd_rows() + [(1, prose(1, 900) + prose(2, 300_000, OTHER)), (2, "12 + 3 😀")]
-    found = frame(spark, rows).select("doc_id", models.identify(F.col("text")).alias("best"))
-    for doc_id, lang, score in bag(found.select("doc_id", "best.lang", "best.score")):
+    found = identified()
+    assert len(found) == len(rows)
+    for doc_id, lang, score, _ in found:
         expected = {900: "und", 901: "und", 902: "und", 2: "und", 1: "zz", 903: "aa", 904: "aa"}
         assert lang == expected.get(doc_id, lang)
         assert score == 0 if lang == "und" else 0.5 <= score <= 1
+    assert identified(broadcast_bytes=4000) == [pytest.approx(row) for row in found]
 
 
 def test_a_tie_and_no_training_rows(spark):
     def guess(rows):
-        best = train_language_models(labelled(spark, rows)).identify(F.col("text"))
-        return frame(spark, [(1, "some text")]).select(best).first()[0][:2]
+        models = train_language_models(labelled(spark, rows))
+        return models.identify(frame(spark, [(1, "some text")])).first()[1:3]
 
     assert guess([("b", "same"), ("a", "same")]) == ("a", 0.5)
     assert guess([]) == ("und", 0)

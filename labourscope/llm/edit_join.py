@@ -40,6 +40,22 @@ def segment_keys(text: str, length: str, max_edits: int) -> Column:
     return F.expr(f"array({', '.join(own + probes)})")
 
 
+def shared_ends(text: Column) -> list[Column]:
+    """Aggregates: how many characters all strings of a group share at the `head` and the `tail`.
+
+    The two never overlap, and cutting them off changes no distance within the group.
+    """
+
+    def common_start(strings: Column) -> Column:
+        least, greatest = (F.split(end(strings), "") for end in (F.min, F.max))
+        agree = F.zip_with(least, greatest, lambda one, other: one.eqNullSafe(other))
+        return F.array_position(F.array_append(agree, False), False).cast("int") - 1
+
+    head = common_start(text)
+    tail = F.least(common_start(F.reverse(text)), F.min(F.length(text)) - head)
+    return [head.alias("head"), tail.alias("tail")]
+
+
 def code_points(text: Column) -> Column:
     return F.transform(F.split(text, ""), lambda character: F.ascii(character))
 

@@ -16,6 +16,7 @@ from labourscope.llm.edit_join import (
     code_points,
     may_be_close,
     segment_keys,
+    shared_ends,
     tallies,
 )
 from labourscope.llm.steps import DOCUMENT_KEY, keyed_rows, lookup, store
@@ -25,12 +26,15 @@ MAX_EDITS = 2
 MIN_LENGTH = 16
 # A bucket of the index with more lines than this is crowded, and is cut into slices.
 SLICE_LINES = 256
+# A family of more lines than this is cut into segments again, without the ends that all share.
+FAMILY_LINES = 4096
 # Each search of the crowded buckets meets this many times as many lines as the one before.
 _WIDENING = 16
 # The band of diagonals has to fit into a long.
 _MOST_EDITS = 30
 # Two hashes identify a line. The index carries only the first, since its hits are verified.
 _LINE = ["handle", "check"]
+_MEMBER = ["first", "tallies", "indexed"]
 
 
 def deduplicate_lines(
@@ -178,21 +182,52 @@ class _LineIndex:
         )
 
     def _entries_of(self, hits: DataFrame) -> DataFrame:
-        """Each line's `bucket` per key and class of characters, and the buckets `sought` from it.
+        """Each line's `bucket` in each of its families, and the buckets `sought` from it.
 
-        Segments and probes have separate buckets, since two probes have no reason to meet.
+        A family shares a key and a class of characters. Its segments and its probes have separate
+        buckets, since two probes have no reason to meet.
         """
         described = hits.join(lookup(self._texts.drop("check", "line")), "handle")
-        segments, probes = "xxhash64(key, class, true)", "xxhash64(key, class, false)"
-        return self._store(
-            described.withColumn("class", F.explode("classes")).selectExpr(
-                "first",
-                "tallies",
-                f"IF(indexed, {segments}, {probes}) AS bucket",
-                f"IF(indexed, array({segments}, {probes}), array({segments})) AS sought",
-            )
+        members = described.withColumn("class", F.explode("classes")).selectExpr(
+            "xxhash64(key, class) AS family", *_MEMBER
+        )
+        segments, probes = "xxhash64(family, true)", "xxhash64(family, false)"
+        return self._parted_by_cores(self._store(members)).selectExpr(
+            "first",
+            "tallies",
+            f"IF(indexed, {segments}, {probes}) AS bucket",
+            f"IF(indexed, array({segments}, {probes}), array({segments})) AS sought",
         )
 
+    def _parted_by_cores(self, members: DataFrame) -> DataFrame:
+        """Part each large family by the segments of its lines' cores, if that leaves fewer pairs.
+
+        A core is what lies between the ends that the family shares, such as a template's field.
+        Close lines have close cores, and so stay together in at least one part.
+        """
+        sizes = members.groupBy("family").agg(F.count("*").alias("size"))
+        large = self._store(sizes.where(F.col("size") > FAMILY_LINES))
+        if large.isEmpty():
+            return members
+        texts = lookup(self._texts.select("first", "line"))
+        lines = members.join(lookup(large), "family").join(texts, "first")
+        ends = lines.groupBy("family", "size").agg(*shared_ends(F.col("line")))
+        ends = self._store(ends.where("head + tail > 0"))
+        keys = F.array_distinct(segment_keys("bytes", "length", self._max_edits))
+        parted = self._store(
+            members.join(lookup(ends), "family")
+            .join(texts, "first")
+            .withColumn("length", F.expr("length(line) - head - tail"))
+            .withColumn("core", F.expr("substring(line, head + 1, length)"))
+            .withColumn("bytes", byte_per_character(F.col("core"), F.col("length")))
+            .select("family", "size", *_MEMBER, keys.alias("keys"))
+        ).withColumn("key", F.explode("keys"))
+        parts = parted.groupBy("family", "size", "key").count()
+        pairs = parts.groupBy("family").agg(F.expr("sum(pow(count / size, 2)) AS share_left"))
+        gaining = lookup(self._store(pairs.where("share_left < 0.5").select("family")))
+        smaller = parted.join(gaining, "family").selectExpr("xxhash64(family, key)", *_MEMBER)
+        return self._store(members.join(gaining, "family", "anti").union(smaller))
+
     def _crowded(self, entries: DataFrame) -> DataFrame:
         slices = F.ceil(F.count("*") / SLICE_LINES).alias("slices")
         return self._store(entries.groupBy("bucket").agg(slices).where("slices > 1"))

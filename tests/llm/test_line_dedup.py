@@ -28,7 +28,9 @@ def variants(seed: int) -> list[str]:
 
 def links_by_brute_force(lines: list[str], max_edits: int) -> list[tuple]:
     pairs = pa.table(list(zip(*combinations(dict.fromkeys(lines), 2))), ["earlier", "later"])
-    measured = duckdb.from_arrow(pairs).select("*, levenshtein(earlier, later) AS distance")
+    # DuckDB counts edits of bytes, so each wide character becomes a digit, which no line has.
+    sides = ", ".join(f"translate({side}, 'é一', '01')" for side in pairs.column_names)
+    measured = duckdb.from_arrow(pairs).select(f"*, levenshtein({sides}) AS distance")
     return measured.filter(f"distance <= {max_edits}").fetchall()
 
 
@@ -103,6 +105,27 @@ def test_a_large_family_of_close_lines_is_not_compared_in_pairs(spark, monkeypat
     assert sum(compared) < 10 * len(rows)
 
 
+def test_the_variants_of_a_template_are_parted_by_their_field(spark, monkeypatch):
+    pairs, parted_by_cores = [], line_dedup._LineIndex._parted_by_cores
+
+    def counting(index, members):
+        parted = parted_by_cores(index, members)
+        for rows in (members, parted):
+            pairs.append(rows.groupBy("family").count().selectExpr("sum(count * count)").first()[0])
+        return parted
+
+    monkeypatch.setattr(line_dedup._LineIndex, "_parted_by_cores", counting)
+    monkeypatch.setattr(line_dedup, "FAMILY_LINES", 8)
+    chance, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyzé一"
+    fields = ["".join(chance.choices(letters, k=size)) for size in [7] * 1200 + [*range(5)] * 8]
+    fields += [edited(field, chance.randint(1, 3), chance, letters) for field in fields[-200:]]
+    lines = [f"Your parcel with the code {field} is on its way to you" for field in fields]
+    links = similar_lines(frame(spark, list(enumerate(lines))))
+    assert bag(links) == bag(links_by_brute_force(lines, 2))
+    before, after = pairs
+    assert after < before / 3
+
+
 def test_edits_count_characters_in_any_script(spark):
     lines = ["a plain line of some length", "á plain line of some length😀", "一二三四五六七八九十" * 2]
     lines += [lines[2][1:], lines[2][::-1]]

@@ -15,7 +15,7 @@ from labourscope.operators.keys import PERIOD, with_period
 from labourscope.operators.redelivery import find_outdated, remove_outdated
 from labourscope.operators.typed_rows import ACCEPTED, REJECTED, typed_rows, waiting_files
 from labourscope.operators.warehouse import IMPORT_LOAD, Warehouse
-from labourscope.schemas import DATASETS, DICTIONARY, PERSONS, PROVENANCE, Dataset
+from labourscope.schemas import DATASETS, DICTIONARY, DWELLINGS, PERSONS, PROVENANCE, Dataset
 from labourscope.sources.csv_files import WRITE_OPTIONS
 from labourscope.sources.loaded_tables import fill_sentinels
 from labourscope.sources.tables import Partition
@@ -224,6 +224,12 @@ def _first_reject(warehouse: Warehouse, files: DataFrame, dataset: Dataset) -> L
     return stop and LoadStopped(*stop)
 
 
+def _independent(loads: Sequence[Load]) -> list[list[Load]]:
+    """Lists of loads that can run side by side. Dictionary and persons share the parish table."""
+    dwellings = [load for load in loads if load.dataset.table == DWELLINGS.table]
+    return [dwellings, [load for load in loads if load.dataset.table != DWELLINGS.table]]
+
+
 def ingest(
     warehouse: Warehouse,
     inbox: DataFrame,
@@ -232,7 +238,7 @@ def ingest(
     replace_imported: bool = False,
     archive_dir: str | None = None,
 ) -> None:
-    """Load the new and the changed files of each dataset in turn, going on past unreadable ones.
+    """Load the new and the changed files of each dataset, going on past unreadable ones.
 
     A changed file is read again whether it loaded or failed before. If it is readable it replaces
     all rows of its earlier versions, and with `replace_imported` any file also replaces imported
@@ -252,12 +258,17 @@ def ingest(
                 if stop_on_error and (stop := _first_reject(warehouse, files, dataset)):
                     files = files.where(F.col("path") < stop.path)
                 parsing.append(partial(prepare, warehouse, files, dataset, scratch_dir))
-        for load in run_together(warehouse.spark, parsing):
+
+        def finish(loads: Sequence[Load]) -> None:
             oldest = IMPORT_LOAD if replace_imported else IMPORT_LOAD + 1
-            may_replace = replace_imported or redelivered.get(load.dataset.folder)
-            store(warehouse, load, range(oldest, load.load_id) if may_replace else range(0))
-            if archive_dir:
-                copy_files(load.files, archive_dir)
-            mark_done(warehouse, load)
+            for load in loads:
+                may_replace = replace_imported or redelivered.get(load.dataset.folder)
+                store(warehouse, load, range(oldest, load.load_id) if may_replace else range(0))
+                if archive_dir:
+                    copy_files(load.files, archive_dir)
+                mark_done(warehouse, load)
+
+        lanes = _independent(run_together(warehouse.spark, parsing))
+        run_together(warehouse.spark, [partial(finish, loads) for loads in lanes])
         if stop:
             raise stop

@@ -6,7 +6,7 @@ import pytest
 
 from labourscope.operators import loading
 from labourscope.operators.warehouse import INDICATOR_TABLES, Warehouse
-from labourscope.schemas import DICTIONARY, INT, PERSONS, STRING, fields
+from labourscope.schemas import DICTIONARY, DWELLINGS, INT, PERSONS, STRING, fields
 from labourscope.sources.leases import AnotherWriter
 from labourscope.sources.tables import Table
 from labourscope.sources.trees import list_folder
@@ -103,6 +103,19 @@ def test_a_crashed_load_leaves_nothing_behind_even_if_its_file_is_withdrawn(site
     elsewhere.assert_holds_exactly_its_files()
 
 
+def test_dwellings_are_finished_beside_a_load_of_persons_that_fails(site, monkeypatch):
+    files = {"persona/a.csv": persons_csv(("202312", 1)), "vivienda/a.csv": "periodo\n202312"}
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        failing_at(patch, "indicator_sums")
+        loading.ingest(site.warehouse, site.deliver(files), [PERSONS, DWELLINGS])
+    assert [row.path for row in site.warehouse.files().collect()] == ["vivienda/a.csv"]
+
+    loading.ingest(site.warehouse, site.deliver({}))
+    assert site.warehouse.dwellings.read().count() == 1
+    assert site.warehouse.ledger.read().count() == 2
+    site.assert_holds_exactly_its_files()
+
+
 def test_a_strict_load_goes_on_once_the_bad_file_is_repaired(site, monkeypatch):
     written, write_table = set(), loading.write_table
 

@@ -27,6 +27,8 @@ HALF_LIFE_MONTHS = 6
 # A parent counts for at least and at most this many persons.
 MIN_STRENGTH, MAX_STRENGTH = 1.0, 10_000.0
 
+# What keeps a household in one half, best first. Only loaded tables have a `row_no`.
+_HOUSEHOLD_IDS = ("id_hogar", "id_persona", "row_no")
 _PLACE = ["geo_level", "place", "month"]
 _LOWER_LEVELS = list(LEVEL_WIDTHS)[1:]
 
@@ -155,7 +157,8 @@ def small_area_rates(rows: DataFrame, parishes: DataFrame, cohort: str) -> DataF
     `std_error` stand the parish's own `sample_rows` and `direct` rate, and `own_share`: how far the
     estimate rests on the parish's own persons.
     """
-    household = "CAST(coalesce(id_hogar, id_persona, row_no) AS STRING)"
+    identifiers = ", ".join(name for name in _HOUSEHOLD_IDS if name in rows.columns)
+    household = f"CAST(coalesce({identifiers}) AS STRING)"
     half = F.expr(f"{uniform_draw(0, household)} < 0.5 AS half")
     cells = checkpoint(
         rows.groupBy(geo_code(), month_index("periodo").alias("month"), half).agg(

@@ -27,7 +27,12 @@ TREES = ("release_files", "inbox_files", "archive_files", "report_files", "dicti
 SCHEMAS = {
     "persons": _stored(PERSONS),
     "dwellings": _stored(DWELLINGS),
-    "local_survey": _stored(PERSONS),
+    "local_survey": pa.schema(
+        dict.fromkeys(["id_persona", "id_hogar", "upm"], pa.int64())
+        | dict.fromkeys(["periodo", "ciudad", "area"], pa.string())
+        | dict.fromkeys(["submuestra", "p02", "p03", "condact"], pa.int32())
+        | {"fexp": pa.float64()}
+    ),
     "geo_dictionary": pa.schema((name, pa.string()) for name in DICTIONARY.schema.names),
     "published_periods": pa.schema({"year_label": pa.string(), "period_label": pa.string()}),
     "poverty_lines": pa.schema(

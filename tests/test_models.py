@@ -174,3 +174,15 @@ def test_local_estimates_predict_a_held_out_subsample(spark, sample_dir, tmp_pat
 
     direct = met.td_direct.fillna(jobless.mean())
     assert error(met.td_estimate) < min(error(jobless.mean()), error(direct))
+
+
+def test_local_estimates_need_no_row_numbers(spark, tmp_path):
+    adult = {"periodo": "202312", "ciudad": "010150", "fexp": 1.0}
+    adults = [
+        adult | {"id_persona": no, "id_hogar": no % 3 or None, "condact": 1 if no % 4 else 7}
+        for no in range(40)
+    ]
+    data_dir = builders.write_data(tmp_path, local_survey=adults)
+    [found] = rows_of(models.local_survey_unemployment(spark, data_dir))
+    assert (found["geo_code"], found["periodo"], found["sample_rows"]) == ("010150", "202312", 40)
+    assert [found["td_direct"], found["td_estimate"]] == pytest.approx([25, 25])

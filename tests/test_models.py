@@ -186,3 +186,20 @@ def test_local_estimates_need_no_row_numbers(spark, tmp_path):
     [found] = rows_of(models.local_survey_unemployment(spark, data_dir))
     assert (found["geo_code"], found["periodo"], found["sample_rows"]) == ("010150", "202312", 40)
     assert [found["td_direct"], found["td_estimate"]] == pytest.approx([25, 25])
+
+
+def test_local_estimates_cover_the_whole_sample_survey(spark, sample_dir):
+    direct = f"""
+        SELECT left(ciudad, 6) AS geo_code, periodo, count(*) AS sample_rows,
+               100 * sum(IF(condact >= 7, fexp, 0)) / sum(fexp) AS td_direct
+        FROM read_parquet('{sample_dir}/local_survey.parquet')
+        WHERE fexp > 0 AND isfinite(fexp) AND condact BETWEEN 1 AND 8
+          AND regexp_full_match(periodo, '[0-9]{{4}}(0[1-9]|1[0-2])')
+        GROUP BY ALL"""
+    estimates = models.local_survey_unemployment(spark, sample_dir)
+    sampled = estimates.where("sample_rows > 0")
+    assert_same_rows(
+        sampled.select("geo_code", "periodo", "sample_rows", "td_direct"),
+        run_sql(direct, sample_dir),
+    )
+    assert estimates.toPandas().td_estimate.between(0, 100).all()

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labourscope.functions.weighted import named
-from labourscope.sources.workspace import checkpoint, run_together, write_table
+from labourscope.sources.workspace import checkpoint, run_together, scratch_folder, write_table
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +61,17 @@ def with_prediction(vectors: DataFrame) -> DataFrame:
     return model.transform(vectors).withColumn("prediction", bounded).drop("features")
 
 
+def _fit_for_scoring(learner: LogisticRegression, train: DataFrame) -> LogisticRegressionModel:
+    """The fitted model without its training summary, which saving leaves out.
+
+    The summary holds the session, and a session that has used an `Observation`, as every load does,
+    cannot be sent to the tasks that score the rows.
+    """
+    with scratch_folder(train.sparkSession) as scratch_dir:
+        learner.fit(train).save(f"{scratch_dir}/model")
+        return LogisticRegressionModel.load(f"{scratch_dir}/model")
+
+
 def with_probability(vectors: DataFrame, prior_rows: float) -> DataFrame:
     """Add a logistic regression's `probability` of `label` 1; null if training lacks a class.
 
@@ -71,7 +82,7 @@ def with_probability(vectors: DataFrame, prior_rows: float) -> DataFrame:
     if not cases or positives in (0, cases):
         return vectors.withColumn("probability", F.lit(None).cast("double")).drop("features")
     learner = LogisticRegression(regParam=prior_rows / cases, tol=1e-4, maxIter=100)
-    scored = learner.fit(train).transform(vectors)
+    scored = _fit_for_scoring(learner, train).transform(vectors)
     of_label_1 = vector_to_array(F.col("probability"))[1].alias("probability")
     return scored.select(*vectors.columns, of_label_1).drop("features")
 

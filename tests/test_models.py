@@ -5,6 +5,8 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from labourscope.plans import models
 from labourscope.plans.shared_sql import PERSONS
@@ -203,3 +205,18 @@ def test_local_estimates_cover_the_whole_sample_survey(spark, sample_dir):
         run_sql(direct, sample_dir),
     )
     assert estimates.toPandas().td_estimate.between(0, 100).all()
+
+
+@pytest.fixture
+def observed_session(spark):
+    """The session after it has used an `Observation`, as it has after any load."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    return spark
+
+
+def test_informality_is_predicted_after_an_observation(observed_session, tmp_path):
+    workers = [{"p03": 30, "condact": 1, "secemp": sector, "p42": sector} for sector in (1, 2)]
+    data_dir = builders.write_data(tmp_path, persons=builders.stored_rows(*workers * 10))
+    found = rows_of(models.predict_informality(observed_session, data_dir))
+    assert len(found) == 20
+    assert all(round(row["probability"]) == row["label"] for row in found)

@@ -220,3 +220,14 @@ def test_informality_is_predicted_after_an_observation(observed_session, tmp_pat
     found = rows_of(models.predict_informality(observed_session, data_dir))
     assert len(found) == 20
     assert all(round(row["probability"]) == row["label"] for row in found)
+
+
+def test_household_poverty_is_predicted_after_an_observation(observed_session, tmp_path):
+    persons = [{"id_hogar": no, "ingpc": [500.0, 50.0][no % 2]} for no in range(20)]
+    dwellings = [{"id_hogar": no, "area": "12"[no % 2]} for no in range(20)]
+    data_dir = builders.write_data(
+        tmp_path, persons=builders.stored_rows(*persons), dwellings=builders.stored_rows(*dwellings)
+    )
+    found = rows_of(models.predict_household_poverty(observed_session, data_dir))
+    assert len(found) == 20
+    assert all(round(row["probability"]) == row["label"] for row in found)

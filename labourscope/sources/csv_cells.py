@@ -15,7 +15,10 @@ from labourscope.functions.cells import Rule, apply_rule
 from labourscope.functions.text import text_array
 from labourscope.schemas import BIGINT, fields
 
-_RECORDS_AT_ONCE = 20_000
+# Arrow's allocator holds on to several times the memory that cutting these records takes.
+_RECORDS_AT_ONCE = 5_000
+# Spark sends Python 10,000 rows at a time, so short rows are what keeps a batch small.
+_ROW_BYTES = 512
 _BLOCK_COLUMNS = ("separator", "header", "data_rows", "first_row", "records")
 
 Cells = list[pa.DictionaryArray]
@@ -43,11 +46,22 @@ def map_cells(
         for batch in batches:
             for portion in _portions(batch):
                 yield pa.record_batch(list(use(portion, _cut(portion))), schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     separator = F.col("separator")
     quoted = F.transform("records", lambda record: csv_text.quoted_cells_of(record, separator))
-    prepared = blocks.withColumns({"positions": positions, "quoted": quoted}).drop("header")
-    return prepared.mapInArrow(cut_and_use, schema)
+    short = _shortened(blocks.withColumn("positions", positions).drop("header"))
+    return short.withColumn("quoted", quoted).mapInArrow(cut_and_use, schema)
+
+
+def _shortened(blocks: DataFrame) -> DataFrame:
+    """The same records in blocks of about `_ROW_BYTES`, or of one record if that is longer."""
+    step = f"int({_ROW_BYTES}L * size(records) DIV (octet_length(concat_ws(' ', records)) + 1)) + 1"
+    return blocks.selectExpr("*", f"greatest({step}, 1) AS step").selectExpr(
+        "* EXCEPT (first_row, records, step)",
+        """inline(transform(sequence(0, greatest(size(records) - 1, 0), step),
+            at -> (first_row + at AS first_row, slice(records, at + 1, step) AS records)))""",
+    )
 
 
 def _portions(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -45,3 +45,8 @@ def test_packed_files_are_copied_in_chunks(spark, tmp_path):
     data_dir = builders.write_data(tmp_path / "data", inbox_files=builders.packed(files))
     copy_files(DataFolder(spark, data_dir).tree("inbox_files"), str(tmp_path))
     assert {f"in/{path.name}": path.read_bytes() for path in (tmp_path / "in").iterdir()} == files
+
+
+def test_a_strict_load_reads_short_rows(spark, long_delivery):
+    found = loads.load_persons_stop_on_error(spark, long_delivery).collect()
+    assert found == [("persona/a.csv", "loaded", RECORDS, None)]

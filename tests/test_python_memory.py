@@ -50,3 +50,8 @@ def test_packed_files_are_copied_in_chunks(spark, tmp_path):
 def test_a_strict_load_reads_short_rows(spark, long_delivery):
     found = loads.load_persons_stop_on_error(spark, long_delivery).collect()
     assert found == [("persona/a.csv", "loaded", RECORDS, None)]
+
+
+def test_a_resumed_load_reads_short_rows(spark, long_delivery):
+    found = loads.resume_interrupted_load(spark, long_delivery).collect()
+    assert found == [("persona/a.csv", "202312", RECORDS, RECORDS, 10.0 * RECORDS)]

@@ -55,3 +55,8 @@ def test_a_strict_load_reads_short_rows(spark, long_delivery):
 def test_a_resumed_load_reads_short_rows(spark, long_delivery):
     found = loads.resume_interrupted_load(spark, long_delivery).collect()
     assert found == [("persona/a.csv", "202312", RECORDS, RECORDS, 10.0 * RECORDS)]
+
+
+def test_a_merge_reads_short_rows(spark, long_delivery):
+    found = loads.merge_deliveries(spark, long_delivery).collect()
+    assert found == [("persona/a.csv", "persona", 1, "loaded", 0, 1, RECORDS)]

@@ -60,3 +60,8 @@ def test_a_resumed_load_reads_short_rows(spark, long_delivery):
 def test_a_merge_reads_short_rows(spark, long_delivery):
     found = loads.merge_deliveries(spark, long_delivery).collect()
     assert found == [("persona/a.csv", "persona", 1, "loaded", 0, 1, RECORDS)]
+
+
+def test_a_replacement_reads_short_rows(spark, long_delivery):
+    found = loads.replace_redelivered_files(spark, long_delivery).collect()
+    assert found == [("a.csv", "replaced", 1, RECORDS, 10.0 * RECORDS)]

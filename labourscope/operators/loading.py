@@ -14,7 +14,7 @@ from labourscope.functions.weighted import named
 from labourscope.operators.keys import PERIOD, with_period
 from labourscope.operators.redelivery import find_outdated, remove_outdated
 from labourscope.operators.typed_rows import ACCEPTED, REJECTED, typed_rows, waiting_files
-from labourscope.operators.warehouse import IMPORT_LOAD, Warehouse
+from labourscope.operators.warehouse import IMPORT_LOAD, SET_APART_LOAD, Warehouse
 from labourscope.schemas import DATASETS, DICTIONARY, DWELLINGS, PERSONS, PROVENANCE, Dataset
 from labourscope.sources.csv_files import WRITE_OPTIONS
 from labourscope.sources.loaded_tables import fill_sentinels
@@ -135,24 +135,38 @@ def write_rejects(rows: DataFrame, dataset: Dataset, folder: str) -> None:
     write_tree(parts, folder)
 
 
-def _store_rows(warehouse: Warehouse, new: Addition, replaced_loads: range) -> None:
+def _by_load(rows: DataFrame, load_id: int, set_apart: DataFrame | None) -> dict[int, DataFrame]:
+    """The rows by the number of their load, which is another for each `source_file` set apart."""
+    if set_apart is None:
+        return {load_id: rows}
+    return {
+        load_id: rows.join(set_apart, "source_file", "left_anti"),
+        SET_APART_LOAD: rows.join(set_apart, "source_file", "left_semi"),
+    }
+
+
+def _store_rows(
+    warehouse: Warehouse, new: Addition, replaced_loads: range, set_apart: DataFrame | None = None
+) -> None:
     """Make these the rows of one load, and bring the indicators that they touch up to date."""
     dataset, table = new.dataset, warehouse.table_of(new.dataset)
-    stored = new.rows.hint("rebalance", *table.partition_by[1:])
-    if warehouse.sentinels:
-        stored = fill_sentinels(stored, dataset)
-    contents = new.counts.where("accepted > 0")
-    writes = [
-        partial(table.overwrite, stored, new.load_id),
-        partial(warehouse.contents.overwrite, contents, dataset.folder, new.load_id),
-    ]
+    contents = _by_load(new.counts.where("accepted > 0"), new.load_id, set_apart)
+    writes = []
+    for load_id, rows in _by_load(new.rows, new.load_id, set_apart).items():
+        stored = rows.hint("rebalance", *table.partition_by[1:])
+        if warehouse.sentinels:
+            stored = fill_sentinels(stored, dataset)
+        writes += [
+            partial(table.overwrite, stored, load_id),
+            partial(warehouse.contents.overwrite, contents[load_id], dataset.folder, load_id),
+        ]
     shrinking = set()
     if replaced_loads and warehouse.contents.exists(dataset.folder):
         names = new.counts.where("status = 'ok'").select("source_file")
         outdated = find_outdated(warehouse, dataset, names, replaced_loads)
         if shrinking := outdated.affected:
             writes.append(partial(remove_outdated, warehouse, dataset, outdated))
-    growing = {(new.load_id, *period) for period in new.periods}
+    growing = {(load_id, *period) for load_id in contents for period in new.periods}
     left_over = warehouse.begin(dataset, new.load_id, growing | shrinking)
 
     # Adding to the sums needs only the new rows. Recounting and renaming read the stored tables.
@@ -192,8 +206,14 @@ def mark_done(warehouse: Warehouse, load: Load) -> None:
     log.info("Finished load %d of %s", load.load_id, load.dataset.table)
 
 
-def import_table(warehouse: Warehouse, dataset: Dataset, rows: DataFrame) -> None:
-    """Take over rows that were loaded elsewhere. Once that has finished it is not repeated."""
+def import_table(
+    warehouse: Warehouse, dataset: Dataset, rows: DataFrame, inbox: DataFrame | None = None
+) -> None:
+    """Take over rows that were loaded elsewhere. Once that has finished it is not repeated.
+
+    Rows that bear the name of a file waiting in `inbox` are stored apart, so that replacing them,
+    now or once that file is repaired, does not rewrite all other rows of their periods.
+    """
     with warehouse.changing() as scratch_dir:
         if warehouse.is_imported(dataset):
             return
@@ -210,10 +230,27 @@ def import_table(warehouse: Warehouse, dataset: Dataset, rows: DataFrame) -> Non
         counts, periods, _ = _written_counts(
             per_file.agg(*named(accepted="count(*)", weight="sum(fexp)")), scratch_dir, dataset
         )
-        _store_rows(warehouse, Addition(dataset, IMPORT_LOAD, placed, counts, periods), range(0))
+        _clear_set_apart(warehouse, dataset)
+        set_apart = None
+        if inbox is not None:
+            waiting = waiting_files(inbox, dataset).select(base_name("path").alias("source_file"))
+            names = waiting.intersect(counts.select("source_file"))
+            set_apart = write_table(names, scratch_dir, "set_apart")
+        new = Addition(dataset, IMPORT_LOAD, placed, counts, periods)
+        _store_rows(warehouse, new, range(0), set_apart)
         warehouse.finish(dataset, IMPORT_LOAD)
 
 
+def _clear_set_apart(warehouse: Warehouse, dataset: Dataset) -> None:
+    """Empty what an interrupted import set apart: the next try may not set the same rows apart."""
+    for table, partition in (
+        (warehouse.table_of(dataset), (SET_APART_LOAD,)),
+        (warehouse.contents, (dataset.folder, SET_APART_LOAD)),
+    ):
+        if table.exists(*partition):
+            table.clear([partition])
+
+
 def _first_reject(warehouse: Warehouse, files: DataFrame, dataset: Dataset) -> LoadStopped | None:
     """Find where a strict load must stop, writing nothing but that file's rejects."""
     dataset = warehouse.target(dataset)
@@ -260,7 +297,7 @@ def ingest(
                 parsing.append(partial(prepare, warehouse, files, dataset, scratch_dir))
 
         def finish(loads: Sequence[Load]) -> None:
-            oldest = IMPORT_LOAD if replace_imported else IMPORT_LOAD + 1
+            oldest = SET_APART_LOAD if replace_imported else IMPORT_LOAD + 1
             for load in loads:
                 may_replace = replace_imported or redelivered.get(load.dataset.folder)
                 store(warehouse, load, range(oldest, load.load_id) if may_replace else range(0))

@@ -43,6 +43,8 @@ from labourscope.sources.workspace import checkpoint, run_together, scratch_fold
 
 # The load number of rows taken over from an existing table; loads from files count from 1.
 IMPORT_LOAD = 0
+# Where an import sets apart the rows of files that are expected to come again.
+SET_APART_LOAD = -1
 # Compaction leaves a load with this many rows as it is.
 LARGE_LOAD_ROWS = 100_000_000
 

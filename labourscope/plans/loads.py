@@ -243,15 +243,16 @@ def merge_deliveries(
     per file its number of deliveries, the last one's outcome, and its rows before and after.
     """
     data, warehouse = DataFolder(spark, data_dir), _warehouse(spark, output_dir)
+    inboxes = inboxes or [data.inbox()]
     for dataset in (DWELLINGS, PERSONS):
-        loading.import_table(warehouse, dataset, data.table(dataset.table))
+        loading.import_table(warehouse, dataset, data.table(dataset.table), inboxes[0])
 
     def stored_rows(name: str) -> DataFrame:
         path = "concat(dataset, '/', source_file) AS path"
         return warehouse.file_totals().selectExpr(path, f"stored_rows AS {name}")
 
     before = checkpoint(stored_rows("rows_before"))
-    for inbox in inboxes or [data.inbox()]:
+    for inbox in inboxes:
         loading.ingest(warehouse, inbox, replace_imported=True)
     last = {name: f"max_by({name}, loaded_at)" for name in ("outcome", "rejected")}
     return (
@@ -278,7 +279,7 @@ def load_added_questions(
     warehouse = _warehouse_of_stored_persons(data, output_dir)
     warehouse.add_columns(PERSONS, fields(STRING, *questions))
     loading.ingest(warehouse, data.tree("inbox_files"), [PERSONS])
-    is_new = (F.col("load_id") != IMPORT_LOAD).alias("is_new")
+    is_new = (F.col("load_id") > IMPORT_LOAD).alias("is_new")
     rows = warehouse.persons.read()
     return rows.select("source_file", "row_no", is_new, "periodo", "condact", *questions)
 

@@ -17,6 +17,7 @@ from labourscope.schemas import BIGINT, fields
 
 # Arrow's allocator holds on to several times the memory that cutting these records takes.
 _RECORDS_AT_ONCE = 5_000
+_BYTES_AT_ONCE = 4 << 20
 # Spark sends Python 10,000 rows at a time, so short rows are what keeps a batch small.
 _ROW_BYTES = 512
 _BLOCK_COLUMNS = ("separator", "header", "data_rows", "first_row", "records")
@@ -67,10 +68,21 @@ def _shortened(blocks: DataFrame) -> DataFrame:
 def _portions(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The blocks in groups of bounded size that share their separator."""
     records = pc.list_value_length(blocks["records"]).fill_null(0).to_numpy()
-    separators = blocks["separator"].fill_null("").dictionary_encode()
-    group = records.cumsum() // _RECORDS_AT_ONCE * len(separators.dictionary)
-    group += separators.indices.to_numpy()
-    return (blocks.filter(group == number) for number in np.unique(group))
+    group = records.cumsum() // _RECORDS_AT_ONCE
+    _, starts, lengths = np.unique(group, return_index=True, return_counts=True)
+    for start, length in zip(starts, lengths):
+        for some in _halved(blocks.slice(start, length)):
+            separators = some["separator"].fill_null("")
+            yield from (some.filter(pc.equal(separators, one)) for one in separators.unique())
+
+
+def _halved(blocks: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The blocks in slices of at most `_BYTES_AT_ONCE`, or of one block if that is larger."""
+    if len(blocks) == 1 or blocks.nbytes <= _BYTES_AT_ONCE:
+        yield blocks
+    else:
+        yield from _halved(blocks[: len(blocks) // 2])
+        yield from _halved(blocks[len(blocks) // 2 :])
 
 
 def _cut(blocks: pa.RecordBatch) -> Cells:

@@ -3,7 +3,9 @@
 import pyarrow as pa
 import pytest
 
+from labourscope.operators.warehouse import Warehouse
 from labourscope.plans import loads
+from labourscope.sources import csv_cells
 from labourscope.sources.inputs import DataFolder
 from labourscope.sources.trees import copy_files
 from tests.support import builders
@@ -12,6 +14,7 @@ RECORDS = 2500
 LONG_FILE = "periodo;area;ciudad;p03;condact;fexp\n" + "202312;1;10150;20;1;10\n" * RECORDS
 # A batch has 10,000 rows, so this keeps it under 20 MB.
 MAX_ROW_BYTES = 2000
+MAX_CUT_BYTES = 4 << 20
 
 
 @pytest.fixture(autouse=True)
@@ -65,3 +68,22 @@ def test_a_merge_reads_short_rows(spark, long_delivery):
 def test_a_replacement_reads_short_rows(spark, long_delivery):
     found = loads.replace_redelivered_files(spark, long_delivery).collect()
     assert found == [("a.csv", "replaced", 1, RECORDS, 10.0 * RECORDS)]
+
+
+def test_a_resumed_load_cuts_long_records_in_small_portions(spark, tmp_path, monkeypatch):
+    cut = csv_cells._cut
+
+    def checked_cut(blocks: pa.RecordBatch) -> csv_cells.Cells:
+        if blocks.nbytes > MAX_CUT_BYTES:
+            raise MemoryError(f"{blocks.nbytes} bytes were cut at once")
+        return cut(blocks)
+
+    monkeypatch.setattr(csv_cells, "_cut", checked_cut)
+    notes = {no: str(no).ljust(1000, "x") for no in range(1, 4501)}
+    records = "".join(f"202312;1;10150;10;{note}\n" for note in notes.values())
+    inbox = builders.packed({"persona/a.csv": f"periodo;area;ciudad;fexp;cod_inf\n{records}"})
+    data_dir, root = builders.write_data(tmp_path, inbox_files=inbox), str(tmp_path / "warehouse")
+    found = loads.resume_interrupted_load(spark, data_dir, root).collect()
+    assert found == [("persona/a.csv", "202312", len(notes), len(notes), 10.0 * len(notes))]
+    stored = Warehouse(spark, root).persons.read()
+    assert dict(stored.select("row_no", "cod_inf").collect()) == notes

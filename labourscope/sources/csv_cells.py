@@ -51,7 +51,8 @@ def map_cells(
 
     separator = F.col("separator")
     quoted = F.transform("records", lambda record: csv_text.quoted_cells_of(record, separator))
-    short = _shortened(blocks.withColumn("positions", positions).drop("header"))
+    # Every short row repeats the positions, which as 64-bit numbers would outweigh its records.
+    short = _shortened(blocks.withColumn("positions", positions.cast("array<int>")).drop("header"))
     return short.withColumn("quoted", quoted).mapInArrow(cut_and_use, schema)
 
 

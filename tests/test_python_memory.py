@@ -87,3 +87,14 @@ def test_a_resumed_load_cuts_long_records_in_small_portions(spark, tmp_path, mon
     assert found == [("persona/a.csv", "202312", len(notes), len(notes), 10.0 * len(notes))]
     stored = Warehouse(spark, root).persons.read()
     assert dict(stored.select("row_no", "cod_inf").collect()) == notes
+
+
+def test_a_merge_into_a_wide_table_reads_short_rows(spark, tmp_path):
+    note = "x" * 1200
+    inbox = builders.packed({"vivienda/a.csv": f"vi1814;panelm;periodo\n2;{note};202312\n"})
+    data_dir = builders.write_data(tmp_path, dwellings=builders.stored_rows({}), inbox_files=inbox)
+    root = str(tmp_path / "warehouse")
+    found = loads.merge_deliveries(spark, data_dir, root).collect()
+    assert found == [("vivienda/a.csv", "vivienda", 1, "loaded", 0, 1, 1)]
+    stored = Warehouse(spark, root).dwellings.read()
+    assert stored.select("vi1814", "panelm", "vi01").collect() == [(2, note, None)]

@@ -53,7 +53,10 @@ def map_cells(
     quoted = F.transform("records", lambda record: csv_text.quoted_cells_of(record, separator))
     # Every short row repeats the positions, which as 64-bit numbers would outweigh its records.
     short = _shortened(blocks.withColumn("positions", positions.cast("array<int>")).drop("header"))
-    return short.withColumn("quoted", quoted).mapInArrow(cut_and_use, schema)
+    # A record that Spark has cut travels only as its cells.
+    uncut = F.zip_with("records", "quoted", lambda record, cells: F.when(cells.isNull(), record))
+    sent = short.withColumn("quoted", quoted).withColumn("records", uncut)
+    return sent.mapInArrow(cut_and_use, schema)
 
 
 def _shortened(blocks: DataFrame) -> DataFrame:

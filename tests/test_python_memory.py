@@ -98,3 +98,15 @@ def test_a_merge_into_a_wide_table_reads_short_rows(spark, tmp_path):
     assert found == [("vivienda/a.csv", "vivienda", 1, "loaded", 0, 1, 1)]
     stored = Warehouse(spark, root).dwellings.read()
     assert stored.select("vi1814", "panelm", "vi01").collect() == [(2, note, None)]
+
+
+def test_a_replacement_hands_python_a_quoted_record_once(spark, tmp_path):
+    note = "a;b\n" * 300
+    records = f'202312;1;10150;10;"{note}"\n202312;1;10150;5;plain\n202312;1;10150;1;"a""b"\n'
+    inbox = builders.packed({"persona/a.csv": f"periodo;area;ciudad;fexp;cod_inf\n{records}"})
+    data_dir = builders.write_data(tmp_path, persons=builders.stored_rows({}), inbox_files=inbox)
+    root = str(tmp_path / "warehouse")
+    found = loads.replace_redelivered_files(spark, data_dir, root).collect()
+    assert found == [("a.csv", "replaced", 1, 3, 16.0)]
+    stored = Warehouse(spark, root).persons.read()
+    assert dict(stored.select("row_no", "cod_inf").collect()) == {1: note, 2: "plain", 3: 'a"b'}
